@@ -60,7 +60,7 @@ SHEET_KEY = ["board", "report_date"]
 _PLACEMENT_SCHEMA = "board string, report_date date, sheet_row int, placed_by long"
 
 
-def read_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_files(feed(read_table(spark, data_dir, "landed_files"), "grids"), SHAPES)
 
 
@@ -139,7 +139,7 @@ def place_new_dates(writes: DataFrame, placed: DataFrame) -> DataFrame:
 
 def report_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the text cells of all scraped dashboards into dated rows of integers."""
-    return dated_rows(read_scrapes(spark, data_dir))
+    return dated_rows(_read_scrapes(spark, data_dir))
 
 
 def daily_flow(
@@ -152,7 +152,7 @@ def daily_flow(
     dry_run: bool = False,
 ) -> DataFrame:
     """Align the last `days` of each dashboard and, unless `dry_run`, upsert them into the sheet."""
-    aligned = checkpoint(align_series(read_scrapes(spark, data_dir), run, days))
+    aligned = checkpoint(align_series(_read_scrapes(spark, data_dir), run, days))
     boards = aligned.groupBy("board").agg(F.bool_or("is_corrected").alias("is_corrected"))
     if uncorrected := boards.where(~F.col("is_corrected")).count():
         log.warning("%d boards lack the correction for %s", uncorrected, run.yesterday)
@@ -171,7 +171,7 @@ def flow_upsert_plan(
 
     Formulas and charts refer to sheet rows, so a date never moves. Its row is stored for good.
     """
-    writes = checkpoint(dates_to_write(read_scrapes(spark, data_dir), run))
+    writes = checkpoint(dates_to_write(_read_scrapes(spark, data_dir), run))
     placements = Warehouse(spark, target).whole("daily_flow_rows")
     schema = StructType.fromDDL(_PLACEMENT_SCHEMA)
     placements.append(place_new_dates(writes, placements.read(schema)))

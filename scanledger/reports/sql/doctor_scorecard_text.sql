@@ -5,7 +5,7 @@ SELECT recipient_id, fio, '22.06.2026' AS report_date, coalesce(texts[1], '—')
 FROM (
     SELECT *, [
         CASE WHEN isfinite(x) THEN
-            translate(format('{:,.2f}', round_even(round(1e6 * x) / 1e4, 0) / 100), ',.', ' ,')
+            translate(format('{:,.2f}', round_even(round(1e6 * x) / 1e4, 0) / 100 + 0), ',.', ' ,')
         END
         FOR x IN [units::DOUBLE, norm, projected, projected_share * 100, achieved_share * 100]
     ] AS texts

@@ -26,10 +26,9 @@ def _split_records(body: Column, separator: str) -> Column:
 
 
 def _split_fields(record: Column, separator: str) -> Column:
-    pattern = f"({_field_pattern(separator)}){re.escape(separator)}"
-    return F.transform(
-        F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern)), _unquote
-    )
+    pattern = f"{re.escape(separator)}({_field_pattern(separator)})"
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern))
+    return F.transform(fields, _unquote)
 
 
 def _unquote(field: Column) -> Column:
