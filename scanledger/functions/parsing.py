@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, as_column
-from scanledger.functions.times import MINUTE
+from scanledger.functions.times import EPOCH, SECOND, instant
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
@@ -43,12 +43,11 @@ def parse_time(text: ColumnOrName, *forms: str) -> Column:
 
     A time without an offset is UTC already, and a leap second reads as second 59.
     """
-    clock = F.replace(F.substring(text, 1, 19), F.lit(":60"), F.lit(":59"))
-    suffix = F.regexp_extract(F.substr(text, F.lit(20)), "[+-].*", 0)
-    offset = F.coalesce(F.replace(suffix, F.lit(":")), F.lit(""))
-    hhmm = F.nvl(F.nullif(offset, F.lit("")).try_cast("int"), F.lit(0))
-    minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100
-    return F.when(_matches(text, *forms), clock.try_cast("timestamp_ntz") - F.lit(MINUTE) * minutes)
+    time = F.replace(text, F.lit(":60"), F.lit(":59"))
+    has_offset = F.substr(text, F.lit(20)).rlike("[Z+-]")
+    moved = instant(EPOCH) + F.lit(SECOND) * F.unix_seconds(time.try_cast("timestamp_ltz"))
+    as_written = F.substring(time, 1, 19).try_cast("timestamp_ntz")
+    return F.when(_matches(text, *forms), F.when(has_offset, moved).otherwise(as_written))
 
 
 def written_date(text: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = date(1970, 1, 1)
 
 
 def instant(value: date) -> Column:
@@ -50,7 +51,7 @@ def floor_time(time: ColumnOrName, step: timedelta) -> Column:
 
 def newest_first(time: ColumnOrName) -> Column:
     """A value that ascends as a time or date descends, for use in an ascending sort key."""
-    return instant(date(1970, 1, 1)) - as_column(time).cast("timestamp_ntz")
+    return instant(EPOCH) - as_column(time).cast("timestamp_ntz")
 
 
 def time_slot(time: ColumnOrName, minutes: int) -> Column:

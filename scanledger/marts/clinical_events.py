@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import seconds_between
-from scanledger.operators.aggregates import chain_in_time
+from scanledger.operators.aggregates import chain_in_time, roll_up
 from scanledger.operators.joins import lookup
 from scanledger.operators.temporal import nearest_join
 from scanledger.session import checkpoint
@@ -23,8 +23,11 @@ def usable_changes(status_changes: DataFrame) -> DataFrame:
     return status_changes.where(F.isnotnull("change_time") & F.isnotnull("status"))
 
 
-def event_history(status_changes: DataFrame) -> DataFrame:
-    """One row per event: its chain of statuses, and the time from its first run to its last."""
+def event_history(status_changes: DataFrame, with_chain: bool = True) -> DataFrame:
+    """One row per event: its chain of statuses, and the time from its first run to its last.
+
+    The chain is the costly part. Without `with_chain` it is left null.
+    """
     keys = ["event_id", "patient_id", _JOB]
     running_at = F.when(F.col("status") == RUNNING, F.col("change_time"))
     changes = usable_changes(status_changes).withColumns(
@@ -35,15 +38,18 @@ def event_history(status_changes: DataFrame) -> DataFrame:
         }
     )
     rollups = {"cnt_deferred": F.sum, "first_running": F.min, "last_running": F.max}
-    paused = seconds_between("first_running", "last_running")
-    return (
-        chain_in_time(changes, keys, "change_time", "status", " -> ", rollups)
-        .withColumnRenamed("chain", "status_chain")
-        .withColumn("deferred_time", format_duration(paused, hour_digits=2))
-    )
+    if with_chain:
+        events = chain_in_time(changes, keys, "change_time", "status", " -> ", rollups)
+    else:
+        no_chain = F.lit(None).cast("string").alias("chain")
+        events = changes.groupBy(*keys).agg(no_chain, *roll_up(rollups))
+    paused = format_duration(seconds_between("first_running", "last_running"), hour_digits=2)
+    return events.withColumnRenamed("chain", "status_chain").withColumn("deferred_time", paused)
 
 
-def with_nearest_event(readings: DataFrame, status_changes: DataFrame, signed_at: str) -> DataFrame:
+def with_nearest_event(
+    readings: DataFrame, status_changes: DataFrame, signed_at: str, with_chain: bool = True
+) -> DataFrame:
     """Add the history of the event in which each reading most likely took place.
 
     Nothing links the two directly. Among the events of the same `patient_id` and author's job id,
@@ -53,7 +59,7 @@ def with_nearest_event(readings: DataFrame, status_changes: DataFrame, signed_at
     keys = ["patient_id", _JOB]
     readings = checkpoint(readings.withColumnRenamed(AUTHOR_JOB, _JOB))
     relevant = lookup(status_changes, readings.select(*keys).distinct(), keys, "left_semi")
-    events = checkpoint(event_history(relevant))
+    events = checkpoint(event_history(relevant, with_chain))
     return (
         nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
         .withColumn("cnt_deferred", F.zeroifnull("cnt_deferred"))

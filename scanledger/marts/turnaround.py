@@ -70,6 +70,7 @@ def find_overdue(
             AUTHOR_JOB,
         )
         .where(F.col("hours_overdue") >= SERVICE_LEVEL_HOURS)
+        .distinct()
     )
     changes = status_changes.where(run.on_days("change_time", start - EVENT_LOOKBACK, run.today))
     columns = [*late.drop(AUTHOR_JOB).columns, *_EVENT_COLUMNS]

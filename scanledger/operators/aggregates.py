@@ -7,14 +7,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import ColumnOrName
 from scanledger.functions.numbers import whole_units
 from scanledger.functions.times import HOUR, floor_time
+from scanledger.operators.joins import crowded_keys, filter_by_keys
 
 # Column name -> F.min, F.max or F.sum: aggregates that can be applied again to their own results.
 Rollups = Mapping[str, Callable[[str], Column]]
 
 
-def _apply(rollups: Rollups | None) -> list[Column]:
+def roll_up(rollups: Rollups | None) -> list[Column]:
     return [aggregate(name).alias(name) for name, aggregate in (rollups or {}).items()]
 
 
@@ -33,7 +35,7 @@ def duration_stats(
     histogram = (
         rows.where(F.isnotnull(seconds))
         .groupBy(*keys, whole_units(seconds, unit).alias("_value"))
-        .agg(F.count("*").alias("_rows"), F.sum(seconds).alias("_seconds"), *_apply(rollups))
+        .agg(F.count("*").alias("_rows"), F.sum(seconds).alias("_seconds"), *roll_up(rollups))
     )
     group = Window.partitionBy(*keys)
     past_middle = 2 * F.sum("_rows").over(group.orderBy("_value")) - F.sum("_rows").over(group)
@@ -48,7 +50,7 @@ def duration_stats(
             ((lower + upper) / 2).alias("median"),
             F.min("_value").alias("min"),
             F.max("_value").alias("max"),
-            *_apply(rollups),
+            *roll_up(rollups),
         )
     )
 
@@ -60,23 +62,33 @@ def chain_in_time(
     label: str,
     separator: str,
     rollups: Rollups | None = None,
+    longest_list: int = 10_000,
 ) -> DataFrame:
     """Per key: `chain`, the labels in order of time and then label, repeats kept.
 
-    Each hour of a key is sorted and joined on its own. What meets in one task is only the finished
-    pieces of text, which together are no larger than the result.
+    The rows of a key with more than `longest_list` are never gathered. Its copies are counted and
+    its hours are joined one by one, so that only finished pieces of the result meet in one task.
     """
 
-    def joined(order: str, text: str) -> Column:
-        ordered = F.sort_array(F.collect_list(F.struct(order, text)))
-        return F.array_join(ordered[text], separator).alias("chain")
-
-    return (
-        rows.groupBy(*keys, floor_time(time, HOUR).alias("_hour"))
-        .agg(joined(time, label), *_apply(rollups))
-        .groupBy(*keys)
-        .agg(joined("_hour", "chain"), *_apply(rollups))
+    def join_pieces(pieces: DataFrame, group: Sequence[ColumnOrName], *order: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*order, "chain")))
+        chain = F.array_join(in_order["chain"], separator).alias("chain")
+        return pieces.groupBy(*group).agg(chain, *roll_up(rollups))
+
+    rows = rows.withColumn("chain", F.col(label))
+    crowded = crowded_keys(rows, keys, longest_list)
+    if crowded is None:
+        return join_pieces(rows, keys, time)
+
+    further_copies = F.repeat(F.concat(F.lit(separator), label), (F.count("*") - 1).cast("int"))
+    repeats = (
+        filter_by_keys(rows, crowded, keys, "left_semi")
+        .groupBy(*keys, time, label)
+        .agg(F.concat(label, further_copies).alias("chain"), *roll_up(rollups))
     )
+    hours = join_pieces(repeats, [*keys, floor_time(time, HOUR).alias("_hour")], time, label)
+    ordinary = join_pieces(filter_by_keys(rows, crowded, keys, "left_anti"), keys, time)
+    return ordinary.unionByName(join_pieces(hours, keys, "_hour"))
 
 
 def active_hours(
@@ -89,7 +101,7 @@ def active_hours(
     """
     hour = F.hour(time)
     return rows.groupBy(*keys, F.col(time).cast("date").alias("work_day")).agg(
-        *_apply(rollups),
+        *roll_up(rollups),
         F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour))).alias("hour_slots"),
         (F.max(hour) - F.min(hour) + 1).alias("hour_span"),
     )

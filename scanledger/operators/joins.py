@@ -7,24 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import is_true
+from scanledger.functions.columns import ColumnOrName, as_column, is_true
+from scanledger.session import write_work_table
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may dominate, to a side with few rows per key.
 
-    Spark broadcasts `other` if it measures as small. Otherwise it shuffles both sides and splits
-    oversized partitions, but only where both come straight from a shuffle, and a side that was
-    just grouped by the key does not. Joining on a derived copy of the key restores that shuffle.
-    Where `rows` is unique on the key too, a plain join is cheaper.
+    Adaptive execution broadcasts `other` if it measures as small, and otherwise splits oversized
+    partitions of `rows`. It does neither where the join shares its shuffle with a grouping by the
+    same key, before or after it, and the hot key then lands in one task. Joining on derived copies
+    of the keys gives the join shuffles of its own. Where both sides are unique on the key, a plain
+    join is cheaper.
     """
-    copies = {key: f"_lookup_{key}" for key in keys}
-    keyed = other.select(
-        *(F.when(F.isnotnull(key), F.col(key)).alias(copy) for key, copy in copies.items()),
-        *(name for name in other.columns if name not in copies),
-    )
-    condition = [F.col(key) == F.col(copy) for key, copy in copies.items()]
-    return rows.join(keyed, condition, how).drop(*copies.values())
+
+    def derived(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.col(name))
+
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    condition = [derived(key) == derived(name) for key, name in theirs.items()]
+    return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def filter_by_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[ColumnOrName], how: str
+) -> DataFrame:
+    """Semi or anti join on keys that both sides can evaluate, with null equal to null."""
+    keys = [as_column(key) for key in keys]
+    theirs = other.select(*(key.alias(f"_key_{index}") for index, key in enumerate(keys)))
+    condition = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, theirs.columns)]
+    return rows.join(theirs, condition, how)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than `limit` rows, for a separate route; None if there are none."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    return None if crowded.isEmpty() else write_work_table(crowded)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

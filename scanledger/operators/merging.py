@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from scanledger.functions.text import null_to_empty
+from scanledger.operators.joins import filter_by_keys
 
 
 def loose_keys(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -19,18 +20,9 @@ def loose_keys(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     ]
 
 
-def filter_by_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[Column], how: str
-) -> DataFrame:
-    """Semi or anti join on key expressions that both sides can evaluate."""
-    theirs = other.select(*(key.alias(f"_key_{index}") for index, key in enumerate(keys)))
-    condition = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, theirs.columns)]
-    return rows.join(theirs, condition, how)
-
-
 def missing_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `known` lacks."""
-    return filter_by_keys(rows, known, [F.col(key) for key in keys], "left_anti")
+    return filter_by_keys(rows, known, keys, "left_anti")
 
 
 def override_rows(base: DataFrame, fixes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
-from scanledger.functions.times import MINUTE, floor_time
-from scanledger.operators.joins import lookup
-from scanledger.session import checkpoint
+from scanledger.functions.times import HOUR, MINUTE, floor_time
+from scanledger.operators.joins import filter_by_keys, lookup
+from scanledger.session import checkpoint, write_work_table
 
 
 def _sort_order(order: Sequence[ColumnOrName]) -> list[Column]:
@@ -53,6 +53,25 @@ def top_per_key(
     return rows.withColumn(rank, _row_number(keys, order)).where(F.col(rank) <= limit)
 
 
+def newest_per_key(
+    rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, limit: int, rank: str
+) -> DataFrame:
+    """`top_per_key` by descending `time`, for keys that have far more than `limit` rows.
+
+    Counts per key and hour show which hours reach into the limit. Only their rows are sorted.
+    """
+    rows = rows.withColumn("_hour", floor_time(time, HOUR))
+    newer = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
+    needed = write_work_table(
+        rows.groupBy(*keys, "_hour")
+        .count()
+        .withColumn("newer_rows", F.sum("count").over(newer) - F.col("count"))
+        .where(F.col("newer_rows") < limit)
+    )
+    recent = filter_by_keys(rows, needed, [*keys, "_hour"], "left_semi").drop("_hour")
+    return top_per_key(recent, keys, [F.desc(time), tie_break], limit, rank)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
     """Number all rows from 1 in `order`, with a range-partitioned sort and per-range offsets."""
     ranged = checkpoint(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import sort_key
 from scanledger.functions.times import HOUR, floor_time, newest_first
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import crowded_keys, lookup
 from scanledger.session import checkpoint
 
 LONGEST_LIST = 64
@@ -105,12 +105,11 @@ def _pick_partner(
         return lookup(rows, lists, keys).withColumn("_partner", from_list(F.col("_options")))
 
     partners = partners.dropna(subset=list(keys))
-    crowded = partners.groupBy(*keys).count().where(F.col("count") > longest_list).select(*keys)
-    if crowded.isEmpty():
+    crowded = crowded_keys(partners, keys, longest_list)
+    if crowded is None:
         return by_list(partners)
 
-    crowded = checkpoint(crowded)
-    points = lookup(rows.select(*keys, point).dropna().distinct(), crowded, keys, "left_semi")
+    points = lookup(rows.select(*keys, point).dropna(), crowded, keys, "left_semi").distinct()
     found = from_crowd(points, lookup(partners, crowded, keys, "left_semi"))
     return lookup(
         by_list(lookup(partners, crowded, keys, "left_anti")),

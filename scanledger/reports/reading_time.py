@@ -12,7 +12,7 @@ from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import instant, seconds_between
 from scanledger.marts.studies import DONE, LONGEST_READING_SECONDS, read_at_centre, with_accession
 from scanledger.operators.aggregates import duration_stats
-from scanledger.operators.ranking import number_rows, top_per_key
+from scanledger.operators.ranking import newest_per_key, number_rows
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.session import checkpoint
@@ -72,8 +72,9 @@ def typical_readings(conclusions: DataFrame, run: Run, *columns: str) -> DataFra
 def sample_readings(conclusions: DataFrame, run: Run, size: int = SAMPLE_SIZE) -> DataFrame:
     """The newest `size` typical readings of each procedure, numbered by `recency_rank`."""
     readings = typical_readings(conclusions, run, *DETAIL_COLUMNS)
-    newest = [F.desc("describe_start"), "accession_number"]
-    return top_per_key(readings, [CODE], newest, size, "recency_rank")
+    return newest_per_key(
+        readings, [CODE], "describe_start", "accession_number", size, rank="recency_rank"
+    )
 
 
 def summarise_sample(sample: DataFrame) -> DataFrame:

@@ -33,12 +33,14 @@ def analysed_readings(conclusions: DataFrame, run: Run) -> DataFrame:
     return readings.withColumnRenamed("duration_seconds", "raw_seconds")
 
 
-def correct_readings(readings: DataFrame, status_changes: DataFrame, run: Run) -> DataFrame:
+def correct_readings(
+    readings: DataFrame, status_changes: DataFrame, run: Run, with_chain: bool = True
+) -> DataFrame:
     """Measure each reading from the last resume of its event, unless that follows the signature."""
     changes = status_changes.where(run.since("change_time", ANALYSED_SINCE))
     resumed = is_true(F.col("last_running") <= F.col("describe_end"))
     start = F.when(resumed, F.col("last_running")).otherwise(F.col("describe_start"))
-    return with_nearest_event(readings, changes, "describe_end").select(
+    return with_nearest_event(readings, changes, "describe_end", with_chain).select(
         "accession_number",
         CODE,
         "describe_start",
@@ -96,16 +98,16 @@ def list_longest(
     )
 
 
-def _corrected(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+def _corrected(spark: SparkSession, data_dir: str, run: Run, with_chain: bool) -> DataFrame:
     conclusions, status_changes = read_tables(spark, data_dir, "conclusions", "status_changes")
-    return correct_readings(analysed_readings(conclusions, run), status_changes, run)
+    return correct_readings(analysed_readings(conclusions, run), status_changes, run, with_chain)
 
 
 def reading_time_corrected(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Export every reading with its raw time and its time from the last resume."""
-    rows = checkpoint(_corrected(spark, data_dir, run))
+    rows = checkpoint(_corrected(spark, data_dir, run, with_chain=True))
     Warehouse(spark, target).export("reading_time_corrected", rows, run)
     return rows
 
@@ -114,7 +116,7 @@ def reading_time_correction_summary(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Show per procedure how much the correction for pauses changes reading times."""
-    return summarise_corrections(_corrected(spark, data_dir, run))
+    return summarise_corrections(_corrected(spark, data_dir, run, with_chain=False))
 
 
 def longest_readings(

@@ -79,10 +79,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_work_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for loops.
+    """Like `checkpoint`, for loops and for join sides that may turn out small.
 
     A checkpoint inherits the size estimate of its plan, which repeated self-joins inflate until
-    planning stalls. A written table starts again from its true size.
+    planning stalls. A written table is planned with its true size.
     """
     folder = new_work_folder(rows.sparkSession)
     rows.write.parquet(folder)

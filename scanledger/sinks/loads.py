@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanledger.functions.times import DAY, instant
-from scanledger.operators.merging import (
-    filter_by_keys,
-    loose_keys,
-    missing_rows,
-    newest_versions,
-    override_rows,
-)
+from scanledger.operators.joins import filter_by_keys
+from scanledger.operators.merging import loose_keys, missing_rows, newest_versions, override_rows
 from scanledger.operators.profiling import count_keys
 from scanledger.operators.shaping import LOAD_TIME, no_rows, stamp
 from scanledger.run import Run

@@ -12,7 +12,7 @@ from scanledger.operators.dialogs import replay_dialogs
 from scanledger.operators.graphs import connected_components, roll_up_hierarchy
 from scanledger.operators.joins import flag_matches, lookup
 from scanledger.operators.profiling import frequent_values, profile_emptiness
-from scanledger.operators.ranking import number_rows, rank_snapshots, top_per_key
+from scanledger.operators.ranking import newest_per_key, number_rows, rank_snapshots, top_per_key
 from scanledger.operators.shaping import TargetColumn, clean_column_names, conform
 from scanledger.operators.temporal import nearest_join, period_lookup
 from tests.support.awkward import Dice
@@ -111,6 +111,17 @@ def test_top_per_key_is_exact_with_and_without_salting(spark, limit):
     assert bag(top) == bag(row for group in groups.values() for row in group[:limit])
 
 
+def test_newest_per_key_cuts_inside_an_hour(spark):
+    dice = Dice(10)
+    rows = [(dice.number(9), START + timedelta(minutes=dice.key(900)), n) for n in range(900)]
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (START - row[1], row[2])):
+        groups[row[0]].append((*row, len(groups[row[0]]) + 1))
+    readings = frame(spark, "key long, time timestamp_ntz, id long", rows)
+    newest = newest_per_key(readings, ["key"], "time", "id", 55, "rank")
+    assert bag(newest) == bag(row for group in groups.values() for row in group[:55])
+
+
 def test_number_rows_counts_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -139,11 +150,13 @@ def test_duration_stats_are_exact(spark, unit):
     assert bag(stats) == bag(expected)
 
 
-def test_chain_keeps_repeats_and_orders_across_hours(spark):
-    minutes = [(600, "D"), (61, "C"), (0, "B"), (0, "A"), (61, "C"), (59, "Z")]
-    rows = [(1, START + timedelta(minutes=minute), label) for minute, label in minutes]
-    changes = frame(spark, "key long, time timestamp_ntz, label string", rows)
-    assert bag(chain_in_time(changes, ["key"], "time", "label", ">")) == bag([(1, "A>B>Z>C>C>D")])
+@pytest.mark.parametrize("longest_list", [100, 2])
+def test_chain_keeps_repeats_and_orders_across_hours(spark, longest_list):
+    minutes = [(600, "D"), (61, "C"), (0, "B"), (0, "A"), (61, "C 2"), (61, "C"), (59, "Z")]
+    rows = [(None, START + timedelta(minutes=minute), label) for minute, label in minutes]
+    changes = frame(spark, "key long, time timestamp_ntz, label string", [*rows, (2, START, "A")])
+    chains = chain_in_time(changes, ["key"], "time", "label", ">", longest_list=longest_list)
+    assert bag(chains) == bag([(None, "A>B>Z>C>C>C 2>D"), (2, "A")])
 
 
 def test_active_hours(spark):
