@@ -19,6 +19,15 @@ def is_true(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a new column that later filters use instead of computing it again.
+
+    The optimiser copies a column's expression into every filter on it, which doubles the cost of
+    a parse. It does not look into generators, so this one yields the value as its only row.
+    """
+    return F.explode(F.array(value))
+
+
 def sort_key(*values: ColumnOrName) -> Column:
     """One comparable value that orders by each of `values` ascending, with nulls last."""
     return F.struct(*(part for value in values for part in (F.isnull(value), value)))

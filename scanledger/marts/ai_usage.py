@@ -198,11 +198,9 @@ def find_disagreements(
     The doctor's verdict is read from the diagnosis code. Studies on which either gave none are
     left out. `disagreement` is 'ai_missed_finding' or 'ai_false_alarm'.
     """
-    studies = first_per_key(
-        countable_conclusions(conclusions),
-        STUDY,
-        [SIGNED_AT, "diagnostic_code", AUTHOR_ID, "study_uid", "diag_code", AUTHOR_NAME, "device_type"],
-    ).where(run.since(SIGNED_AT, start) & non_empty("diag_code"))
+    details = ["diagnostic_code", AUTHOR_ID, "study_uid", "diag_code", AUTHOR_NAME, "device_type"]
+    studies = first_per_key(countable_conclusions(conclusions), STUDY, [SIGNED_AT, *details])
+    studies = studies.where(run.since(SIGNED_AT, start) & non_empty("diag_code"))
     no_finding = F.upper("diag_code").startswith(NO_FINDING_CHAPTER)
     disagreement = F.when(~no_finding & (F.col("norma_value") == NORMAL), "ai_missed_finding").when(
         no_finding & (F.col("norma_value") == ABNORMAL), "ai_false_alarm"

@@ -125,7 +125,7 @@ def take_snapshot(
 
 
 def observed_trauma_rates(exams: DataFrame, study_tasks: DataFrame) -> DataFrame:
-    """Per unit, modality and procedure: the `trauma_pct` of its studies that went to trauma care."""
+    """Per unit, modality and procedure: the `trauma_pct` of studies routed to trauma care."""
     studies = with_accession(exams).select(*STUDY, *TRAUMA_FEATURES).dropna().distinct()
     percentage = rounded_ratio(F.count_if("is_trauma") * 100, F.count("*"), 1)
     return (
@@ -160,7 +160,9 @@ def serve_backlog(
     )
 
 
-def reconstruct_history(exams: DataFrame, conclusions: DataFrame, run: Run, start: date) -> DataFrame:
+def reconstruct_history(
+    exams: DataFrame, conclusions: DataFrame, run: Run, start: date
+) -> DataFrame:
     """Per modality and day from `start` through yesterday: the studies without a conclusion yet."""
     closings = with_accession(conclusions).groupBy(*STUDY).agg(F.min(SIGNED_AT).alias(SIGNED_AT))
     spans = (
@@ -186,8 +188,8 @@ def backlog_snapshot(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Add a snapshot of the backlog to those of the last three days."""
-    tables = read_tables(spark, data_dir, "exams", "conclusions", "study_tasks", "staff", "benefits")
-    snapshot = take_snapshot(*tables, run)
+    names = ("exams", "conclusions", "study_tasks", "staff", "benefits")
+    snapshot = take_snapshot(*read_tables(spark, data_dir, *names), run)
     snapshots = Warehouse(spark, target).by_run("backlog_snapshot")
     if snapshots.exists():
         add_missing_columns(snapshots, snapshot.schema)

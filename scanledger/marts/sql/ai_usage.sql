@@ -15,7 +15,8 @@ WITH studies AS (
     ) = 1
 ), opens AS (
     SELECT study_uid, opened_at, access_method,
-        (opened_at BETWEEN describe_start - INTERVAL 5 MINUTE AND conclusion_time) IS TRUE AS inside,
+        (opened_at BETWEEN describe_start - INTERVAL 5 MINUTE AND conclusion_time) IS TRUE
+            AS inside,
         access_method IN ('MANUAL_LOAD', 'SCROLL') AS active,
         access_method IN ('AUTO_LOAD', 'AUTO_GRID') AS passive,
         procedure_name IN ('AI_VIEW_START', 'AI_VIEW_END') AS viewed,

@@ -126,6 +126,8 @@ def overdue_studies(
     return mart.read(rows.schema)
 
 
-def turnaround_compliance(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
+def turnaround_compliance(
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Report each month's share of studies read within 24 hours, with subtotals."""
     return measure_compliance(*read_tables(spark, data_dir, "conclusions", "study_tasks"), run)

@@ -115,7 +115,9 @@ def tag_events(viewer_log: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def viewer_events_tagged(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
+def viewer_events_tagged(
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Mark each viewer event as inside or outside the reading of its study."""
     conclusions, viewer_log = read_tables(spark, data_dir, "conclusions", "viewer_log")
     return tag_events(viewer_log, reading_windows(conclusions, run))

@@ -58,7 +58,8 @@ CONCLUSION_DIMENSIONS = (
 
 def price(studies: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the service and `coefficient` of the tariff in force on each study's `doc_date`."""
-    versions = tariffs.withColumn("valid_to", F.coalesce(F.date_sub("valid_to", 1), F.lit(date.max)))
+    last_day = F.coalesce(F.date_sub("valid_to", 1), F.lit(date.max))
+    versions = tariffs.withColumn("last_day", last_day).drop("valid_to")
     is_screening = F.col("diagnostic_code").isin(*SCREENING_CODES)
     coefficient = F.coalesce(
         F.when(is_screening & (F.col("norma_value") == NORMAL), NORMAL_SCREENING_UNITS),
@@ -66,9 +67,9 @@ def price(studies: DataFrame, tariffs: DataFrame) -> DataFrame:
         F.lit(UNPRICED_UNITS),
     )
     return (
-        period_lookup(studies, versions, ["diagnostic_code"], "doc_date", "valid_from", "valid_to")
+        period_lookup(studies, versions, ["diagnostic_code"], "doc_date", "valid_from", "last_day")
         .withColumn("coefficient", coefficient)
-        .drop("valid_from", "valid_to")
+        .drop("valid_from", "last_day")
     )
 
 

@@ -40,8 +40,8 @@ class LoadCounts(NamedTuple):
     invalid: int
 
 
-def read_uploads(landed_files: DataFrame) -> DataFrame:
-    return read_workbooks(feed(landed_files, "uploads"))
+def read_uploads(landed_files: DataFrame, newest_only: bool = False) -> DataFrame:
+    return read_workbooks(feed(landed_files, "uploads"), newest_only)
 
 
 def study_numbers(workbooks: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def add_to_registry(registry: Table, workbooks: DataFrame, load_no: int) -> Load
     return counts
 
 
-def _read_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    workbooks = checkpoint(read_uploads(read_table(spark, data_dir, "landed_files")))
+def _read_and_report(spark: SparkSession, data_dir: str, newest_only: bool = False) -> DataFrame:
+    workbooks = checkpoint(read_uploads(read_table(spark, data_dir, "landed_files"), newest_only))
     report_rejects(workbooks.where(F.isnull("cells")), "unreadable workbooks")
     return workbooks
 
@@ -84,9 +84,13 @@ def reshoot_registry(
     *,
     target: str | None = None,
     cutoffs: Sequence[datetime] = (WATCHED_SINCE,),
+    newest_only: bool = False,
 ) -> DataFrame:
-    """Add the uploaded workbooks to the registry, in loads split at the landing times `cutoffs`."""
-    workbooks = _read_and_report(spark, data_dir)
+    """Add all uploaded workbooks to the registry, or with `newest_only` the one that came last.
+
+    They are loaded in turns, numbered from 1 and split at the landing times `cutoffs`.
+    """
+    workbooks = _read_and_report(spark, data_dir, newest_only)
     registry = Warehouse(spark, target).whole(REGISTRY)
     landed = F.col("landed_at")
     spans = pairwise(map(instant, [datetime.min, *cutoffs, datetime.max]))

@@ -42,7 +42,8 @@ WITH results AS (
         END AS source,
         kind IN ('user', 'employee', 'enumeration')
             AND (meta ->> 'isMultiple') IS DISTINCT FROM 'true' AS first_only,
-        if(json_type(content) = 'ARRAY', json_extract(content, '$[*]') || [NULL], [content]) AS parts
+        if(json_type(content) = 'ARRAY', json_extract(content, '$[*]') || [NULL], [content])
+            AS parts
     FROM fields LEFT JOIN metadata USING (field_name)
     WHERE json_type(content) <> 'NULL'
 ), elements AS (

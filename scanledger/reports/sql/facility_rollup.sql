@@ -8,7 +8,9 @@ WITH RECURSIVE placed AS (
     FROM placed p JOIN facilities f ON f.main_lpu_id = p.lpu_id AND f.lpu_id <> p.lpu_id
 ), counted AS (
     SELECT lpu_id, path, count(accession_number) AS own_studies
-    FROM facilities LEFT JOIN placed USING (lpu_id) LEFT JOIN exam_facts ON assignment_mu_id = lpu_id
+    FROM facilities
+    LEFT JOIN placed USING (lpu_id)
+    LEFT JOIN exam_facts ON assignment_mu_id = lpu_id
     GROUP BY ALL
 ), trees AS (
     SELECT above AS lpu_id, sum(own_studies)::BIGINT AS tree_studies

@@ -28,6 +28,7 @@ class Table:
     first_partition = "0"
     # The columns that decide a row's partition.
     layout_columns: Sequence[str] = ()
+    batches_span_partitions = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -88,14 +89,21 @@ class Table:
         """Replace the partitions that `rows` fall in, and `also` these. Returns the row count."""
         return self._write(rows, "overwrite", also)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather a batch that spans partitions by partition, so that it gives few, sorted files.
+
+        Rebalancing merges small partitions and splits large ones: no day is one task's job.
+        """
+        if not self.batches_span_partitions:
+            return rows
+        gathered = rows.hint("rebalance", self.partition_column)
+        return gathered.sortWithinPartitions(self.partition_column, *self.layout_columns)
+
     def _write(self, rows: DataFrame, mode: str, also: Collection[str]) -> int:
         before = self.partitions()
         partition, summary = self.partition_column, Observation()
         (
-            # Rebalancing merges small partitions and splits large ones: no day is one task's job.
-            rows.withColumn(partition, self.partition_value(rows))
-            .hint("rebalance", *([partition] if self.layout_columns else []))
-            .sortWithinPartitions(partition, *self.layout_columns)
+            self._arrange(rows.withColumn(partition, self.partition_value(rows)))
             .observe(summary, F.count("*").alias("rows"), F.collect_set(partition).alias("written"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -121,6 +129,8 @@ class Table:
 class DatedTable(Table):
     """A table partitioned by the day, month or year of a date column."""
 
+    batches_span_partitions = True
+
     _NO_DATE = "0001-01-01"
     _PREFIX_LENGTHS = {"day": 10, "month": 7, "year": 4}
 
@@ -143,13 +153,16 @@ class DatedTable(Table):
         """The stored rows of exactly the days that `batch` has."""
         days = {row[0] for row in batch.select(self.day).distinct().collect()}
         rows = self.read(schema, {self.partition_of(day or date.min) for day in days})
-        wanted = F.col(self.day).isin(sorted(days - {None}))
+        listing = ", ".join(f"date'{day}'" for day in days if day) or "NULL"
+        wanted = F.expr(f"`{self.day}` IN ({listing})")
         return rows.where(wanted | F.isnull(self.day) if None in days else wanted)
 
 
 class KeyedTable(Table):
     """A table spread over buckets by key, so that a small upsert rewrites only some of it."""
 
+    batches_span_partitions = True
+
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16
     ) -> None:

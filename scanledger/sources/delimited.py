@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import computed_once
 from scanledger.functions.text import BYTE_ORDER_MARK, null_to_empty
 from scanledger.sources.landed import FILE_COLUMNS
 
@@ -43,11 +44,10 @@ def csv_files(files: DataFrame, separator: str) -> DataFrame:
     """
     body = F.ltrim(null_to_empty("body"), F.lit(BYTE_ORDER_MARK))
     names = _split_fields(null_to_empty(F.get("records", 0)), separator)
-    return files.select(
-        *FILE_COLUMNS, F.explode(F.array(_split_records(body, separator))).alias("records")
-    ).select(
+    header = F.transform(names, lambda name: F.btrim(name, F.lit(f'{BYTE_ORDER_MARK}"')))
+    return files.withColumn("records", computed_once(_split_records(body, separator))).select(
         *FILE_COLUMNS,
-        F.transform(names, lambda name: F.btrim(name, F.lit(f'{BYTE_ORDER_MARK}"'))).alias("header"),
+        header.alias("header"),
         F.slice("records", 2, F.size("records")).alias("records"),
     )
 

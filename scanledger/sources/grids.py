@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import computed_once
 from scanledger.functions.parsing import parse_dotted_date, parse_integer
 from scanledger.functions.text import trim_space
 from scanledger.sources.landed import FILE_COLUMNS, json_pages
@@ -50,7 +51,7 @@ def grid_files(files: DataFrame, shapes: Sequence[GridShape]) -> DataFrame:
         .select(
             *FILE_COLUMNS,
             "page.board",
-            F.explode(F.array(F.flatten(F.array_compact(tables)))).alias("rows"),
+            computed_once(F.flatten(F.array_compact(tables))).alias("rows"),
         )
     )
 

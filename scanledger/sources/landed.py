@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import ColumnOrName
+from scanledger.functions.columns import ColumnOrName, computed_once
 from scanledger.session import prepare
+from scanledger.sources.tables import EVERY_FILE
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def watch_folder(
         prepare(spark)
         .readStream.format("binaryFile")
         .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
     )
     return _as_landed(files.load(folder), feed_name, as_text)
 
@@ -60,16 +61,15 @@ def with_json(
     """Add the column `name`: `text` parsed as `schema`, or null unless it is one whole document.
 
     Spark's parser accepts text after the document and salvages fields from a broken one, so the
-    document is wrapped, and counts only if the parser reaches the marker behind it. The parse is
-    a generator because filters are not pushed through one: each would parse the text once more.
+    document is wrapped, and counts only if the parser reaches the marker behind it.
     """
     wrapped = F.concat(F.lit('{"_document":'), text, F.lit(',"_complete":true}'))
     options = {"allowSingleQuotes": str(single_quotes)}
     parsed = F.from_json(wrapped, f"_document {schema}, _complete boolean", options)
     return (
-        rows.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn(name, F.when(F.col("_complete"), F.col("_document")))
-        .drop("_document", "_complete")
+        rows.withColumn("_parsed", computed_once(parsed))
+        .withColumn(name, F.when(F.col("_parsed._complete"), F.col("_parsed._document")))
+        .drop("_parsed")
     )
 
 

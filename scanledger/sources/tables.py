@@ -72,6 +72,9 @@ SCHEMAS = {
     """,
 }
 
+# By default a file stream skips a new file whose modification time is over a week old.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -95,7 +98,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A source table as a stream of its files, oldest first. Files over the limit wait."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    reader = prepare(spark).readStream.schema(SCHEMAS[name]).options(**EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern, and the table may be a single file.

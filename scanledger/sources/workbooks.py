@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.sources.landed import FILE_COLUMNS
+from scanledger.sources.landed import FILE_COLUMNS, LANDING_ORDER
 
 WORKBOOK_NAME = r"(?i)\.(xlsx|xlsm|xls)\z"
 
@@ -40,7 +40,7 @@ _UNREADABLE = (
 )
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
+def read_workbooks(files: DataFrame, newest_only: bool = False) -> DataFrame:
     """One row per file named like a workbook, with the filled `cells` of column A of all sheets.
 
     `cells` is null for a file that cannot be read, so one bad upload does not fail the job.
@@ -52,6 +52,9 @@ def read_workbooks(files: DataFrame) -> DataFrame:
             yield batch.drop_columns("raw_bytes").append_column("cells", pa.array(cells, _CELLS))
 
     workbooks = files.where(F.col("file_path").rlike(WORKBOOK_NAME))
+    if newest_only:
+        landing = F.struct(*LANDING_ORDER)
+        workbooks = workbooks.where(landing == workbooks.agg(F.max(landing)).scalar())
     return workbooks.select(*FILE_COLUMNS, "raw_bytes").mapInArrow(read, _SCHEMA)
 
 

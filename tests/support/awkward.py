@@ -427,8 +427,8 @@ def _landed_files(dice):
     contents += [(feed, None) for feed in sorted({feed for feed, _ in contents})]
     names = ["a.xlsx", "b.XLSM", "c.xls", "d.xlsx", "e.xlsx.bak"]
     return [
-        landed(file_id, feed, content, dice.choice([dice.moment(), "2026-06-01"]), dice.choice(names))
-        for file_id, (feed, content) in enumerate(contents)
+        landed(n, feed, content, dice.choice([dice.moment(), "2026-06-01"]), dice.choice(names))
+        for n, (feed, content) in enumerate(contents)
     ]
 
 

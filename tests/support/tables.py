@@ -8,6 +8,7 @@ import re
 import zipfile
 from collections import Counter
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -127,13 +128,15 @@ def zipped_workbook(sheets, shared=""):
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared}</sst>")
         for part, rows in zip(parts, sheets):
-            book.writestr(f"xl/{part}", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+            sheet = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+            book.writestr(f"xl/{part}", sheet)
     return content.getvalue()
 
 
 def workbook(*sheets):
     """An xlsx file whose sheets hold the given texts in column A."""
-    row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>{1}</t></is></c></row>'
-    return zipped_workbook(
-        ["".join(row.format(n, escape(text)) for n, text in enumerate(texts, 1)) for texts in sheets]
-    )
+
+    def row(n, text):
+        return f'<row r="{n}"><c r="A{n}" t="inlineStr"><is><t>{escape(text)}</t></is></c></row>'
+
+    return zipped_workbook(["".join(map(row, count(1), texts)) for texts in sheets])

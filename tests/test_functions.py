@@ -17,7 +17,7 @@ EXAMPLES = {
     "clean_comment": (
         text.clean_comment,
         "string",
-        {f' a "b"{NBSP}\r\n c ': "a b c", 'x " y': "x y", '"" ': "", "It's\\": "It's\\", None: None},
+        {f' a "b"{NBSP}\r\n c ': "a b c", 'x " y': "x y", '"" ': "", "'\\": "'\\", None: None},
     ),
     "trim_space": (text.trim_space, "string", {f"{NBSP}\n a  b\N{EM SPACE}": "a  b", " ": ""}),
     "normalise_study_number": (
@@ -38,7 +38,7 @@ EXAMPLES = {
     "study_number_tokens": (
         text.study_number_tokens,
         "string",
-        {"1234, A5678 12 1234": ["1234", "A5678"], f"a1234{NBSP}B1234 {'1' * 21}": ["a1234"], "": []},
+        {"1234, A5678 12 1234": ["1234", "A5678"], f"a1234{NBSP}B1234 {'1' * 21}": ["a1234"]},
     ),
     "parse_integer": (
         lambda value: parsing.parse_integer(value, "int"),

@@ -42,9 +42,9 @@ def ai_report(study, norma=1, model=7, delay=0):
 
 
 def test_studies_are_priced_by_the_tariff_of_their_local_signing_day(spark, deliver):
-    def tariff(coefficient, first, end):
+    def tariff(units, first, end):
         service = {"diagnostic_code": "34", "service_type": "CT", "anatomical_areas": 1}
-        return {**service, "coefficient": Decimal(coefficient), "valid_from": first, "valid_to": end}
+        return {**service, "coefficient": Decimal(units), "valid_from": first, "valid_to": end}
 
     change = date(2026, 6, 1)
     data = deliver(
@@ -88,7 +88,8 @@ def test_turnaround_bands_and_a_hold_that_restarts_the_clock(spark, deliver):
 
 def test_each_model_has_its_own_time_limit(spark, deliver):
     cases = [(1150, 179), (1150, 180), (7, 389), (7, 390)]
-    data = deliver(ai_reports=[ai_report(delay, model=model, delay=delay) for model, delay in cases])
+    reports = [ai_report(delay, model=model, delay=delay) for model, delay in cases]
+    data = deliver(ai_reports=reports)
     assert bag(ai_defects(spark, data).select("max_delay_seconds")) == bag([(180,), (390,)])
 
 
@@ -129,7 +130,8 @@ def test_usage_mart_counts_actions_on_both_sides_and_takes_corrections(
         event = {"study_iuid": "uid of A", "modality": "CT", "procedure_name": f"AI_{action}"}
         return {**event, "opened_at": at(f"2026-06-30 {clock}")}
 
-    reading = conclusion("A", "2026-06-30 11:00", assignment_describe_start_date=at("2026-06-30 10"))
+    opened = at("2026-06-30 10:00")
+    reading = conclusion("A", "2026-06-30 11:00", assignment_describe_start_date=opened)
     data = deliver(
         conclusions=[reading, conclusion("B", "2026-06-30", study_uid="")],
         viewer_log=[viewed("09:54:59", "AUTO_LOAD"), viewed("11:00", "VIEW_ENLARGE")],
@@ -184,12 +186,12 @@ def test_dashboard_hides_dismissed_studies(spark, drop_all_defects):
 
 def test_derived_tables_wait_for_both_mirrors(spark, deliver, warehouse, tmp_path):
     data = deliver(study_tasks=[{"feed": "hold", "comments": ' "no"\nimages'}, {"feed": "queue"}])
-    derived = {"hold_comments": lambda stored: stored.whole("hold_mirror").read().select("comments")}
+    derived = {"comments": lambda stored: stored.whole("hold_mirror").read().select("comments")}
     clean_mirror(spark, data, target=warehouse.folder, derived=derived)
-    assert bag(warehouse.whole("hold_comments").read()) == bag([("no images",)])
+    assert bag(warehouse.whole("comments").read()) == bag([("no images",)])
 
     blocked = tmp_path / "blocked"
     (blocked / "queue_mirror" / "something else").mkdir(parents=True)
     with pytest.raises(ValueError, match="is no table"):
         clean_mirror(spark, data, target=str(blocked), derived=derived)
-    assert not (blocked / "hold_comments").exists()
+    assert not (blocked / "comments").exists()

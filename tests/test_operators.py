@@ -162,7 +162,8 @@ def test_chain_keeps_repeats_and_orders_across_hours(spark, longest_list):
 def test_active_hours(spark):
     rows = [("CT", at(f"2026-06-01 {clock}")) for clock in ("08:05", "08:55", "11:01")]
     rows += [("CT", at("2026-06-02 00:00")), ("CT", at("2026-06-02 23:59"))]
-    hours = active_hours(frame(spark, "device string, time timestamp_ntz", rows), ["device"], "time")
+    exams = frame(spark, "device string, time timestamp_ntz", rows)
+    hours = active_hours(exams, ["device"], "time")
     assert bag(hours) == bag([("CT", date(2026, 6, 1), 2, 4), ("CT", date(2026, 6, 2), 2, 24)])
 
 

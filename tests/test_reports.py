@@ -64,8 +64,8 @@ def test_sample_report_is_exported_in_order_with_details_that_add_up(spark, data
 
 def test_matrix_is_exported_once_per_measure(spark, deliver, target):
     device = {"ae_title": "D", "conduct_mo_name": "Clinic"}
-    clocks = ("05:05", "05:55", "08:01")
-    data = deliver(exams=[{**device, "conduct_date": at(f"2026-02-03 {clock}")} for clock in clocks])
+    times = [at(f"2026-02-03 {clock}") for clock in ("05:05", "05:55", "08:01")]
+    data = deliver(exams=[{**device, "conduct_date": time} for time in times])
     equipment_hours_matrix(spark, data, target=target)
     cells = {
         folder: (row["d02"], row["d03"])
@@ -102,7 +102,9 @@ def test_a_model_sees_no_names_and_may_fail(spark, roster):
     assert "4 000,00" in rows[0].comment and "Made Up" not in rows[0].comment
 
 
-def test_appeals_report_bad_input_and_outlast_an_empty_answer(spark, datasets, deliver, target, caplog):
+def test_appeals_report_bad_input_and_outlast_an_empty_answer(
+    spark, datasets, deliver, target, caplog
+):
     item = {"id": 1, "stageId": "Methods", "ufDirection": "Reading", "ufReceived": "2026-02-03"}
     pages = [landed(1, "appeals", {"result": {"items": [item]}}), landed(2, "appeals", '{"resu')]
     (appeal,) = appeals_register(spark, deliver(landed_files=pages), target=target).collect()
@@ -118,7 +120,8 @@ def test_ticket_upsert_keeps_other_tickets_and_newer_copies(spark, tmp_path, tar
             {"key": key, "summary": summary, "createdAt": "2026-01-01T00:30:00.000+0300"}
             for key, summary in summaries.items()
         ]
-        data = write_tables(tmp_path / str(file_id), landed_files=[landed(file_id, "tickets", page)])
+        files = [landed(file_id, "tickets", page)]
+        data = write_tables(tmp_path / str(file_id), landed_files=files)
         return dict(row[:2] for row in support_tickets(spark, data, target=target).collect())
 
     load(2, a="second", b="second")
@@ -126,7 +129,9 @@ def test_ticket_upsert_keeps_other_tickets_and_newer_copies(spark, tmp_path, tar
     assert load(1, a="first", c="first") == {"a": "second", "b": None, "c": "first"}
 
 
-def test_flow_sheet_keeps_older_dates_and_a_dry_run_writes_nothing(spark, deliver, warehouse, caplog):
+def test_flow_sheet_keeps_older_dates_and_a_dry_run_writes_nothing(
+    spark, deliver, warehouse, caplog
+):
     data = deliver(landed_files=[grid(1, "2026-06-26", 20, 25)])
     daily_flow(spark, data, target=warehouse.folder, dry_run=True)
     assert not Path(warehouse.folder).exists()
@@ -158,6 +163,13 @@ def test_repeated_registry_loads_add_nothing_and_say_so(spark, deliver, target,
         assert bag(registry) == bag([("A12345", 1, 1)]) and report in caplog.text
 
 
+def test_registry_can_take_the_newest_workbook_alone(spark, deliver):
+    names = {1: "old.xlsx", 2: "new.xlsx", 3: "newer.pdf"}
+    files = [landed(n, "uploads", workbook([f"1234{n}"]), name=name) for n, name in names.items()]
+    registry = reshoot_registry(spark, deliver(landed_files=files), cutoffs=(), newest_only=True)
+    assert bag(registry) == bag([("A12342", 1, 2)])
+
+
 def test_health_history_keeps_every_check_once(spark, deliver, warehouse):
     data = deliver(
         exams=[{"accession_number": "A", "conduct_date": at("2026-06-01 08:00")}],

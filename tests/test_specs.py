@@ -19,9 +19,9 @@ def results(request, spark, datasets):
         result = JOBS[name](spark, datasets[data])
         return result.columns, bag(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,5 +1,6 @@
 """Streams end the same however their input is cut, delivered again, or interrupted."""
 
+import os
 import random
 import threading
 import time
@@ -94,8 +95,8 @@ def test_dialogs_continue_across_batches_and_crashes(
 
 def test_a_failed_write_is_tried_again(spark, deliver, break_write):
     break_write(1, retry_pauses=(0,))
-    register = defect_register_stream(spark, deliver(chat_messages=chat("1234 5678", "9", "1", "2")))
-    assert bag(register) == bag([("1234", 1, 2, at("2026-06-30"), 4)])
+    data = deliver(chat_messages=chat("1234 5678", "9", "1", "2"))
+    assert bag(defect_register_stream(spark, data)) == bag([("1234", 1, 2, at("2026-06-30"), 4)])
 
 
 def test_a_following_stream_picks_up_new_files_until_stopped(spark, deliver, warehouse):
@@ -132,12 +133,14 @@ def test_upload_cycles_defer_files_and_survive_a_crash(spark, deliver, target, b
     )
 
 
-def test_a_real_folder_can_be_watched(spark, warehouse, tmp_path):
+def test_a_watched_folder_misses_no_file_however_old(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name, numbers in (("first", ["11111", "22222"]), ("second", ["22222", "33333", "44444"])):
-        (inbox / f"{name}.xlsx").write_bytes(workbook(numbers))
-        (inbox / f"{name}.txt").write_text("55555")
+    uploads = {"2026-06-30": ["11111", "22222"], "2020-01-01": ["22222", "33333", "44444"]}
+    for saved, numbers in uploads.items():
+        (inbox / f"{saved}.txt").write_text("55555")
+        (inbox / f"{saved}.xlsx").write_bytes(workbook(numbers))
+        os.utime(inbox / f"{saved}.xlsx", (0, at(saved).timestamp()))
         files = watch_folder(spark, str(inbox), "uploads", as_text=False, files_per_batch=1)
         handled = watch_uploads(files, warehouse, since=at("2000-01-01"))
     assert bag(handled.select("found_ids", "added_ids")) == bag([(2, 2), (3, 2)])
