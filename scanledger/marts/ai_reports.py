@@ -12,7 +12,7 @@ from scanledger.functions.parsing import ISO_TIME, parse_integer, parse_time
 from scanledger.functions.text import empty_to_null, null_to_empty
 from scanledger.functions.times import instant, seconds_between
 from scanledger.sources.landed import with_json
-from scanledger.sources.tables import read_table
+from scanledger.sources.tables import read_table, use_all_cores
 
 PRODUCTION_SOURCE = "CDS"
 NORMAL = "1"
@@ -37,7 +37,7 @@ def parse_reports(ai_reports: DataFrame) -> DataFrame:
     A model that produced nothing leaves the payload `null`. Its study and model are then taken
     from the tracking document that the platform writes beside it.
     """
-    reports = with_json(ai_reports, "payload", "raw_data", _PAYLOAD)
+    reports = with_json(use_all_cores(ai_reports), "payload", "raw_data", _PAYLOAD)
     reports = with_json(reports, "tracking", "computed_data", _TRACKING)
     missing = F.col("raw_data").eqNullSafe("null")
 

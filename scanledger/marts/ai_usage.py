@@ -22,9 +22,10 @@ from scanledger.marts.viewer import (
     is_action,
     is_active,
     is_passive,
+    match_studies,
     reading_windows,
-    study_events,
     tag_events,
+    timed_events,
 )
 from scanledger.operators.aggregates import duration_stats
 from scanledger.operators.joins import lookup
@@ -62,12 +63,29 @@ COUNTED_ACTIONS = {
 MODEL_USAGE_KEYS = ("modality", "event_date", "model_id", "procedure_name", "access_method")
 
 # The columns of the usage mart that its job returns.
-USAGE_SUMMARY = """
-    study_uid modality accession_number doctor_fio describe_start conclusion_time has_ai
-    norma_value ai_interaction first_ai_open mins_to_first_ai ai_before_conclusion
-    active_in_window view_in_window enlarge_in_window passive_in_window outside_ai_interaction
-    outside_active_cnt outside_view_cnt outside_passive_cnt methods_used
-""".split()
+USAGE_SUMMARY = (
+    "study_uid",
+    "modality",
+    "accession_number",
+    "doctor_fio",
+    "describe_start",
+    "conclusion_time",
+    "has_ai",
+    "norma_value",
+    "ai_interaction",
+    "first_ai_open",
+    "mins_to_first_ai",
+    "ai_before_conclusion",
+    "active_in_window",
+    "view_in_window",
+    "enlarge_in_window",
+    "passive_in_window",
+    "outside_ai_interaction",
+    "outside_active_cnt",
+    "outside_view_cnt",
+    "outside_passive_cnt",
+    "methods_used",
+)
 
 
 def _counted_events() -> dict[str, Column]:
@@ -135,7 +153,8 @@ def count_model_events(
     """Viewer events of the UTC dates in `period`, per modality, local day, model and action.
 
     The model id is the second-to-last segment of the series uid. Some vendors put a timestamp
-    there, so only 1 to 9999 counts.
+    there, so only 1 to 9999 counts. Events are counted per study before the join, which shrinks a
+    study that floods the log to a few rows.
     """
     first, last = period
     signed_nearby = run.on_days(SIGNED_AT, first - STUDIES_AROUND, last + STUDIES_AROUND)
@@ -145,18 +164,24 @@ def count_model_events(
         .select("study_uid", "modality")
         .distinct()
     )
-    model_id = F.regexp_extract("series_iuid", r"(?:\A|\.)0*([1-9][0-9]{0,3})\.[^.]*\z", 1)
-    events = (
-        viewer_log.where(on_dates("opened_at", *period))
-        .withColumn("model_id", empty_to_null(model_id).cast("int"))
+    last_two_segments = F.substring_index("series_iuid", ".", -2)
+    model_id = F.regexp_extract(last_two_segments, r"\A0*([1-9][0-9]{0,3})\.", 1)
+    counted = (
+        timed_events(viewer_log)
+        .where(on_dates("opened_at", *period))
+        .groupBy(
+            "study_uid",
+            "series_tag",
+            run.local_day("opened_at").alias("event_date"),
+            empty_to_null(model_id).cast("int").alias("model_id"),
+            "procedure_name",
+            "access_method",
+        )
+        .count()
         .where(F.isnotnull("model_id"))
     )
-    return (
-        study_events(events, studies)
-        .withColumn("event_date", run.local_day("opened_at"))
-        .groupBy(*MODEL_USAGE_KEYS)
-        .agg(F.count("*").alias("event_count"))
-    )
+    matched = match_studies(counted, studies)
+    return matched.groupBy(*MODEL_USAGE_KEYS).agg(F.sum("count").alias("event_count"))
 
 
 def compare_reading_times(conclusions: DataFrame, viewer_log: DataFrame, run: Run) -> DataFrame:

@@ -62,8 +62,9 @@ def count_touched_days(
     so such a day is counted again from all its conclusions.
     """
     rows = centre_conclusions(conclusions, run)
-    touched = rows.where(run.on_days(SIGNED_AT, start, run.today)).select("conduct_day").distinct()
-    rows = lookup(rows, touched, ["conduct_day"], "left_semi")
+    recent = rows.where(run.on_days(SIGNED_AT, start, run.today))
+    (touched,) = recent.agg(F.collect_set("conduct_day")).first()
+    rows = rows.where(run.on_any_day("conduct_date", touched))
     return (
         with_exam_and_verdict(rows, exams, ai_reports)
         .groupBy(*SITE_DIMENSIONS, "norma_value", age_group())

@@ -87,15 +87,18 @@ def reading_windows(conclusions: DataFrame, run: Run) -> DataFrame:
     return first_per_key(readings, ["study_uid"], [F.desc_nulls_last("describe_start"), "modality"])
 
 
-def study_events(viewer_log: DataFrame, studies: DataFrame) -> DataFrame:
-    """The timed viewer events that have a study's uid and a series tag of its `modality`."""
-    tag = F.col("series_tag")
+def timed_events(viewer_log: DataFrame) -> DataFrame:
+    """The events that have a time and the `series_tag` of some AI output, by `study_uid`."""
+    tags = sorted({tag for accepted in SERIES_TAGS.values() for tag in accepted})
     events = viewer_log.withColumnsRenamed({"study_iuid": "study_uid", "modality": "series_tag"})
-    known_tags = sorted({name for names in SERIES_TAGS.values() for name in names})
-    events = events.where(F.isnotnull("opened_at") & tag.isin(known_tags))
+    return events.where(F.isnotnull("opened_at") & F.col("series_tag").isin(tags))
+
+
+def match_studies(events: DataFrame, studies: DataFrame) -> DataFrame:
+    """Pair events with the studies of their uid whose `modality` accepts their series tag."""
     fits = F.lit(False)
     for modality, tags in SERIES_TAGS.items():
-        fits |= (F.col("modality") == modality) & tag.isin(*tags)
+        fits |= (F.col("modality") == modality) & F.col("series_tag").isin(*tags)
     return lookup(events, studies, ["study_uid"], "inner").where(fits)
 
 
@@ -105,7 +108,7 @@ def tag_events(viewer_log: DataFrame, windows: DataFrame) -> DataFrame:
     inside = F.col("opened_at").between(
         F.col("describe_start") - F.lit(LEAD_TIME), F.col("conclusion_time")
     )
-    return study_events(viewer_log, spans).select(
+    return match_studies(timed_events(viewer_log), spans).select(
         "study_uid",
         "modality",
         "opened_at",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.operators.joins import lookup
-from scanledger.session import checkpoint
+from scanledger.session import checkpoint, write_work_table
 
 # How many rows at the overall rate are added to each base category.
 BASE_PRIOR_ROWS = 2
@@ -62,8 +62,9 @@ def fit_odds(rows: DataFrame, label: str, base: str, factors: Sequence[str]) ->
         "_level",
         (_logit(F.col("rate")) - _logit(F.lit(overall_rate))).alias("_effect"),
     )
-    effects = _shrunk_effects(lookup(cells, base_rates, ["_level"]), factors)
-    return OddsModel([base, *factors], overall_rate, checkpoint(base_effects.unionByName(effects)))
+    other_effects = _shrunk_effects(lookup(cells, base_rates, ["_level"]), factors)
+    effects = write_work_table(base_effects.unionByName(other_effects))
+    return OddsModel([base, *factors], overall_rate, effects)
 
 
 def _shrunk_effects(cells: DataFrame, factors: Sequence[str]) -> DataFrame:

@@ -53,9 +53,9 @@ def cluster_accessions(exams: DataFrame, conclusions: DataFrame) -> DataFrame:
         )
     )
     ties = lookup(links, uids.where("is_shared"), ["study_uid"], "inner").select(*STUDY, "anchor")
-    members = connected_components(ties).toDF(*STUDY, "cluster_id")
+    members = connected_components(ties).toDF("accession_number", "cluster_id")
 
-    anchored = lookup(uids.select(F.col("anchor").alias(*STUDY)), members, STUDY, "inner")
+    anchored = lookup(uids.select("anchor").toDF("accession_number"), members, STUDY, "inner")
     counted = {"n_accessions": members, "n_uids": anchored}
     sizes = (
         stack(counted, "counted")

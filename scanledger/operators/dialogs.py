@@ -27,7 +27,7 @@ from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.session import checkpoint, write_work_table
 
-PIECE_SIZE = 200_000
+PIECE_SIZE = 50_000
 
 STATE_SCHEMA = "chat_id long, last_message_id long, queue array<string>, group_no int"
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +79,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -
     ranged = checkpoint(
         rows.repartitionByRange(*_sort_order(order)).withColumn("_range", F.spark_partition_id())
     )
-    offsets, seen = [], 0
-    for number, size in sorted(ranged.groupBy("_range").count().collect()):
-        offsets += [seen] * (number + 1 - len(offsets))
-        seen += size
-    offset = F.get(F.from_json(F.lit(str(offsets)), "array<long>"), "_range")
+    sizes = Counter(dict(ranged.groupBy("_range").count().collect()))
+    offsets = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.lit(list(offsets)), "_range").cast("long")
     return ranged.withColumn(position, offset + _row_number(["_range"], order)).drop("_range")
 
 

@@ -88,8 +88,8 @@ def refresh_all_marts(
 ) -> DataFrame:
     """Refresh every mart by its own load rule, and report each one's outcome and stored rows.
 
-    `days` overrides window lengths by mart name. Every load can be repeated, so after a stop the
-    same call finishes the work.
+    `days` overrides window lengths by mart name. The two AI marts audit themselves for duplicate
+    keys after loading. Every load can be repeated, so after a stop the same call finishes the work.
     """
     target = Warehouse(spark, target).folder
     loads = {

@@ -16,6 +16,7 @@ from scanledger.functions.parsing import parse_integer
 from scanledger.functions.text import full_name
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
+from scanledger.session import write_work_table
 from scanledger.sources.landed import LANDING_ORDER, feed, json_pages, page_records
 from scanledger.sources.tables import read_table
 
@@ -102,7 +103,7 @@ def _dictionary(landed_files: DataFrame) -> DataFrame:
         statuses, allowMissingColumns=True
     )
     newest = first_per_key(everything, ["code_list", "code"], newest_copy("position"))
-    return newest.select("code_list", "code", "label")
+    return write_work_table(newest.select("code_list", "code", "label"))
 
 
 def _code_list() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, as_column
-from scanledger.functions.times import instant
+from scanledger.functions.times import DAY, EPOCH, instant
 
 # A first and a last day, both included.
 Period = tuple[date, date]
@@ -51,7 +52,7 @@ class Run:
         """The first and last day of the latest finished quarter (3), half-year (6) or the like."""
         current = (self.today.year * 12 + self.today.month - 1) // months * months
         first, following = (date(n // 12, n % 12 + 1, 1) for n in (current - months, current))
-        return first, following - timedelta(days=1)
+        return first, following - DAY
 
     def local_time(self, utc: ColumnOrName) -> Column:
         return as_column(utc) + F.lit(self.utc_offset)
@@ -64,18 +65,33 @@ class Run:
 
         The bound is moved to UTC, not the column to local time, so the filter reaches the scan.
         """
-        return as_column(utc) >= self._midnight(first)
+        return as_column(utc) >= instant(self._midnight(first))
 
     def through(self, utc: ColumnOrName, last: date) -> Column:
         """Whether a time falls on local day `last` or earlier."""
-        return as_column(utc) < self._midnight(last + timedelta(days=1))
+        return as_column(utc) < instant(self._midnight(last + DAY))
 
     def on_days(self, utc: ColumnOrName, first: date, last: date) -> Column:
         """Whether a time falls on the local days from `first` through `last`."""
         return self.since(utc, first) & self.through(utc, last)
 
-    def _midnight(self, day: date) -> Column:
-        return instant(datetime.combine(day, time.min) - self.utc_offset)
+    def on_any_day(self, utc: str, days: Collection[date]) -> Column:
+        """Whether the time in column `utc` falls on one of the local `days`.
+
+        Consecutive days form one range, and the ranges reach the scan.
+        """
+        numbers = {(day - EPOCH).days for day in days}
+        firsts = sorted(number for number in numbers if number - 1 not in numbers)
+        ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+        origin = f"timestamp_ntz'{self._midnight(EPOCH)}'"
+        ranges = (
+            f"{utc} >= {origin} + INTERVAL {first} DAY AND {utc} < {origin} + INTERVAL {end} DAY"
+            for first, end in zip(firsts, ends)
+        )
+        return F.expr(" OR ".join(ranges) or "false")
+
+    def _midnight(self, day: date) -> datetime:
+        return datetime.combine(day, time.min) - self.utc_offset
 
 
 # Used when a job is called without a run. The command line passes the current time instead.

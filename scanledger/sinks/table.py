@@ -163,9 +163,7 @@ class KeyedTable(Table):
 
     batches_span_partitions = True
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> None:
         super().__init__(spark, path)
         self.buckets = buckets
         self.layout_columns = tuple(keys)

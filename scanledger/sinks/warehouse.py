@@ -15,6 +15,10 @@ from scanledger.sinks.table import DatedTable, KeyedTable, RunTable, Table
 
 log = logging.getLogger(__name__)
 
+# The number of buckets of tables that are upserted by key. It is fixed once they are created.
+BUCKETS_SETTING = "spark.scanledger.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class Warehouse:
     """Names the things below a target folder. Without one, a new work folder serves as a trial."""
@@ -30,7 +34,8 @@ class Warehouse:
         return DatedTable(self.spark, f"{self.folder}/{name}", day, period)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, buckets)
 
     def by_run(self, name: str) -> RunTable:
         return RunTable(self.spark, f"{self.folder}/{name}")

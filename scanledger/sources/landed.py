@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, computed_once
 from scanledger.session import prepare
-from scanledger.sources.tables import EVERY_FILE
+from scanledger.sources.tables import EVERY_FILE, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,8 @@ def with_json(
 
 def json_pages(files: DataFrame, schema: str) -> DataFrame:
     """One row per file, with its content as `page`; null if it is cut off or of another shape."""
-    return with_json(files.select(*FILE_COLUMNS, "body"), "page", "body", schema).drop("body")
+    bodies = use_all_cores(files.select(*FILE_COLUMNS, "body"))
+    return with_json(bodies, "page", "body", schema).drop("body")
 
 
 def page_records(pages: DataFrame, path: str) -> DataFrame:
@@ -86,7 +87,8 @@ def page_records(pages: DataFrame, path: str) -> DataFrame:
 def json_lines(files: DataFrame, schema: str) -> DataFrame:
     """One row per non-blank line, as `record`; null where the line is no JSON object."""
     lines = files.select(*FILE_COLUMNS, F.explode(F.split("body", "\n")).alias("line"))
-    return with_json(lines.where(F.col("line").rlike(r"\S")), "record", "line", schema).drop("line")
+    lines = use_all_cores(lines.where(F.col("line").rlike(r"\S")))
+    return with_json(lines, "record", "line", schema).drop("line")
 
 
 def report_rejects(rejects: DataFrame, what: str) -> int:

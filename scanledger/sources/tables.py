@@ -94,6 +94,18 @@ def read_table_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return prepare(spark).read.parquet(table_path(data_dir, name))
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to be parsed, if they come from fewer files than there are cores.
+
+    Text compresses so well that one small file can be minutes of parsing. Large tables have more
+    files than that, and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.sources.landed import FILE_COLUMNS, LANDING_ORDER
+from scanledger.sources.tables import use_all_cores
 
 WORKBOOK_NAME = r"(?i)\.(xlsx|xlsm|xls)\z"
 
@@ -55,7 +56,7 @@ def read_workbooks(files: DataFrame, newest_only: bool = False) -> DataFrame:
     if newest_only:
         landing = F.struct(*LANDING_ORDER)
         workbooks = workbooks.where(landing == workbooks.agg(F.max(landing)).scalar())
-    return workbooks.select(*FILE_COLUMNS, "raw_bytes").mapInArrow(read, _SCHEMA)
+    return use_all_cores(workbooks.select(*FILE_COLUMNS, "raw_bytes")).mapInArrow(read, _SCHEMA)
 
 
 def first_column(content: bytes | None) -> list[tuple[int, int, str]] | None:

@@ -70,10 +70,11 @@ def defect_register_stream(
     """
     warehouse = Warehouse(spark, target)
     register = warehouse.keyed("defect_register", ["accession_number"])
-    dialogs = warehouse.whole("defect_dialogs")
+    dialogs = warehouse.keyed("defect_dialogs", ["chat_id"])
+    state_schema = StructType.fromDDL(STATE_SCHEMA)
 
     def advance(batch: DataFrame, _: int) -> None:
-        states = dialogs.read(StructType.fromDDL(STATE_SCHEMA)) if dialogs.exists() else None
+        states = dialogs.rows_near(batch, state_schema) if dialogs.exists() else None
         replay = replay_chats(batch, states)
         merge_newest(register, latest_labels(replay.labels), ["accession_number"], LABEL_ORDER)
         upsert(dialogs, replay.states, ["chat_id"])
