@@ -1,14 +1,18 @@
 """The properties of physical plans on which the jobs' behaviour at scale rests."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from scanledger.marts.ai_reports import ai_defects, ai_verdicts
 from scanledger.marts.workload import summarise_workload
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
+from scanledger.plans.marts import reports_parsed_once
 from scanledger.run import DEFAULT_RUN
 from scanledger.session import prepare
-from scanledger.sources.tables import read_tables
+from scanledger.sources.tables import read_table, read_tables
 
 
 @pytest.fixture
@@ -57,3 +61,21 @@ def test_workload_reads_and_parses_no_more_than_it_needs(cluster, datasets):
     assert text.count("Exchange hashpartitioning(accession_number") == 3
     for costly in ("Broadcast", "Cartesian", "SinglePartition", "Python"):
         assert costly not in text
+
+
+def test_scattered_local_days_reach_the_scan_as_ranges(cluster, datasets):
+    days = {date(2026, 6, 2), date(1970, 1, 1), date(2026, 6, 1)}
+    exams = read_table(cluster, datasets["sample"], "exams")
+    assert (
+        "Or(And(GreaterThanOrEqual(conduct_date,1969-12-31T21:00),"
+        "LessThan(conduct_date,1970-01-01T21:00)),"
+        "And(GreaterThanOrEqual(conduct_date,2026-05-31T21:00),"
+        "LessThan(conduct_date,2026-06-02T21:00)))"
+    ) in plan(exams.where(DEFAULT_RUN.on_any_day("conduct_date", days)))
+
+
+@pytest.mark.parametrize("job", [ai_verdicts, ai_defects])
+def test_jobs_of_one_refresh_share_the_parsed_reports(spark, datasets, job):
+    with reports_parsed_once(spark, data_dir=datasets["sample"]):
+        assert "InMemoryTableScan" in plan(job(spark, datasets["sample"]))
+    assert "InMemoryTableScan" not in plan(job(spark, datasets["sample"]))

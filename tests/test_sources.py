@@ -118,3 +118,14 @@ def test_database_returns_values_unchanged_and_filters_them_itself(spark):
     recent = stored.where("time > timestamp_ntz'2026-03-08 02:30:00'")
     assert "*GreaterThan(time" in recent._jdf.queryExecution().executedPlan().toString()
     assert recent.count() == 2
+
+
+def test_database_is_refused_where_timestamps_would_shift(spark):
+    zones = spark._jvm.java.util.TimeZone
+    utc = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            Database.embedded(spark).replace_table("copies", spark.range(1))
+    finally:
+        zones.setDefault(utc)
