@@ -47,6 +47,20 @@ _EXAM_COLUMNS = (
     "patient_id",
 )
 
+# Stored for the dashboard's filters, but left out of the job's result.
+_EXAM_DETAILS = (
+    "study_uid",
+    "assignment_id",
+    "assignment_mu_id",
+    "assignment_mu_name",
+    "research_subtype_name",
+    "patient_age",
+    "patient_birth_date",
+    "payment_source",
+    "is_contrast",
+    "dose_msv",
+)
+
 
 def trauma_workflows(exams: DataFrame, study_tasks: DataFrame, run: Run) -> DataFrame:
     """The (`ae_title`, `research_id`) combinations that were lately routed to trauma care.
@@ -77,9 +91,9 @@ def waiting_studies(
         & run.since("conduct_date", start)
     )
     trauma = trauma_workflows(exams, study_tasks, run)
-    ours = lookup(unfinished, trauma, trauma.columns, "left_anti").select(*STUDY, *_EXAM_COLUMNS)
+    ours = lookup(unfinished, trauma, trauma.columns, "left_anti")
     return (
-        first_per_key(ours, STUDY, _EXAM_COLUMNS)
+        first_per_key(ours, STUDY, [*_EXAM_COLUMNS, *_EXAM_DETAILS])
         .join(task_state(study_tasks), STUDY, "left")
         .where(~is_true("is_trauma") & ~F.col("queue_action").eqNullSafe(WITHDRAWN))
     )
@@ -120,6 +134,7 @@ def take_snapshot(
         "queue_cito",
         "task_list_fio",
         "benefit",
+        *_EXAM_DETAILS,
     )
     return stamp(attach_total(checkpoint(snapshot), "meta_load_date", F.max("conduct_date")), run)
 
@@ -194,7 +209,7 @@ def backlog_snapshot(
     if snapshots.exists():
         add_missing_columns(snapshots, snapshot.schema)
     append_snapshot(snapshots, snapshot, run, keep=SNAPSHOT_RETENTION)
-    return snapshots.read(snapshot.schema)
+    return snapshots.read(snapshot.drop(*_EXAM_DETAILS).schema)
 
 
 def backlog_daily_history(

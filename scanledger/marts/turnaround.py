@@ -25,7 +25,14 @@ from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import AUTHOR_JOB, AUTHOR_NAME, SIGNED_AT, read_tables
+from scanledger.sources.tables import (
+    AUTHOR_ID,
+    AUTHOR_JOB,
+    AUTHOR_NAME,
+    RESULT_TYPE,
+    SIGNED_AT,
+    read_tables,
+)
 
 SERVICE_LEVEL_HOURS = 24
 
@@ -41,6 +48,15 @@ _EVENT_COLUMNS = (
     "cnt_deferred",
 )
 
+# Stored for the dashboard's filters, but left out of the job's result.
+_CONCLUSION_DETAILS = (
+    AUTHOR_ID,
+    RESULT_TYPE,
+    "payment_source",
+    "diagnostic_name",
+    "conduct_mu_name",
+)
+
 
 def find_overdue(
     conclusions: DataFrame, study_tasks: DataFrame, status_changes: DataFrame, run: Run, start: date
@@ -68,12 +84,14 @@ def find_overdue(
             turnaround_hours().alias("hours_overdue"),
             turnaround_band(),
             AUTHOR_JOB,
+            *_CONCLUSION_DETAILS,
         )
         .where(F.col("hours_overdue") >= SERVICE_LEVEL_HOURS)
         .distinct()
     )
     changes = status_changes.where(run.on_days("change_time", start - EVENT_LOOKBACK, run.today))
-    columns = [*late.drop(AUTHOR_JOB).columns, *_EVENT_COLUMNS]
+    shown = late.drop(AUTHOR_JOB, *_CONCLUSION_DETAILS).columns
+    columns = [*shown, *_EVENT_COLUMNS, *_CONCLUSION_DETAILS]
     explained = with_nearest_event(late, changes, "signed_at").select(*columns)
     gap = F.abs(F.col("first_running") - F.col("signed_at"))
     return first_per_key(explained, STUDY, [gap.asc_nulls_last(), F.isnull("event_id"), *columns])
@@ -123,7 +141,7 @@ def overdue_studies(
     rows = find_overdue(*tables, run, start)
     mart = Warehouse(spark, target).dated("overdue_studies", "doc_date")
     replace_window(mart, stamp(rows.withColumn("doc_date", run.local_day("signed_at")), run), start)
-    return mart.read(rows.schema)
+    return mart.read(rows.drop(*_CONCLUSION_DETAILS).schema)
 
 
 def turnaround_compliance(

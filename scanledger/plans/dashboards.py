@@ -94,8 +94,9 @@ def backlog_dashboard(
 ) -> DataFrame:
     """Update the snapshots, defect register and trauma model, and serve the backlog from them."""
     warehouse = Warehouse(spark, target)
-    snapshots = backlog_snapshot(spark, data_dir, target=warehouse.folder, run=run)
-    defects = defect_register_stream(spark, data_dir, target=warehouse.folder)
+    backlog_snapshot(spark, data_dir, target=warehouse.folder, run=run)
     trauma_probability_model(spark, data_dir, target=warehouse.folder, run=run)
+    defects = defect_register_stream(spark, data_dir, target=warehouse.folder)
+    snapshots = warehouse.by_run("backlog_snapshot").read()
     trauma_rates = warehouse.whole(TRAUMA_LOOKUP).read()
     return serve_backlog(snapshots, trauma_rates, defects, drop_all_defects)

@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.formatting import NO_FIGURE, format_figure
+from scanledger.functions.formatting import NO_FIGURE, format_figure, format_percent
 from scanledger.functions.text import empty_to_null, trim_space
-from scanledger.reports.scorecards import ROSTER_RUN, doctor_scorecard, scorecard_texts
+from scanledger.reports.scorecards import ROSTER_RUN, SOURCES, score_doctors, scorecard_texts
 from scanledger.run import Run
 from scanledger.session import checkpoint
 from scanledger.sinks.warehouse import Warehouse
+from scanledger.sources.tables import read_tables
 
 # Takes a prompt and returns the model's answer. It runs on executors, so it must be picklable.
 LanguageModel = Callable[[str], str]
@@ -54,9 +55,14 @@ PROMPT = (
     "with no greeting. Work units done: %s (%s of the norm of %s). "
     "Projected for the month: %s (%s of the norm). %s"
 )
-MESSAGE = (
-    "Your figures on %s\n%s, %s\nNorm: %s\nDone so far: %s (%s)\nAt the current pace: %s (%s)\n\n%s"
-)
+MESSAGE = """Your figures on %s
+%s, %s, post %s
+Hours worked: %s of %s (%s)
+Norm: %s
+Done so far: %s (%s)
+At the current pace: %s (%s)
+
+%s"""
 
 
 def _band() -> Column:
@@ -116,6 +122,10 @@ def comment_on(
         "report_date",
         F.coalesce("fio", F.lit(NO_FIGURE)),
         F.coalesce("department", F.lit(NO_FIGURE)),
+        format_figure("plan.rate"),
+        format_figure("plan.done_hours"),
+        format_figure("plan.monthly_hours"),
+        format_percent(F.try_divide("plan.done_hours", "plan.monthly_hours")),
         "norm_text",
         "units_text",
         "achieved_pct",
@@ -144,6 +154,7 @@ def doctor_commentary(
     model: LanguageModel | None = None,
 ) -> DataFrame:
     """Add a comment to each scorecard, by `model` or in fixed wording, and fill the outbox."""
-    rows = checkpoint(comment_on(doctor_scorecard(spark, data_dir, run=run), run, model))
+    scorecards = score_doctors(*read_tables(spark, data_dir, *SOURCES), run)
+    rows = checkpoint(comment_on(scorecards, run, model))
     Warehouse(spark, target).export("message_outbox", rows.select("recipient_id", "message"), run)
     return rows

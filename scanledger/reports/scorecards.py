@@ -17,6 +17,8 @@ from scanledger.session import checkpoint
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import AUTHOR_ID, SIGNED_AT, read_tables
 
+SOURCES = ("staff", "conclusions", "ai_reports", "tariffs")
+
 # A full post: its work units, hours and working days in a month.
 FULL_NORM = 3801
 FULL_HOURS = 162.8
@@ -49,7 +51,10 @@ def _projection() -> Column:
 def score_doctors(
     staff: DataFrame, conclusions: DataFrame, ai_reports: DataFrame, tariffs: DataFrame, run: Run
 ) -> DataFrame:
-    """The figures through yesterday for each roster entry that is at work and can be messaged."""
+    """The figures through yesterday for each roster entry that is at work and can be messaged.
+
+    Entries that give the same figures share a row, with the rate and hours of one as its `plan`.
+    """
     signed = conclusions.where(run.through(SIGNED_AT, run.yesterday))
     units = (
         price_first_conclusions(signed, ai_reports, tariffs, run)
@@ -63,7 +68,7 @@ def score_doctors(
     return (
         lookup(roster, units, ["medical_employee_id"])
         .withColumn("units", F.zeroifnull("units").cast("decimal(18,2)"))
-        .select(
+        .groupBy(
             "medical_employee_id",
             "recipient_id",
             "fio",
@@ -72,7 +77,7 @@ def score_doctors(
             _norm(run).alias("norm"),
             _projection().alias("projected"),
         )
-        .distinct()
+        .agg(F.max(F.struct("rate", "done_hours", "monthly_hours")).alias("plan"))
         .withColumn("projected_share", F.try_divide("projected", "norm"))
         .withColumn("achieved_share", F.try_divide("units", "norm"))
     )
@@ -92,8 +97,7 @@ def scorecard_texts(run: Run) -> dict[str, Column]:
 
 def doctor_scorecard(spark: SparkSession, data_dir: str, *, run: Run = ROSTER_RUN) -> DataFrame:
     """Compute the month-to-date work units, norm and projection of all doctors at once."""
-    tables = read_tables(spark, data_dir, "staff", "conclusions", "ai_reports", "tariffs")
-    return score_doctors(*tables, run)
+    return score_doctors(*read_tables(spark, data_dir, *SOURCES), run).drop("plan")
 
 
 def doctor_scorecard_text(

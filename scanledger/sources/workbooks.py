@@ -113,8 +113,8 @@ def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "s":
         return strings[int(value)]
-    if kind == "n" and (number := Decimal(value)) == number.to_integral_value():
-        return f"{number.to_integral_value():f}"
+    if kind == "n" and float(value).is_integer():
+        return str(int(Decimal(value)))
     return value
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import hours_between
@@ -45,17 +45,23 @@ def deferral_states(status_changes: DataFrame) -> DataFrame:
     """
     changes = usable_changes(status_changes).select("event_id", "change_time", "status")
     is_deferral = F.col("status") == DEFERRED
-    latest = F.max(F.struct("change_time", "status"))
+    time = F.col("change_time")
+
+    def ends_with(kind: Column) -> Column:
+        return F.max(F.when(kind, time)).eqNullSafe(F.max(time))
+
+    # Of changes at the same time, the greatest status counts as the last.
+    is_deferred = ends_with(is_deferral) & ~ends_with(F.col("status") > DEFERRED)
     return (
         changes.where(is_deferral)
         .distinct()
         .unionByName(changes.where(~is_deferral))
         .groupBy("event_id")
         .agg(
-            latest["change_time"].alias("deferred_since"),
+            F.max(time).alias("deferred_since"),
             F.count_if(is_deferral).alias("cnt_deferred"),
-            F.min(F.when(F.col("status") == RUNNING, F.col("change_time"))).alias("first_running"),
-            (latest["status"] != DEFERRED).alias("is_closed"),
+            F.min(F.when(F.col("status") == RUNNING, time)).alias("first_running"),
+            (~is_deferred).alias("is_closed"),
         )
     )
 

@@ -153,10 +153,10 @@ def test_snapshots_of_an_older_job_version_get_the_new_columns(spark, deliver, w
     for study, time in (("expired", "2026-06-27"), ("kept", "2026-06-30")):
         append_snapshot(table, frame(spark, "accession_number string", [(study,)]), Run(at(time)))
     exam = {"accession_number": "new", "ae_title": "D", "assignment_status": "awaiting"}
-    data = deliver(exams=[{**exam, "conduct_date": at("2026-06-30")}])
+    data = deliver(exams=[{**exam, "conduct_date": at("2026-06-30"), "patient_age": 40}])
     backlog_snapshot(spark, data, target=warehouse.folder)
-    assert bag(table.read().select("accession_number", "on_hold")) == bag(
-        [("kept", None), ("new", False)]
+    assert bag(table.read().select("accession_number", "on_hold", "patient_age")) == bag(
+        [("kept", None, None), ("new", False, 40)]
     )
 
 

@@ -88,6 +88,7 @@ def test_comments_follow_the_band_without_a_model(spark, roster):
     assert [row.band for row in rows] == ["on_track", "within_reach", "behind", "unknown"]
     assert {row.comment_source for row in rows} == {"fixed_wording"}
     assert "1 301,00 more work units" in rows[1].comment
+    assert "Hours worked: 136,00 of 170,00 (80,00%)" in rows[1].message
     assert rows[1].message.endswith(f"At the current pace: 2 500,00 (65,77%)\n\n{rows[1].comment}")
 
 
