@@ -53,13 +53,13 @@ def with_nearest_event(
     """Add the history of the event in which each reading most likely took place.
 
     Nothing links the two directly. Among the events of the same `patient_id` and author's job id,
-    the one that first ran nearest to `signed_at` is taken. The log is by far the larger side, so
-    only the changes of these patients and doctors are condensed.
+    the one that first ran nearest to `signed_at` is taken. Events of other patients and doctors are
+    dropped early; for few readings Spark does that even before it condenses the log.
     """
     keys = ["patient_id", _JOB]
     readings = checkpoint(readings.withColumnRenamed(AUTHOR_JOB, _JOB))
-    relevant = lookup(status_changes, readings.select(*keys).distinct(), keys, "left_semi")
-    events = checkpoint(event_history(relevant, with_chain))
+    events = event_history(status_changes, with_chain)
+    events = checkpoint(lookup(events, readings.select(*keys).distinct(), keys, "left_semi"))
     return (
         nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
         .withColumn("cnt_deferred", F.zeroifnull("cnt_deferred"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.marts.studies import STUDY, with_accession
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
+from scanledger.session import write_work_table
 from scanledger.sources.landed import feed
 from scanledger.sources.tables import read_table, read_tables
 
@@ -68,7 +69,7 @@ def assignees(study_tasks: DataFrame, exams: DataFrame, staff: DataFrame) -> Dat
         F.col("doctor_id").alias("job_execution_id"), F.col("fio").alias("task_list_fio")
     )
     latest = first_per_key(linked.drop("assignment_id"), STUDY, newest)
-    return lookup(latest, names, ["job_execution_id"])
+    return lookup(latest, write_work_table(names), ["job_execution_id"])
 
 
 def doctor_name_spans(spark: SparkSession, data_dir: str) -> DataFrame:

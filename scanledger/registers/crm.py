@@ -129,12 +129,13 @@ def _field_values(items: DataFrame) -> DataFrame:
         return F.schema_of_variant(value).startswith(name)
 
     def shown(text: Column, typed: Column) -> Column:
-        answer = F.when(text == "true", "yes").otherwise("no")
-        return F.when(has_type(typed, "BOOLEAN"), answer).otherwise(text)
+        is_flag = text.isin("true", "false") & has_type(typed, "BOOLEAN")
+        return F.when(is_flag, F.when(text == "true", "yes").otherwise("no")).otherwise(text)
 
     text, typed = F.col("field.value"), F.col("typed")
     as_list = F.zip_with(F.from_json(text, "array<string>"), typed.cast("array<variant>"), shown)
-    values = F.when(has_type(typed, "ARRAY"), as_list).otherwise(F.array(shown(text, typed)))
+    is_list = text.startswith("[") & has_type(typed, "ARRAY")
+    values = F.when(is_list, as_list).otherwise(F.array(shown(text, typed)))
     fields = F.arrays_zip(
         F.map_entries(F.from_json("record", "map<string, string>")),
         F.map_values(F.from_json("record", "map<string, variant>")),

@@ -14,7 +14,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from scanledger.operators.shaping import no_rows
-from scanledger.sinks.loads import cached
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +39,7 @@ def run_stream(
     home = no_rows(stream.sparkSession, stream.schema)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(home.unionByName(batch)) as rows:
-            _retry(lambda: handle(rows, batch_id))
+        _retry(lambda: handle(home.unionByName(batch), batch_id))
 
     if every is None:
         trigger = {"availableNow": True}
