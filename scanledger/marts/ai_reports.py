@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import is_true
 from scanledger.functions.parsing import ISO_TIME, parse_integer, parse_time
 from scanledger.functions.text import empty_to_null, null_to_empty
-from scanledger.functions.times import instant, seconds_between
+from scanledger.functions.times import instant, month_start, seconds_between
+from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sources.landed import with_json
 from scanledger.sources.tables import read_table, use_all_cores
 
@@ -79,30 +80,61 @@ def study_verdicts(ai_reports: DataFrame) -> DataFrame:
     )
 
 
-def assess_studies(ai_reports: DataFrame) -> DataFrame:
-    """Per `study_uid`, from one parse: the verdict, and whether any model failed or came late."""
+def assess_results(ai_reports: DataFrame) -> DataFrame:
+    """Per study and model: the verdict, and whether the result `failed` or was `late`.
+
+    The `delay` runs from `ready_at`, when the study first reached the model, to the last thing that
+    the model sent. Reports from before the service levels applied count toward the verdict only.
+    """
     monitored = F.col("ready_at") >= instant(MONITORED_SINCE)
     failed = F.col("payload_missing") | F.isnotnull("error_text")
-    delay = seconds_between(
-        F.min(F.when(monitored, F.col("ready_at"))),
-        F.max(F.when(monitored, F.greatest("sent_at", "latest_image_at"))),
-    )
+    ready_at = F.min(F.when(monitored, F.col("ready_at")))
+    finished_at = F.max(F.when(monitored, F.greatest("sent_at", "latest_image_at")))
     is_fast = F.col("model_id").isin(*FAST_MODELS)
     allowed = F.when(is_fast, FAST_MODEL_SECONDS).otherwise(OTHER_MODEL_SECONDS)
     return (
         production_reports(ai_reports)
         .groupBy("study_uid", "model_id")
-        .agg(_verdict(), F.bool_or(monitored & failed).alias("failed"), delay.alias("delay"))
+        .agg(
+            _verdict(),
+            F.bool_or(monitored & failed).alias("failed"),
+            ready_at.alias("ready_at"),
+            seconds_between(ready_at, finished_at).alias("delay"),
+        )
+        .withColumn("late", is_true(F.col("delay") >= allowed))
+    )
+
+
+def assess_studies(ai_reports: DataFrame) -> DataFrame:
+    """Per `study_uid`, from one parse: the verdict, and whether any model failed or came late."""
+    return (
+        assess_results(ai_reports)
         .groupBy("study_uid")
         .agg(
             F.min("norma_value").alias("norma_value"),
             F.bool_or("failed").alias("has_failure"),
-            F.bool_or(is_true(F.col("delay") >= allowed)).alias("has_late"),
+            F.bool_or("late").alias("has_late"),
             F.max("delay").alias("max_delay_seconds"),
         )
     )
 
 
+def rate_models(ai_reports: DataFrame, run: Run) -> DataFrame:
+    """Per model and month in which studies reached it: how many of them failed or came late."""
+    return (
+        assess_results(ai_reports)
+        .where(F.isnotnull("ready_at"))
+        .groupBy("model_id", month_start(run.local_day("ready_at")).alias("month_start"))
+        .agg(
+            F.count("*").alias("studies"),
+            F.count_if("failed").alias("failed_studies"),
+            F.count_if("late").alias("late_studies"),
+            (F.count_if(F.col("failed") | F.col("late")) / F.count("*")).alias("defect_share"),
+            F.avg("delay").alias("avg_delay_seconds"),
+        )
+    )
+
+
 def has_defect() -> Column:
     """On the columns of `assess_studies`: some model failed or came late."""
     return is_true(F.col("has_failure") | F.col("has_late"))
@@ -122,3 +154,10 @@ def ai_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the studies for which an AI model failed or missed its time limit."""
     studies = assess_studies(read_table(spark, data_dir, "ai_reports"))
     return studies.where(has_defect()).drop("norma_value")
+
+
+def ai_model_reliability(
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Show month by month which AI models are behind the failed and late results."""
+    return rate_models(read_table(spark, data_dir, "ai_reports"), run)

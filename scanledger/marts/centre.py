@@ -1,10 +1,10 @@
-"""The reading centre's own output: its primary conclusions and its daily study counts."""
+"""The reading centre's output: its conclusions, its daily counts and its share of the work."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import SECOND, floor_time
@@ -13,7 +13,9 @@ from scanledger.marts.studies import (
     PRIMARY_READ,
     STUDY,
     age_group,
+    countable_conclusions,
     exam_facts,
+    facility_names,
     read_at_centre,
     with_accession,
 )
@@ -25,6 +27,7 @@ from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import (
     AUTHOR_ID,
     AUTHOR_NAME,
+    READING_FACILITY,
     RESULT_TYPE,
     SIGNED_AT,
     read_table,
@@ -98,6 +101,30 @@ def list_primary_conclusions(conclusions: DataFrame, run: Run, start: date) -> D
     )
 
 
+def count_by_reader(
+    conclusions: DataFrame, facilities: DataFrame, run: Run, start: date
+) -> DataFrame:
+    """Distinct studies per signing day from `start` on, modality and facility that read them.
+
+    `share` is the facility's part of all these counts of that day and modality.
+    """
+    day_and_modality = ["doc_date", "device_type"]
+    counts = (
+        countable_conclusions(conclusions)
+        .where(run.on_days(SIGNED_AT, start, run.today))
+        .withColumn("doc_date", run.local_day(SIGNED_AT))
+        .groupBy(*day_and_modality, READING_FACILITY)
+        .agg(F.count_distinct("accession_number").alias("studies"))
+    )
+    all_readers = F.sum("studies").over(Window.partitionBy(*day_and_modality))
+    names = facility_names(facilities, READING_FACILITY, "reader_name")
+    return (
+        lookup(counts, names, [READING_FACILITY])
+        .withColumn("at_centre", F.col(READING_FACILITY).eqNullSafe(run.centre_id))
+        .withColumn("share", F.col("studies") / all_readers)
+    )
+
+
 def centre_daily_counts(
     spark: SparkSession,
     data_dir: str,
@@ -128,3 +155,19 @@ def primary_conclusions(
     mart = Warehouse(spark, target).dated("primary_conclusions", "doc_date")
     replace_window(mart, stamp(rows, run), start)
     return mart.read(rows.schema)
+
+
+def reading_facility_shares(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    days: int = 20,
+) -> DataFrame:
+    """Refresh how reading splits between the centre and other facilities, `days` back."""
+    start = run.days_ago(days)
+    rows = count_by_reader(*read_tables(spark, data_dir, "conclusions", "facilities"), run, start)
+    mart = Warehouse(spark, target).dated("reading_facility_shares", "doc_date")
+    replace_window(mart, stamp(rows, run), start)
+    return mart.read(rows.schema)

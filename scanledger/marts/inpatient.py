@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.parsing import parse_plain_time
 from scanledger.functions.times import instant
 from scanledger.operators.joins import lookup
+from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
@@ -38,6 +39,15 @@ def inpatient_studies(landed_files: DataFrame, facilities: DataFrame) -> DataFra
     return lookup(studies, names, ["facility_id"])
 
 
+def _studies_since(landed_files: DataFrame, facilities: DataFrame, start: date) -> DataFrame:
+    recent = inpatient_studies(landed_files, facilities).where(F.col("date_time") >= instant(start))
+    return recent.withColumn("date_dt", F.col("date_time").cast("date"))
+
+
+def _orders(landed_files: DataFrame) -> DataFrame:
+    return json_lines(feed(landed_files, "inpatient_orders"), ORDER_LINE).select("record.*")
+
+
 def flatten_inpatient_studies(
     landed_files: DataFrame, facilities: DataFrame, start: date
 ) -> DataFrame:
@@ -46,16 +56,14 @@ def flatten_inpatient_studies(
     A study whose order has not arrived yet stays. Copies of an order line cross the shuffle as one
     row with a count.
     """
-    orders = json_lines(feed(landed_files, "inpatient_orders"), ORDER_LINE).select("record.*")
+    orders = _orders(landed_files)
     orders = orders.groupBy(*orders.columns).agg(F.count("*").cast("int").alias("copies"))
-    studies = inpatient_studies(landed_files, facilities).where(
-        F.col("date_time") >= instant(start)
-    )
     return (
-        studies.join(orders, "naz_id", "left")
+        _studies_since(landed_files, facilities, start)
+        .join(orders, "naz_id", "left")
         .withColumn("copy", F.explode_outer(F.array_repeat(F.lit(True), F.col("copies"))))
         .select(
-            F.col("date_time").cast("date").alias("date_dt"),
+            "date_dt",
             "date_time",
             "facility_id",
             F.col("unit_name").alias("facility_short_name"),
@@ -73,6 +81,19 @@ def flatten_inpatient_studies(
     )
 
 
+def count_by_signer(landed_files: DataFrame, facilities: DataFrame, start: date) -> DataFrame:
+    """Distinct studies from `start` on, per day, unit, modality and the doctor who signed.
+
+    An order that names several doctors counts for the least id. Unsigned studies have a null one.
+    """
+    signers = _orders(landed_files).groupBy("naz_id").agg(F.min("sign_emp_id").alias("sign_emp_id"))
+    return (
+        lookup(_studies_since(landed_files, facilities, start), signers, ["naz_id"])
+        .groupBy("date_dt", "sign_emp_id", "organisation", "unit_name", "device_type")
+        .agg(F.count_distinct("studyuid").alias("studies"))
+    )
+
+
 def inpatient_fact(
     spark: SparkSession,
     data_dir: str,
@@ -92,3 +113,22 @@ def inpatient_fact(
     mart = Warehouse(spark, target).dated("inpatient_fact", "date_dt")
     replace_window(mart, rows, start)
     return mart.read(rows.schema)
+
+
+def inpatient_doctor_workload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    days: int = 30,
+) -> DataFrame:
+    """Refresh the inpatient studies per signing doctor, for today and the `days` before it.
+
+    The flat table cannot be summed for this, since its repeated lines multiply.
+    """
+    start = run.days_ago(days)
+    rows = count_by_signer(*read_tables(spark, data_dir, "landed_files", "facilities"), start)
+    mart = Warehouse(spark, target).dated("inpatient_doctor_workload", "date_dt")
+    replace_window(mart, stamp(rows, run), start)
+    return mart.read(rows.schema)

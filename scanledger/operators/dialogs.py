@@ -75,13 +75,7 @@ def replay_dialogs(
     if states is not None:
         resumed = states.join(turns.select("chat_id").distinct(), "chat_id", "left_semi")
         first_pass = _with_openings(pieces, resumed.withColumn("piece", F.lit(1)))
-    outcome = checkpoint(_replay_pieces(first_pass, group_sizes))
-
-    while not (corrected := _corrected_openings(outcome)).isEmpty():
-        again = _with_openings(lookup(pieces, corrected, _PIECE, "left_semi"), corrected)
-        settled = lookup(outcome, corrected, _PIECE, "left_anti")
-        outcome = write_work_table(settled.unionByName(_replay_pieces(again, group_sizes)))
-
+    outcome = _settle(checkpoint(_replay_pieces(first_pass, group_sizes)), pieces, group_sizes)
     endings = first_per_key(outcome.where(F.isnotnull("queue")), ["chat_id"], [F.desc("piece")])
     return Replay(
         labels=outcome.where(F.isnull("queue")).select(
@@ -93,6 +87,22 @@ def replay_dialogs(
     )
 
 
+def _settle(outcome: DataFrame, pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
+    """Replay pieces until each starts where the one before ended. Only their chats take part."""
+    corrected = _corrected_openings(outcome)
+    if corrected.isEmpty():
+        return outcome
+
+    chats = write_work_table(corrected.select("chat_id").distinct())
+    pieces = checkpoint(lookup(pieces, chats, ["chat_id"], "left_semi"))
+    unsettled = lookup(outcome, chats, ["chat_id"], "left_semi")
+    while not (corrected := write_work_table(_corrected_openings(unsettled))).isEmpty():
+        again = _with_openings(lookup(pieces, corrected, _PIECE, "left_semi"), corrected)
+        kept = lookup(unsettled, corrected, _PIECE, "left_anti")
+        unsettled = write_work_table(kept.unionByName(_replay_pieces(again, group_sizes)))
+    return lookup(outcome, chats, ["chat_id"], "left_anti").unionByName(unsettled)
+
+
 def _cut_into_pieces(turns: DataFrame, piece_size: int) -> DataFrame:
     """Number each chat's pieces from 1, from its counts of turns per range of message ids."""
     turns = turns.withColumn("id_range", whole_units("message_id", piece_size))

@@ -137,10 +137,12 @@ def _cover_by_blocks(
     def block(day_number: Column) -> Column:
         return F.call_function("shiftright", day_number, F.col("_level"))
 
-    lowest = block(F.unix_date(f"_partner.{first_day}") - 1) + 1
-    highest = block(F.unix_date(f"_partner.{last_day}") + 1) - 1
+    lowest = block(F.unix_date(first_day) - 1) + 1
+    highest = block(F.unix_date(last_day) + 1) - 1
     best_of_block = (
-        periods.withColumn("_level", levels)
+        periods.groupBy(*keys, f"_partner.{first_day}", f"_partner.{last_day}")
+        .agg(F.min("_partner").alias("_partner"))
+        .withColumn("_level", levels)
         .where(lowest <= highest)
         .withColumn("_block", F.explode(F.array(lowest, highest)))
         .groupBy(*keys, "_level", "_block")
