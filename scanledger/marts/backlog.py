@@ -11,7 +11,7 @@ from scanledger.functions.columns import is_true
 from scanledger.functions.numbers import hash_bucket, rounded_ratio
 from scanledger.marts.benefits import with_benefit
 from scanledger.marts.personnel import assignees
-from scanledger.marts.studies import DONE, STUDY, WITHDRAWN, exam_facts, task_state, with_accession
+from scanledger.marts.studies import DONE, STUDY, WITHDRAWN, exam_facts, study_rows, task_state
 from scanledger.operators.aggregates import open_per_day
 from scanledger.operators.joins import attach_total, flag_matches, lookup
 from scanledger.operators.ranking import first_per_key, rank_snapshots
@@ -68,7 +68,7 @@ def trauma_workflows(exams: DataFrame, study_tasks: DataFrame, run: Run) -> Data
     Both sides are distinct before they meet, so a study contributes at most devices x procedures.
     """
     devices = (
-        with_accession(feed(study_tasks, "trauma"))
+        study_rows(feed(study_tasks, "trauma"))
         .where(run.since("created_at", run.days_ago(TRAUMA_LOOKBACK_DAYS)))
         .select(*STUDY, "ae_title")
         .distinct()
@@ -85,7 +85,7 @@ def waiting_studies(
     exams: DataFrame, study_tasks: DataFrame, run: Run, start: date = TRACKED_SINCE
 ) -> DataFrame:
     """One row per unfinished study with its task state, less trauma cases and withdrawn studies."""
-    unfinished = with_accession(exams).where(
+    unfinished = study_rows(exams).where(
         F.isnotnull("ae_title")
         & (F.col("assignment_status") != DONE)
         & run.since("conduct_date", start)
@@ -112,7 +112,7 @@ def take_snapshot(
     `meta_load_date` is the newest exam in the snapshot, and so tells how fresh the source was.
     """
     last_authors = first_per_key(
-        with_accession(conclusions), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
+        study_rows(conclusions), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
     ).select(*STUDY, F.col(AUTHOR_NAME).alias("last_author"))
     assigned = assignees(study_tasks, exams, staff).select(*STUDY, "task_list_fio")
     studies = (
@@ -141,7 +141,7 @@ def take_snapshot(
 
 def observed_trauma_rates(exams: DataFrame, study_tasks: DataFrame) -> DataFrame:
     """Per unit, modality and procedure: the `trauma_pct` of studies routed to trauma care."""
-    studies = with_accession(exams).select(*STUDY, *TRAUMA_FEATURES).dropna().distinct()
+    studies = study_rows(exams).select(*STUDY, *TRAUMA_FEATURES).dropna().distinct()
     percentage = rounded_ratio(F.count_if("is_trauma") * 100, F.count("*"), 1)
     return (
         flag_matches(studies, feed(study_tasks, "trauma"), STUDY, "is_trauma")
@@ -179,7 +179,7 @@ def reconstruct_history(
     exams: DataFrame, conclusions: DataFrame, run: Run, start: date
 ) -> DataFrame:
     """Per modality and day from `start` through yesterday: the studies without a conclusion yet."""
-    closings = with_accession(conclusions).groupBy(*STUDY).agg(F.min(SIGNED_AT).alias(SIGNED_AT))
+    closings = study_rows(conclusions).groupBy(*STUDY).agg(F.min(SIGNED_AT).alias(SIGNED_AT))
     spans = (
         exam_facts(exams, "conduct_date", "device_type")
         .where(run.since("conduct_date", start))

@@ -15,8 +15,8 @@ from scanledger.marts.studies import (
     age_group,
     exam_facts,
     facility_names,
+    study_rows,
     task_state,
-    with_accession,
 )
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
@@ -109,7 +109,7 @@ def select_cohort(
 def exam_benefits(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """Look up the benefit that the patient of each exam held on that day."""
     exams, benefits = read_tables(spark, data_dir, "exams", "benefits")
-    visits = with_accession(exams).select(
+    visits = study_rows(exams).select(
         *STUDY, "patient_id", run.local_day("conduct_date").alias("conduct_day")
     )
     return with_benefit(visits.distinct(), benefits)

@@ -17,7 +17,7 @@ from scanledger.marts.studies import (
     exam_facts,
     facility_names,
     read_at_centre,
-    with_accession,
+    study_rows,
 )
 from scanledger.operators.joins import lookup
 from scanledger.operators.shaping import stamp
@@ -46,7 +46,7 @@ SITE_DIMENSIONS = (
 
 def centre_conclusions(conclusions: DataFrame, run: Run) -> DataFrame:
     """The centre's conclusions of known studies, with their local `conduct_day`."""
-    rows = with_accession(read_at_centre(conclusions, run))
+    rows = study_rows(read_at_centre(conclusions, run))
     return rows.withColumn("conduct_day", run.local_day("conduct_date"))
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.session import write_work_table
@@ -60,7 +60,7 @@ def assignees(study_tasks: DataFrame, exams: DataFrame, staff: DataFrame) -> Dat
         .select("assignment_id", F.col("created_at").alias("assigned_at"), "job_execution_id")
     )
     linked = lookup(
-        with_accession(exams).select(*STUDY, "assignment_id"),
+        study_rows(exams).select(*STUDY, "assignment_id"),
         first_per_key(entries, ["assignment_id"], newest),
         ["assignment_id"],
         "inner",

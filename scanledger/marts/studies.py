@@ -32,7 +32,7 @@ _QUEUE_COLUMNS = {
 }
 
 
-def with_accession(rows: DataFrame) -> DataFrame:
+def study_rows(rows: DataFrame) -> DataFrame:
     """The rows that belong to a study."""
     return rows.where(non_empty("accession_number"))
 
@@ -43,7 +43,7 @@ def read_at_centre(conclusions: DataFrame, run: Run) -> DataFrame:
 
 def countable_conclusions(conclusions: DataFrame) -> DataFrame:
     """The signed conclusions that can count as a study's reading; re-reads are no new work."""
-    return with_accession(conclusions).where(
+    return study_rows(conclusions).where(
         F.isnotnull(SIGNED_AT) & (F.col(RESULT_TYPE) != RE_READ)
     )
 
@@ -51,7 +51,7 @@ def countable_conclusions(conclusions: DataFrame) -> DataFrame:
 def exam_facts(exams: DataFrame, *columns: str) -> DataFrame:
     """Per study, the least value of each column: a repeatable pick among rows that disagree."""
     least = (F.min(column).alias(column) for column in columns)
-    return with_accession(exams).groupBy(*STUDY).agg(*least)
+    return study_rows(exams).groupBy(*STUDY).agg(*least)
 
 
 def age_group() -> Column:
@@ -62,7 +62,7 @@ def age_group() -> Column:
 
 def hold_ends(study_tasks: DataFrame) -> DataFrame:
     """Per study that was on hold, the latest `hold_end`."""
-    holds = with_accession(feed(study_tasks, "hold"))
+    holds = study_rows(feed(study_tasks, "hold"))
     return holds.groupBy(*STUDY).agg(F.max("ended_at").alias("hold_end"))
 
 
@@ -100,7 +100,7 @@ def task_state(study_tasks: DataFrame) -> DataFrame:
         where=kind == "queue",
     )
     return (
-        with_accession(feed(study_tasks, "hold", "trauma", "queue", "referral"))
+        study_rows(feed(study_tasks, "hold", "trauma", "queue", "referral"))
         .groupBy(*STUDY)
         .agg(
             F.bool_or((kind == "hold") & F.isnull("ended_at")).alias("on_hold"),

@@ -14,10 +14,10 @@ from scanledger.marts.studies import (
     countable_conclusions,
     hold_ends,
     read_at_centre,
+    study_rows,
     turnaround_band,
     turnaround_hours,
     turnaround_start,
-    with_accession,
 )
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
@@ -65,7 +65,7 @@ def find_overdue(
 
     Of a study's late conclusions, the one closest to an event is shown.
     """
-    signed = with_accession(read_at_centre(conclusions, run)).where(
+    signed = study_rows(read_at_centre(conclusions, run)).where(
         run.on_days(SIGNED_AT, start, run.today)
     )
     late = (

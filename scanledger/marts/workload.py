@@ -15,8 +15,8 @@ from scanledger.marts.studies import (
     age_group,
     countable_conclusions,
     exam_facts,
+    study_rows,
     turnaround_band,
-    with_accession,
 )
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
@@ -117,7 +117,7 @@ def summarise_workload(
         [SIGNED_AT, "diagnostic_code", *CONCLUSION_DIMENSIONS, "study_uid", "conduct_date"],
     ).where(in_window)
     routing = (
-        with_accession(feed(study_tasks, "hold", "trauma"))
+        study_rows(feed(study_tasks, "hold", "trauma"))
         .groupBy(*STUDY)
         .agg(
             F.max(F.when(F.col("feed") == "hold", F.col("ended_at"))).alias("hold_end"),

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.marts.studies import with_accession
+from scanledger.marts.studies import study_rows
 from scanledger.operators.shaping import listed
 from scanledger.run import DEFAULT_RUN, Period, Run
 from scanledger.sources.tables import read_table
@@ -31,7 +31,7 @@ def daily_volumes(
 ) -> DataFrame:
     """The number of `studies` for each modality and each local `day` of `period`; 0 if none."""
     counts = (
-        with_accession(exams)
+        study_rows(exams)
         .where(F.col("device_type").isin(*modalities) & run.on_days("conduct_date", *period))
         .groupBy("device_type", run.local_day("conduct_date").alias("day"))
         .agg(F.count_distinct("accession_number").alias("studies"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import is_true
 from scanledger.functions.times import DAY
 from scanledger.marts.backlog import TRACKED_SINCE, TRAUMA_FEATURES
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.marts.turnaround import SERVICE_LEVEL_HOURS
 from scanledger.models.odds import fit_odds
 from scanledger.operators.ranking import first_per_key
@@ -29,7 +29,7 @@ _OVERDUE_FACTORS = ("conduct_mu_name", "weekday", "hour", "is_contrast")
 
 def first_exams(exams: DataFrame) -> DataFrame:
     """Each study's earliest exam, with what is known about it at that moment."""
-    dated = with_accession(exams).where(F.isnotnull("conduct_date"))
+    dated = study_rows(exams).where(F.isnotnull("conduct_date"))
     columns = ["conduct_date", *_FEATURES]
     return first_per_key(dated.select(*STUDY, *columns), STUDY, columns)
 
@@ -50,7 +50,7 @@ def score_overdue(exams: DataFrame, conclusions: DataFrame, run: Run, split: dat
 
     The last two days are left out, since their 24 hours may not have run out yet.
     """
-    signed = with_accession(conclusions).groupBy(*STUDY).agg(F.min(SIGNED_AT).alias(SIGNED_AT))
+    signed = study_rows(conclusions).groupBy(*STUDY).agg(F.min(SIGNED_AT).alias(SIGNED_AT))
     deadline = F.col("conduct_date") + F.lit(timedelta(hours=SERVICE_LEVEL_HOURS))
     studies = checkpoint(
         first_exams(exams)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import instant, seconds_between
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.monitoring.load_log import load_events
 from scanledger.operators.joins import attach_total, lookup
 from scanledger.operators.ranking import top_per_key
@@ -42,7 +42,7 @@ def _recent_rows(
 
     recent_exams = exams.where(run.since("conduct_date", run.yesterday))
     # A conclusion is timed by each exam of its study. Counting first spares listing those pairs.
-    per_study = with_accession(conclusions).groupBy(*STUDY).agg(F.count("*").alias("rows"))
+    per_study = study_rows(conclusions).groupBy(*STUDY).agg(F.count("*").alias("rows"))
     concluded = lookup(recent_exams, per_study, STUDY, "inner")
     current_holds = feed(study_tasks, "hold").where(
         run.through("created_at", run.today)
@@ -117,7 +117,7 @@ def compare_with_loads(
     trauma = feed(study_tasks, "trauma").where(F.isnotnull("accession_number"))
     sources = {
         "exams": times(exams.where(F.isnotnull("ae_title")), "conduct_date"),
-        "conclusions": times(with_accession(conclusions), SIGNED_AT),
+        "conclusions": times(study_rows(conclusions), SIGNED_AT),
         "trauma": times(trauma, "created_at"),
     }
     day = run.local_day("time")

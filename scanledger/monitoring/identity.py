@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import non_empty
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.operators.graphs import connected_components
 from scanledger.operators.joins import lookup
 from scanledger.operators.shaping import stack
@@ -45,7 +45,7 @@ def cluster_accessions(exams: DataFrame, conclusions: DataFrame) -> DataFrame:
     """
     columns = [*STUDY, "study_uid"]
     both = exams.select(*columns).unionByName(conclusions.select(*columns))
-    links = with_accession(both).where(non_empty("study_uid"))
+    links = study_rows(both).where(non_empty("study_uid"))
     anchor = F.min("accession_number")
     uids = checkpoint(
         links.groupBy("study_uid").agg(

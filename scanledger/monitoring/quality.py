@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.functions.numbers import hash_bucket
 from scanledger.functions.text import non_empty
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.operators.profiling import audit_keys, frequent_values, profile_emptiness
 from scanledger.operators.shaping import stack
 from scanledger.sources.tables import read_table, read_table_as_found
@@ -53,5 +53,5 @@ def viewer_hot_studies_approx(
 
 def review_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each study in one of 100 lasting buckets, so that `bucket < n` draws an n% sample."""
-    studies = with_accession(read_table(spark, data_dir, "exams")).select(*STUDY).distinct()
+    studies = study_rows(read_table(spark, data_dir, "exams")).select(*STUDY).distinct()
     return studies.withColumn("bucket", hash_bucket("accession_number"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.times import hours_between
 from scanledger.marts.backlog import backlog_snapshot, serve_backlog
-from scanledger.marts.mirrors import clean_mirror
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.mirrors import Derivation, clean_mirror, rebuild_derived
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.models.risk import TRAUMA_LOOKUP, trauma_probability_model
 from scanledger.operators.joins import flag_matches
 from scanledger.plans.marts import OUTCOME_SCHEMA, Outcome, run_loads
@@ -18,7 +18,6 @@ from scanledger.registers.crm_registers import appeals_register
 from scanledger.registers.reshoots import REGISTRY, reshoot_registry
 from scanledger.reports.organisations import rate_organisations
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.sinks.loads import replace_all
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import read_table
 from scanledger.streaming.chats import defect_register_stream
@@ -28,7 +27,7 @@ def summarise_holds(holds: DataFrame, reshoots: DataFrame, run: Run) -> DataFram
     """One row per study that was on hold: since when, until when, and whether it was re-shot."""
     is_open = F.bool_or(F.isnull("ended_at"))
     studies = (
-        with_accession(holds)
+        study_rows(holds)
         .groupBy(*STUDY)
         .agg(
             F.min("created_at").alias("held_since"),
@@ -47,6 +46,29 @@ def summarise_feedback(appeals: DataFrame) -> DataFrame:
     )
 
 
+def derivations(data_dir: str, run: Run) -> dict[str, Derivation]:
+    """The rating and feedback tables, by name."""
+
+    def holds_and_reshoots(stored: Warehouse) -> list[DataFrame]:
+        return [stored.whole(name).read() for name in ("hold_mirror", REGISTRY)]
+
+    def held_studies(stored: Warehouse) -> DataFrame:
+        return summarise_holds(*holds_and_reshoots(stored), run)
+
+    def hold_rating(stored: Warehouse) -> DataFrame:
+        exams = read_table(stored.spark, data_dir, "exams")
+        return rate_organisations(exams, *holds_and_reshoots(stored), run)
+
+    def weekly_feedback(stored: Warehouse) -> DataFrame:
+        return summarise_feedback(stored.whole("appeals_register").read())
+
+    return {
+        "held_studies": held_studies,
+        "organisation_hold_rating": hold_rating,
+        "weekly_feedback": weekly_feedback,
+    }
+
+
 def derived_views_refresh(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -56,31 +78,21 @@ def derived_views_refresh(
     reported as failed. Returns one outcome per table.
     """
     warehouse = Warehouse(spark, target)
-    holds, reshoots, appeals = map(warehouse.whole, ("hold_mirror", REGISTRY, "appeals_register"))
-    derived = {
-        "held_studies": lambda: summarise_holds(holds.read(), reshoots.read(), run),
-        "organisation_hold_rating": lambda: rate_organisations(
-            read_table(spark, data_dir, "exams"), holds.read(), reshoots.read(), run
-        ),
-        "weekly_feedback": lambda: summarise_feedback(appeals.read()),
-    }
-
-    def rebuild(name: str) -> DataFrame:
-        rows, table = derived[name](), warehouse.whole(name)
-        replace_all(table, rows)
-        return table.read(rows.schema)
-
     target = warehouse.folder
     loads = {
         "clean_mirror": partial(clean_mirror, spark, data_dir, target=target),
         "reshoot_registry": partial(reshoot_registry, spark, data_dir, target=target),
         "appeals_register": partial(appeals_register, spark, data_dir, target=target, run=run),
     }
+    rebuilds = {
+        name: partial(rebuild_derived, warehouse, name, derive)
+        for name, derive in derivations(data_dir, run).items()
+    }
     outcomes = run_loads(spark, loads)
     if all(outcome.succeeded for outcome in outcomes):
-        outcomes += run_loads(spark, {name: partial(rebuild, name) for name in derived})
+        outcomes += run_loads(spark, rebuilds)
     else:
-        outcomes += [Outcome(name, False, None) for name in derived]
+        outcomes += [Outcome(name, False, None) for name in rebuilds]
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import month_start
-from scanledger.marts.studies import STUDY, exam_facts, with_accession
+from scanledger.marts.studies import STUDY, exam_facts, study_rows
 from scanledger.operators.graphs import roll_up_hierarchy
 from scanledger.operators.ranking import first_per_key
 from scanledger.registers.reshoots import read_uploads, study_numbers
@@ -30,7 +30,7 @@ def rate_organisations(
     place = ["conduct_date", "conduct_mo_name"]
     in_month = Window.partitionBy("month_start").orderBy("hold_share")
     return (
-        first_per_key(with_accession(exams).dropna(subset=place), STUDY, place)
+        first_per_key(study_rows(exams).dropna(subset=place), STUDY, place)
         .join(flagged(holds, "held"), STUDY, "left")
         .join(flagged(reshoots, "reshot"), STUDY, "left")
         .groupBy(month_start(run.local_day("conduct_date")).alias("month_start"), "conduct_mo_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import instant, seconds_between
-from scanledger.marts.studies import DONE, LONGEST_READING_SECONDS, read_at_centre, with_accession
+from scanledger.marts.studies import DONE, LONGEST_READING_SECONDS, read_at_centre, study_rows
 from scanledger.operators.aggregates import duration_stats
 from scanledger.operators.ranking import newest_per_key, number_rows
 from scanledger.operators.shaping import stamp
@@ -47,7 +47,7 @@ def collapse_readings(conclusions: DataFrame, *columns: str) -> DataFrame:
     Each of `columns` takes its least value. Readings that end before they start are clock errors.
     """
     return (
-        with_accession(conclusions)
+        study_rows(conclusions)
         .where(F.col("assignment_status") == DONE)
         .where(F.isnotnull(READ_START) & F.isnotnull(SIGNED_AT))
         .withColumnRenamed(AUTHOR_NAME, "doctor_fio")

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep stored tables current as data arrives."""
+"""Structured Streaming jobs that keep stored tables current as data arrives.
+
+Each job handles the files that are new since its last call for the same `target`, at most
+`files_per_batch` at a time, and returns its table. With `follow` it keeps running instead, and
+starts a batch `every` so often.
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import floor_time
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.marts.viewer import is_active, is_passive
 from scanledger.operators.shaping import no_rows
 from scanledger.run import DEFAULT_RUN, Run
@@ -85,7 +85,8 @@ def viewer_activity_stream(
         .where(F.isnotnull("opened_at"))
         .withColumn("event_day", F.col("opened_at").cast("date"))
     )
-    warehouse, pace = Warehouse(spark, target), every if follow else None
+    warehouse = Warehouse(spark, target)
+    pace = every if follow else None
     counts = keep_counts(events, "event_day", count_activity, warehouse, "viewer_activity", pace)
     return counts.drop("event_day")
 
@@ -108,7 +109,7 @@ def late_data_refresh_stream(
     """
     conduct_day = run.local_day("conduct_date")
     arrivals = (
-        with_accession(stream_table(spark, data_dir, "conclusions", files_per_batch))
+        study_rows(stream_table(spark, data_dir, "conclusions", files_per_batch))
         .where(F.isnotnull("conduct_date") & F.isnotnull(SIGNED_AT))
         .select(
             conduct_day.alias("conduct_day"),
@@ -117,5 +118,6 @@ def late_data_refresh_stream(
             (F.datediff(run.local_day(SIGNED_AT), conduct_day) <= days).alias("on_time"),
         )
     )
-    warehouse, pace = Warehouse(spark, target), every if follow else None
+    warehouse = Warehouse(spark, target)
+    pace = every if follow else None
     return keep_counts(arrivals, "conduct_day", count_arrivals, warehouse, "daily_studies", pace)

@@ -54,7 +54,7 @@ def ticket_upsert_stream(
     every: timedelta = TICKET_INTERVAL,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Upsert this year's tickets as their pages land, and return each ticket's current status."""
+    """Upsert the tickets of the run's year as their pages land, and return their statuses."""
     warehouse = Warehouse(spark, target)
 
     def store(copies: DataFrame, _: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.times import hours_between
 from scanledger.marts.backlog import TRACKED_SINCE
 from scanledger.marts.clinical_events import DEFERRED, RUNNING, usable_changes
-from scanledger.marts.studies import STUDY, with_accession
+from scanledger.marts.studies import STUDY, study_rows
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import upsert
 from scanledger.sinks.warehouse import Warehouse
@@ -69,12 +69,12 @@ def deferral_states(status_changes: DataFrame) -> DataFrame:
 def description_states(exams: DataFrame, conclusions: DataFrame, run: Run) -> DataFrame:
     """Per study: its first exam, and whether a signed conclusion has closed it."""
     opened = (
-        with_accession(exams)
+        study_rows(exams)
         .where(F.isnotnull("ae_title") & run.since("conduct_date", TRACKED_SINCE))
         .select(*STUDY, "conduct_date", "device_type", F.lit(False).alias("is_closed"))
     )
     closed = (
-        with_accession(conclusions)
+        study_rows(conclusions)
         .where(F.isnotnull(SIGNED_AT))
         .select(*STUDY, F.lit(True).alias("is_closed"))
     )
@@ -100,7 +100,8 @@ def deferred_readings_stream(
 ) -> DataFrame:
     """Keep the list of clinical events that are deferred right now, and since when."""
     states = deferral_states(stream_table(spark, data_dir, "status_changes", files_per_batch))
-    warehouse, pace = Warehouse(spark, target), every if follow else None
+    warehouse = Warehouse(spark, target)
+    pace = every if follow else None
     return keep_open_list(states, "event_id", warehouse, "deferred_readings", pace)
 
 
@@ -118,6 +119,7 @@ def undescribed_studies_stream(
     exams = stream_table(spark, data_dir, "exams", files_per_batch)
     conclusions = stream_table(spark, data_dir, "conclusions", files_per_batch)
     states = description_states(exams, conclusions, run)
-    warehouse, pace = Warehouse(spark, target), every if follow else None
+    warehouse = Warehouse(spark, target)
+    pace = every if follow else None
     waiting = keep_open_list(states, "accession_number", warehouse, "undescribed_studies", pace)
     return waiting.withColumn("waiting_hours", hours_between("conduct_date", run.now))
