@@ -13,7 +13,7 @@ from scanledger.marts.mirrors import Derivation, clean_mirror, rebuild_derived
 from scanledger.marts.studies import STUDY, study_rows
 from scanledger.models.risk import TRAUMA_LOOKUP, trauma_probability_model
 from scanledger.operators.joins import flag_matches
-from scanledger.plans.marts import OUTCOME_SCHEMA, Outcome, run_loads
+from scanledger.plans.marts import Outcome, outcome_table, run_loads
 from scanledger.registers.crm_registers import appeals_register
 from scanledger.registers.reshoots import REGISTRY, reshoot_registry
 from scanledger.reports.organisations import rate_organisations
@@ -93,7 +93,7 @@ def derived_views_refresh(
         outcomes += run_loads(spark, rebuilds)
     else:
         outcomes += [Outcome(name, False, None) for name in rebuilds]
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    return outcome_table(spark, outcomes)
 
 
 def backlog_dashboard(

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,6 @@ UNWINDOWED_MARTS = (oncology_referrals, backlog_snapshot, dismissals_register)
 # When this many of the marts fail, the cause is shared and the whole run is worth repeating.
 OUTAGE_PERCENT = 70
 
-OUTCOME_SCHEMA = "mart string, succeeded boolean, row_count long"
-
 # Loads one table and returns it as stored.
 Load = Callable[[], DataFrame]
 
@@ -74,6 +73,11 @@ def run_loads(spark: SparkSession, loads: Mapping[str, Load], at_once: int = 4)
         return [load.result() for load in started]
 
 
+def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    rows = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
+    return spark.createDataFrame(rows, "mart string, succeeded boolean, row_count long")
+
+
 def exit_code(succeeded: Sequence[bool]) -> int:
     """0 if every load succeeded, 2 for an outage, and 1 if only some failed."""
     failed = sum(not outcome for outcome in succeeded)
@@ -120,4 +124,4 @@ def refresh_all_marts(
         loads[name] = partial(loads[name], days=length)
     with reports_parsed_once(spark, data_dir=data_dir):
         outcomes = run_loads(spark, loads, at_once)
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    return outcome_table(spark, outcomes)

@@ -33,8 +33,10 @@ def _split_fields(record: Column, separator: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = rf'\A"({_QUOTED_TEXT})"?'
+    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    behind = F.regexp_replace(field, quoted, "")
+    return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
 
 
 def csv_files(files: DataFrame, separator: str) -> DataFrame:

@@ -60,15 +60,17 @@ def with_json(
 ) -> DataFrame:
     """Add the column `name`: `text` parsed as `schema`, or null unless it is one whole document.
 
-    Spark's parser accepts text after the document and salvages fields from a broken one, so the
-    document is wrapped, and counts only if the parser reaches the marker behind it.
+    Spark's parser ignores text after the document, so the document is wrapped and counts only if
+    the parser reaches the marker behind it. It also carries on after an error. That is wanted for a
+    field of the wrong type, so the few documents with errors get a second, strict look.
     """
-    wrapped = F.concat(F.lit('{"_document":'), text, F.lit(',"_complete":true}'))
-    options = {"allowSingleQuotes": str(single_quotes)}
-    parsed = F.from_json(wrapped, f"_document {schema}, _complete boolean", options)
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    options = {"allowSingleQuotes": str(single_quotes), "columnNameOfCorruptRecord": "doubtful"}
+    parsed = F.from_json(wrapped, f"document {schema}, complete boolean, doubtful string", options)
+    is_sound = F.isnull("_parsed.doubtful") | F.isnotnull(F.try_parse_json("_parsed.doubtful"))
     return (
         rows.withColumn("_parsed", computed_once(parsed))
-        .withColumn(name, F.when(F.col("_parsed._complete"), F.col("_parsed._document")))
+        .withColumn(name, F.when(F.col("_parsed.complete") & is_sound, F.col("_parsed.document")))
         .drop("_parsed")
     )
 

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import os
 import re
 import zipfile
 from collections import Counter
@@ -49,11 +50,18 @@ def write_tables(folder, **tables):
             schema, records = arrow_schema(ddl), tables.get(name, [])
             assert {key for record in records for key in record} <= set(schema.names)
             path.mkdir(parents=True, exist_ok=True)
-            part = path / f"part-{len(list(path.iterdir())):03d}.parquet"
-            pq.write_table(pa.Table.from_pylist(records, schema), part)
+            _add_file(path, pa.Table.from_pylist(records, schema))
     return str(folder)
 
 
+def _add_file(folder, table):
+    """A stream must see the file whole, and as later than the ones before it."""
+    number, unfinished = len(list(folder.iterdir())), folder / ".unfinished"
+    pq.write_table(table, unfinished)
+    os.utime(unfinished, (0, 10**9 + number))
+    unfinished.rename(folder / f"part-{number:03d}.parquet")
+
+
 def read_records(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,5 +1,9 @@
 """Readers and writers. The broken documents and workbooks are made up for the tests."""
 
+import csv
+import io
+import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -36,6 +40,40 @@ def test_only_whole_json_documents_have_fields(spark):
     assert bag(parsed.select("text", "document.a")) == bag(documents.items())
 
 
+def test_damaged_json_is_accepted_exactly_when_a_strict_parser_accepts_it(spark):
+    intact = '{"a": "x\\n", "b": {"c": 10, "z": [true]}, "d": [{"c": 1}, {"e": "y"}], "z": {}}'
+    damaged = {intact[:end] for end in range(len(intact))}
+    for place in range(len(intact)):
+        for junk in ["", "\t", *'"\\{}[],:0x']:
+            damaged.add(intact[:place] + junk + intact[place:])
+            damaged.add(intact[:place] + junk + intact[place + 1 :])
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    schema = "struct<a: string, b: struct<c: string>, d: array<struct<c: string, e: string>>>"
+    parsed = with_json(frame(spark, "text string", zip(damaged)), "document", "text", schema)
+    accepted = {row.text for row in parsed.where(F.isnotnull("document")).collect()}
+    assert accepted == set(filter(is_object, damaged))
+
+
+def test_random_csv_splits_as_the_standard_library_splits_it(spark, deliver):
+    dice = random.Random(0)
+    pieces = ["a", " ", ";", ";", '"', '"', "\n", "\r\n", "\\"]
+    bodies = ["x;y\n" + "".join(dice.choices(pieces, k=14)) for _ in range(2000)]
+    expected = []
+    for file_id, body in enumerate(bodies):
+        _, *lines = filter(None, csv.reader(io.StringIO(body, newline=""), delimiter=";"))
+        expected += [(file_id, n, *[*line, ""][:2]) for n, line in enumerate(lines, start=1)]
+
+    data = deliver(landed_files=[landed(n, "comments", body) for n, body in enumerate(bodies)])
+    files = csv_files(read_table(spark, data, "landed_files"), ";")
+    assert bag(csv_records(files, ";", ["x", "y"])) == bag(expected)
+
+
 def test_a_folder_of_files_reads_like_landed_files(spark, tmp_path, caplog):
     (tmp_path / "day").mkdir()
     (tmp_path / "day" / "log.jsonl").write_text('{"a": "Юг"}\n\n{"a": "cut\n', encoding="utf-8")
