@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -101,19 +102,25 @@ def per_worker(
     return get
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, and have Spark free the shuffles that produced them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles behind a write as soon as that write has succeeded.
 
-    Nothing needs those shuffles again, whichever executor is lost, so a chain of steps takes the
-    disk space of its largest step rather than of all.
+    Nothing needs them again, whichever executor is lost, so a chain of steps takes the disk space
+    of its largest step rather than of all.
     """
-    settings = prepare_for_text(rows.sparkSession).conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return write_work_table(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, which cuts their lineage for good."""
+    with freeing_shuffles(prepare_for_text(rows.sparkSession)):
+        return write_work_table(rows)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

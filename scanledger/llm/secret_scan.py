@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.frames import columns_except, let, named, whole_text
+from scanledger.llm.frames import columns_except, freeing_shuffles, let, named, whole_text
 from scanledger.operators.joins import lookup
 from scanledger.session import new_work_folder, prepare
 
@@ -88,7 +88,7 @@ class Ledger:
     def update(self, versions: DataFrame, rules: Sequence[Rule], text: str = "text") -> None:
         """Scan the pairs of a text of `versions` and one of `rules` that are not yet recorded."""
         by_version = {rule.version: rule for rule in rules}
-        blobs = versions.select(_blob(text), whole_text(text).alias("text")).distinct()
+        blobs = versions.select(_blob(text), whole_text(text).alias("text"))
         seen = self.read().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         unseen = F.array_except(F.lit(list(by_version)), F.coalesce("seen", F.array()))
         scans = [
@@ -96,11 +96,13 @@ class Ledger:
             for version, rule in by_version.items()
         ]
         matches = (
-            blobs.join(seen, "blob", "left")
+            blobs.dropDuplicates(["blob"])
+            .join(seen, "blob", "left")
             .select("blob", "text", unseen.alias("unseen"))
             .select("blob", F.inline(F.array_compact(F.array(*scans))))
         )
-        _locate(matches).write.mode("append").parquet(self.path)
+        with freeing_shuffles(self.spark):
+            _locate(matches).write.mode("append").parquet(self.path)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
         """What `rules` have found: `blob`, `start`, `end`, the rule's `place` and its `kind`."""
