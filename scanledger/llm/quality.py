@@ -28,9 +28,9 @@ MAX_REPEAT_PERCENT = 30
 # Plain prose passes the base rules with at most so many symbols per hundred words.
 PLAIN_SYMBOL_PERCENT = 5
 
-# Ordinary text scores about 0. At this score its average n-gram is 0.6 times as likely in trusted
+# Ordinary text scores about 0. At this score its average n-gram is 0.8 times as likely in trusted
 # text as in the corpus.
-MIN_SCORE = -0.5
+MIN_SCORE = -0.22
 
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
