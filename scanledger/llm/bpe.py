@@ -160,7 +160,7 @@ def _first_set(word: int) -> int:
 
 
 class Merger:
-    """Encodes pre-tokens: the adjacent parts that together have the lowest rank are merged first."""
+    """Encodes pre-tokens: the two adjacent parts with the lowest joint rank merge first."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.n_ranks = max(ranks.values()) + 1

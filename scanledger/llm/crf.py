@@ -23,7 +23,7 @@ class Posterior(NamedTuple):
 
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> Posterior:
-    """Exact marginals. `transitions[i]` is the weight between tokens i - 1 and i, and 0 for i = 0."""
+    """Exact marginals. `transitions[i]` is the weight between tokens i - 1 and i; 0 for i = 0."""
     odds, bonds = np.exp(np.clip(scores, -50, 50)), np.exp(np.clip(transitions, -50, 50))
     forward = _filtered_odds(odds, bonds)
     backward = _filtered_odds(odds[::-1], np.roll(bonds, -1)[::-1])[::-1]
@@ -51,8 +51,9 @@ def _iterate(p: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
         return q
     (p1, q1, r1), (p2, q2, r2) = ([c[half] for c in (p, q, r)] for half in np.s_[:-1:2, 1::2])
     scale = 1 / (r2 * q1 + 1)
+    joined = (p2 * p1 + q2 * r1) * scale, (p2 * q1 + q2) * scale, (r2 * p1 + r1) * scale
     values = q.copy()
-    values[1::2] = _iterate((p2 * p1 + q2 * r1) * scale, (p2 * q1 + q2) * scale, (r2 * p1 + r1) * scale)
+    values[1::2] = _iterate(*joined)
     before = values[1:-1:2]
     values[2::2] = (p[2::2] * before + q[2::2]) / (r[2::2] * before + 1)
     return values

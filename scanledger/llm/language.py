@@ -14,13 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import LETTER, MARK, Texts, chunks, hash_spans, ranges, sum_between
 from scanledger.llm.frames import named, prepare_for_text, settle, whole_text, with_computed
 from scanledger.operators.joins import lookup
-from scanledger.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 
@@ -30,6 +29,8 @@ WORDS = 0
 # The relative frequency that a language is taken to have for what it has not seen.
 UNSEEN_FREQUENCY = 1e-7
 
+_TABLE = ["lang", "order"]
+
 
 @dataclass(frozen=True)
 class FrequencyTable:
@@ -71,32 +72,42 @@ def train_language_model(
     """Count the words and n-grams of all `docs` that have a language, repeated rows included.
 
     The model keeps the most frequent ones: an equal share of `max_features` for each language and
-    order, with ties settled by hash. That bounds it at 20 bytes a feature for any corpus.
+    order. That bounds it at 20 bytes a feature for any corpus.
     """
     prepare_for_text(docs.sparkSession)
     orders = [WORDS, *range(longest_ngram, 0, -1)]
+    total = F.sum("n").alias("n")
     counts = settle(
         docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
         .where(F.isnotnull("lang"))
         .mapInArrow(_count_words, "lang string, word string, n long")
         .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
+        .agg(total)
         .mapInArrow(
             lambda batches: _list_features(batches, orders),
             "lang string, order long, feature long, n long",
         )
         .groupBy("lang", "order", "feature")
-        .agg(F.sum("n").alias("n"))
+        .agg(total)
+    )
+    # The low bits of the hash order features of equal count, so that a cut can fall among them.
+    counts = counts.withColumn("level", F.col("n") * 256 + F.pmod("feature", F.lit(256)))
+    levels = settle(counts.groupBy(*_TABLE, "level").agg(F.count("*").alias("size"), total))
+    sizes = levels.where(F.col("order") == WORDS).groupBy("lang").agg(total).collect()
+    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.n, row.lang))]
+    table = Window.partitionBy(*_TABLE)
+    cuts = (
+        levels.withColumn("total", F.sum("n").over(table))
+        .withColumn("size", F.sum("size").over(table.orderBy(F.desc("level"))))
+        .where(F.col("size") * len(orders) * len(languages) <= max_features)
+        .groupBy(*_TABLE, "total")
+        .agg(F.min("level").alias("cut"))
     )
-    totals = settle(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
-    sizes = totals.where(F.col("order") == WORDS).collect()
-    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
-    share = max(max_features // (len(orders) * max(len(languages), 1)), 1)
-    frequent = top_per_key(counts, ["lang", "order"], [F.desc("n"), "feature"], share, "place")
     gain = F.log1p(F.col("n") / F.col("total") / UNSEEN_FREQUENCY)
     entries = (
-        lookup(frequent, totals, ["lang", "order"])
-        .select("lang", "order", "feature", gain.alias("gain"))
+        lookup(counts, settle(cuts), _TABLE, "inner")
+        .where(F.col("level") >= F.col("cut"))
+        .select(*_TABLE, "feature", gain.alias("gain"))
         .toArrow()
         .sort_by("feature")
     )
@@ -170,11 +181,7 @@ def _list_features(
     for batch in batches:
         for order in orders:
             features, owners = _features(batch["word"], order)
-            yield pa.record_batch(
-                {
-                    "lang": batch["lang"].take(owners),
-                    "order": np.full(len(owners), order),
-                    "feature": features,
-                    "n": batch["n"].take(owners),
-                }
-            )
+            found = batch.drop_columns("word").take(owners).append_column("feature", features)
+            sums = pa.table(found).group_by(["lang", "feature"], use_threads=False)
+            sums = sums.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+            yield from sums.add_column(1, "order", pa.repeat(order, len(sums))).to_batches()

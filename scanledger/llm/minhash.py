@@ -336,6 +336,7 @@ def _sign(column: pa.Array, method: MinHash) -> tuple[np.ndarray, pa.Array]:
     multipliers = mix(np.arange(method.coordinates)) | 1
     least = np.column_stack([np.minimum.reduceat(shingles * odd, firsts) for odd in multipliers])
     signatures = pa.LargeListArray.from_arrays(
-        bounds_of((counts > 0) * method.coordinates), mix(least ^ multipliers).ravel().view(np.int64)
+        bounds_of((counts > 0) * method.coordinates),
+        mix(least ^ multipliers).ravel().view(np.int64),
     )
     return np.diff(_shingle_sets(words, method)[1]), signatures

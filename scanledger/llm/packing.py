@@ -137,16 +137,13 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its packed `ids`, and the `lengths` of its pieces for the attention mask."""
+    """Per `sequence_id`: its packed `ids`, and its pieces' `lengths` for the attention mask."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+        .select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
     )
 
 

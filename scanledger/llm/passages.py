@@ -109,10 +109,11 @@ def _repeated_windows(
 
 def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The segments that need sorting, as texts of their own, with their `bucket` and its `size`."""
+    may_hide_repeats = (F.sum("anchors") > 1) & (F.min("copies") == 1)
     undecided = (
         distinct.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum("anchors").alias("n"), F.min("copies").alias("least"))
-        .where("n > 1 AND least = 1")
+        .agg(F.count("*").alias("size"), may_hide_repeats.alias("undecided"))
+        .where("undecided")
     )
     wanted = (
         lookup(distinct, undecided, ["bucket"], "inner")

@@ -159,7 +159,8 @@ def _measure(texts: Texts) -> _Measures:
 
 def _count_repeated_lines(texts: Texts, words: Tokens) -> np.ndarray:
     lines = texts.runs(texts.data != ord("\n"))
-    repeated = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    words_before, words_through = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    repeated = words_through > words_before
     _, firsts = np.unique(lines.hashes() + mix(lines.owners()), return_index=True)
     repeated[firsts] = False
     return sum_between(repeated, lines.bounds)

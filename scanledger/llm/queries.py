@@ -41,7 +41,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizers: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = cut_into_pieces(_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizers))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
@@ -53,7 +55,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated passages of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte passages, and a digest of the rest."""
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -54,7 +54,8 @@ class SpotSigs:
         def of_words(words: Column) -> Column:
             places = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at))
             content = F.filter(words, lambda word: ~word.isin(*self.anchors))
-            return let(content, lambda content: self._chains(words, F.array_compact(places), content))
+            anchored = F.array_compact(places)
+            return let(content, lambda content: self._chains(words, anchored, content))
 
         found = let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)
         return F.sort_array(F.array_distinct(F.coalesce(found, F.array(F.xxhash64(text)))))

@@ -75,7 +75,7 @@ class SuffixSorter:
             reach, tied = 2 * reach, _tied(is_first, tied)
 
     def _sort_by_head(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """`starts` ordered by their first `PERIOD` bytes, and where a new head begins or all end."""
+        """`starts` in order of their first `PERIOD` bytes, and the places where those change."""
         heads = self.heads[starts]
         # Sorted as integers by their first bytes, the heads are nearly in order as strings.
         order = np.argsort(heads.view(">u8")[:: PERIOD // 8].astype(np.uint64))

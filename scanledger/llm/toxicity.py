@@ -92,7 +92,9 @@ def train_toxicity_model(
         .agg(F.max("toxic").alias("toxic"))
     )
     classes = [F.col("toxic"), ~F.col("toxic")]
-    drawn = [verdicts.where(kind).orderBy(F.xxhash64("id"), "id").limit(max_rows) for kind in classes]
+    drawn = [
+        verdicts.where(kind).orderBy(F.xxhash64("id"), "id").limit(max_rows) for kind in classes
+    ]
     examples = settle(
         docs.select(named(doc_id).alias("id"), whole_text(text).alias("text"))
         .join(F.broadcast(drawn[0].union(drawn[1])), "id")
@@ -103,7 +105,8 @@ def train_toxicity_model(
     )
     parts = []
     for kind in classes:
-        sizes = examples.where(kind).select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
+        in_order = examples.where(kind).select("draw", "size").orderBy("draw")
+        sizes = in_order.limit(max_rows).toArrow()
         draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
         within = F.col("draw") <= F.lit(int(draws[-1]) if len(draws) else None)
         parts.append(examples.where(kind & within).toArrow())

@@ -28,7 +28,9 @@ LAYOUTS = {
     "flat": f"<html><body>{LINKS}{BODY}{LINKS}<div>All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "wrapped in a form": f'<form><div class="has-sidebar">{LINKS}<div>{BODY}</div></div></form>',
-    "advert within": "<article>" + BODY.replace("<p>Short", f'<div class="ad">{TALK}</div><p>Short'),
+    "advert within": "<article>" + BODY.replace(
+        "<p>Short", f'<div class="ad">{TALK}</div><p>Short'
+    ),
     "blocks as divs": f"{LINKS}<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "line breaks": f"{LINKS}<div>{'<br><br/>'.join(BLOCKS)}</div>{LINKS}",
 }
@@ -42,7 +44,8 @@ def test_the_article_is_found_whole_and_alone(layout):
 def test_markup_references_and_white_space():
     page = """<title>No</title><style>p{}</style><![if x]><![odd><article><script>"</p>"</script>
         <p>One <b>bo</b>ld\n\t <a href="/">link</a> &amp;&#x20AC;&lt;p&gt;<!-- no --><svg><g>no</g>
-        </svg><p hidden>No<p style="display: none">No<p><b>Two<ul><li>Three<li>Four</ul></i></div>"""
+        </svg><p hidden>No<p style="display: none">No<p><b>Two<ul><li>Three<li>Four</ul></i>
+        </div>"""
     assert main_text(page) == "One bold link &€<p>\nTwo\nThree\nFour"
 
 

@@ -39,7 +39,9 @@ def test_groups_equal_those_of_all_pairs(spark, method):
 
 
 def test_the_sample_against_all_pairs(spark, corpus, corpus_texts):
-    assert list(map(tuple, in_order(near_duplicates(spark, corpus)))) == by_brute_force(corpus_texts)
+    assert list(
+        map(tuple, in_order(near_duplicates(spark, corpus)))
+    ) == by_brute_force(corpus_texts)
 
 
 def test_one_row_of_a_group_stays_with_null_and_repeated_ids(spark):

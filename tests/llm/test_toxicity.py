@@ -39,14 +39,18 @@ def test_spans_are_found_anywhere_and_for_unseen_forms(spark):
     docs = documents(spark, texts, clashing=["score", "toxic_spans"])
     rows = in_order(score_toxicity(docs, train(spark, n_toxic=40)))
     for row in rows[:3]:
-        assert [row.text[slice(*span)] for span in row.toxic_spans] == ["GROBNAKest, zlurp", "zlurp"]
+        assert [
+            row.text[slice(*span)] for span in row.toxic_spans
+        ] == ["GROBNAKest, zlurp", "zlurp"]
         assert 0.5 < row.score <= 1
     assert all(0 <= row.score < 0.5 and not row.toxic_spans for row in rows[3:])
 
 
 @pytest.mark.parametrize("n_toxic, options", [(0, {}), (40, {"max_bytes": 10})])
 def test_without_toxic_examples_nothing_is_toxic(spark, n_toxic, options):
-    row = score_toxicity(documents(spark, ["zlurp zlurp"]), train(spark, n_toxic, **options)).first()
+    row = score_toxicity(
+        documents(spark, ["zlurp zlurp"]), train(spark, n_toxic, **options)
+    ).first()
     assert row.score < 0.5 and not row.toxic_spans
 
 
