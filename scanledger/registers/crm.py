@@ -17,7 +17,14 @@ from scanledger.functions.text import full_name
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.session import write_work_table
-from scanledger.sources.landed import LANDING_ORDER, feed, json_pages, page_records
+from scanledger.sources.landed import (
+    LANDING_ORDER,
+    feed,
+    json_pages,
+    page_records,
+    quote_fractions,
+    unquote_fractions,
+)
 from scanledger.sources.tables import read_table
 
 # Fields that hold a status -> the list of statuses that they draw on.
@@ -41,7 +48,8 @@ def newest_copy(position: str) -> list[Column]:
 
 
 def item_pages(landed_files: DataFrame, *feeds: str) -> DataFrame:
-    return json_pages(feed(landed_files, *feeds), _ITEM_PAGE)
+    files = feed(landed_files, *feeds).withColumn("body", quote_fractions("body"))
+    return json_pages(files, _ITEM_PAGE)
 
 
 def is_unreadable() -> Column:
@@ -50,12 +58,15 @@ def is_unreadable() -> Column:
 
 
 def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item, as JSON text in `record`, with its `item_id` if that is an integer."""
+    """One row per item, as JSON text in `record`, with its `item_id`: an integer, or its digits."""
+    written = F.get_json_object("record", "$.id")
+    as_number = F.from_json("record", "id long")["id"]
+    item_id = F.when(written.rlike(r"\A[0-9]"), parse_integer(written)).otherwise(as_number)
     return (
         page_records(pages, "page.result.items")
         .withColumnRenamed("position", "item_index")
         .where(F.col("record").startswith("{"))
-        .withColumn("item_id", parse_integer(F.get_json_object("record", "$.id")))
+        .withColumn("item_id", item_id)
     )
 
 
@@ -121,8 +132,8 @@ def _code_list() -> Column:
 def _field_values(items: DataFrame) -> DataFrame:
     """One row per non-null field, with its `values` as a list of texts.
 
-    An item is read both as text, which keeps numbers as written, and as variants, which tell a
-    real list or flag from a text that merely looks like one.
+    An item is read both as text and as variants, which tell a real list or flag from a text that
+    merely looks like one. Numbers stay as written, since `item_pages` has quoted the fractions.
     """
 
     def has_type(value: Column, name: str) -> Column:
@@ -130,7 +141,8 @@ def _field_values(items: DataFrame) -> DataFrame:
 
     def shown(text: Column, typed: Column) -> Column:
         is_flag = text.isin("true", "false") & has_type(typed, "BOOLEAN")
-        return F.when(is_flag, F.when(text == "true", "yes").otherwise("no")).otherwise(text)
+        flag = F.when(text == "true", "yes").otherwise("no")
+        return F.when(is_flag, flag).otherwise(unquote_fractions(text))
 
     text, typed = F.col("field.value"), F.col("typed")
     as_list = F.zip_with(F.from_json(text, "array<string>"), typed.cast("array<variant>"), shown)

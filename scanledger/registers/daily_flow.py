@@ -79,8 +79,8 @@ def dated_rows(scrapes: DataFrame) -> DataFrame:
 def align_series(scrapes: DataFrame, run: Run, days: int = REFRESHED_DAYS) -> DataFrame:
     """One wide row per board and date of the last `days`, from the board's newest scrape.
 
-    Yesterday's conducted studies are still incomplete in their own table, so a full row of the
-    correction table takes their place, which `is_corrected` records.
+    Yesterday's conducted studies are still incomplete in their own table, so the last full row of
+    the correction table takes their place, which `is_corrected` records.
     """
 
     def last_row(table: int) -> Column:
@@ -91,13 +91,14 @@ def align_series(scrapes: DataFrame, run: Run, days: int = REFRESHED_DAYS) -> Da
     )
     series = {table: F.col(f"table_{table}") for table in range(len(SHAPES))}
     correction = series.pop(CORRECTED)
-    is_full = F.size(correction).eqNullSafe(SHAPES[CORRECTED].data_columns)
-    is_corrected = (F.col("report_date") == run.yesterday) & is_full
+    is_full = F.size("measures") == SHAPES[CORRECTED].data_columns
+    is_corrected = (F.col("report_date") == run.yesterday) & correction.isNotNull()
     corrected = F.array(*(F.get(correction, position) for position in CORRECTED_POSITIONS))
     series[CONDUCTED] = F.when(is_corrected, corrected).otherwise(series[CONDUCTED])
     return (
         dated_rows(newest)
         .where(F.col("report_date") >= run.days_ago(days - 1))
+        .where((F.col("table_index") != CORRECTED) | is_full)
         .groupBy(*SHEET_KEY)
         .agg(*(last_row(table).alias(f"table_{table}") for table in range(len(SHAPES))))
         .where(F.coalesce(*series.values()).isNotNull())

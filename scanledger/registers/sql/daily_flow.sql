@@ -3,7 +3,8 @@ WITH latest AS (
     SELECT board, report_date, table_index, measures
     FROM report_grid_rows JOIN landed_files USING (file_id)
     QUALIFY rank() OVER (PARTITION BY board ORDER BY landed_at DESC, file_id DESC) = 1
-        AND row_index = max(row_index) OVER (PARTITION BY file_id, table_index, report_date)
+        AND row_index = max(row_index) FILTER (table_index <> 4 OR len(measures) = 10)
+            OVER (PARTITION BY file_id, table_index, report_date)
 ), aligned AS (
     SELECT board, report_date, first(measures) FILTER (table_index = 0) AS signed,
         first(measures) FILTER (table_index = 5) AS validations,
@@ -15,7 +16,7 @@ WITH latest AS (
         first(measures) FILTER (table_index = 3) AS readings
     FROM latest
     WHERE report_date >= '2026-06-25'
-        AND (table_index <> 4 OR (report_date = '2026-06-30' AND len(measures) = 10))
+        AND (table_index <> 4 OR report_date = '2026-06-30')
     GROUP BY board, report_date
 )
 SELECT board, report_date, signed[1] AS signed_ct, signed[3] AS signed_mmg, signed[5] AS signed_mri,

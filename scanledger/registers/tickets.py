@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import computed_once
 from scanledger.functions.parsing import BARE_DATE, COMPACT_OFFSET_TIME, parse_integer, parse_time
 from scanledger.functions.text import non_empty
 from scanledger.operators.ranking import first_per_key
@@ -61,11 +62,12 @@ _TICKET_FIELDS = (
     *(f"{field}: string" for field in (*TIME_FIELDS.values(), *COUNT_FIELDS.values())),
     *(f"{field}: struct<display: string>" for field in DISPLAY_FIELDS.values()),
 )
-TICKET_PAGE = f"array<struct<{', '.join(_TICKET_FIELDS)}>>"
+TICKET = f"struct<{', '.join(_TICKET_FIELDS)}>"
 
 
 def ticket_pages(landed_files: DataFrame) -> DataFrame:
-    return json_pages(feed(landed_files, "tickets"), TICKET_PAGE)
+    """Pages split into their elements, so that one which is no ticket costs only itself."""
+    return json_pages(feed(landed_files, "tickets"), "array<string>")
 
 
 def ticket_copies(pages: DataFrame) -> DataFrame:
@@ -74,19 +76,21 @@ def ticket_copies(pages: DataFrame) -> DataFrame:
     is_readable = parse_time(created, COMPACT_OFFSET_TIME).isNotNull()
     return (
         page_records(pages, "page")
+        .withColumn("record", computed_once(F.from_json("record", TICKET)))
         .where(non_empty("record.key"))
         .withColumn("created_year", F.when(is_readable, F.substring(created, 1, 4).try_cast("int")))
     )
 
 
-def flatten_tickets(copies: DataFrame, run: Run, year: int) -> DataFrame:
-    """The newest copy of each ticket created in `year`, flat and in local time."""
+def flatten_tickets(copies: DataFrame, run: Run, year: int, or_later: bool = False) -> DataFrame:
+    """The newest copy of each ticket created in `year`, `or_later`, flat and in local time."""
 
     def local_time(field: str) -> Column:
         return run.local_time(parse_time(f"record.{field}", COMPACT_OFFSET_TIME, BARE_DATE))
 
+    created = F.col("created_year")
     newest = first_per_key(
-        copies.where(F.col("created_year") == year),
+        copies.where(created >= year if or_later else created == year),
         ["record.key"],
         [F.desc(name) for name in COPY_ORDER],
     )

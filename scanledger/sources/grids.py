@@ -25,14 +25,18 @@ def grid_files(files: DataFrame, shapes: Sequence[GridShape]) -> DataFrame:
     """One row per file that names its `board`, with the dated `rows` of all its tables.
 
     Each of them has a `table_index`, a `row_index`, a `report_date` and its data `cells` as text.
-    Tables beyond `shapes` are ignored.
+    Tables beyond `shapes` are ignored. Each level is parsed on its own, so a table or a row that is
+    no list costs only itself.
     """
 
+    def elements(json: Column) -> Column:
+        return F.from_json(json, "array<string>")
+
     def dated_rows(table: Column, table_index: Column) -> Column:
         header_rows = F.lit([shape.header_rows for shape in shapes])[table_index]
         data_columns = F.lit([shape.data_columns for shape in shapes])[table_index]
         rows = F.transform(
-            table,
+            F.transform(elements(table), elements),
             lambda cells, row_index: F.struct(
                 table_index.alias("table_index"),
                 row_index.alias("row_index"),
@@ -46,7 +50,7 @@ def grid_files(files: DataFrame, shapes: Sequence[GridShape]) -> DataFrame:
 
     tables = F.transform(F.slice("page.tables", 1, len(shapes)), dated_rows)
     return (
-        json_pages(files, "struct<board: string, tables: array<array<array<string>>>>")
+        json_pages(files, "struct<board: string, tables: array<string>>")
         .where(F.isnotnull("page.board"))
         .select(
             *FILE_COLUMNS,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName, computed_once
@@ -18,6 +20,11 @@ FILE_COLUMNS = ("file_id", "file_path", "landed_at")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# JSON up to the next number that is no plain integer, such a number, and a Unicode noncharacter.
+_UP_TO_FRACTION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER_MARK = "\ufdd0"
+
 
 def feed(rows: DataFrame, *names: str) -> DataFrame:
     """The rows of the named feeds, from a table that holds several."""
@@ -30,6 +37,21 @@ def read_folder(spark: SparkSession, folder: str, feed_name: str, as_text: bool)
     return _as_landed(files.load(folder), feed_name, as_text)
 
 
+def read_landing_folder(spark: SparkSession, folder: str, binary_feeds: Sequence[str]) -> DataFrame:
+    """The files of `<folder>/<feed>/`, empty ones too, in the form of `landed_files`."""
+    files = prepare(spark).read.load(folder, "binaryFile", recursiveFileLookup=True)
+    scanned = files.withColumn("name", F.substring_index("_metadata.file_path", "/", -2))
+    # Spark lists empty files but scans none, so they are taken from the list that it has made.
+    empty = (
+        spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+        .withColumns({"name": F.substring_index("path", "/", -2), "content": F.lit(b"")})
+        .join(scanned.select("name"), "name", "left_anti")
+    )
+    feed_name = F.substring_index("name", "/", 1)
+    every = scanned.unionByName(empty, allowMissingColumns=True)
+    return _as_landed(every, feed_name, ~feed_name.isin(list(binary_feeds)))
+
+
 def watch_folder(
     spark: SparkSession, folder: str, feed_name: str, as_text: bool, files_per_batch: int = 10
 ) -> DataFrame:
@@ -43,15 +65,17 @@ def watch_folder(
     return _as_landed(files.load(folder), feed_name, as_text)
 
 
-def _as_landed(files: DataFrame, feed_name: str, as_text: bool) -> DataFrame:
+def _as_landed(files: DataFrame, feed_name: Column | str, as_text: Column | bool) -> DataFrame:
+    """A file named by a number has that as its id, and any other file a hash of its path."""
+    number = F.regexp_extract("path", r"/(-?[0-9]+)(?:\.[^/.]*)?\z", 1).try_cast("long")
     modified = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.coalesce(number, F.xxhash64("path")).alias("file_id"),
         F.lit(feed_name).alias("feed"),
         F.col("path").alias("file_path"),
         modified.alias("landed_at"),
         F.when(F.lit(as_text), F.col("content").cast("string")).alias("body"),
-        F.when(F.lit(not as_text), F.col("content")).alias("raw_bytes"),
+        F.when(~F.lit(as_text), F.col("content")).alias("raw_bytes"),
     )
 
 
@@ -61,16 +85,19 @@ def with_json(
     """Add the column `name`: `text` parsed as `schema`, or null unless it is one whole document.
 
     Spark's parser ignores text after the document, so the document is wrapped and counts only if
-    the parser reaches the marker behind it. It also carries on after an error. That is wanted for a
-    field of the wrong type, so the few documents with errors get a second, strict look.
+    the parser reaches the marker behind it, and if it also makes a list of one value, which a tail
+    of further keys does not. The parser carries on after an error. That is wanted for a field of
+    the wrong type, so the few documents with errors get a second, strict look.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     options = {"allowSingleQuotes": str(single_quotes), "columnNameOfCorruptRecord": "doubtful"}
     parsed = F.from_json(wrapped, f"document {schema}, complete boolean, doubtful string", options)
     is_sound = F.isnull("_parsed.doubtful") | F.isnotnull(F.try_parse_json("_parsed.doubtful"))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_whole = F.col("_parsed.complete") & is_single & is_sound
     return (
         rows.withColumn("_parsed", computed_once(parsed))
-        .withColumn(name, F.when(F.col("_parsed.complete") & is_sound, F.col("_parsed.document")))
+        .withColumn(name, computed_once(F.when(is_whole, F.col("_parsed.document"))))
         .drop("_parsed")
     )
 
@@ -86,6 +113,16 @@ def page_records(pages: DataFrame, path: str) -> DataFrame:
     return pages.select(*FILE_COLUMNS, F.posexplode(path).alias("position", "record"))
 
 
+def quote_fractions(json: ColumnOrName) -> Column:
+    """Turn numbers that a parser would print differently, such as `1.50`, into marked strings."""
+    return F.regexp_replace(json, rf"\G({_UP_TO_FRACTION})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_fractions(value: Column) -> Column:
+    """Undo `quote_fractions` in a value that was read as text."""
+    return F.regexp_replace(value, f'\\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+
+
 def json_lines(files: DataFrame, schema: str) -> DataFrame:
     """One row per non-blank line, as `record`; null where the line is no JSON object."""
     lines = files.select(*FILE_COLUMNS, F.explode(F.split("body", "\n")).alias("line"))

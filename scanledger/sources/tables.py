@@ -52,6 +52,10 @@ SCHEMAS = {
         patient_id long, start_date date, end_date date, benefit_short_name string,
         benefit_code string, patient_status_id string, status_llo_id string
     """,
+    "doctor_verdicts": """
+        entry_id long, accession_number string, signed_at timestamp_ntz, entered_at timestamp_ntz,
+        verdict string, impression string
+    """,
     "chat_messages": "message_id long, chat_id long, sent_at timestamp_ntz, message_text string",
     "staff": """
         medical_employee_id long, record_type string, doctor_id long, fio string, sdate date,

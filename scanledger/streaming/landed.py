@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +54,14 @@ def ticket_upsert_stream(
     every: timedelta = TICKET_INTERVAL,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Upsert the tickets of the run's year as their pages land, and return their statuses."""
+    """Upsert the tickets of the run's year as their pages land, and return their statuses.
+
+    With `follow` the stream outlives its run's year, so it takes the tickets of later years too.
+    """
     warehouse = Warehouse(spark, target)
 
     def store(copies: DataFrame, _: int) -> None:
-        store_tickets(warehouse, flatten_tickets(copies, run, run.today.year))
+        store_tickets(warehouse, flatten_tickets(copies, run, run.today.year, or_later=follow))
 
     pages = ticket_pages(stream_table(spark, data_dir, "landed_files", files_per_batch))
     progress = warehouse.progress_folder("support_tickets")
@@ -73,6 +76,7 @@ def watch_uploads(
     since: datetime,
     files_per_cycle: int | None = None,
     every: timedelta | None = None,
+    after_cycle: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Feed each workbook of a stream of landed `files` into the re-shoot registry, once.
 
@@ -91,6 +95,8 @@ def watch_uploads(
                 "file_id", F.isnotnull("cells").alias("readable"), found_ids.alias("found_ids")
             )
             insert_missing(handled, summary, ["file_id"])
+            if after_cycle:
+                after_cycle()
 
     uploads = feed(files, "uploads").where(F.col("landed_at") >= instant(since))
     run_stream(uploads, load, warehouse.progress_folder("uploads"), every)

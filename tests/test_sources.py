@@ -28,6 +28,8 @@ def test_only_whole_json_documents_have_fields(spark):
         '{"a": "x", "b": {"c": 1}': None,
         '{"a": "x", "b": {"c": tru}}': None,
         '{"a": "x"} and more': None,
+        '{"a": "x"},"more":1': None,
+        '{"a": "x"},"complete":true}': None,
         '{"a": "x"}{"a": "y"}': None,
         "{'a': 'x'}": None,
         '[{"a": "x"}]': None,

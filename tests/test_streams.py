@@ -14,7 +14,7 @@ from scanledger.sources.landed import watch_folder
 from scanledger.specs import spec_sql
 from scanledger.streaming import runner
 from scanledger.streaming.chats import defect_register_stream, message_feed_stream
-from scanledger.streaming.landed import upload_watch_stream, watch_uploads
+from scanledger.streaming.landed import ticket_upsert_stream, upload_watch_stream, watch_uploads
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.tables import at, bag, landed, run_sql, workbook
@@ -118,6 +118,22 @@ def test_a_following_stream_picks_up_new_files_until_stopped(spark, deliver, war
     assert bag(passed.select("message_text")) == bag([("first",), ("second",)])
 
 
+def test_a_following_ticket_stream_passes_new_year(spark, deliver, warehouse):
+    page = [{"key": year, "createdAt": f"{year}-01-01T00:00:00.000+0300"} for year in (2025, 2027)]
+    data = deliver(landed_files=[landed(1, "tickets", page)])
+    options = {"target": warehouse.folder, "every": timedelta(seconds=0.2), "follow": True}
+    follower = threading.Thread(target=ticket_upsert_stream, args=(spark, data), kwargs=options)
+    follower.start()
+    while follower.is_alive() and not spark.streams.active:
+        time.sleep(0.1)
+    (query,) = spark.streams.active
+    query.processAllAvailable()
+    query.stop()
+    follower.join()
+    tickets = warehouse.keyed("support_tickets", ["ticket_key"]).read()
+    assert bag(tickets.select("ticket_key")) == bag([("2027",)])
+
+
 def test_upload_cycles_defer_files_and_survive_a_crash(spark, deliver, target, break_write):
     contents = [workbook(["11111", "22222"]), b"broken", workbook(["a22222"], ["33333", "x"])]
     files = [landed(n, "uploads", content, name="a.xlsx") for n, content in enumerate(contents)]
