@@ -5,15 +5,16 @@ a category within that group, which labels the item and removes it from the queu
 
 What an answer means depends on all that came before, yet a busy chat must not go through one
 task. Long chats are therefore cut into pieces, which are all replayed at once from an empty queue.
-A piece is replayed again whenever its predecessor ended in another state than it started from.
-A dialog forgets its past each time its queue drains, so this usually settles in two passes; it
-takes one pass per piece at worst, and always ends with the sequential result.
+A dialog forgets its past each time its queue drains, so each piece usually ends in the right state
+all the same, and a second parallel pass confirms the states at the boundaries. For a chat whose
+queue never drains, one ordered pass streams through its bare turns to find those states. Its pieces
+are then labelled in parallel too, so the work is linear and the result is the sequential one.
 """
 
 from __future__ import annotations
 
 from collections import OrderedDict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ PIECE_SIZE = 50_000
 STATE_SCHEMA = "chat_id long, last_message_id long, queue array<string>, group_no int"
 
 _PIECE = ["chat_id", "piece"]
+_OPENING_SCHEMA = "chat_id long, piece int, queue array<string>, group_no int"
 
 # A piece gives one row per label, and one closing row (it has a queue) with the states that the
 # piece started from and ended in.
@@ -71,11 +73,10 @@ def replay_dialogs(
             .drop("last_message_id")
         )
     pieces = _cut_into_pieces(turns, piece_size)
-    first_pass = pieces
     if states is not None:
         resumed = states.join(turns.select("chat_id").distinct(), "chat_id", "left_semi")
-        first_pass = _with_openings(pieces, resumed.withColumn("piece", F.lit(1)))
-    outcome = _settle(checkpoint(_replay_pieces(first_pass, group_sizes)), pieces, group_sizes)
+        pieces = _with_openings(pieces, resumed.withColumn("piece", F.lit(1)))
+    outcome = _settle(checkpoint(_replay_pieces(pieces, group_sizes)), pieces, group_sizes)
     endings = first_per_key(outcome.where(F.isnotnull("queue")), ["chat_id"], [F.desc("piece")])
     return Replay(
         labels=outcome.where(F.isnull("queue")).select(
@@ -88,19 +89,47 @@ def replay_dialogs(
 
 
 def _settle(outcome: DataFrame, pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
-    """Replay pieces until each starts where the one before ended. Only their chats take part."""
+    """Label anew the chats in which a piece did not start where the one before it ended."""
     corrected = _corrected_openings(outcome)
     if corrected.isEmpty():
         return outcome
 
-    chats = write_work_table(corrected.select("chat_id").distinct())
+    guessed = write_work_table(corrected)
+    chats = guessed.select("chat_id").distinct()
     pieces = checkpoint(lookup(pieces, chats, ["chat_id"], "left_semi"))
-    unsettled = lookup(outcome, chats, ["chat_id"], "left_semi")
-    while not (corrected := write_work_table(_corrected_openings(unsettled))).isEmpty():
-        again = _with_openings(lookup(pieces, corrected, _PIECE, "left_semi"), corrected)
-        kept = lookup(unsettled, corrected, _PIECE, "left_anti")
-        unsettled = write_work_table(kept.unionByName(_replay_pieces(again, group_sizes)))
-    return lookup(outcome, chats, ["chat_id"], "left_anti").unionByName(unsettled)
+    trial = _replay_pieces(_with_openings(pieces, guessed), group_sizes)
+    stubborn = write_work_table(_corrected_openings(trial).select("chat_id").distinct())
+    openings = lookup(guessed, stubborn, ["chat_id"], "left_anti").unionByName(
+        _trace_openings(lookup(pieces, stubborn, ["chat_id"], "left_semi"), group_sizes)
+    )
+    settled = checkpoint(_replay_pieces(_with_openings(pieces, openings), group_sizes))
+    return lookup(outcome, chats, ["chat_id"], "left_anti").unionByName(settled)
+
+
+def _trace_openings(pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
+    """The state in which each piece but a chat's first starts. A task holds only a queue."""
+    schema = StructType.fromDDL(_OPENING_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_chat = last_piece = None
+        for batch in batches:
+            openings = []
+            for chat, piece, items, answer in zip(*batch.to_pydict().values()):
+                if last_piece is None or chat != last_chat:
+                    dialog = _Dialog(group_sizes)
+                elif piece != last_piece:
+                    openings.append({"chat_id": chat, "piece": piece, **dialog.state()})
+                dialog.hear(items, answer)
+                last_chat, last_piece = chat, piece
+            yield pa.RecordBatch.from_pylist(openings, arrow_schema)
+
+    return (
+        pieces.repartition("chat_id")
+        .sortWithinPartitions(*_PIECE, "message_id")
+        .select(*_PIECE, "items", "answer")
+        .mapInArrow(trace, schema)
+    )
 
 
 def _cut_into_pieces(turns: DataFrame, piece_size: int) -> DataFrame:
@@ -154,24 +183,34 @@ def _replay_pieces(pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
 
 
 def _follow_dialog(turns: list[dict], group_sizes: Sequence[int]) -> list[dict]:
-    queue, group, outcome = OrderedDict(), None, []
+    dialog, outcome = _Dialog(group_sizes), []
     for turn in turns:
-        queue.update(dict.fromkeys(turn["items"]))
-        answer = turn["answer"]
-        if not queue or not answer:
-            continue
-        if group is None:
-            group = answer if answer <= len(group_sizes) else None
-        elif answer <= group_sizes[group - 1]:
-            item, _ = queue.popitem(last=False)
-            outcome.append({**turn, "item": item, "group_no": group, "category_no": answer})
-            group = None
+        if label := dialog.hear(turn["items"], turn["answer"]):
+            outcome.append({**turn, **label})
 
     resumed = turns[0]["message_id"] is None
-    closing = {
-        "queue": list(queue),
-        "group_no": group,
+    opening = {
         "opening_queue": turns[0]["items"] if resumed else [],
         "opening_group": turns[0]["answer"] if resumed else None,
     }
-    return [*outcome, {**turns[-1], **closing}]
+    return [*outcome, {**turns[-1], **dialog.state(), **opening}]
+
+
+class _Dialog:
+    def __init__(self, group_sizes: Sequence[int]) -> None:
+        self.group_sizes, self.queue, self.group = group_sizes, OrderedDict(), None
+
+    def hear(self, items: list[str], answer: int | None) -> dict | None:
+        """Take one turn, and return the label that it completes, if any."""
+        self.queue.update(dict.fromkeys(items))
+        if not self.queue or not answer:
+            return None
+        if self.group is None:
+            self.group = answer if answer <= len(self.group_sizes) else None
+        elif answer <= self.group_sizes[self.group - 1]:
+            (item, _), group, self.group = self.queue.popitem(last=False), self.group, None
+            return {"item": item, "group_no": group, "category_no": answer}
+        return None
+
+    def state(self) -> dict:
+        return {"queue": list(self.queue), "group_no": self.group}

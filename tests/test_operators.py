@@ -212,6 +212,24 @@ def test_a_chat_cut_into_pieces_gives_the_same_labels(spark, mention_share):
     assert bag(early.labels) + bag(resumed.labels) == bag(whole.labels)
 
 
+def test_an_abandoned_number_costs_no_job_per_piece(spark):
+    """The queue never drains, so every piece starts from a state that the one before must tell."""
+    steps = [(["abandoned"], None)]
+    for number in range(500):
+        steps += [([str(number)], None), ([], 1), ([], 2)]
+    schema = "chat_id long, message_id long, sent_at timestamp_ntz, items array<string>, answer int"
+    turns = frame(spark, schema, [(1, number, START, *step) for number, step in enumerate(steps)])
+    context, n_jobs = spark.sparkContext, {}
+    for piece_size in (300, 30):
+        context.setJobGroup(f"pieces of {piece_size}", "")
+        labels = replay_dialogs(turns, [3], piece_size=piece_size).labels.orderBy("message_id")
+        assert [label.item for label in labels.collect()] == ["abandoned", *map(str, range(499))]
+        n_jobs[piece_size] = len(
+            context.statusTracker().getJobIdsForGroup(f"pieces of {piece_size}")
+        )
+    assert n_jobs[30] <= n_jobs[300] + 3
+
+
 def test_frequent_values_survive_a_sketch_that_overflows(spark):
     """Of 600,000 rows, value 0 has a third, 1 has 0.2%, 2 just under 0.1%, the rest one each."""
     value = "CASE WHEN id % 3 = 0 THEN 0 WHEN id < 1800 THEN 1 WHEN id > 599102 THEN 2 ELSE id END"
