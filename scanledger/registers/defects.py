@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import non_empty, study_number_tokens, trim_space
@@ -10,14 +12,16 @@ from scanledger.operators.dialogs import Replay, replay_dialogs
 from scanledger.operators.ranking import first_per_key
 from scanledger.sources.tables import read_table
 
-# The bot's menu: its groups and their categories, each numbered from 1 in this order.
-MENU = {
-    "Stuck at the reading centre": ("Assigned to a doctor", "Already described", "Other"),
-    "Stuck in the IT system": ("Not on the reading lists", "Cannot be taken up", "Other"),
-    "Stuck at the clinic": ("Re-shot under another order", "No images", "On hold", "Other"),
-    "Other": ("Trauma", "Other"),
+# A bot's menu: its groups and their categories, each numbered from 1 in this order.
+Menu = Mapping[str, Sequence[str]]
+
+TRAUMA = "trauma"
+MENU: Menu = {
+    "Stuck at centre": ("assigned", "described", "other"),
+    "Stuck in IT": ("not listed", "cannot be taken", "other"),
+    "Stuck at clinic": ("re-shot", "no images", "hold", "other"),
+    "Other": (TRAUMA, "other"),
 }
-TRAUMA_GROUP, TRAUMA_CATEGORY = 4, 1
 
 # How the bot signs its own messages, and the markup of the messenger's notices.
 BOT_TAG = "#bot"
@@ -27,10 +31,6 @@ LABEL_ORDER = ("entered_at", "message_id")
 REGISTER_COLUMNS = ("accession_number", "group_no", "category_no", *LABEL_ORDER)
 
 
-def is_trauma_defect() -> Column:
-    return (F.col("group_no") == TRAUMA_GROUP) & (F.col("category_no") == TRAUMA_CATEGORY)
-
-
 def human_messages(messages: DataFrame) -> DataFrame:
     """The messages that a person wrote, trimmed. Works on a stream as well."""
     text = F.col("message_text")
@@ -39,7 +39,7 @@ def human_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def replay_chats(messages: DataFrame, states: DataFrame | None = None) -> Replay:
+def replay_chats(messages: DataFrame, states: DataFrame | None = None, menu: Menu = MENU) -> Replay:
     """Follow each chat's dialog, from `states` or from an empty queue, and collect its labels.
 
     Talk that names no study and answers no question cannot change a dialog, and is dropped first.
@@ -56,7 +56,7 @@ def replay_chats(messages: DataFrame, states: DataFrame | None = None) -> Replay
         )
         .where(F.isnotnull("answer") | (F.size("items") > 0))
     )
-    replay = replay_dialogs(turns, [len(categories) for categories in MENU.values()], states)
+    replay = replay_dialogs(turns, [len(categories) for categories in menu.values()], states)
     names = {"item": "accession_number", "sent_at": "entered_at"}
     return Replay(replay.labels.withColumnsRenamed(names), replay.states)
 
@@ -67,12 +67,12 @@ def latest_labels(labels: DataFrame) -> DataFrame:
     return newest.select(*REGISTER_COLUMNS)
 
 
-def with_menu_names(labels: DataFrame) -> DataFrame:
+def with_menu_names(labels: DataFrame, menu: Menu = MENU) -> DataFrame:
     """Add the menu texts of a label's group (`reason`) and `category`."""
-    categories = F.lit([list(names) for names in MENU.values()])
+    categories = F.lit([list(names) for names in menu.values()])
     return labels.withColumns(
         {
-            "reason": F.try_element_at(F.lit(list(MENU)), "group_no"),
+            "reason": F.try_element_at(F.lit(list(menu)), "group_no"),
             "category": F.try_element_at(F.try_element_at(categories, "group_no"), "category_no"),
         }
     )
@@ -89,11 +89,11 @@ def chat_id_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def defect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def defect_labels(spark: SparkSession, data_dir: str, *, menu: Menu = MENU) -> DataFrame:
     """Replay all chats and list every label that a finished dialog gave."""
-    return replay_chats(read_table(spark, data_dir, "chat_messages")).labels
+    return replay_chats(read_table(spark, data_dir, "chat_messages"), menu=menu).labels
 
 
-def defect_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def defect_reasons(spark: SparkSession, data_dir: str, *, menu: Menu = MENU) -> DataFrame:
     """Give each labelled study's latest reason and category in the words of the menu."""
-    return with_menu_names(latest_labels(defect_labels(spark, data_dir)))
+    return with_menu_names(latest_labels(defect_labels(spark, data_dir, menu=menu)), menu)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,18 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for several actions. Their lineage stays, so a lost executor costs only time."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several uses, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from scanledger.functions.text import empty_to_null
+from scanledger.operators.ranking import number_rows
 from scanledger.operators.shaping import clean_column_names, require_columns
+from scanledger.session import checkpoint
 
 # UTF-8 with a header and doubled quotes. Spaces are data, so nothing is trimmed.
 CSV_DIALECT = {
@@ -20,16 +25,24 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, separator: str = ",", by: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    separator: str = ",",
+    by: str | None = None,
+    order: Sequence[str] = (),
+) -> None:
     """Write `rows` as CSV files into a new `folder`, with lists as JSON.
 
+    With `order` the rows are sorted, nulls last, and the files continue one another in name order.
     With `by`, each value of that column gets a subfolder `group=<value>`. The files keep the
     column, and a large group is spread over several tasks.
     """
     lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     rows = rows.withColumns({name: F.to_json(name) for name in lists})
+    order = [F.asc_nulls_last(name) for name in order]
     if by is None:
-        writer = rows.write
+        writer = (rows.orderBy(order) if order else rows).write
     else:
         label = F.coalesce(
             F.url_encode(empty_to_null(F.col(by).cast("string"))),
@@ -37,9 +50,9 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",", by: str | None
         )
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = rows.withColumn("group", label).repartitionByRange(
-            tasks, "group", F.xxhash64(*rows.columns)
+            tasks, "group", *order, F.xxhash64(*rows.columns)
         )
-        writer = spread.write.partitionBy("group")
+        writer = spread.sortWithinPartitions("group", *order).write.partitionBy("group")
     writer.options(sep=separator, **CSV_DIALECT).csv(folder)
 
 
@@ -57,3 +70,14 @@ def read_csv(
         return rows
     require_columns(rows, schema.names)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The records that `write_csv` wrote, exactly, with their `line_no` from 1 across its files."""
+    # A null is written as nothing and '' as two quotes. With a null word that no field can spell,
+    # the reader keeps them apart.
+    options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+    records = spark.read.schema(schema).options(**options).csv(folder)
+    place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+    placed = checkpoint(records.withColumn("_place", place))
+    return number_rows(placed, ["_place"], "line_no").drop("_place")

@@ -7,8 +7,7 @@ that it must, and leaves the same table when it is repeated with the same batch.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,24 +17,15 @@ from pyspark.sql.types import StructType
 from scanledger.functions.times import DAY, instant
 from scanledger.operators.joins import filter_by_keys
 from scanledger.operators.merging import loose_keys, missing_rows, newest_versions, override_rows
-from scanledger.operators.profiling import count_keys
 from scanledger.operators.shaping import LOAD_TIME, no_rows, stamp
 from scanledger.run import Run
+from scanledger.session import cached
 from scanledger.sinks.table import DatedTable, RunTable, Table
 
 log = logging.getLogger(__name__)
 
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Their lineage stays, so a lost executor costs only time."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+# A partition that is appended to is compacted once it holds the files of more writes than this.
+MAX_WRITES = 32
 
 
 def replace_all(table: Table, batch: DataFrame, keep_if_empty: bool = False) -> int:
@@ -105,11 +95,14 @@ def merge(
     batch: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rewrite the partitions that hold or receive a key of `batch` as `combine(stored, batch)`."""
+) -> set[str]:
+    """Rewrite the partitions that hold or receive a key of `batch` as `combine(stored, batch)`.
+
+    Returns those partitions.
+    """
     if not table.exists():
         table.overwrite(combine(no_rows(table.spark, batch.schema), batch))
-        return
+        return table.partitions()
     with cached(batch):
         touched = table.partitions_of(batch)
         if not set(table.layout_columns) <= set(keys):
@@ -119,6 +112,7 @@ def merge(
             )
         if touched:
             table.overwrite(combine(table.read(partitions=touched), batch), also=touched)
+    return touched
 
 
 def upsert(
@@ -145,11 +139,11 @@ def merge_newest(
     keys: Sequence[str],
     version: Sequence[str] = (LOAD_TIME,),
     batch_wins_ties: bool = False,
-) -> None:
+) -> set[str]:
     """Keep each key's rows of the greatest `version`, whatever order the loads arrive in.
 
     Null and '' are one key value. Where a stored row and a new one have the same version both
-    stay, unless they are equal or `batch_wins_ties` is set.
+    stay, unless they are equal or `batch_wins_ties` is set. Returns the rewritten partitions.
     """
     order = [*version, "_is_new"] if batch_wins_ties else version
 
@@ -159,19 +153,32 @@ def merge_newest(
         )
         return newest_versions(both, keys, order).drop("_is_new")
 
-    merge(table, batch, keys, combine)
+    return merge(table, batch, keys, combine)
 
 
 def repair_duplicates(
-    table: Table, schema: StructType, keys: Sequence[str], version: Sequence[str] = (LOAD_TIME,)
+    table: Table,
+    schema: StructType,
+    keys: Sequence[str],
+    version: Sequence[str] = (LOAD_TIME,),
+    partitions: Collection[str] | None = None,
 ) -> int:
-    """Audit a table for repeated keys, and drop their superseded rows and exact copies.
+    """Audit a table, or some `partitions`, and drop superseded rows and exact copies.
 
     Such rows are left by a writer that was stopped between two partitions, or that bypassed the
-    merge. Returns the number of repeated keys that were found.
+    merge. Different rows of one version, such as one under a null key and one under '', are lawful.
+    Returns the number of keys that needed repair.
     """
-    stored = table.read(schema)
-    repeated = count_keys(stored, keys).where(F.col("copies") > 1)
+    stored = table.read(schema, partitions)
+    versions = F.struct(*version)
+    named = (column.alias(key) for column, key in zip(loose_keys(stored, keys), keys))
+    repeated = (
+        stored.groupBy(*stored.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*named)
+        .agg(((F.max("_copies") > 1) | (F.min(versions) < F.max(versions))).alias("_repeated"))
+        .where("_repeated")
+    )
     found = repeated.count()
     if found:
         log.warning("%s has %d repeated keys; keeping their newest rows", table.path, found)
@@ -193,6 +200,17 @@ def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
         return table.append(missing_rows(batch, known, keys))
 
 
+def compact(
+    table: Table,
+    partitions: Collection[str],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    max_writes: int = MAX_WRITES,
+) -> None:
+    """Rewrite, as `condense` of their rows, those `partitions` that hold too many appends."""
+    if crowded := {name for name in partitions if table.count_writes(name) > max_writes}:
+        table.overwrite(condense(table.read(partitions=crowded)), also=crowded)
+
+
 def add_missing_columns(
     table: Table, schema: StructType, defaults: Mapping[str, object] | None = None
 ) -> list[str]:

@@ -7,15 +7,23 @@ the partitions that it replaces. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from scanledger.operators.merging import loose_keys
-from scanledger.operators.shaping import LOAD_TIME, no_rows
+from scanledger.operators.shaping import LOAD_TIME, listed, no_rows
+from scanledger.session import cached
+
+log = logging.getLogger(__name__)
+
+# Set only in a row that stands for no row at all.
+PLACEHOLDER = "_placeholder"
 
 
 class Table:
@@ -45,12 +53,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The stored partitions; none if the table is absent. Refuses any other kind of folder."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not file_system.exists(folder):
-            return set()
-        names = [entry.getPath().getName() for entry in file_system.listStatus(folder)]
-        prefix = f"{self.partition_column}="
+        names, prefix = self._list(self.path), f"{self.partition_column}="
         foreign = [name for name in names if not name.startswith((prefix, "_", "."))]
         if foreign:
             raise ValueError(f"{self.path} is no table with {prefix} folders: it has {foreign[0]}")
@@ -59,19 +62,22 @@ class Table:
     def exists(self) -> bool:
         return bool(self.partitions())
 
+    def count_writes(self, partition: str) -> int:
+        """How many writes have files in a partition. Spark puts a write's id in their names."""
+        names = "/".join(self._list(self._folder(partition)))
+        return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", names)))
+
     def read(
         self, schema: StructType | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The stored rows, with the columns of `schema` or else all that any file has."""
         stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
+        wanted = self._in_use(stored if partitions is None else stored.intersection(partitions))
         if not wanted:
             if schema is None and not stored:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
-            return no_rows(self.spark, schema or self.read(partitions=[max(stored)]).schema)
-        reader = self.spark.read
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
-        return reader.parquet(*map(self._folder, sorted(wanted)))
+            return no_rows(self.spark, schema or self._scan([max(stored)]).schema)
+        return self._scan(wanted, schema)
 
     def rows_near(self, batch: DataFrame, schema: StructType | None = None) -> DataFrame:
         """The stored rows that can equal a row of `batch` in the layout columns."""
@@ -83,11 +89,31 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows`, creating the table if it is absent. Returns their number."""
-        return self._write(rows, "append", also=())
+        return self._write(self._placed(rows), "append")
 
     def overwrite(self, rows: DataFrame, also: Collection[str] = ()) -> int:
-        """Replace the partitions that `rows` fall in, and `also` these. Returns the row count."""
-        return self._write(rows, "overwrite", also)
+        """Replace the partitions that `rows` fall in, and `also` these. Returns the row count.
+
+        Spark replaces only the partitions that it has rows for. So that all change in one commit,
+        each vacated one gets a placeholder, which `read` hides, and which is cleared afterwards.
+        """
+        replaced = self._in_use(self.partitions().intersection(also))
+        if not replaced:
+            return self._write(self._placed(rows), "overwrite")
+        with cached(rows):
+            filled = rows.agg(F.collect_set(self.partition_value(rows))).first()[0]
+            placed, vacated = self._placed(rows), sorted(replaced.difference(filled))
+            if vacated:
+                marks = listed(self.spark, self.partition_column, vacated)
+                marks = marks.withColumn(PLACEHOLDER, F.lit(True))
+                placed = placed.unionByName(marks, allowMissingColumns=True)
+            count = self._write(placed, "overwrite") - len(vacated)
+        for partition in vacated:
+            self._clear_placeholder(partition, rows.schema)
+        return count
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_column, self.partition_value(rows))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather a batch that spans partitions by partition, so that it gives few, sorted files.
@@ -99,28 +125,46 @@ class Table:
         gathered = rows.hint("rebalance", self.partition_column)
         return gathered.sortWithinPartitions(self.partition_column, *self.layout_columns)
 
-    def _write(self, rows: DataFrame, mode: str, also: Collection[str]) -> int:
-        before = self.partitions()
-        partition, summary = self.partition_column, Observation()
+    def _write(self, placed: DataFrame, mode: str) -> int:
+        existed, summary = self.exists(), Observation()
         (
-            self._arrange(rows.withColumn(partition, self.partition_value(rows)))
-            .observe(summary, F.count("*").alias("rows"), F.collect_set(partition).alias("written"))
+            self._arrange(placed)
+            .observe(summary, F.count("*").alias("rows"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(self.partition_column)
             .parquet(self.path)
         )
-        written = summary.get["written"]
-        if not before and not written:
-            self.create(rows.schema)
-        if vacated := before.intersection(also).difference(written):
-            self._overwrite_with_no_rows(vacated, rows.schema)
+        if not existed and not summary.get["rows"]:
+            self.create(placed.drop(self.partition_column).schema)
         return summary.get["rows"]
 
-    def _overwrite_with_no_rows(self, partitions: set[str], schema: StructType) -> None:
-        """Finish an overwrite: Spark skips the partitions for which it was given no rows."""
-        for partition in sorted(partitions & self.partitions_of(self.read(schema, partitions))):
+    def _clear_placeholder(self, partition: str, schema: StructType) -> None:
+        """Tidy up for other engines. The load has been committed, so this must not fail it."""
+        try:
             no_rows(self.spark, schema).write.mode("overwrite").parquet(self._folder(partition))
+        except Exception:
+            log.warning("%s keeps a placeholder row", self._folder(partition), exc_info=True)
+
+    def _scan(self, partitions: Collection[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.option("mergeSchema", True)
+        if schema:
+            reader = reader.schema(StructType([*schema]).add(PLACEHOLDER, BooleanType()))
+        rows = reader.parquet(*map(self._folder, sorted(partitions)))
+        if PLACEHOLDER not in rows.columns:
+            return rows
+        return rows.where(F.isnull(PLACEHOLDER)).drop(PLACEHOLDER)
+
+    def _in_use(self, partitions: set[str]) -> set[str]:
+        """Those of `partitions` that may have rows."""
+        return partitions
+
+    def _list(self, path: str) -> list[str]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        file_system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not file_system.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in file_system.listStatus(folder)]
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
@@ -186,3 +230,12 @@ class RunTable(Table):
 
     def partition_of(self, load_time: datetime) -> str:
         return f"{load_time:%Y%m%d%H%M%S}"
+
+    def _in_use(self, partitions: set[str]) -> set[str]:
+        """Expired runs pile up. Their one file was written on its own, which leaves a marker."""
+        return {
+            partition
+            for partition in partitions
+            if "_SUCCESS" not in self._list(self._folder(partition))
+            or self.count_writes(partition) > 1
+        }

@@ -44,13 +44,19 @@ class Warehouse:
         return f"{self.folder}/progress/{stream}"
 
     def export(
-        self, name: str, rows: DataFrame, run: Run, separator: str = ",", by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        run: Run,
+        separator: str = ",",
+        by: str | None = None,
+        order: Sequence[str] = (),
     ) -> str:
         """Write `rows` as CSV below `exports/<name>` and return the folder.
 
         Every export gets a folder of its own, so none that was handed out is ever changed.
         """
         folder = f"{self.folder}/exports/{name}/{run.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        write_csv(rows, folder, separator, by)
+        write_csv(rows, folder, separator, by, order)
         log.info("exported %s to %s", name, folder)
         return folder

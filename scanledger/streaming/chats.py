@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanledger.operators.dialogs import STATE_SCHEMA
-from scanledger.registers.defects import LABEL_ORDER, human_messages, latest_labels, replay_chats
-from scanledger.sinks.loads import insert_missing, merge_newest, upsert
+from scanledger.registers.defects import (
+    LABEL_ORDER,
+    MENU,
+    Menu,
+    human_messages,
+    latest_labels,
+    replay_chats,
+)
+from scanledger.sinks.changes import ChangeLog
+from scanledger.sinks.loads import insert_missing
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import stream_table
 from scanledger.streaming.runner import run_stream
@@ -61,6 +69,7 @@ def defect_register_stream(
     follow: bool = False,
     every: timedelta = FLUSH_INTERVAL,
     files_per_batch: int | None = None,
+    menu: Menu = MENU,
 ) -> DataFrame:
     """Follow the chats, fed in message order, and keep each stuck study's latest reason.
 
@@ -69,17 +78,20 @@ def defect_register_stream(
     so a batch that is repeated finds either the old state or its labels already in the register.
     """
     warehouse = Warehouse(spark, target)
-    register = warehouse.keyed("defect_register", ["accession_number"])
-    dialogs = warehouse.keyed("defect_dialogs", ["chat_id"])
+    register = ChangeLog(warehouse.keyed("defect_register", ["accession_number"]), LABEL_ORDER)
+    dialogs = ChangeLog(warehouse.keyed("defect_dialogs", ["chat_id"]), ["last_message_id"])
     state_schema = StructType.fromDDL(STATE_SCHEMA)
 
     def advance(batch: DataFrame, _: int) -> None:
-        states = dialogs.rows_near(batch, state_schema) if dialogs.exists() else None
-        replay = replay_chats(batch, states)
-        merge_newest(register, latest_labels(replay.labels), ["accession_number"], LABEL_ORDER)
-        upsert(dialogs, replay.states, ["chat_id"])
+        states = None
+        if dialogs.table.exists():
+            states = dialogs.current(dialogs.table.rows_near(batch, state_schema))
+        replay = replay_chats(batch, states, menu)
+        register.add(latest_labels(replay.labels))
+        dialogs.add(replay.states)
 
     messages = stream_table(spark, data_dir, "chat_messages", files_per_batch)
     progress = warehouse.progress_folder("defect_register")
     run_stream(messages, advance, progress, every if follow else None)
-    return register.read(StructType.fromDDL(_REGISTER_SCHEMA))
+    register.compact()
+    return register.table.read(StructType.fromDDL(_REGISTER_SCHEMA))

@@ -18,7 +18,8 @@ from scanledger.marts.studies import STUDY, study_rows
 from scanledger.marts.viewer import is_active, is_passive
 from scanledger.operators.shaping import no_rows
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.sinks.loads import insert_missing, replace_days
+from scanledger.session import checkpoint
+from scanledger.sinks.loads import compact, insert_missing, replace_days
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import SIGNED_AT, stream_table
 from scanledger.streaming.runner import run_stream
@@ -39,12 +40,13 @@ def keep_counts(
 
     `count` must keep the date column `day`, and must not mix rows of different days.
     """
-    ledger = warehouse.dated(f"{name}_ledger", day, "month")
-    mart = warehouse.dated(name, day, "year")
+    ledger, mart = warehouse.dated(f"{name}_ledger", day), warehouse.dated(name, day)
 
     def recount(batch: DataFrame, _: int) -> None:
-        insert_missing(ledger, batch.distinct(), batch.columns)
-        replace_days(mart, count(ledger.rows_near(batch, batch.schema)))
+        rows = checkpoint(batch.distinct())
+        insert_missing(ledger, rows, rows.columns)
+        replace_days(mart, count(ledger.rows_near(rows, rows.schema)))
+        compact(ledger, ledger.partitions_of(rows))
 
     run_stream(facts, recount, warehouse.progress_folder(name), every)
     return mart.read(count(no_rows(warehouse.spark, facts.schema)).schema)

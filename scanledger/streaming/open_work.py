@@ -17,7 +17,7 @@ from scanledger.marts.backlog import TRACKED_SINCE
 from scanledger.marts.clinical_events import DEFERRED, RUNNING, usable_changes
 from scanledger.marts.studies import STUDY, study_rows
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.sinks.loads import upsert
+from scanledger.sinks.changes import ChangeLog
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import SIGNED_AT, stream_table
 from scanledger.streaming.runner import run_stream
@@ -29,13 +29,14 @@ def keep_open_list(
     states: DataFrame, key: str, warehouse: Warehouse, name: str, every: timedelta | None = None
 ) -> DataFrame:
     """Keep the rows of the streaming aggregation `states` in a table until they are `is_closed`."""
-    table = warehouse.keyed(name, [key])
+    changes = ChangeLog(warehouse.keyed(name, [key]), version=["batch_id"], deleted="is_closed")
 
-    def update(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, [key], delete_if="is_closed")
+    def update(changed: DataFrame, batch_id: int) -> None:
+        changes.add(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     run_stream(states, update, warehouse.progress_folder(name), every)
-    return table.read(states.drop("is_closed").schema)
+    changes.compact()
+    return changes.table.read(states.drop("is_closed").schema)
 
 
 def deferral_states(status_changes: DataFrame) -> DataFrame:

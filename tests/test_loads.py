@@ -1,13 +1,16 @@
 """Load rules: what they keep, what they replace, and what a repeat or a failure leaves behind."""
 
+import itertools
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scanledger.run import Run
 from scanledger.sinks import loads
+from scanledger.sinks.changes import ChangeLog
 from tests.support.tables import at, bag, frame
 
 
@@ -79,6 +82,25 @@ def test_failed_load_leaves_every_file_as_it_was(warehouse, days, layout):
     assert bag(table.read()) == bag(june(10, 11, 12))
 
 
+@pytest.mark.parametrize("failing_write", [1, 2, 3])
+def test_a_load_that_vacates_days_is_all_or_nothing(warehouse, days, monkeypatch, failing_write):
+    table, old, new = warehouse.dated("mart", "day"), june(11, 12), june(13, load=2)
+    table.append(days(old))
+    write, writes = DataFrameWriter.parquet, itertools.count(1)
+
+    def stopping(*arguments):
+        if next(writes) == failing_write:
+            raise KeyboardInterrupt
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        loads.replace_window(table, days(new), date(2026, 6, 11))
+    assert bag(table.read()) == bag(old if failing_write == 1 else new)
+    loads.replace_window(table, days(new), date(2026, 6, 11))
+    assert bag(table.spark.read.parquet(table.path).select("day", "load")) == bag(new)
+
+
 def test_replace_all_can_empty_a_table_or_leave_it(warehouse, days):
     table = warehouse.whole("mart")
     assert loads.replace_all(table, days([]), keep_if_empty=True) == 0
@@ -113,6 +135,7 @@ def test_snapshots_expire_from_storage_and_reruns_add_nothing(spark, warehouse):
     for time in [*times, times[-1]]:
         loads.append_snapshot(table, spark.range(1), Run(time), keep)
     assert bag(spark.read.parquet(table.path).select("load_datetime")) == bag(zip(times[1:]))
+    assert not any("p_run=20260601085959" in path for path in table.read().inputFiles())
 
 
 def test_log_copy_restamps_what_it_sees_and_keeps_what_it_does_not(spark, warehouse):
@@ -176,6 +199,30 @@ def test_repair_drops_superseded_rows_and_copies(spark, warehouse):
     assert loads.repair_duplicates(table, batch.schema, ["key"], ["version"]) == 0
 
 
+def test_a_null_and_an_empty_key_of_one_load_need_no_repair(spark, warehouse):
+    table, batch = warehouse.whole("mart"), frame(
+        spark, "key string, version int", [(None, 1), ("", 1)]
+    )
+    table.append(batch)
+    assert loads.repair_duplicates(table, batch.schema, ["key"], ["version"]) == 0
+
+
+def test_a_batch_of_changes_rewrites_nothing_until_a_bucket_is_due(spark, warehouse):
+    changes = ChangeLog(warehouse.keyed("list", ["id"]), ["version"], "gone", max_writes=2)
+
+    def add(version, size):
+        changes.add(
+            spark.range(size).selectExpr("id", f"{version} version", f"id < {version} gone")
+        )
+        return files(changes.table).items()
+
+    assert add(1, 5000) < add(2, 1000)
+    current = changes.current(changes.table.read())
+    assert bag(current.groupBy("version").count()) == bag([(1, 4000), (2, 998)])
+    add(3, 1000)
+    assert bag(changes.table.read().groupBy("version").count()) == bag([(1, 4000), (3, 997)])
+
+
 def test_insert_missing_never_changes_a_row(warehouse, days):
     table = warehouse.dated("registry", "day", "month")
     assert loads.insert_missing(table, days([*june(1, 2), (None, 1)]), ["day"]) == 3
