@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanledger.functions.times import DAY
 from scanledger.marts.studies import study_rows
 from scanledger.operators.shaping import listed
 from scanledger.run import DEFAULT_RUN, Period, Run
@@ -15,51 +16,52 @@ from scanledger.sources.tables import read_table
 
 PLANNED_MODALITIES = ("CT", "MRI", "XR", "MMG")
 
-# The rhythm is learnt from all of the history, the trend by comparing its two halves, and the
-# level from its last days. All three spans are whole weeks.
-HISTORY_DAYS = 56
-LEVEL_DAYS = 14
+# All of the history is used. Each week counts this share of the week after it.
+RHYTHM_DECAY = 0.85
+TREND_DECAY = 0.6
+LEVEL_DECAY = 0.35
 
-# The share of the recent growth that is assumed to last, and the studies added to both halves
-# so that a thinly used modality shows no trend by chance.
+# Growth is measured over so many weeks. This share of it is assumed to last, and so many studies
+# are added to both ends, so that a thinly used modality shows no trend by chance.
+TREND_WEEKS = 4
 TREND_DAMPING = 0.9
 TREND_PRIOR_STUDIES = 20
 
 
 def daily_volumes(
-    exams: DataFrame, run: Run, period: Period, modalities: Sequence[str] = PLANNED_MODALITIES
+    exams: DataFrame, run: Run, horizon: Period, modalities: Sequence[str] = PLANNED_MODALITIES
 ) -> DataFrame:
-    """The number of `studies` for each modality and each local `day` of `period`; 0 if none."""
+    """The `studies` per modality and local `day` through `horizon`, in which no day is absent."""
     counts = (
         study_rows(exams)
-        .where(F.col("device_type").isin(*modalities) & run.on_days("conduct_date", *period))
+        .where(F.col("device_type").isin(*modalities) & run.through("conduct_date", horizon[1]))
         .groupBy("device_type", run.local_day("conduct_date").alias("day"))
         .agg(F.count_distinct("accession_number").alias("studies"))
     )
-    days = F.explode(F.sequence(*map(F.lit, period)))
+    days = F.explode(F.sequence(*map(F.lit, horizon)))
     calendar = listed(exams.sparkSession, "device_type", modalities).withColumn("day", days)
-    return calendar.join(counts, ["device_type", "day"], "left").fillna({"studies": 0})
+    return calendar.join(counts, ["device_type", "day"], "full").fillna({"studies": 0})
 
 
-def forecast_volumes(volumes: DataFrame, cutoff: date) -> DataFrame:
-    """For each row of `daily_volumes` after `cutoff`, a `forecast` from the days up to it."""
+def forecast_volumes(volumes: DataFrame, cutoff: date, max_growth: float) -> DataFrame:
+    """For each row of `daily_volumes` after `cutoff`, a `forecast` from all days up to it."""
     age = F.datediff(F.lit(cutoff), "day")
     modality = Window.partitionBy("device_type")
     same_weekday = Window.partitionBy("device_type", F.weekday("day"))
 
-    def studies_aged(youngest: int, oldest: int) -> Column:
-        return F.sum(F.when(age.between(youngest, oldest - 1), F.col("studies")).otherwise(0))
+    def decayed(decay: float, weeks_back: int = 0) -> Column:
+        weeks = F.floor(age / 7) - weeks_back
+        return F.sum(F.when(weeks >= 0, F.col("studies") * F.pow(F.lit(decay), weeks)).otherwise(0))
 
-    half = HISTORY_DAYS // 2
-    history = studies_aged(0, HISTORY_DAYS)
+    history = decayed(RHYTHM_DECAY)
     rhythm = 7 * (history.over(same_weekday) + 1) / (history.over(modality) + 7)
-    level = studies_aged(0, LEVEL_DAYS).over(modality) / LEVEL_DAYS
-    growth = (studies_aged(0, half).over(modality) + TREND_PRIOR_STUDIES) / (
-        studies_aged(half, HISTORY_DAYS).over(modality) + TREND_PRIOR_STUDIES
+    level = decayed(LEVEL_DECAY).over(modality) * (1 - LEVEL_DECAY) / 7
+    growth = (decayed(TREND_DECAY).over(modality) + TREND_PRIOR_STUDIES) / (
+        decayed(TREND_DECAY, TREND_WEEKS).over(modality) + TREND_PRIOR_STUDIES
     )
-    days_ahead = (LEVEL_DAYS - 1) / 2 - age
-    # Volume that more than doubled is a site being connected, not a trend.
-    trend = F.least(growth, F.lit(2.0)) ** (TREND_DAMPING * days_ahead / half)
+    # The level belongs to the mean age of the days that it was learnt from.
+    days_ahead = 3 + 7 * LEVEL_DECAY / (1 - LEVEL_DECAY) - age
+    trend = F.least(growth, F.lit(max_growth)) ** (TREND_DAMPING * days_ahead / (7 * TREND_WEEKS))
     return volumes.withColumn("forecast", F.round(level * rhythm * trend, 2)).where(age < 0)
 
 
@@ -70,15 +72,18 @@ def daily_volume_forecast(
     run: Run = DEFAULT_RUN,
     days: int = 14,
     cutoff: date | None = None,
+    max_growth: float = 2.0,
 ) -> DataFrame:
     """Forecast study volume per modality for the `days` after `cutoff`, to plan shifts.
 
     By default these are the days up to yesterday, so the forecast stands beside the real volume.
+    Growth beyond a factor of `max_growth` in four weeks is taken for a site being connected, and
+    is not carried forward.
     """
     cutoff = cutoff or run.days_ago(days + 1)
-    period = (cutoff - timedelta(days=HISTORY_DAYS - 1), cutoff + timedelta(days=days))
-    volumes = daily_volumes(read_table(spark, data_dir, "exams"), run, period)
-    return forecast_volumes(volumes, cutoff).select(
+    horizon = (cutoff + DAY, cutoff + timedelta(days=days))
+    volumes = daily_volumes(read_table(spark, data_dir, "exams"), run, horizon)
+    return forecast_volumes(volumes, cutoff, max_growth).select(
         "device_type",
         F.col("day").alias("forecast_day"),
         F.col("studies").alias("actual_studies"),
