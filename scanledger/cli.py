@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
@@ -22,8 +23,12 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def _pairs(text: str) -> dict[str, str]:
+    return dict(part.split("=") for part in text.split(",") if part)
+
+
 def _days_by_mart(text: str) -> dict[str, int]:
-    return {name: int(days) for name, days in (part.split("=") for part in text.split(","))}
+    return {name: int(days) for name, days in _pairs(text).items()}
 
 
 # A job parameter's annotation -> how it is written on the command line. Parameters of other
@@ -41,6 +46,8 @@ OPTION_FORMS = {
     "Sequence[int]": {"type": int, "nargs": "*", "metavar": "N"},
     "Sequence[datetime]": {"type": _utc_time, "nargs": "*", "metavar": "TIME"},
     "Mapping[str, int]": {"type": _days_by_mart, "metavar": "MART=N,..."},
+    "Overrides": {"type": _pairs, "metavar": "DEVICE=MODALITY,..."},
+    "Menu": {"type": json.loads, "metavar": "JSON"},
     "Database": {"type": Database, "metavar": "JDBC_URL"},
 }
 

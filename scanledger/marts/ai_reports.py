@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import is_true
+from scanledger.functions.columns import ColumnOrName, as_column, computed_once, is_true
 from scanledger.functions.parsing import ISO_TIME, parse_integer, parse_time
 from scanledger.functions.text import empty_to_null, null_to_empty
 from scanledger.functions.times import instant, month_start, seconds_between
+from scanledger.operators.joins import restrict
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sources.landed import with_json
 from scanledger.sources.tables import read_table, use_all_cores
@@ -32,19 +33,29 @@ _TRACKING = """struct<
     pumReportLatestDicomInstanceTime: string>"""
 
 
-def parse_reports(ai_reports: DataFrame) -> DataFrame:
+def parse_reports(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """One typed row per report. A broken document gives nulls, never a failure.
 
     A model that produced nothing leaves the payload `null`. Its study and model are then taken
     from the tracking document that the platform writes beside it.
+
+    With `studies`, only the reports on their `study_uid` are parsed in full and returned.
     """
-    reports = with_json(use_all_cores(ai_reports), "payload", "raw_data", _PAYLOAD)
-    reports = with_json(reports, "tracking", "computed_data", _TRACKING)
     missing = F.col("raw_data").eqNullSafe("null")
 
-    def identity(in_payload: str, in_tracking: str) -> Column:
-        return F.when(missing, F.col(in_tracking)).otherwise(F.col(in_payload))
+    def identity(in_payload: ColumnOrName, in_tracking: ColumnOrName) -> Column:
+        return F.when(missing, as_column(in_tracking)).otherwise(as_column(in_payload))
 
+    reports = use_all_cores(ai_reports)
+    if studies is not None:
+        uid = identity(
+            F.from_json("raw_data", "studyIUID string")["studyIUID"],
+            F.from_json("computed_data", "studyUid string")["studyUid"],
+        )
+        named = reports.withColumn("study_uid", computed_once(uid))
+        reports = restrict(named, studies, ["study_uid"])
+    reports = with_json(reports, "payload", "raw_data", _PAYLOAD)
+    reports = with_json(reports, "tracking", "computed_data", _TRACKING)
     model = identity("payload.aiResult.modelId", "tracking.modelId")
     return reports.select(
         "app_source",
@@ -59,9 +70,9 @@ def parse_reports(ai_reports: DataFrame) -> DataFrame:
     )
 
 
-def production_reports(ai_reports: DataFrame) -> DataFrame:
+def production_reports(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """The parsed reports that count: from production, for a known study that reached the model."""
-    reports = parse_reports(ai_reports.where(F.col("app_source") == PRODUCTION_SOURCE))
+    reports = parse_reports(ai_reports.where(F.col("app_source") == PRODUCTION_SOURCE), studies)
     return reports.where(F.isnotnull("study_uid") & F.isnotnull("ready_at"))
 
 
@@ -70,30 +81,32 @@ def _verdict() -> Column:
     return F.min(F.when(~F.col("payload_missing"), null_to_empty("norma"))).alias("norma_value")
 
 
-def study_verdicts(ai_reports: DataFrame) -> DataFrame:
+def study_verdicts(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """Per `study_uid` with a payload: its `norma_value` and its `report_count`."""
     return (
-        production_reports(ai_reports)
+        production_reports(ai_reports, studies)
         .where(~F.col("payload_missing"))
         .groupBy("study_uid")
         .agg(_verdict(), F.count("*").alias("report_count"))
     )
 
 
-def assess_results(ai_reports: DataFrame) -> DataFrame:
+def assess_results(
+    ai_reports: DataFrame, since: datetime | None = None, studies: DataFrame | None = None
+) -> DataFrame:
     """Per study and model: the verdict, and whether the result `failed` or was `late`.
 
     The `delay` runs from `ready_at`, when the study first reached the model, to the last thing that
-    the model sent. Reports from before the service levels applied count toward the verdict only.
+    the model sent. Reports that were ready before `since` count toward the verdict only.
     """
-    monitored = F.col("ready_at") >= instant(MONITORED_SINCE)
+    monitored = F.col("ready_at") >= instant(since) if since else F.lit(True)
     failed = F.col("payload_missing") | F.isnotnull("error_text")
     ready_at = F.min(F.when(monitored, F.col("ready_at")))
     finished_at = F.max(F.when(monitored, F.greatest("sent_at", "latest_image_at")))
     is_fast = F.col("model_id").isin(*FAST_MODELS)
     allowed = F.when(is_fast, FAST_MODEL_SECONDS).otherwise(OTHER_MODEL_SECONDS)
     return (
-        production_reports(ai_reports)
+        production_reports(ai_reports, studies)
         .groupBy("study_uid", "model_id")
         .agg(
             _verdict(),
@@ -105,10 +118,10 @@ def assess_results(ai_reports: DataFrame) -> DataFrame:
     )
 
 
-def assess_studies(ai_reports: DataFrame) -> DataFrame:
+def assess_studies(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """Per `study_uid`, from one parse: the verdict, and whether any model failed or came late."""
     return (
-        assess_results(ai_reports)
+        assess_results(ai_reports, MONITORED_SINCE, studies)
         .groupBy("study_uid")
         .agg(
             F.min("norma_value").alias("norma_value"),
@@ -123,7 +136,6 @@ def rate_models(ai_reports: DataFrame, run: Run) -> DataFrame:
     """Per model and month in which studies reached it: how many of them failed or came late."""
     return (
         assess_results(ai_reports)
-        .where(F.isnotnull("ready_at"))
         .groupBy("model_id", month_start(run.local_day("ready_at")).alias("month_start"))
         .agg(
             F.count("*").alias("studies"),
@@ -159,5 +171,5 @@ def ai_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ai_model_reliability(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Show month by month which AI models are behind the failed and late results."""
+    """Show for every month in history which AI models had failed and late results."""
     return rate_models(read_table(spark, data_dir, "ai_reports"), run)

@@ -1,10 +1,10 @@
-"""Whether doctors use AI output, which models they open, and whether they agree with them."""
+"""Whether doctors use AI output, and which models they open."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import distinct_list, is_true
 from scanledger.functions.text import empty_to_null, non_empty
 from scanledger.functions.times import minute_boundaries, month_start, on_dates, seconds_between
-from scanledger.marts.ai_reports import ABNORMAL, NORMAL, production_reports, study_verdicts
-from scanledger.marts.studies import LONGEST_READING_SECONDS, STUDY, countable_conclusions
+from scanledger.marts.ai_reports import production_reports
+from scanledger.marts.studies import LONGEST_READING_SECONDS, STUDY
 from scanledger.marts.viewer import (
     ENLARGE_ACTION,
     VIEW_ACTIONS,
@@ -28,15 +28,13 @@ from scanledger.marts.viewer import (
     timed_events,
 )
 from scanledger.operators.aggregates import duration_stats
-from scanledger.operators.joins import lookup
-from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Period, Run
 from scanledger.session import checkpoint
-from scanledger.sinks.loads import merge_newest, repair_duplicates, replace_all
+from scanledger.sinks.loads import merge_newest, repair_duplicates
 from scanledger.sinks.table import Table
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import AUTHOR_ID, AUTHOR_NAME, SIGNED_AT, read_tables
+from scanledger.sources.tables import SIGNED_AT, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +43,6 @@ EVENTS_BEFORE = timedelta(days=7)
 EVENTS_AFTER = timedelta(days=30)
 STUDIES_AROUND = timedelta(days=10)
 
-COMPARED_SINCE = date(2025, 10, 1)
-
-# The ICD-10 chapter for contacts without a disease, which a doctor codes when nothing was found.
-NO_FINDING_CHAPTER = "Z"
-
 # Counter name -> viewer action. The stored mart counts each inside and outside the window.
 COUNTED_ACTIONS = {
     "auto_load": "AI_AUTO_LOAD",
@@ -125,7 +118,9 @@ def measure_usage(
         )
     )
     answers = (
-        production_reports(ai_reports).groupBy("study_uid").agg(F.min("norma").alias("norma_value"))
+        production_reports(ai_reports, studies)
+        .groupBy("study_uid")
+        .agg(F.min("norma").alias("norma_value"))
     )
     without_events = {
         "ai_interaction": "no_ai",
@@ -148,9 +143,13 @@ def measure_usage(
 
 
 def count_model_events(
-    conclusions: DataFrame, viewer_log: DataFrame, run: Run, period: Period
+    conclusions: DataFrame,
+    viewer_log: DataFrame,
+    run: Run,
+    period: Period,
+    local_days: bool = False,
 ) -> DataFrame:
-    """Viewer events of the UTC dates in `period`, per modality, local day, model and action.
+    """Events of the UTC dates or `local_days` in `period`, per modality, day, model and action.
 
     The model id is the second-to-last segment of the series uid. Some vendors put a timestamp
     there, so only 1 to 9999 counts. Events are counted per study before the join, which shrinks a
@@ -168,7 +167,7 @@ def count_model_events(
     model_id = F.regexp_extract(last_two_segments, r"\A0*([1-9][0-9]{0,3})\.", 1)
     counted = (
         timed_events(viewer_log)
-        .where(on_dates("opened_at", *period))
+        .where((run.on_days if local_days else on_dates)("opened_at", *period))
         .groupBy(
             "study_uid",
             "series_tag",
@@ -215,42 +214,10 @@ def compare_reading_times(conclusions: DataFrame, viewer_log: DataFrame, run: Ru
     )
 
 
-def find_disagreements(
-    conclusions: DataFrame, ai_reports: DataFrame, run: Run, start: date = COMPARED_SINCE
-) -> DataFrame:
-    """Studies first signed from `start` on that one of doctor and AI found normal, the other not.
-
-    The doctor's verdict is read from the diagnosis code. Studies on which either gave none are
-    left out. `disagreement` is 'ai_missed_finding' or 'ai_false_alarm'.
-    """
-    details = ["diagnostic_code", AUTHOR_ID, "study_uid", "diag_code", AUTHOR_NAME, "device_type"]
-    studies = first_per_key(countable_conclusions(conclusions), STUDY, [SIGNED_AT, *details])
-    studies = studies.where(run.since(SIGNED_AT, start) & non_empty("diag_code"))
-    no_finding = F.upper("diag_code").startswith(NO_FINDING_CHAPTER)
-    disagreement = F.when(~no_finding & (F.col("norma_value") == NORMAL), "ai_missed_finding").when(
-        no_finding & (F.col("norma_value") == ABNORMAL), "ai_false_alarm"
-    )
-    return (
-        lookup(studies, study_verdicts(ai_reports), ["study_uid"], "inner")
-        .select(
-            *STUDY,
-            "study_uid",
-            run.local_day(SIGNED_AT).alias("doc_date"),
-            "device_type",
-            "diagnostic_code",
-            AUTHOR_ID,
-            AUTHOR_NAME,
-            "diag_code",
-            "norma_value",
-            disagreement.alias("disagreement"),
-        )
-        .where(F.isnotnull("disagreement"))
-    )
-
-
-def _merge_and_audit(mart: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    merge_newest(mart, rows, keys, batch_wins_ties=True)
-    repair_duplicates(mart, rows.schema, keys)
+def _merge_and_audit(mart: Table, rows: DataFrame, keys: Sequence[str], full_audit: bool) -> None:
+    """Audit the partitions that this load has written, or with `full_audit` all of them."""
+    written = merge_newest(mart, rows, keys, batch_wins_ties=True)
+    repair_duplicates(mart, rows.schema, keys, partitions=None if full_audit else written)
 
 
 def ai_usage(
@@ -260,6 +227,7 @@ def ai_usage(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 3,
+    full_audit: bool = False,
 ) -> DataFrame:
     """Refresh the per-study AI usage mart for the `days` signing days that ended yesterday."""
     conclusions, *others = read_tables(spark, data_dir, "conclusions", "ai_reports", "viewer_log")
@@ -273,7 +241,7 @@ def ai_usage(
     rows = measure_usage(conclusions, *others, run, period)
     mart = Warehouse(spark, target).dated("ai_usage", "doc_date")
     dated = rows.withColumn("doc_date", run.local_day("conclusion_time"))
-    _merge_and_audit(mart, stamp(dated, run, period), ["study_uid"])
+    _merge_and_audit(mart, stamp(dated, run, period), ["study_uid"], full_audit)
     return mart.read(rows.select(*USAGE_SUMMARY).schema)
 
 
@@ -284,13 +252,19 @@ def ai_model_usage(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 3,
+    full_audit: bool = False,
+    local_days: bool = False,
 ) -> DataFrame:
-    """Refresh the daily event counts per AI model for the `days` that ended yesterday."""
+    """Refresh the daily event counts per AI model for the `days` that ended yesterday.
+
+    Events are chosen by UTC date but counted by local day, so a load's first day lacks its first
+    hours, and replaces the fuller count of an earlier load. `local_days` loads whole days instead.
+    """
     period = (run.days_ago(days), run.yesterday)
     tables = read_tables(spark, data_dir, "conclusions", "viewer_log")
-    rows = count_model_events(*tables, run, period)
+    rows = count_model_events(*tables, run, period, local_days)
     mart = Warehouse(spark, target).dated("ai_model_usage", "event_date")
-    _merge_and_audit(mart, stamp(rows, run, period), MODEL_USAGE_KEYS)
+    _merge_and_audit(mart, stamp(rows, run, period), MODEL_USAGE_KEYS, full_audit)
     return mart.read(rows.schema)
 
 
@@ -299,13 +273,3 @@ def ai_effect_on_reading_time(
 ) -> DataFrame:
     """Compare reading times with active, passive and no use of AI output, month by month."""
     return compare_reading_times(*read_tables(spark, data_dir, "conclusions", "viewer_log"), run)
-
-
-def ai_doctor_disagreement(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
-) -> DataFrame:
-    """Rebuild the list of studies on which the AI and the doctor disagree, for a second look."""
-    rows = find_disagreements(*read_tables(spark, data_dir, "conclusions", "ai_reports"), run)
-    mart = Warehouse(spark, target).whole("ai_doctor_disagreement")
-    replace_all(mart, stamp(rows, run))
-    return mart.read(rows.schema)

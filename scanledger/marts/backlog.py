@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,25 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import is_true
 from scanledger.functions.numbers import hash_bucket, rounded_ratio
+from scanledger.functions.times import hours_between
 from scanledger.marts.benefits import with_benefit
 from scanledger.marts.personnel import assignees
 from scanledger.marts.studies import DONE, STUDY, WITHDRAWN, exam_facts, study_rows, task_state
-from scanledger.operators.aggregates import open_per_day
-from scanledger.operators.joins import attach_total, flag_matches, lookup
+from scanledger.operators.aggregates import duration_stats, open_per_day
+from scanledger.operators.joins import attach_total, flag_matches, lookup, restrict
 from scanledger.operators.ranking import first_per_key, rank_snapshots
 from scanledger.operators.shaping import LOAD_TIME, stamp
-from scanledger.registers.defects import is_trauma_defect
+from scanledger.registers.defects import (
+    MENU,
+    TRAUMA,
+    Menu,
+    defect_labels,
+    latest_labels,
+    with_menu_names,
+)
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.session import checkpoint
-from scanledger.sinks.loads import add_missing_columns, append_snapshot
+from scanledger.sinks.loads import add_missing_columns, append_snapshot, replace_all
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import feed
 from scanledger.sources.tables import AUTHOR_NAME, SIGNED_AT, read_tables
@@ -62,7 +71,9 @@ _EXAM_DETAILS = (
 )
 
 
-def trauma_workflows(exams: DataFrame, study_tasks: DataFrame, run: Run) -> DataFrame:
+def trauma_workflows(
+    exams: DataFrame, study_tasks: DataFrame, run: Run, exempt: Sequence[int]
+) -> DataFrame:
     """The (`ae_title`, `research_id`) combinations that were lately routed to trauma care.
 
     Both sides are distinct before they meet, so a study contributes at most devices x procedures.
@@ -74,27 +85,35 @@ def trauma_workflows(exams: DataFrame, study_tasks: DataFrame, run: Run) -> Data
         .distinct()
     )
     procedures = (
-        exams.where(~F.col("research_id").isin(*SCREENING_PROCEDURES))
+        restrict(exams.where(~F.col("research_id").isin(list(exempt))), devices, STUDY)
         .select(*STUDY, "research_id")
         .distinct()
     )
     return devices.join(procedures, STUDY).select("ae_title", "research_id").distinct()
 
 
-def waiting_studies(
-    exams: DataFrame, study_tasks: DataFrame, run: Run, start: date = TRACKED_SINCE
-) -> DataFrame:
-    """One row per unfinished study with its task state, less trauma cases and withdrawn studies."""
-    unfinished = study_rows(exams).where(
+def unfinished_exams(exams: DataFrame, run: Run, start: date) -> DataFrame:
+    return study_rows(exams).where(
         F.isnotnull("ae_title")
         & (F.col("assignment_status") != DONE)
         & run.since("conduct_date", start)
     )
-    trauma = trauma_workflows(exams, study_tasks, run)
+
+
+def waiting_studies(
+    exams: DataFrame,
+    study_tasks: DataFrame,
+    run: Run,
+    start: date = TRACKED_SINCE,
+    exempt: Sequence[int] = SCREENING_PROCEDURES,
+) -> DataFrame:
+    """One row per unfinished study with its task state, less trauma cases and withdrawn studies."""
+    unfinished = unfinished_exams(exams, run, start)
+    trauma = trauma_workflows(exams, study_tasks, run, exempt)
     ours = lookup(unfinished, trauma, trauma.columns, "left_anti")
     return (
         first_per_key(ours, STUDY, [*_EXAM_COLUMNS, *_EXAM_DETAILS])
-        .join(task_state(study_tasks), STUDY, "left")
+        .join(task_state(restrict(study_tasks, unfinished, STUDY)), STUDY, "left")
         .where(~is_true("is_trauma") & ~F.col("queue_action").eqNullSafe(WITHDRAWN))
     )
 
@@ -106,19 +125,24 @@ def take_snapshot(
     staff: DataFrame,
     benefits: DataFrame,
     run: Run,
+    start: date = TRACKED_SINCE,
+    exempt: Sequence[int] = SCREENING_PROCEDURES,
 ) -> DataFrame:
     """The waiting studies with all that a dispatcher needs to chase them.
 
+    Most studies are finished, so each history is cut to the unfinished ones before it is ranked.
     `meta_load_date` is the newest exam in the snapshot, and so tells how fresh the source was.
     """
+    unfinished = unfinished_exams(exams, run, start)
     last_authors = first_per_key(
-        study_rows(conclusions), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
+        restrict(conclusions, unfinished, STUDY), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
     ).select(*STUDY, F.col(AUTHOR_NAME).alias("last_author"))
-    assigned = assignees(study_tasks, exams, staff).select(*STUDY, "task_list_fio")
+    orders = restrict(exams, unfinished, STUDY)
+    assigned = assignees(restrict(study_tasks, orders, ["assignment_id"]), orders, staff)
     studies = (
-        waiting_studies(exams, study_tasks, run)
+        waiting_studies(exams, study_tasks, run, start, exempt)
         .join(last_authors, STUDY, "left")
-        .join(assigned, STUDY, "left")
+        .join(assigned.select(*STUDY, "task_list_fio"), STUDY, "left")
         .withColumn("conduct_day", run.local_day("conduct_date"))
     )
     snapshot = with_benefit(studies, benefits).select(
@@ -150,28 +174,60 @@ def observed_trauma_rates(exams: DataFrame, study_tasks: DataFrame) -> DataFrame
     )
 
 
+def explain_studies(
+    studies: DataFrame, defects: DataFrame, menu: Menu = MENU, drop_all_defects: bool = False
+) -> DataFrame:
+    """Add why each study is stuck: its `defect_group`, and its `reason` and `category` in words.
+
+    Studies that staff labelled as trauma are left out; with `drop_all_defects`, all labelled ones.
+    """
+    dismissed = F.lit(True) if drop_all_defects else F.col("category") == TRAUMA
+    reasons = with_menu_names(defects, menu).select(
+        *STUDY,
+        F.col("group_no").alias("defect_group"),
+        "reason",
+        "category",
+        dismissed.alias("out"),
+    )
+    return lookup(studies, reasons, STUDY).where(~is_true("out")).drop("out")
+
+
+def with_trauma_probability(studies: DataFrame, trauma_rates: DataFrame) -> DataFrame:
+    return (
+        lookup(studies, trauma_rates, TRAUMA_FEATURES)
+        .withColumn("trauma_probability_pct", F.zeroifnull(F.bround("trauma_pct", 1)))
+        .drop("trauma_pct")
+    )
+
+
 def serve_backlog(
     snapshots: DataFrame,
-    trauma_rates: DataFrame,
+    trauma_rates: DataFrame | None,
     defects: DataFrame,
     drop_all_defects: bool = False,
+    menu: Menu = MENU,
 ) -> DataFrame:
     """The stored snapshots as the dashboard shows them.
 
-    Studies that staff labelled as trauma are left out, or with `drop_all_defects` every labelled
-    study. The rest get their `defect_group`, the `version_rank` of their snapshot (newest 1), a
-    `trauma_probability_pct`, and a `bucket` for drawing samples.
+    The studies of `explain_studies` get the `version_rank` of their snapshot (newest 1), a `bucket`
+    for drawing samples and, if there are `trauma_rates`, a `trauma_probability_pct`.
     """
-    dismissed = F.lit(True) if drop_all_defects else is_trauma_defect()
-    reasons = defects.select(
-        *STUDY, F.col("group_no").alias("defect_group"), dismissed.alias("dismissed")
-    )
-    shown = lookup(snapshots, reasons, STUDY).where(~is_true("dismissed")).drop("dismissed")
-    return (
-        lookup(rank_snapshots(shown, LOAD_TIME), trauma_rates, TRAUMA_FEATURES)
-        .withColumn("trauma_probability_pct", F.zeroifnull(F.bround("trauma_pct", 1)))
-        .withColumn("bucket", hash_bucket("accession_number"))
-        .drop("trauma_pct")
+    shown = rank_snapshots(explain_studies(snapshots, defects, menu, drop_all_defects), LOAD_TIME)
+    if trauma_rates is not None:
+        shown = with_trauma_probability(shown, trauma_rates)
+    return shown.withColumn("bucket", hash_bucket("accession_number"))
+
+
+def count_by_reason(studies: DataFrame) -> DataFrame:
+    """Per organisation, modality, reason and category: its studies and their `wait_hours`."""
+    keys = ["conduct_mo_name", "device_type", "reason", "category"]
+    studies = studies.withColumn("held_studies", F.col("on_hold").cast("long"))
+    return duration_stats(studies, keys, "wait_hours", rollups={"held_studies": F.sum}).select(
+        *keys,
+        F.col("n").alias("studies"),
+        "held_studies",
+        F.col("median").alias("median_wait_hours"),
+        F.col("max").alias("max_wait_hours"),
     )
 
 
@@ -200,11 +256,20 @@ def reconstruct_history(
 
 
 def backlog_snapshot(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    start: date = TRACKED_SINCE,
+    exempt: Sequence[int] = SCREENING_PROCEDURES,
 ) -> DataFrame:
-    """Add a snapshot of the backlog to those of the last three days."""
+    """Add a snapshot of the backlog to those of the last three days.
+
+    It covers exams from `start` on. The `exempt` procedures never count as trauma care's own.
+    """
     names = ("exams", "conclusions", "study_tasks", "staff", "benefits")
-    snapshot = take_snapshot(*read_tables(spark, data_dir, *names), run)
+    snapshot = take_snapshot(*read_tables(spark, data_dir, *names), run, start, exempt)
     snapshots = Warehouse(spark, target).by_run("backlog_snapshot")
     if snapshots.exists():
         add_missing_columns(snapshots, snapshot.schema)
@@ -212,6 +277,38 @@ def backlog_snapshot(
     return snapshots.read(snapshot.drop(*_EXAM_DETAILS).schema)
 
 
+def backlog_by_reason(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    menu: Menu = MENU,
+    start: date = TRACKED_SINCE,
+    exempt: Sequence[int] = SCREENING_PROCEDURES,
+    trauma_probability: bool = False,
+) -> DataFrame:
+    """Break the backlog down by the reasons that staff gave, with the hours that it has waited.
+
+    The studies behind the counts are stored as `backlog_reasons`, with their `trauma_probability`
+    on request.
+    """
+    exams, study_tasks = read_tables(spark, data_dir, "exams", "study_tasks")
+    waiting = waiting_studies(exams, study_tasks, run, start, exempt).select(
+        *STUDY,
+        *_EXAM_COLUMNS,
+        is_true("on_hold").alias("on_hold"),
+        F.greatest(hours_between("conduct_date", run.now), F.lit(0)).alias("wait_hours"),
+    )
+    defects = latest_labels(defect_labels(spark, data_dir, menu=menu))
+    studies = explain_studies(waiting, defects, menu)
+    if trauma_probability:
+        studies = with_trauma_probability(studies, observed_trauma_rates(exams, study_tasks))
+    listing = Warehouse(spark, target).whole("backlog_reasons")
+    replace_all(listing, stamp(studies, run))
+    return count_by_reason(listing.read(studies.schema))
+
+
 def backlog_daily_history(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, start: date = TRACKED_SINCE
 ) -> DataFrame:

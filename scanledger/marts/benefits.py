@@ -18,7 +18,7 @@ from scanledger.marts.studies import (
     study_rows,
     task_state,
 )
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import lookup, restrict
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
@@ -83,13 +83,14 @@ def select_cohort(
         .where(run.on_days("conduct_date", start, run.today))
         .withColumnRenamed(SIGNED_AT, "signed_at")
     )
+    exams, study_tasks = (restrict(rows, recent, STUDY) for rows in (exams, study_tasks))
     examined = exam_facts(exams, "patient_id", "patient_age", "assignment_mu_id")
     rows = lookup(recent, examined.withColumnRenamed("patient_id", "exam_patient"), STUDY, "inner")
     entitled = with_benefit(rows, benefits, "exam_patient").where(F.isnotnull("benefit"))
 
     studies = first_per_key(entitled, STUDY, _COHORT_CONCLUSION_COLUMNS)
     studies = studies.join(task_state(study_tasks), STUDY, "left")
-    studies = lookup(studies, study_verdicts(ai_reports), ["study_uid"])
+    studies = lookup(studies, study_verdicts(ai_reports, recent), ["study_uid"])
     referrers = facility_names(facilities, "assignment_mu_id", "referrer_name")
     return lookup(studies, referrers, ["assignment_mu_id"]).select(
         *STUDY,

@@ -19,7 +19,7 @@ from scanledger.marts.studies import (
     read_at_centre,
     study_rows,
 )
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import lookup, restrict
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_days, replace_window
@@ -52,8 +52,9 @@ def centre_conclusions(conclusions: DataFrame, run: Run) -> DataFrame:
 
 def with_exam_and_verdict(rows: DataFrame, exams: DataFrame, ai_reports: DataFrame) -> DataFrame:
     """Add the study's `patient_age`, referrer (`assignment_mu_id`) and AI `norma_value`."""
-    rows = lookup(rows, exam_facts(exams, "patient_age", "assignment_mu_id"), STUDY)
-    return lookup(rows, study_verdicts(ai_reports).drop("report_count"), ["study_uid"])
+    facts = exam_facts(restrict(exams, rows, STUDY), "patient_age", "assignment_mu_id")
+    verdicts = study_verdicts(ai_reports, rows).drop("report_count")
+    return lookup(lookup(rows, facts, STUDY), verdicts, ["study_uid"])
 
 
 def count_touched_days(
@@ -148,12 +149,16 @@ def primary_conclusions(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 15,
+    keep_if_empty: bool = False,
 ) -> DataFrame:
-    """Refresh the row-level mart of primary conclusions for today and the `days` before it."""
+    """Refresh the row-level mart of primary conclusions for today and the `days` before it.
+
+    With `keep_if_empty`, a window without any rows is taken for an outage and changes nothing.
+    """
     start = run.days_ago(days)
     rows = list_primary_conclusions(read_table(spark, data_dir, "conclusions"), run, start)
     mart = Warehouse(spark, target).dated("primary_conclusions", "doc_date")
-    replace_window(mart, stamp(rows, run), start)
+    replace_window(mart, stamp(rows, run), start, clear_if_empty=not keep_if_empty)
     return mart.read(rows.schema)
 
 

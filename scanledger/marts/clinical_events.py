@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import seconds_between
 from scanledger.operators.aggregates import chain_in_time, roll_up
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import lookup, restrict
 from scanledger.operators.temporal import nearest_join
 from scanledger.session import checkpoint
 from scanledger.sources.tables import AUTHOR_JOB, read_table
@@ -17,6 +17,7 @@ RUNNING = "RUNNING"
 DEFERRED = "DEFERRED"
 
 _JOB = "medical_employee_job_info_id"
+_EVENT = ["event_id", "patient_id", _JOB]
 
 
 def usable_changes(status_changes: DataFrame) -> DataFrame:
@@ -28,7 +29,6 @@ def event_history(status_changes: DataFrame, with_chain: bool = True) -> DataFra
 
     The chain is the costly part. Without `with_chain` it is left null.
     """
-    keys = ["event_id", "patient_id", _JOB]
     running_at = F.when(F.col("status") == RUNNING, F.col("change_time"))
     changes = usable_changes(status_changes).withColumns(
         {
@@ -39,10 +39,10 @@ def event_history(status_changes: DataFrame, with_chain: bool = True) -> DataFra
     )
     rollups = {"cnt_deferred": F.sum, "first_running": F.min, "last_running": F.max}
     if with_chain:
-        events = chain_in_time(changes, keys, "change_time", "status", " -> ", rollups)
+        events = chain_in_time(changes, _EVENT, "change_time", "status", " -> ", rollups)
     else:
         no_chain = F.lit(None).cast("string").alias("chain")
-        events = changes.groupBy(*keys).agg(no_chain, *roll_up(rollups))
+        events = changes.groupBy(*_EVENT).agg(no_chain, *roll_up(rollups))
     paused = format_duration(seconds_between("first_running", "last_running"), hour_digits=2)
     return events.withColumnRenamed("chain", "status_chain").withColumn("deferred_time", paused)
 
@@ -53,18 +53,18 @@ def with_nearest_event(
     """Add the history of the event in which each reading most likely took place.
 
     Nothing links the two directly. Among the events of the same `patient_id` and author's job id,
-    the one that first ran nearest to `signed_at` is taken. Events of other patients and doctors are
-    dropped early; for few readings Spark does that even before it condenses the log.
+    the one that first ran nearest to `signed_at` is taken. The choice needs only an event's times,
+    so chains are built afterwards, and for the chosen events alone.
     """
     keys = ["patient_id", _JOB]
     readings = checkpoint(readings.withColumnRenamed(AUTHOR_JOB, _JOB))
-    events = event_history(status_changes, with_chain)
-    events = checkpoint(lookup(events, readings.select(*keys).distinct(), keys, "left_semi"))
-    return (
-        nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
-        .withColumn("cnt_deferred", F.zeroifnull("cnt_deferred"))
-        .drop(_JOB)
-    )
+    events = checkpoint(restrict(event_history(status_changes, with_chain=False), readings, keys))
+    matched = nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
+    if with_chain:
+        matched = checkpoint(matched.drop("status_chain"))
+        chosen = checkpoint(restrict(status_changes, matched, _EVENT))
+        matched = lookup(matched, event_history(chosen).select(*_EVENT, "status_chain"), _EVENT)
+    return matched.withColumn("cnt_deferred", F.zeroifnull("cnt_deferred")).drop(_JOB)
 
 
 def clinical_event_history(spark: SparkSession, data_dir: str) -> DataFrame:

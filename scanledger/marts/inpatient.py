@@ -101,8 +101,12 @@ def inpatient_fact(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 20,
+    keep_if_empty: bool = False,
 ) -> DataFrame:
-    """Refresh the flat table of inpatient studies for today and the `days` before it."""
+    """Refresh the flat table of inpatient studies for today and the `days` before it.
+
+    With `keep_if_empty`, a window without any rows is taken for an outage and changes nothing.
+    """
     landed_files, facilities = read_tables(spark, data_dir, "landed_files", "facilities")
     extracts = feed(landed_files, "inpatient_studies", "inpatient_orders")
     lines = json_lines(extracts, "struct<naz_id: string>")
@@ -111,7 +115,7 @@ def inpatient_fact(
     start = run.days_ago(days)
     rows = flatten_inpatient_studies(landed_files, facilities, start)
     mart = Warehouse(spark, target).dated("inpatient_fact", "date_dt")
-    replace_window(mart, rows, start)
+    replace_window(mart, rows, start, clear_if_empty=not keep_if_empty)
     return mart.read(rows.schema)
 
 

@@ -15,10 +15,9 @@ from scanledger.marts.studies import (
     age_group,
     countable_conclusions,
     exam_facts,
-    study_rows,
     turnaround_band,
 )
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import lookup, restrict
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
@@ -111,13 +110,14 @@ def summarise_workload(
     """
     in_window = run.on_days(SIGNED_AT, start, run.today)
     candidates = countable_conclusions(conclusions)
+    recent = candidates.where(in_window)
     studies = first_per_key(
-        candidates if first_ever else candidates.where(in_window),
+        restrict(candidates, recent, STUDY) if first_ever else recent,
         STUDY,
         [SIGNED_AT, "diagnostic_code", *CONCLUSION_DIMENSIONS, "study_uid", "conduct_date"],
     ).where(in_window)
     routing = (
-        study_rows(feed(study_tasks, "hold", "trauma"))
+        restrict(feed(study_tasks, "hold", "trauma"), recent, STUDY)
         .groupBy(*STUDY)
         .agg(
             F.max(F.when(F.col("feed") == "hold", F.col("ended_at"))).alias("hold_end"),
@@ -126,12 +126,12 @@ def summarise_workload(
     )
     # All three sides have one row per study and share a partitioning, so these joins move no data.
     studies = (
-        studies.join(exam_facts(exams, "patient_age"), STUDY, "left")
+        studies.join(exam_facts(restrict(exams, recent, STUDY), "patient_age"), STUDY, "left")
         .join(routing, STUDY, "left")
         .withColumn("doc_date", run.local_day(SIGNED_AT))
     )
     return (
-        price(lookup(studies, assess_studies(ai_reports), ["study_uid"]), tariffs)
+        price(lookup(studies, assess_studies(ai_reports, recent), ["study_uid"]), tariffs)
         .groupBy(
             "doc_date",
             *CONCLUSION_DIMENSIONS,
@@ -165,13 +165,17 @@ def workload_summary(
     run: Run = DEFAULT_RUN,
     days: int = 30,
     first_ever: bool = False,
+    keep_if_empty: bool = False,
 ) -> DataFrame:
-    """Refresh the workload mart for today and the `days` before it."""
+    """Refresh the workload mart for today and the `days` before it.
+
+    With `keep_if_empty`, a window without any rows is taken for an outage and changes nothing.
+    """
     tables = read_tables(
         spark, data_dir, "conclusions", "exams", "ai_reports", "study_tasks", "tariffs"
     )
     start = run.days_ago(days)
     rows = summarise_workload(*tables, run, start, first_ever)
     mart = Warehouse(spark, target).dated("workload_summary", "doc_date")
-    replace_window(mart, stamp(rows, run), start)
+    replace_window(mart, stamp(rows, run), start, clear_if_empty=not keep_if_empty)
     return mart.read(rows.schema)

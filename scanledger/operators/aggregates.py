@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import ColumnOrName
 from scanledger.functions.numbers import whole_units
 from scanledger.functions.times import HOUR, floor_time
-from scanledger.operators.joins import crowded_keys, filter_by_keys
+from scanledger.operators.joins import crowded_keys, filter_by_keys, lookup
 
 # Column name -> F.min, F.max or F.sum: aggregates that can be applied again to their own results.
 Rollups = Mapping[str, Callable[[str], Column]]
@@ -107,6 +107,30 @@ def active_hours(
     )
 
 
+def covered_seconds(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per key: the whole `seconds` that its spans cover, overlaps once and gaps not at all.
+
+    A span adds what lies beyond all that started before it. Spans are sorted within their day only,
+    and each day is told how far the earlier days reach.
+    """
+    day = [*keys, "_day"]
+    spans = spans.where(F.col(start) < F.col(end)).select(*keys, start, end).distinct()
+    spans = spans.withColumn("_day", F.col(start).cast("date"))
+
+    def reach(group: Sequence[str], *order: str) -> Column:
+        before = Window.partitionBy(*group).orderBy(*order)
+        return F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = spans.groupBy(*day).agg(F.max(end).alias(end))
+    fresh_from = F.greatest(start, "_reach", reach(day, start, end))
+    return (
+        lookup(spans, days.select(*day, reach(keys, "_day").alias("_reach")), day)
+        .withColumn("_added", F.col(end) - F.least(fresh_from, F.col(end)))
+        .groupBy(*keys)
+        .agg(F.sum("_added").cast("long").alias("seconds"))
+    )
+
+
 def open_per_day(spans: DataFrame, keys: Sequence[str], opened: str, closed: str) -> DataFrame:
     """Per key and `day`: how many spans are `open`, how many are `new`, and the `oldest` start.
 

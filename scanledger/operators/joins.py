@@ -29,6 +29,11 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key `wanted` has, to spare all others a parse, a rank or a grouping."""
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def filter_by_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[ColumnOrName], how: str
 ) -> DataFrame:

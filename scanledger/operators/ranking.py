@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
 from scanledger.functions.times import HOUR, MINUTE, floor_time
-from scanledger.operators.joins import filter_by_keys, lookup
+from scanledger.operators.joins import lookup
 from scanledger.session import checkpoint, write_work_table
 
 
@@ -60,18 +60,28 @@ def newest_per_key(
 ) -> DataFrame:
     """`top_per_key` by descending `time`, for keys that have far more than `limit` rows.
 
-    Counts per key and hour show which hours reach into the limit. Only their rows are sorted.
+    Counts per key and hour show which hours reach into the limit, and how many rows come before
+    each. Those hours are then sorted apart. Only an hour that alone exceeds the limit is salted.
     """
-    rows = rows.withColumn("_hour", floor_time(time, HOUR))
-    newer = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
+    hour = F.struct(*keys, floor_time(time, HOUR).alias("start"))
+    rows = checkpoint(rows.withColumn("_hour", hour))
+    newer = Window.partitionBy(*(f"_hour.{key}" for key in keys)).orderBy(F.desc("_hour.start"))
     needed = write_work_table(
-        rows.groupBy(*keys, "_hour")
-        .count()
-        .withColumn("newer_rows", F.sum("count").over(newer) - F.col("count"))
-        .where(F.col("newer_rows") < limit)
+        rows.groupBy("_hour")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_newer", F.sum("_rows").over(newer) - F.col("_rows"))
+        .where(F.col("_newer") < limit)
+    )
+    recent, order = lookup(rows, needed, ["_hour"], "inner"), [F.desc(time), tie_break]
+    if needed.where(F.col("_rows") > limit).isEmpty():
+        ranked = recent.withColumn(rank, _row_number(["_hour"], order))
+    else:
+        ranked = top_per_key(recent, ["_hour"], order, limit, rank)
+    return (
+        ranked.withColumn(rank, (F.col("_newer") + F.col(rank)).cast("int"))
+        .where(F.col(rank) <= limit)
+        .drop("_hour", "_rows", "_newer")
     )
-    recent = filter_by_keys(rows, needed, [*keys, "_hour"], "left_semi").drop("_hour")
-    return top_per_key(recent, keys, [F.desc(time), tie_break], limit, rank)
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:

@@ -5,16 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.marts.ai_reports import production_reports
 from scanledger.marts.ai_usage import ai_model_usage, ai_usage
 from scanledger.marts.backlog import backlog_snapshot
 from scanledger.marts.benefits import benefit_cohort
@@ -26,9 +23,7 @@ from scanledger.marts.turnaround import overdue_studies
 from scanledger.marts.workload import workload_summary
 from scanledger.registers.crm_registers import dismissals_register
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.sinks.loads import cached
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -86,17 +81,6 @@ def exit_code(succeeded: Sequence[bool]) -> int:
     return 2 if failed * 100 >= OUTAGE_PERCENT * len(succeeded) else 1
 
 
-def reports_parsed_once(spark: SparkSession, *, data_dir: str) -> AbstractContextManager:
-    """Cache the parsed AI reports, the costliest input of four marts, whose plans Spark matches.
-
-    If the reports cannot be read, only those marts are to fail, each on its own.
-    """
-    try:
-        return cached(production_reports(read_table(spark, data_dir, "ai_reports")))
-    except AnalysisException:
-        return nullcontext()
-
-
 def refresh_all_marts(
     spark: SparkSession,
     data_dir: str,
@@ -108,8 +92,8 @@ def refresh_all_marts(
 ) -> DataFrame:
     """Refresh every mart by its own load rule, and report each one's outcome and stored rows.
 
-    `days` overrides window lengths by mart name. The two AI marts audit themselves for duplicate
-    keys after loading. Every load can be repeated, so after a stop the same call finishes the work.
+    `days` overrides window lengths by mart name. The two AI marts audit all their keys for
+    repeats after loading. Every load can be repeated, so the same call finishes a stopped run.
     """
     target = Warehouse(spark, target).folder
     loads = {
@@ -122,6 +106,6 @@ def refresh_all_marts(
         if name not in windowed:
             raise ValueError(f"{name} has no window; those with one are {', '.join(windowed)}")
         loads[name] = partial(loads[name], days=length)
-    with reports_parsed_once(spark, data_dir=data_dir):
-        outcomes = run_loads(spark, loads, at_once)
-    return outcome_table(spark, outcomes)
+    for job in (ai_usage, ai_model_usage):
+        loads[job.__name__] = partial(loads[job.__name__], full_audit=True)
+    return outcome_table(spark, run_loads(spark, loads, at_once))

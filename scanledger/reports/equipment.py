@@ -7,7 +7,7 @@ half-year unless they are given a period.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import read_table, read_tables
 
 # Devices that are registered under the wrong modality -> their real one.
+Overrides = Mapping[str, str]
+
 MODALITY_OVERRIDES = {"SCAN_C1": "CT", "SCAN_C2": "CT", "SCAN_M1": "MRI", "SCAN_M2": "MRI"}
 SCANNER_MODALITIES = ("CT", "MRI")
 MEASURES = ("slots", "span")
@@ -30,29 +32,34 @@ OUTPATIENT_DEVICE = ("modality", "ae_title", "conduct_mo_name", "conduct_mu_name
 INPATIENT_DEVICE = ("device_type", "ae_title", "organisation", "unit_name")
 
 
-def outpatient_exams(exams: DataFrame, run: Run, period: Period) -> DataFrame:
+def real_modality(overrides: Overrides) -> Column:
+    listed = (F.when(F.col("ae_title") == title, modality) for title, modality in overrides.items())
+    return F.coalesce(*listed, "device_type")
+
+
+def by_title(device: Sequence[str], *then: str) -> list[str]:
+    """The order of a report that lists one device after the other."""
+    modality, title, *site = device
+    return [title, *then, modality, *site]
+
+
+def outpatient_exams(exams: DataFrame, run: Run, period: Period, overrides: Overrides) -> DataFrame:
     """The exams of `period` on a known device, with its real `modality` and their `local_time`."""
-    overrides = F.map_from_arrays(
-        F.lit(list(MODALITY_OVERRIDES)), F.lit(list(MODALITY_OVERRIDES.values()))
-    )
     known = F.isnotnull("ae_title") & F.isnotnull("conduct_mo_name")
     return exams.where(known & run.on_days("conduct_date", *period)).withColumns(
-        {
-            "modality": F.coalesce(F.try_element_at(overrides, "ae_title"), "device_type"),
-            "local_time": run.local_time("conduct_date"),
-        }
+        {"modality": real_modality(overrides), "local_time": run.local_time("conduct_date")}
     )
 
 
-def device_days(exams: DataFrame, run: Run, period: Period) -> DataFrame:
-    """Hours per outpatient device title and day, whatever sites its exams were filed under."""
+def device_days(exams: DataFrame) -> DataFrame:
+    """Hours per device title and day, whatever sites its `outpatient_exams` were filed under."""
     labels = dict.fromkeys(("modality", "conduct_mo_name", "conduct_mu_name"), F.min)
-    return active_hours(outpatient_exams(exams, run, period), ["ae_title"], "local_time", labels)
+    return active_hours(exams, ["ae_title"], "local_time", labels)
 
 
-def scanner_days(exams: DataFrame, run: Run, period: Period) -> DataFrame:
-    """Hours per outpatient CT or MRI scanner, site and day."""
-    scans = outpatient_exams(exams, run, period).where(F.col("modality").isin(*SCANNER_MODALITIES))
+def scanner_days(exams: DataFrame) -> DataFrame:
+    """Hours per CT or MRI scanner, site and day, from `outpatient_exams`."""
+    scans = exams.where(F.col("modality").isin(*SCANNER_MODALITIES))
     return active_hours(scans, OUTPATIENT_DEVICE, "local_time")
 
 
@@ -130,10 +137,17 @@ def _sum_by_week(days: DataFrame, device: Sequence[str]) -> DataFrame:
     )
 
 
-def _half_year(run: Run, period: Period | None) -> Period:
+def half_year(run: Run, period: Period | None) -> Period:
     return period or run.last_full_period(months=6)
 
 
+def _read_exams(
+    spark: SparkSession, data_dir: str, run: Run, period: Period | None, overrides: Overrides
+) -> DataFrame:
+    exams = read_table(spark, data_dir, "exams")
+    return outpatient_exams(exams, run, half_year(run, period), overrides)
+
+
 def _read_inpatient_days(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return inpatient_days(*read_tables(spark, data_dir, "landed_files", "facilities"), period)
 
@@ -145,11 +159,12 @@ def equipment_hours_daily(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     period: Period | None = None,
+    overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
-    """Export the working hours of each outpatient device and day."""
-    exams = read_table(spark, data_dir, "exams")
-    days = checkpoint(device_days(exams, run, _half_year(run, period)))
-    Warehouse(spark, target).export("equipment_hours_daily", days, run)
+    """Export the working hours of each outpatient device and day, device by device."""
+    days = checkpoint(device_days(_read_exams(spark, data_dir, run, period, overrides)))
+    order = ["ae_title", "work_day"]
+    Warehouse(spark, target).export("equipment_hours_daily", days, run, order=order)
     return days
 
 
@@ -160,11 +175,14 @@ def equipment_hours_matrix(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     period: Period | None = None,
+    overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
     """Export outpatient working hours as a device-by-day matrix for each measure."""
-    days = device_days(read_table(spark, data_dir, "exams"), run, _half_year(run, period))
+    days = device_days(_read_exams(spark, data_dir, run, period, overrides))
     matrix = checkpoint(day_matrix(days, ["ae_title"]))
-    Warehouse(spark, target).export("equipment_hours_matrix", matrix, run, by="measure")
+    Warehouse(spark, target).export(
+        "equipment_hours_matrix", matrix, run, by="measure", order=["ae_title", "month_start"]
+    )
     return matrix
 
 
@@ -175,27 +193,39 @@ def equipment_hours_weekly(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     period: Period | None = None,
+    overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
-    """Export the weekly working hours of outpatient CT and MRI scanners."""
-    days = scanner_days(read_table(spark, data_dir, "exams"), run, _half_year(run, period))
+    """Export the working hours of outpatient CT and MRI scanners, week by week."""
+    days = scanner_days(_read_exams(spark, data_dir, run, period, overrides))
     weeks = checkpoint(weekly_hours(days, OUTPATIENT_DEVICE))
-    Warehouse(spark, target).export("equipment_hours_weekly", weeks, run)
+    order = ["week_start", *OUTPATIENT_DEVICE]
+    Warehouse(spark, target).export("equipment_hours_weekly", weeks, run, order=order)
     return weeks
 
 
 def equipment_summary(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = DEFAULT_RUN,
+    period: Period | None = None,
+    overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
     """Sum up the use of each outpatient CT and MRI scanner in one row."""
-    days = scanner_days(read_table(spark, data_dir, "exams"), run, _half_year(run, period))
+    days = scanner_days(_read_exams(spark, data_dir, run, period, overrides))
     return device_totals(days, OUTPATIENT_DEVICE)
 
 
 def equipment_device_totals(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = DEFAULT_RUN,
+    period: Period | None = None,
+    overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
     """Sum up the use of every outpatient device, of any modality, in one row per title."""
-    days = device_days(read_table(spark, data_dir, "exams"), run, _half_year(run, period))
+    days = device_days(_read_exams(spark, data_dir, run, period, overrides))
     return device_totals(days, ["ae_title"])
 
 
@@ -208,11 +238,12 @@ def inpatient_hours_daily(
     period: Period | None = None,
 ) -> DataFrame:
     """Report the hours of each inpatient device and day, and export matrices and device totals."""
-    days = checkpoint(_read_inpatient_days(spark, data_dir, _half_year(run, period)))
+    days = checkpoint(_read_inpatient_days(spark, data_dir, half_year(run, period)))
     warehouse = Warehouse(spark, target)
-    matrix = day_matrix(days, INPATIENT_DEVICE)
-    warehouse.export("inpatient_hours_matrix", matrix, run, by="measure")
-    warehouse.export("inpatient_device_totals", device_totals(days, INPATIENT_DEVICE), run)
+    matrix, order = day_matrix(days, INPATIENT_DEVICE), by_title(INPATIENT_DEVICE, "month_start")
+    warehouse.export("inpatient_hours_matrix", matrix, run, by="measure", order=order)
+    totals = device_totals(days, INPATIENT_DEVICE)
+    warehouse.export("inpatient_device_totals", totals, run, order=by_title(INPATIENT_DEVICE))
     return days
 
 
@@ -225,12 +256,13 @@ def inpatient_hours_weekly(
     period: Period | None = None,
 ) -> DataFrame:
     """Export the weekly working hours of inpatient CT and MRI scanners, and their totals."""
-    days = _read_inpatient_days(spark, data_dir, _half_year(run, period))
+    days = _read_inpatient_days(spark, data_dir, half_year(run, period))
     days = checkpoint(days.where(F.col("device_type").isin(*SCANNER_MODALITIES)))
     weeks = weekly_hours(days, INPATIENT_DEVICE)
     warehouse = Warehouse(spark, target)
-    warehouse.export("inpatient_hours_weekly", weeks, run)
-    warehouse.export("inpatient_scanner_totals", device_totals(days, INPATIENT_DEVICE), run)
+    warehouse.export("inpatient_hours_weekly", weeks, run, order=["week_start", *INPATIENT_DEVICE])
+    totals = device_totals(days, INPATIENT_DEVICE)
+    warehouse.export("inpatient_scanner_totals", totals, run, order=by_title(INPATIENT_DEVICE))
     return weeks
 
 
@@ -238,5 +270,5 @@ def inpatient_device_totals(
     spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, period: Period | None = None
 ) -> DataFrame:
     """Sum up the use of each inpatient device in one row."""
-    days = _read_inpatient_days(spark, data_dir, _half_year(run, period))
+    days = _read_inpatient_days(spark, data_dir, half_year(run, period))
     return device_totals(days, INPATIENT_DEVICE)

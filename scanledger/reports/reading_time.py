@@ -62,16 +62,20 @@ def collapse_readings(conclusions: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def typical_readings(conclusions: DataFrame, run: Run, *columns: str) -> DataFrame:
+def typical_readings(
+    conclusions: DataFrame, run: Run, skip_authors: Sequence[str], *columns: str
+) -> DataFrame:
     """The centre's readings by real doctors, less those that were left open for hours."""
-    by_doctors = read_at_centre(conclusions, run).where(~F.col(AUTHOR_NAME).isin(*SERVICE_ACCOUNTS))
+    by_doctors = read_at_centre(conclusions, run).where(~F.col(AUTHOR_NAME).isin(*skip_authors))
     readings = collapse_readings(by_doctors, *columns)
     return readings.where(F.col("duration_seconds") <= LONGEST_READING_SECONDS)
 
 
-def sample_readings(conclusions: DataFrame, run: Run, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_readings(
+    conclusions: DataFrame, run: Run, size: int, skip_authors: Sequence[str]
+) -> DataFrame:
     """The newest `size` typical readings of each procedure, numbered by `recency_rank`."""
-    readings = typical_readings(conclusions, run, *DETAIL_COLUMNS)
+    readings = typical_readings(conclusions, run, skip_authors, *DETAIL_COLUMNS)
     return newest_per_key(
         readings, [CODE], "describe_start", "accession_number", size, rank="recency_rank"
     )
@@ -106,11 +110,13 @@ def minute_stats(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def daily_means(conclusions: DataFrame, run: Run, days: int, keys: Sequence[str]) -> DataFrame:
+def daily_means(
+    conclusions: DataFrame, run: Run, days: int, skip_authors: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     """The mean typical reading time per signing day and `keys`, over the last `days` x 24 hours."""
     recent = conclusions.where(F.col(SIGNED_AT) >= instant(run.as_of - timedelta(days=days)))
     return (
-        typical_readings(recent, run, "diagnostic_name", "device_type")
+        typical_readings(recent, run, skip_authors, "diagnostic_name", "device_type")
         .withColumnRenamed("device_type", "modality")
         .groupBy(run.local_day("describe_end").alias("report_date"), *keys)
         .agg(F.count("*").alias("n_studies"), F.avg("duration_seconds").alias("avg_seconds"))
@@ -133,9 +139,10 @@ def reading_time_sample(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     size: int = SAMPLE_SIZE,
+    skip_authors: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
     """Rebuild the table of the newest reading times of each procedure."""
-    sample = sample_readings(read_table(spark, data_dir, "conclusions"), run, size)
+    sample = sample_readings(read_table(spark, data_dir, "conclusions"), run, size, skip_authors)
     table = Warehouse(spark, target).whole("reading_time_sample")
     replace_all(table, stamp(sample, run))
     return table.read(sample.schema)
@@ -148,9 +155,11 @@ def reading_time_sample_report(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     size: int = SAMPLE_SIZE,
+    skip_authors: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
     """Summarise the newest reading times per procedure, and export them with their details."""
-    sample = checkpoint(sample_readings(read_table(spark, data_dir, "conclusions"), run, size))
+    conclusions = read_table(spark, data_dir, "conclusions")
+    sample = checkpoint(sample_readings(conclusions, run, size, skip_authors))
     summary = summarise_sample(sample).orderBy("sort_position")
     _export(Warehouse(spark, target), "reading_time_sample_report", summary, sample, run)
     return summary
@@ -163,21 +172,27 @@ def reading_time_daily(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 30,
+    skip_authors: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
     """Rebuild the mart of mean reading time per day, procedure and modality."""
     conclusions = read_table(spark, data_dir, "conclusions")
-    rows = daily_means(conclusions, run, days, [CODE, "diagnostic_name", "modality"])
+    rows = daily_means(conclusions, run, days, skip_authors, [CODE, "diagnostic_name", "modality"])
     mart = Warehouse(spark, target).whole("reading_time_daily")
     replace_all(mart, stamp(rows, run))
     return mart.read(rows.schema)
 
 
 def reading_time_daily_by_name(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = DEFAULT_RUN,
+    days: int = 30,
+    skip_authors: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
     """Report mean reading time per day and procedure name, pooling codes that share a name."""
     conclusions = read_table(spark, data_dir, "conclusions")
-    return daily_means(conclusions, run, days, ["diagnostic_name", "modality"])
+    return daily_means(conclusions, run, days, skip_authors, ["diagnostic_name", "modality"])
 
 
 def reading_time_stats(

@@ -26,18 +26,18 @@ from scanledger.sources.tables import AUTHOR_JOB, READ_START, read_tables
 ANALYSED_SINCE = date(2025, 6, 1)
 
 
-def analysed_readings(conclusions: DataFrame, run: Run) -> DataFrame:
+def analysed_readings(conclusions: DataFrame, run: Run, since: date) -> DataFrame:
     """The centre's readings with their `raw_seconds`, patient and author's job id."""
-    recent = read_at_centre(conclusions, run).where(run.since(READ_START, ANALYSED_SINCE))
+    recent = read_at_centre(conclusions, run).where(run.since(READ_START, since))
     readings = collapse_readings(recent, "patient_id", AUTHOR_JOB)
     return readings.withColumnRenamed("duration_seconds", "raw_seconds")
 
 
 def correct_readings(
-    readings: DataFrame, status_changes: DataFrame, run: Run, with_chain: bool = True
+    readings: DataFrame, status_changes: DataFrame, run: Run, since: date, with_chain: bool = True
 ) -> DataFrame:
     """Measure each reading from the last resume of its event, unless that follows the signature."""
-    changes = status_changes.where(run.since("change_time", ANALYSED_SINCE))
+    changes = status_changes.where(run.since("change_time", since))
     resumed = is_true(F.col("last_running") <= F.col("describe_end"))
     start = F.when(resumed, F.col("last_running")).otherwise(F.col("describe_start"))
     return with_nearest_event(readings, changes, "describe_end", with_chain).select(
@@ -75,11 +75,11 @@ def summarise_corrections(corrected: DataFrame) -> DataFrame:
 
 
 def list_longest(
-    conclusions: DataFrame, status_changes: DataFrame, run: Run, count: int
+    conclusions: DataFrame, status_changes: DataFrame, run: Run, since: date, count: int
 ) -> DataFrame:
     """The `count` longest readings by raw time. Only these are matched with the status log."""
     order = sort_key(-F.col("raw_seconds"), "accession_number", CODE)
-    longest = analysed_readings(conclusions, run).orderBy(order).limit(count)
+    longest = analysed_readings(conclusions, run, since).orderBy(order).limit(count)
     entry = F.struct(
         order.alias("order"),
         "accession_number",
@@ -90,7 +90,7 @@ def list_longest(
         "status_chain",
     )
     return (
-        correct_readings(longest, status_changes, run)
+        correct_readings(longest, status_changes, run, since)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries").alias("index", "entry"))
         .select((F.col("index") + 1).alias("place"), "entry.*")
@@ -98,29 +98,43 @@ def list_longest(
     )
 
 
-def _corrected(spark: SparkSession, data_dir: str, run: Run, with_chain: bool) -> DataFrame:
+def _corrected(
+    spark: SparkSession, data_dir: str, run: Run, since: date, with_chain: bool
+) -> DataFrame:
     conclusions, status_changes = read_tables(spark, data_dir, "conclusions", "status_changes")
-    return correct_readings(analysed_readings(conclusions, run), status_changes, run, with_chain)
+    readings = analysed_readings(conclusions, run, since)
+    return correct_readings(readings, status_changes, run, since, with_chain)
 
 
 def reading_time_corrected(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    start: date = ANALYSED_SINCE,
 ) -> DataFrame:
-    """Export every reading with its raw time and its time from the last resume."""
-    rows = checkpoint(_corrected(spark, data_dir, run, with_chain=True))
+    """Export every reading from `start` on with its raw time and its time from the last resume."""
+    rows = checkpoint(_corrected(spark, data_dir, run, start, with_chain=True))
     Warehouse(spark, target).export("reading_time_corrected", rows, run)
     return rows
 
 
 def reading_time_correction_summary(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, start: date = ANALYSED_SINCE
 ) -> DataFrame:
     """Show per procedure how much the correction for pauses changes reading times."""
-    return summarise_corrections(_corrected(spark, data_dir, run, with_chain=False))
+    return summarise_corrections(_corrected(spark, data_dir, run, start, with_chain=False))
 
 
 def longest_readings(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, count: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = DEFAULT_RUN,
+    start: date = ANALYSED_SINCE,
+    count: int = 20,
 ) -> DataFrame:
     """List the longest readings with their status chains, to be looked into by hand."""
-    return list_longest(*read_tables(spark, data_dir, "conclusions", "status_changes"), run, count)
+    tables = read_tables(spark, data_dir, "conclusions", "status_changes")
+    return list_longest(*tables, run, start, count)

@@ -1,19 +1,27 @@
 """The properties of physical plans on which the jobs' behaviour at scale rests."""
 
 from datetime import date
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from scanledger.marts.ai_reports import ai_defects, ai_verdicts
+from scanledger.marts.ai_usage import measure_usage
+from scanledger.marts.backlog import take_snapshot
+from scanledger.marts.benefits import select_cohort
+from scanledger.marts.centre import count_touched_days
+from scanledger.marts.turnaround import find_overdue
 from scanledger.marts.workload import summarise_workload
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
-from scanledger.plans.marts import reports_parsed_once
 from scanledger.run import DEFAULT_RUN
 from scanledger.session import prepare
 from scanledger.sources.tables import read_table, read_tables
 
+WORKLOAD_SOURCES = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
+JUNE = date(2026, 6, 1)
+PARSE = "from_json(StructField(document"
+
 
 @pytest.fixture
 def cluster(spark):
@@ -50,19 +58,64 @@ def test_first_row_is_picked_before_the_shuffle_too(cluster):
 
 
 def test_workload_reads_and_parses_no_more_than_it_needs(cluster, datasets):
-    names = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
-    tables = read_tables(cluster, datasets["sample"], *names)
+    tables = read_tables(cluster, datasets["sample"], *WORKLOAD_SOURCES)
     text = plan(summarise_workload(*tables, DEFAULT_RUN, DEFAULT_RUN.days_ago(30)))
-    assert text.count("FileScan") == len(names)
-    assert text.count("from_json") == 2
-    assert "GreaterThanOrEqual(assignment_result_doc_created_date,2026-05-31T21:00)" in text
+    for name in WORKLOAD_SOURCES[1:]:
+        assert text.count(f"{name}.parquet") == 1
+    assert text.count("from_json(StructField(document") == 2
+    window = "GreaterThanOrEqual(assignment_result_doc_created_date,2026-05-31T21:00)"
+    assert text.count(window) == text.count("conclusions.parquet")
     assert "EqualTo(app_source,CDS)" in text
     assert "ReadSchema: struct<accession_number:string,patient_age:bigint>" in text
-    assert text.count("Exchange hashpartitioning(accession_number") == 3
     for costly in ("Broadcast", "Cartesian", "SinglePartition", "Python"):
         assert costly not in text
 
 
+def subtrees(text, pattern):
+    """The parts of a printed plan that lie below each line with `pattern`."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in text.splitlines()]
+    for place, (depth, line) in enumerate(lines):
+        if pattern in line:
+            below = takewhile(lambda later: later[0] > depth, lines[place + 1 :])
+            yield "\n".join(line for _, line in below)
+
+
+@pytest.mark.parametrize(
+    "build, sources, window, costly",
+    [
+        (summarise_workload, WORKLOAD_SOURCES, JUNE, [PARSE, "partial_min(patient_age"]),
+        (count_touched_days, WORKLOAD_SOURCES[:3], JUNE, [PARSE, "partial_min(patient_age"]),
+        (
+            select_cohort,
+            ("conclusions", "exams", "benefits", "facilities", "ai_reports", "study_tasks"),
+            JUNE,
+            [PARSE, "partial_min(patient_id", "partial_min_by"],
+        ),
+        (measure_usage, ("conclusions", "ai_reports", "viewer_log"), (JUNE, JUNE), [PARSE]),
+        (
+            find_overdue,
+            ("conclusions", "study_tasks", "status_changes"),
+            JUNE,
+            ["partial_collect_list(struct(change_time"],
+        ),
+        (
+            take_snapshot,
+            ("exams", "conclusions", "study_tasks", "staff", "benefits"),
+            JUNE,
+            ["], [assignment_result_doc_created_date#", "], [assigned_at#", "partial_min_by"],
+        ),
+    ],
+)
+def test_history_is_cut_to_the_window_before_the_costly_steps(
+    cluster, datasets, monkeypatch, build, sources, window, costly
+):
+    monkeypatch.setattr(type(cluster.range(0)), "checkpoint", lambda rows: rows)
+    text = plan(build(*read_tables(cluster, datasets["sample"], *sources), DEFAULT_RUN, window))
+    for step in costly:
+        inputs = list(subtrees(text, step))
+        assert inputs and all("LeftSemi" in below for below in inputs), step
+
+
 def test_scattered_local_days_reach_the_scan_as_ranges(cluster, datasets):
     days = {date(2026, 6, 2), date(1970, 1, 1), date(2026, 6, 1)}
     exams = read_table(cluster, datasets["sample"], "exams")
@@ -72,10 +125,3 @@ def test_scattered_local_days_reach_the_scan_as_ranges(cluster, datasets):
         "And(GreaterThanOrEqual(conduct_date,2026-05-31T21:00),"
         "LessThan(conduct_date,2026-06-02T21:00)))"
     ) in plan(exams.where(DEFAULT_RUN.on_any_day("conduct_date", days)))
-
-
-@pytest.mark.parametrize("job", [ai_verdicts, ai_defects])
-def test_jobs_of_one_refresh_share_the_parsed_reports(spark, datasets, job):
-    with reports_parsed_once(spark, data_dir=datasets["sample"]):
-        assert "InMemoryTableScan" in plan(job(spark, datasets["sample"]))
-    assert "InMemoryTableScan" not in plan(job(spark, datasets["sample"]))
