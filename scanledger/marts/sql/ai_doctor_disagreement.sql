@@ -1,16 +1,7 @@
--- uses: dated_conclusions, ai_verdicts
-WITH studies AS (
-    SELECT * FROM dated_conclusions
-    WHERE accession_number <> '' AND signed_at IS NOT NULL AND assessment_result_type_code <> 3
-    QUALIFY row_number() OVER (
-        PARTITION BY accession_number
-        ORDER BY signed_at, diagnostic_code, assignment_result_emp_id, study_uid, diag_code,
-            assignment_result_emp_fio, device_type
-    ) = 1
-)
+-- uses: judged_studies, ai_verdicts
 SELECT accession_number, study_uid, doc_date, device_type, diagnostic_code,
-    assignment_result_emp_id, assignment_result_emp_fio, diag_code, norma_value,
-    if(norma_value = '1', 'ai_missed_finding', 'ai_false_alarm') AS disagreement
-FROM studies JOIN ai_verdicts USING (study_uid)
-WHERE doc_date >= '2025-10-01' AND diag_code <> ''
-    AND norma_value = if(diag_code ILIKE 'Z%', '0', '1')
+    assignment_result_emp_id, assignment_result_emp_fio, entry_id,
+    if(norma_value = '1', 'doctor_only', 'ai_only') AS finding_seen_by,
+    'entered_verdict' AS verdict_source
+FROM judged_studies JOIN ai_verdicts USING (study_uid)
+WHERE norma_value = if(doctor_verdict = 'normal', '0', '1')

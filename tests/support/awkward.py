@@ -432,9 +432,22 @@ def _landed_files(dice):
     ]
 
 
+def _doctor_verdicts(dice, conclusions):
+    entries = [
+        {
+            "entry_id": number,
+            "accession_number": conclusion["accession_number"],
+            "signed_at": dice.pick([conclusion["assignment_result_doc_created_date"]]),
+            "verdict": dice.pick(["normal", "abnormal", " Normal", "ABNORMAL ", "unclear", ""]),
+        }
+        for number, conclusion in enumerate(dice.choices(conclusions, k=2000))
+    ]
+    return entries + entries[::10]
+
+
 def awkward_tables(seed):
     dice = Dice(seed)
-    return {
+    tables = {
         "exams": dice.rows(900, _exam),
         "conclusions": dice.rows(1200, _conclusion),
         "study_tasks": dice.rows(900, _task),
@@ -448,3 +461,4 @@ def awkward_tables(seed):
         "facilities": _facilities(dice),
         "tariffs": _tariffs(dice),
     }
+    return {**tables, "doctor_verdicts": _doctor_verdicts(dice, tables["conclusions"])}
