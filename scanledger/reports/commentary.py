@@ -7,10 +7,12 @@ fails, a fixed wording for the doctor's band of progress stands in, and `comment
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanledger.functions.formatting import NO_FIGURE, format_figure, format_percent
 from scanledger.functions.text import empty_to_null, trim_space
@@ -20,8 +22,12 @@ from scanledger.session import checkpoint
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import read_tables
 
-# Takes a prompt and returns the model's answer. It runs on executors, so it must be picklable.
-LanguageModel = Callable[[str], str]
+log = logging.getLogger(__name__)
+
+# Takes a batch of prompts and returns one answer to each. It runs on executors, so it must be
+# picklable.
+LanguageModel = Callable[[list[str]], Sequence[str | None]]
+PROMPTS_PER_CALL = 32
 
 # The projected shares of the norm that separate the bands.
 ON_TRACK_ABOVE = 0.9
@@ -79,22 +85,35 @@ def _by_band(values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("band") == band, value) for band, value in values.items()))
 
 
-def _ask(rows: DataFrame, model: LanguageModel, parallel_calls: int) -> DataFrame:
-    """Add each prompt's `answer`. The checkpoint keeps later actions from asking again."""
+def _ask(rows: DataFrame, model: LanguageModel, parallel_calls: int, batch_size: int) -> DataFrame:
+    """Add each prompt's `answer`, and report failures. The checkpoint prevents asking twice."""
 
-    def answer(prompt: str) -> str | None:
-        try:
-            return model(prompt)
-        except Exception:
-            logging.getLogger(__name__).exception("the language model gave no answer")
-            return None
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), batch_size):
+                part, failure = batch.slice(start, batch_size), None
+                try:
+                    answers = pa.array(model(part["prompt"].to_pylist()), pa.string())
+                    part = part.append_column("answer", answers)
+                except Exception as error:
+                    failure = repr(error)
+                    part = part.append_column("answer", pa.nulls(len(part), pa.string()))
+                yield part.append_column("failure", pa.array([failure] * len(part), pa.string()))
 
-    ask = F.udf(answer, "string", useArrow=True).asNondeterministic()
-    return checkpoint(rows.repartition(parallel_calls).withColumn("answer", ask("prompt")))
+    schema = StructType([*rows.schema, *StructType.fromDDL("answer string, failure string")])
+    answered = checkpoint(rows.repartition(parallel_calls).mapInArrow(answer, schema))
+    failed, example = answered.agg(F.count("failure"), F.min("failure")).first()
+    if failed:
+        log.warning("the language model failed on %d prompts, for example with %s", failed, example)
+    return answered
 
 
 def comment_on(
-    scorecards: DataFrame, run: Run, model: LanguageModel | None = None, parallel_calls: int = 8
+    scorecards: DataFrame,
+    run: Run,
+    model: LanguageModel | None = None,
+    batch_size: int = PROMPTS_PER_CALL,
+    parallel_calls: int = 8,
 ) -> DataFrame:
     """One row per scorecard, with its `band`, its `comment` and the full `message`."""
     task = _by_band({band: F.lit(task) for band, (task, _) in WORDING.items()})
@@ -108,7 +127,7 @@ def comment_on(
     if model is None:
         rows = rows.withColumn("answer", F.lit(None).cast("string"))
     else:
-        rows = _ask(rows, model, parallel_calls)
+        rows = _ask(rows, model, parallel_calls, batch_size)
 
     answer = empty_to_null(trim_space("answer"))
     fixed = _by_band(
@@ -152,9 +171,10 @@ def doctor_commentary(
     target: str | None = None,
     run: Run = ROSTER_RUN,
     model: LanguageModel | None = None,
+    batch_size: int = PROMPTS_PER_CALL,
 ) -> DataFrame:
     """Add a comment to each scorecard, by `model` or in fixed wording, and fill the outbox."""
     scorecards = score_doctors(*read_tables(spark, data_dir, *SOURCES), run)
-    rows = checkpoint(comment_on(scorecards, run, model))
+    rows = checkpoint(comment_on(scorecards, run, model, batch_size))
     Warehouse(spark, target).export("message_outbox", rows.select("recipient_id", "message"), run)
     return rows
