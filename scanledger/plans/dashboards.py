@@ -5,16 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scanledger.functions.times import hours_between
 from scanledger.marts.backlog import backlog_snapshot, serve_backlog
+from scanledger.marts.holds import summarise_holds
 from scanledger.marts.mirrors import Derivation, clean_mirror, rebuild_derived
-from scanledger.marts.studies import STUDY, study_rows
 from scanledger.models.risk import TRAUMA_LOOKUP, trauma_probability_model
-from scanledger.operators.joins import flag_matches
 from scanledger.plans.marts import Outcome, outcome_table, run_loads
-from scanledger.registers.crm_registers import appeals_register
+from scanledger.registers.crm_registers import appeals_register, count_feedback
+from scanledger.registers.defects import MENU, Menu
 from scanledger.registers.reshoots import REGISTRY, reshoot_registry
 from scanledger.reports.organisations import rate_organisations
 from scanledger.run import DEFAULT_RUN, Run
@@ -23,49 +21,26 @@ from scanledger.sources.tables import read_table
 from scanledger.streaming.chats import defect_register_stream
 
 
-def summarise_holds(holds: DataFrame, reshoots: DataFrame, run: Run) -> DataFrame:
-    """One row per study that was on hold: since when, until when, and whether it was re-shot."""
-    is_open = F.bool_or(F.isnull("ended_at"))
-    studies = (
-        study_rows(holds)
-        .groupBy(*STUDY)
-        .agg(
-            F.min("created_at").alias("held_since"),
-            F.when(~is_open, F.max("ended_at")).alias("released_at"),
-            F.max_by("comments", F.struct("created_at", "comments")).alias("last_comment"),
-        )
-        .withColumn("hours_held", hours_between("held_since", F.coalesce("released_at", run.now)))
-    )
-    return flag_matches(studies, reshoots, STUDY, "reshot")
+def reshoot_derivations(data_dir: str, run: Run) -> dict[str, Derivation]:
+    """The derived tables that change with the re-shoot registry, by name."""
 
+    def sources(stored: Warehouse) -> list[DataFrame]:
+        exams = read_table(stored.spark, data_dir, "exams")
+        return [exams, stored.whole("hold_mirror").read(), stored.whole(REGISTRY).read()]
 
-def summarise_feedback(appeals: DataFrame) -> DataFrame:
-    """Appeals per week of creation, direction, channel and stage."""
-    return appeals.groupBy("first_day_of_week", "direction", "channel", "stage").agg(
-        F.count("*").alias("appeals"), F.count_if(F.col("urgent") == "yes").alias("urgent_appeals")
-    )
+    return {
+        "held_studies": lambda stored: summarise_holds(
+            *sources(stored), stored.whole("queue_mirror").read(), run
+        ),
+        "organisation_hold_rating": lambda stored: rate_organisations(*sources(stored), run),
+    }
 
 
 def derivations(data_dir: str, run: Run) -> dict[str, Derivation]:
     """The rating and feedback tables, by name."""
-
-    def holds_and_reshoots(stored: Warehouse) -> list[DataFrame]:
-        return [stored.whole(name).read() for name in ("hold_mirror", REGISTRY)]
-
-    def held_studies(stored: Warehouse) -> DataFrame:
-        return summarise_holds(*holds_and_reshoots(stored), run)
-
-    def hold_rating(stored: Warehouse) -> DataFrame:
-        exams = read_table(stored.spark, data_dir, "exams")
-        return rate_organisations(exams, *holds_and_reshoots(stored), run)
-
-    def weekly_feedback(stored: Warehouse) -> DataFrame:
-        return summarise_feedback(stored.whole("appeals_register").read())
-
     return {
-        "held_studies": held_studies,
-        "organisation_hold_rating": hold_rating,
-        "weekly_feedback": weekly_feedback,
+        **reshoot_derivations(data_dir, run),
+        "weekly_feedback": lambda stored: count_feedback(stored.whole("appeals_register").read()),
     }
 
 
@@ -102,13 +77,20 @@ def backlog_dashboard(
     *,
     target: str | None = None,
     run: Run = DEFAULT_RUN,
+    menu: Menu = MENU,
     drop_all_defects: bool = False,
+    skip_trauma_model: bool = False,
 ) -> DataFrame:
-    """Update the snapshots, defect register and trauma model, and serve the backlog from them."""
+    """Update the snapshots, defect register and trauma model, and serve the backlog from them.
+
+    Each study shows in words why it is stuck, and its trauma probability unless that is skipped.
+    """
     warehouse = Warehouse(spark, target)
     backlog_snapshot(spark, data_dir, target=warehouse.folder, run=run)
-    trauma_probability_model(spark, data_dir, target=warehouse.folder, run=run)
-    defects = defect_register_stream(spark, data_dir, target=warehouse.folder)
+    defects = defect_register_stream(spark, data_dir, target=warehouse.folder, menu=menu)
+    trauma_rates = None
+    if not skip_trauma_model:
+        trauma_probability_model(spark, data_dir, target=warehouse.folder, run=run)
+        trauma_rates = warehouse.whole(TRAUMA_LOOKUP).read()
     snapshots = warehouse.by_run("backlog_snapshot").read()
-    trauma_rates = warehouse.whole(TRAUMA_LOOKUP).read()
-    return serve_backlog(snapshots, trauma_rates, defects, drop_all_defects)
+    return serve_backlog(snapshots, trauma_rates, defects, drop_all_defects, menu)

@@ -16,6 +16,16 @@ SEPARATOR = ";"
 COLUMNS = ("accession_number", "status", "comments")
 
 
+def comment_files(landed_files: DataFrame) -> DataFrame:
+    return csv_files(feed(landed_files, "comments"), SEPARATOR)
+
+
+def clean_records(files: DataFrame) -> DataFrame:
+    """The records of those `comment_files` that have comments, with these cleaned."""
+    records = csv_records(files.where(has_columns("comments")), SEPARATOR, COLUMNS)
+    return records.withColumn("comments", clean_comment("comments"))
+
+
 def comment_csv_clean(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -23,9 +33,8 @@ def comment_csv_clean(
 
     A file without a comments column is some other export, and is rejected whole.
     """
-    files = csv_files(feed(read_table(spark, data_dir, "landed_files"), "comments"), SEPARATOR)
+    files = comment_files(read_table(spark, data_dir, "landed_files"))
     report_rejects(files.where(~has_columns("comments")), "files without a comments column")
-    records = csv_records(files.where(has_columns("comments")), SEPARATOR, COLUMNS)
-    cleaned = checkpoint(records.withColumn("comments", clean_comment("comments")))
+    cleaned = checkpoint(clean_records(files))
     Warehouse(spark, target).export("comment_csv_clean", cleaned, run, SEPARATOR)
     return cleaned

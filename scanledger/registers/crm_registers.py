@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import is_true
@@ -70,7 +71,12 @@ NOT_FILLED = "Not filled"
 NO_DATE = date(1900, 1, 1)
 
 
-def select_appeals(landed_files: DataFrame) -> DataFrame:
+def select_appeals(
+    landed_files: DataFrame,
+    start: date = APPEALS_SINCE,
+    stages: Sequence[str] = APPEAL_STAGES,
+    directions: Sequence[str] = APPEAL_DIRECTIONS,
+) -> DataFrame:
     """The newest copy of each appeal that concerns the centre, decoded; absent fields are null."""
     items = page_items(item_pages(landed_files, "appeals")).where(F.isnotnull("item_id"))
     newest = checkpoint(first_per_key(items, ["item_id"], newest_copy("item_index")))
@@ -78,9 +84,9 @@ def select_appeals(landed_files: DataFrame) -> DataFrame:
     return (
         decode_columns(newest, landed_files, APPEAL_FIELDS)
         .where(
-            (received >= APPEALS_SINCE)
-            & F.col("stage").isin(*APPEAL_STAGES)
-            & F.col("direction").isin(*APPEAL_DIRECTIONS)
+            (received >= start)
+            & F.col("stage").isin(list(stages))
+            & F.col("direction").isin(list(directions))
             & ~is_true(F.col("kind").contains(REPEAT_MARKER))
         )
         .withColumns(
@@ -94,6 +100,28 @@ def select_appeals(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def count_feedback(register: DataFrame) -> DataFrame:
+    """Appeals per week, direction and reason. One with several reasons counts under each.
+
+    `week_share` is their share of all the week's appeals, so a week's shares may sum to over 1.
+    """
+    parts = F.array_remove(F.array_distinct(F.split("reasons", "; ")), "")
+    reasons = F.when(F.size(parts) > 0, parts).otherwise(F.lit([NOT_FILLED]))
+    in_week = F.sum("firsts").over(Window.partitionBy("week_start"))
+    return (
+        register.select("*", F.posexplode(reasons).alias("place", "reason"))
+        .groupBy(F.col("first_day_of_week").alias("week_start"), "direction", "reason")
+        .agg(
+            F.count("*").alias("appeals"),
+            F.count_if(F.col("stage") == "Answered").alias("answered"),
+            F.count_if(F.col("urgent") == "yes").alias("urgent"),
+            F.count_if(F.col("place") == 0).alias("firsts"),
+        )
+        .withColumn("week_share", F.col("appeals") / in_week)
+        .drop("firsts")
+    )
+
+
 def select_dismissals(landed_files: DataFrame) -> DataFrame:
     """The newest copy of each departure, decoded and without nulls.
 
@@ -115,16 +143,23 @@ def _report_unreadable(landed_files: DataFrame, name: str) -> None:
 
 
 def appeals_register(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    start: date = APPEALS_SINCE,
+    stages: Sequence[str] = APPEAL_STAGES,
+    directions: Sequence[str] = APPEAL_DIRECTIONS,
 ) -> DataFrame:
-    """Rebuild and export the register of patient appeals.
+    """Rebuild and export the register of patient appeals received from `start` on.
 
     A column that is nearly always empty usually means that a CRM field was renamed, and is logged.
     An empty result means that the CRM did not answer, and leaves the stored register alone.
     """
     landed_files = read_table(spark, data_dir, "landed_files")
     _report_unreadable(landed_files, "appeals")
-    appeals = checkpoint(select_appeals(landed_files))
+    appeals = checkpoint(select_appeals(landed_files, start, stages, directions))
     for column in profile_emptiness(appeals).where("mostly_empty").collect():
         log.warning("appeals column %s is %.0f%% empty", column.column_name, column.empty_pct)
 
@@ -136,6 +171,14 @@ def appeals_register(
     return register.read(rows.schema)
 
 
+def appeal_feedback(
+    spark: SparkSession, data_dir: str, *, start: date = APPEALS_SINCE
+) -> DataFrame:
+    """Count what patients appeal about each week, and how many appeals were urgent or answered."""
+    appeals = select_appeals(read_table(spark, data_dir, "landed_files"), start)
+    return count_feedback(appeals.fillna(NOT_FILLED))
+
+
 def dismissals_register(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

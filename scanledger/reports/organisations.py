@@ -16,21 +16,26 @@ from scanledger.sources.landed import feed
 from scanledger.sources.tables import read_tables
 
 
+def first_exams(exams: DataFrame) -> DataFrame:
+    """Each study's first exam with a time and an organisation, which is the study's own."""
+    place = ["conduct_date", "conduct_mo_name"]
+    return first_per_key(study_rows(exams).select(*STUDY, *place).dropna(), STUDY, place)
+
+
 def rate_organisations(
     exams: DataFrame, holds: DataFrame, reshoots: DataFrame, run: Run
 ) -> DataFrame:
     """Per month and organisation: the share of studies put on hold, ranked with the lowest first.
 
-    A hold means that the images could not be read as delivered. A study belongs to its first exam.
+    A hold means that the images could not be read as delivered.
     """
 
     def flagged(rows: DataFrame, flag: str) -> DataFrame:
         return rows.select(*STUDY).distinct().withColumn(flag, F.lit(True))
 
-    place = ["conduct_date", "conduct_mo_name"]
     in_month = Window.partitionBy("month_start").orderBy("hold_share")
     return (
-        first_per_key(study_rows(exams).dropna(subset=place), STUDY, place)
+        first_exams(exams)
         .join(flagged(holds, "held"), STUDY, "left")
         .join(flagged(reshoots, "reshot"), STUDY, "left")
         .groupBy(month_start(run.local_day("conduct_date")).alias("month_start"), "conduct_mo_name")
