@@ -1,44 +1,27 @@
 """The marts on hand-worked examples, and how they behave from one run to the next."""
 
-import json
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from scanledger.marts.ai_flow import ai_study_flow
 from scanledger.marts.ai_reports import ai_defects
-from scanledger.marts.ai_usage import ai_usage
-from scanledger.marts.backlog import backlog_snapshot, serve_backlog
-from scanledger.marts.centre import centre_daily_counts
+from scanledger.marts.ai_usage import ai_model_usage, ai_usage
+from scanledger.marts.ai_validation import ai_doctor_disagreement
+from scanledger.marts.backlog import backlog_by_reason, backlog_snapshot, serve_backlog
+from scanledger.marts.centre import centre_daily_counts, primary_conclusions
+from scanledger.marts.holds import hold_dashboard
+from scanledger.marts.inpatient import inpatient_fact
 from scanledger.marts.mirrors import clean_mirror
 from scanledger.marts.turnaround import overdue_studies
 from scanledger.marts.workload import priced_studies, workload_summary
 from scanledger.run import Run
 from scanledger.sinks.loads import append_snapshot
-from tests.support.tables import CENTRE, at, bag, frame
-
-
-def conclusion(study, signed, **others):
-    return {
-        "accession_number": study,
-        "study_uid": f"uid of {study}",
-        "assignment_result_doc_created_date": at(signed),
-        "assignment_describe_mu_id": CENTRE,
-        "assessment_result_type_code": 1,
-        "device_type": "CT",
-        **others,
-    }
-
-
-def ai_report(study, norma=1, model=7, delay=0):
-    ready = at("2026-06-01")
-    payload = {"studyIUID": f"uid of {study}", "aiResult": {"norma": norma, "modelId": model}}
-    times = {"pumStudyReadyForAiTime": ready, "pumReportSentTime": ready + timedelta(0, delay)}
-    return {
-        "app_source": "CDS",
-        "raw_data": json.dumps(payload),
-        "computed_data": json.dumps(times, default=str),
-    }
+from scanledger.specs import spec_sql
+from tests.support import brute_force
+from tests.support.examples import ai_report, conclusion, exam, json_lines, task, verdict, viewed
+from tests.support.tables import at, bag, frame, run_sql
 
 
 def test_studies_are_priced_by_the_tariff_of_their_local_signing_day(spark, deliver):
@@ -182,6 +165,9 @@ def test_dashboard_hides_dismissed_studies(spark, drop_all_defects):
         assert bag(served) == bag([("plain", None, 1, 12.2)])
     else:
         assert bag(served) == bag([("plain", None, 2, 12.2), ("stuck", 4, 1, 0.0)])
+        plain = serve_backlog(snapshots, None, defects)
+        assert "trauma_probability_pct" not in plain.columns
+        assert bag(plain.select("reason", "category")) == bag([(None, None), ("Other", "other")])
 
 
 def test_derived_tables_wait_for_both_mirrors(spark, deliver, warehouse, tmp_path):
@@ -195,3 +181,76 @@ def test_derived_tables_wait_for_both_mirrors(spark, deliver, warehouse, tmp_pat
     with pytest.raises(ValueError, match="is no table"):
         clean_mirror(spark, data, target=str(blocked), derived=derived)
     assert not (blocked / "comments").exists()
+
+
+@pytest.mark.parametrize("job", [workload_summary, primary_conclusions, inpatient_fact])
+def test_an_empty_window_is_cleared_unless_it_is_to_be_kept(spark, deliver, datasets, target, job):
+    line = {"studyuid": "u", "run_dt": "2026-06-30 00:00:00"}
+    data = deliver(
+        conclusions=[conclusion("A", "2026-06-30")],
+        landed_files=[json_lines(1, "inpatient_studies", line)],
+    )
+    job(spark, data, target=target)
+    assert job(spark, datasets["empty"], target=target, keep_if_empty=True).count() == 1
+    assert job(spark, datasets["empty"], target=target).count() == 0
+
+
+def test_model_usage_by_local_days_loses_no_event_from_run_to_run(spark, deliver, target):
+    events = [viewed("A", time, series_iuid="1.7.1") for time in ("2026-06-26 22:00", "2026-06-27")]
+    data = deliver(conclusions=[conclusion("A", "2026-06-27")], viewer_log=events)
+    for now in ("2026-06-29", "2026-06-30"):
+        counts = ai_model_usage(spark, data, target=target, run=Run(at(now)), local_days=True)
+        assert bag(counts.select("event_date", "event_count")) == bag([(date(2026, 6, 27), 2)])
+
+
+def test_the_doctors_verdict_can_be_read_by_another_rule(spark, deliver):
+    def mentions_fracture(verdict, impression):
+        return impression.contains("fracture")
+
+    data = deliver(
+        conclusions=[conclusion("A", "2026-06-30")],
+        ai_reports=[ai_report("A")],
+        doctor_verdicts=[verdict(1, "A", "2026-06-30", "normal", impression="An old fracture.")],
+    )
+    (row,) = ai_doctor_disagreement(spark, data, rule=mentions_fracture).collect()
+    assert (row.finding_seen_by, row.verdict_source) == ("doctor_only", "mentions_fracture")
+
+
+def test_study_flow_loads_all_history_once_and_then_its_window(spark, deliver, target):
+    data = deliver(exams=[exam("A", "2026-06-26"), exam("B", "2026-06-27")])
+    ai_study_flow(spark, data, target=target)
+    deliver(exams=[exam("late", "2026-06-26"), exam("C", "2026-06-27"), exam("A", "2026-06-28")])
+    flow = ai_study_flow(spark, data, target=target).select("conduct_day", "studies")
+    assert bag(flow) == bag([(date(2026, 6, 26), 1), (date(2026, 6, 27), 2)])
+
+
+def test_the_backlog_follows_the_settings_of_a_site(spark, deliver, warehouse):
+    waiting = {"assignment_status": "awaiting", "research_id": 5}
+    data = deliver(
+        exams=[exam("1000", "2025-06-01", **waiting), exam("2000", **waiting)],
+        study_tasks=[task("2000", "trauma", "2026-06-30", ae_title="D")],
+        # A dialog made up for the test.
+        chat_messages=[
+            {"message_id": n, "chat_id": 1, "sent_at": at("2026-06-30"), "message_text": text}
+            for n, text in enumerate(["1000", "1", "2", "1"])
+        ],
+    )
+    site = {"menu": {"Lost": ["in transit"]}, "start": date(2025, 1, 1), "exempt": [5]}
+    backlog_by_reason(spark, data, target=warehouse.folder, trauma_probability=True, **site)
+    listed = warehouse.whole("backlog_reasons").read()
+    assert bag(
+        listed.select("accession_number", "reason", "category", "trauma_probability_pct")
+    ) == (
+        bag([("1000", "Lost", "in transit", 0.0)])
+    )
+
+
+def test_held_studies_against_sql_and_a_plain_reading_of_the_workbooks(spark, dataset):
+    reshot = {
+        n for _, cells in brute_force.workbooks(dataset) for n in brute_force.numbers_in(cells)
+    }
+    expected = []
+    for study, *row in run_sql(dataset, spec_sql("held_studies"))[1]:
+        state = "ended" if row[3] else "reshot" if study in reshot else "open"
+        expected.append((study, *row[:3], study in reshot, state, *row[4:]))
+    assert bag(hold_dashboard(spark, dataset)) == bag(expected)

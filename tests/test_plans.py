@@ -7,6 +7,7 @@ import pytest
 
 from scanledger.cli import build_parser, main
 from scanledger.jobs import all_jobs
+from scanledger.marts.holds import hold_dashboard
 from scanledger.plans.dashboards import backlog_dashboard, derived_views_refresh
 from scanledger.plans.marts import exit_code, refresh_all_marts
 from scanledger.reports.organisations import organisation_hold_rating
@@ -50,22 +51,14 @@ def test_a_window_for_an_unknown_mart_is_refused(spark, datasets):
 
 def test_derived_tables_are_built_from_the_stored_ones(spark, datasets, warehouse):
     outcomes = derived_views_refresh(spark, datasets["sample"], target=warehouse.folder).collect()
-    counts = {outcome.mart: outcome.row_count for outcome in outcomes}
     assert all(outcome.succeeded for outcome in outcomes)
 
     rating = warehouse.whole("organisation_hold_rating").read()
     assert bag(rating) == bag(organisation_hold_rating(spark, datasets["sample"]))
-    feedback = warehouse.whole("weekly_feedback").read().collect()
-    assert sum(week.appeals for week in feedback) == counts["appeals_register"]
-    _, holds = run_sql(
-        datasets["sample"],
-        """
-        SELECT accession_number, min(created_at), last(ended_at ORDER BY ended_at NULLS LAST)
-        FROM study_tasks WHERE feed = 'hold' AND accession_number <> '' GROUP BY ALL
-        """,
-    )
+    feedback = warehouse.whole("weekly_feedback").read()
+    assert bag(feedback) == bag(run_sql(datasets["sample"], spec_sql("appeal_feedback"))[1])
     held = warehouse.whole("held_studies").read()
-    assert bag(held.select("accession_number", "held_since", "released_at")) == bag(holds)
+    assert bag(held) == bag(hold_dashboard(spark, datasets["sample"]))
 
 
 def test_derived_tables_are_not_built_from_a_failed_load(spark, datasets, warehouse):
@@ -96,6 +89,13 @@ def test_job_parameters_become_options():
         "period": [date(2026, 1, 1), date(2026, 1, 31)],
         "utc_offset": timedelta(hours=5.5),
     }
+    assert parse(
+        "equipment_load_marts --overrides A=CT,B=XR"
+    ) == {"overrides": {"A": "CT", "B": "XR"}}
+    assert parse('backlog_by_reason --exempt 5 --menu {"Lost":["here"]}') == {
+        "exempt": [5],
+        "menu": {"Lost": ["here"]},
+    }
     assert parse("upload_watch_stream --follow --every 30 --since 2026-06-01") == {
         "follow": True,
         "every": timedelta(seconds=30),

@@ -13,12 +13,17 @@ from scanledger.registers.crm_registers import appeals_register
 from scanledger.registers.daily_flow import daily_flow, flow_upsert_plan
 from scanledger.registers.reshoots import reshoot_registry
 from scanledger.registers.tickets import support_tickets
-from scanledger.reports.commentary import doctor_commentary
-from scanledger.reports.equipment import equipment_hours_matrix
+from scanledger.reports.commentary import comment_on, doctor_commentary
+from scanledger.reports.equipment import INPATIENT_DEVICE, OUTPATIENT_DEVICE, equipment_hours_matrix
+from scanledger.reports.equipment_export import equipment_report_export
 from scanledger.reports.reading_time import reading_time_sample_report
-from scanledger.reports.scorecards import doctor_scorecard_text
+from scanledger.reports.scorecards import ROSTER_RUN, SOURCES, doctor_scorecard_text, score_doctors
 from scanledger.run import Run
-from tests.support.tables import at, bag, exported, landed, workbook, write_tables
+from scanledger.sources.tables import read_tables
+from scanledger.specs import spec_sql
+from tests.support.awkward import awkward_tables
+from tests.support.examples import exam
+from tests.support.tables import at, bag, exported, landed, run_sql, workbook, write_tables
 
 
 @pytest.fixture
@@ -92,15 +97,46 @@ def test_comments_follow_the_band_without_a_model(spark, roster):
     assert rows[1].message.endswith(f"At the current pace: 2 500,00 (65,77%)\n\n{rows[1].comment}")
 
 
-def test_a_model_sees_no_names_and_may_fail(spark, roster):
-    def echo(prompt):
-        if "incomplete" in prompt:
+def test_a_model_sees_no_names_and_its_failures_are_reported(spark, roster, caplog):
+    def echo(prompts):
+        if any("incomplete" in prompt for prompt in prompts):
             raise TimeoutError
-        return f" {prompt}\n"
+        return [f" {prompt}\n" for prompt in prompts]
 
-    rows = doctor_commentary(spark, roster, model=echo).orderBy("recipient_id").collect()
+    comments = doctor_commentary(spark, roster, model=echo, batch_size=1)
+    rows = comments.orderBy("recipient_id").collect()
     assert [row.comment_source for row in rows] == ["model"] * 3 + ["fixed_wording"]
     assert "4 000,00" in rows[0].comment and "Made Up" not in rows[0].comment
+    assert "failed on 1 prompts, for example with TimeoutError()" in caplog.text
+
+
+def test_prompts_reach_the_model_in_batches(spark, roster):
+    def count(prompts):
+        return [str(len(prompts))] * len(prompts)
+
+    scorecards = score_doctors(*read_tables(spark, roster, *SOURCES), ROSTER_RUN)
+    comments = comment_on(scorecards, ROSTER_RUN, count, batch_size=3, parallel_calls=1)
+    assert bag(comments.select("comment")) == bag(zip("3331"))
+
+
+def test_equipment_reports_read_back_exactly_and_in_order(spark, deliver, target):
+    names = [None, "", ' "a", b\r\n\\ ', "\n", "#x", "Я\N{GRINNING FACE}"]
+    tables = awkward_tables(seed=4)
+    odd = [exam("A", "2026-06-01", ae_title=name, conduct_mu_name=name) for name in names]
+    data = deliver(**tables | {"exams": tables["exams"] + odd})
+    expected = []
+    for kind, device in (("equipment", OUTPATIENT_DEVICE), ("inpatient", INPATIENT_DEVICE)):
+        for grain, start, order in (
+            ("daily", "work_day", "3, 1, 2"),
+            ("weekly", "week_start", "1, 2, 3"),
+        ):
+            report = f"{kind}_hours_{grain}"
+            columns = ", ".join([start, *device, "hour_slots", "hour_span"])
+            sql = f"SELECT {columns} FROM ({spec_sql(report)}) ORDER BY {order}, 4, 5"
+            expected += [(report, n, *row) for n, row in enumerate(run_sql(data, sql)[1], start=1)]
+    assert bag(equipment_report_export(spark, data, target=target)) == bag(expected)
+    titles = [row["ae_title"] for row in exported(target, "equipment_hours_daily_summary")[""]]
+    assert titles == sorted(set(titles)) and len(titles) > len(names)
 
 
 def test_appeals_report_bad_input_and_outlast_an_empty_answer(
