@@ -37,6 +37,7 @@ UNSEEN = set(
 )
 PROSE = set("h1 h2 h3 h4 h5 h6 p pre".split())
 PARTS = PROSE | set("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
+LANDMARKS = set("aside dialog footer menu nav".split())
 PAGE = {"", "html", "body"}
 CLOSED_BY_SIBLING = {
     "a": ("a",),
@@ -48,7 +49,8 @@ CLOSED_BY_SIBLING = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, roles and words of class names or ids that mark what surrounds an article.
+# Tags, roles and words of class names or ids that mark an article, or what surrounds it.
+ARTICLE_NAMES = set("article entry post story".split())
 HEADERS = set("banner header masthead topbar".split())
 FURNITURE = set(
     """ad ads advert advertisement adverts alert alertdialog aside breadcrumb breadcrumbs comment
@@ -58,8 +60,9 @@ FURNITURE = set(
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NAMES = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
+_LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|tag|category)-\S+|\bcomments-(?:open|closed)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
 
 
@@ -138,25 +141,38 @@ class _Element:
             self.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self.is_link = (tag == "a" and "href" in attributes) or bool(parent and parent.is_link)
         self.block = parent.block if tag in INLINE or tag in UNSEEN else self
-        self.has_title = tag in ("h1", "main")
+        self.has_title, self.holds_article = tag in ("h1", "main"), tag == "main"
         self.is_furniture, self.article, self.region = False, None, self
 
+    def close(self, end: int) -> None:
+        self.end = end
+        self.holds_article |= self.tag == "article" and self.has_title
+        self.parent.holds_article |= self.holds_article
+        self.parent.has_title |= self.has_title and self.tag not in LANDMARKS
+
     def place(self) -> None:
         """Once the page is read and the parent is placed, settle what this element belongs to."""
         parent = self.parent
-        # What holds the page's title is a wrapper around the article, whatever it is called.
-        marked = not self.has_title and not self.names.isdisjoint(FURNITURE)
-        heads_page = parent.article is None and not self.names.isdisjoint(HEADERS)
-        self.is_furniture = parent.is_furniture or marked or heads_page
+        self.is_furniture = parent.is_furniture or (self._is_marked() and not self.holds_article)
         self.article = self if self.tag in ("article", "main") else parent.article
-        in_article = parent.region.tag == "article"
         is_part = self.tag in PARTS or self.block is not self or self.end - self.first < 2
-        if self.article is not self and (in_article or is_part):
+        if self.article is not self and (parent.region.tag == "article" or is_part):
             self.region = parent.region
 
+    def _is_marked(self) -> bool:
+        if self.tag == self.parent.region.tag == "article":
+            return True  # An article within an article is a comment on it.
+        if not self.names.isdisjoint(HEADERS):
+            return self.parent.article is None and self.names.isdisjoint(ARTICLE_NAMES)
+        # A plain container with the title in it wraps the article, whatever it is called.
+        is_wrapper = self.has_title and self.tag not in LANDMARKS
+        return not is_wrapper and not self.names.isdisjoint(FURNITURE)
+
     def is_like(self, other: _Element) -> bool:
         """Whether this is `other`, or a sibling that looks like a further section of it."""
-        return (self.parent, self.tag, self.style) == (other.parent, other.tag, other.style)
+        is_section = self.tag == "section" or (bool(self.style) and self.tag != "article")
+        alike = (self.parent, self.tag, self.style) == (other.parent, other.tag, other.style)
+        return self is other or (is_section and alike)
 
 
 @dataclass
@@ -190,9 +206,12 @@ class _LineReader(HTMLParser):
         self.link_chars = self.n_tags = 0
 
     def read(self, html: str) -> list[_Line]:
-        # Browsers read `<![...>` as a comment, where the parser may raise.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-        self.close()
+        # The parser may raise on `<![...>`, which browsers read as a comment, and on huge numbers.
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
+        self.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html))
+        # A tag that never ends is dropped, as browsers do. Reading it as text takes quadratic time.
+        if not self.rawdata.startswith("<"):
+            self.close()
         while self.current.parent:
             self._close(self.current)
         self._end_line()
@@ -235,8 +254,7 @@ class _LineReader(HTMLParser):
             closing = self.current
             if closing.block is closing and not closing.unseen:
                 self._end_line()
-            closing.end = len(self.lines)
-            closing.parent.has_title |= closing.has_title
+            closing.close(len(self.lines))
             self.n_open[closing.tag] -= 1
             self.current = closing.parent
 

@@ -29,6 +29,7 @@ from scanledger.llm.frames import (
     columns_except,
     named,
     per_worker,
+    prepare_for_text,
     whole_text,
     with_computed,
 )
@@ -108,6 +109,7 @@ def pack_pieces(
     of equally good sequences the oldest is taken. A null length counts as 0, and a piece that fits
     nowhere gets a sequence of its own. Other columns pass through, unless named like the new ones.
     """
+    prepare_for_text(pieces.sparkSession)
     rows = checkpoint(
         pieces.select(
             F.struct(*columns_except(pieces, "sequence_id", "offset")).alias("piece"),

@@ -25,6 +25,11 @@ LAYOUTS = {
         </div><div class="x2"><h3>More</h3>{LINKS}</div></div><div class="x3"><div><b>Reader</b>
         <p>{prose(4, 40)}</p></div><div><b>Other</b><p>{prose(5, 30)}</p></div></div>
         <div>All rights reserved.</div>""",
+    "titled sidebar": f"""<aside><h1>More</h1><p>{TALK}</aside><article class="comments-open">
+        {BODY}<article><p>{TALK}</article></article><article><p>{prose(6, 90)}</article>""",
+    "unclosed menu": f"<nav>{LINKS}<article>{BODY}</article><footer>{TALK}",
+    "sections": f"""<div><div class="entry-header"><h1>{BLOCKS[0]}</h1></div><section>
+        <p>{BLOCKS[1]}<p>{BLOCKS[2]}</section><section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>{LINKS}""",
     "flat": f"<html><body>{LINKS}{BODY}{LINKS}<div>All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
     "wrapped in a form": f'<form><div class="has-sidebar">{LINKS}<div>{BODY}</div></div></form>',
@@ -64,6 +69,8 @@ def test_null_empty_long_deep_and_repeated_pages(spark):
         *[("just text", "just text")] * 2,
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>cut off" + "<a " * 40_000, "cut off"),
+        ("&#" + "9" * 5_000 + "; &amp", "\ufffd &"),
     ]
     rows = [(place, page, "old") for place, (page, _) in enumerate(cases)]
     found = in_order(extract_main_text(frame(spark, "place int, html string, text string", rows)))
