@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.frames import columns_except, freeing_shuffles, let, named, whole_text
+from scanledger.llm.frames import columns_except, freeing_shuffles, let, named, settle, whole_text
 from scanledger.operators.joins import lookup
 from scanledger.session import new_work_folder, prepare
 
@@ -88,19 +88,24 @@ class Ledger:
     def update(self, versions: DataFrame, rules: Sequence[Rule], text: str = "text") -> None:
         """Scan the pairs of a text of `versions` and one of `rules` that are not yet recorded."""
         by_version = {rule.version: rule for rule in rules}
-        blobs = versions.select(_blob(text), whole_text(text).alias("text"))
         seen = self.read().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         unseen = F.array_except(F.lit(list(by_version)), F.coalesce("seen", F.array()))
+
+        def with_unseen_rules(blobs: DataFrame) -> DataFrame:
+            distinct = blobs.dropDuplicates(["blob"])
+            return distinct.join(seen, "blob", "left").withColumn("unseen", unseen)
+
+        blobs = versions.select(_blob(text), whole_text(text).alias("text"))
+        if not self.read().isEmpty():
+            # Addresses alone show what is new, so a few new texts need not move all the others.
+            due = with_unseen_rules(blobs.drop("text")).where(F.size("unseen") > 0)
+            blobs = lookup(blobs, settle(due.select("blob")), ["blob"], "left_semi")
         scans = [
             F.when(F.array_contains("unseen", version), _scan(F.col("text"), rule))
             for version, rule in by_version.items()
         ]
-        matches = (
-            blobs.dropDuplicates(["blob"])
-            .join(seen, "blob", "left")
-            .select("blob", "text", unseen.alias("unseen"))
-            .select("blob", F.inline(F.array_compact(F.array(*scans))))
-        )
+        found = F.inline(F.array_compact(F.array(*scans)))
+        matches = with_unseen_rules(blobs).select("blob", found)
         with freeing_shuffles(self.spark):
             _locate(matches).write.mode("append").parquet(self.path)
 

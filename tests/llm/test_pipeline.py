@@ -1,4 +1,6 @@
 import inspect
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -17,6 +19,10 @@ REPORTS = [
     for _, function in inspect.getmembers(queries, inspect.isfunction)
     if function.__module__ == queries.__name__ and not function.__name__.startswith("_")
 ]
+ODD_ROWS = [
+    *((number, text, None) for number, text in enumerate(ODD_TEXTS)),
+    *[(20, prose(0, 100), "en"), (None, prose(1, 100), "de"), (None, None, "en")] * 2,
+]
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):
@@ -58,6 +64,37 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     }
 
 
-@pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, write_corpus(tmp_path)).collect() == []
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    """The rows of each selected job on a corpus without rows or with odd ones, run side by side."""
+    folders = {"empty": write_corpus(tmp_path_factory.mktemp("empty"))}
+    folders["odd"] = write_corpus(
+        tmp_path_factory.mktemp("odd"),
+        documents=[dict(zip(("doc_id", "text", "lang"), row)) for row in ODD_ROWS],
+        pages=[dict(zip(("page_id", "html", "url"), row)) for row in ODD_ROWS],
+        labels=[{"doc_id": None, "toxic": 1}, {"doc_id": 1}, *[{"doc_id": 20, "toxic": 1}] * 2],
+    )
+
+    def run(job, rows):
+        return job(spark, folders[rows]).collect()
+
+    items = [item for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in items if hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["rows"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("rows", ["empty"])
+@pytest.mark.parametrize("job", [corpus_pipeline.run, *REPORTS])
+def test_empty_tables_give_no_rows(results, job, rows):
+    assert results[job, rows].result() == []
+
+
+@pytest.mark.parametrize("rows", ["odd"])
+@pytest.mark.parametrize("job", REPORTS)
+def test_null_and_repeated_rows_each_get_a_full_answer(results, job, rows):
+    found = results[job, rows].result()
+    assert Counter(row[0] for row in found) == Counter(row[0] for row in ODD_ROWS)
+    ids = ("doc_id", "page_id", "url", "component_id", "class_id")
+    assert {name for row in found for name in row.__fields__ if row[name] is None} <= set(ids)
