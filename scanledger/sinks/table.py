@@ -98,18 +98,24 @@ class Table:
         each vacated one gets a placeholder, which `read` hides, and which is cleared afterwards.
         """
         replaced = self._in_use(self.partitions().intersection(also))
-        if not replaced:
-            return self._write(self._placed(rows), "overwrite")
+        if not replaced or not self.layout_columns:
+            count = self._write(self._placed(rows), "overwrite")
+            if replaced and not count:
+                self._empty(self.first_partition, rows.schema)
+            return count
         with cached(rows):
-            filled = rows.agg(F.collect_set(self.partition_value(rows))).first()[0]
-            placed, vacated = self._placed(rows), sorted(replaced.difference(filled))
+            placed, vacated = self._placed(rows), sorted(replaced - self.partitions_of(rows))
             if vacated:
                 marks = listed(self.spark, self.partition_column, vacated)
                 marks = marks.withColumn(PLACEHOLDER, F.lit(True))
                 placed = placed.unionByName(marks, allowMissingColumns=True)
             count = self._write(placed, "overwrite") - len(vacated)
         for partition in vacated:
-            self._clear_placeholder(partition, rows.schema)
+            # The load has been committed, so tidying up for other engines must not fail it.
+            try:
+                self._empty(partition, rows.schema)
+            except Exception:
+                log.warning("%s keeps a placeholder row", self._folder(partition), exc_info=True)
         return count
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -139,12 +145,8 @@ class Table:
             self.create(placed.drop(self.partition_column).schema)
         return summary.get["rows"]
 
-    def _clear_placeholder(self, partition: str, schema: StructType) -> None:
-        """Tidy up for other engines. The load has been committed, so this must not fail it."""
-        try:
-            no_rows(self.spark, schema).write.mode("overwrite").parquet(self._folder(partition))
-        except Exception:
-            log.warning("%s keeps a placeholder row", self._folder(partition), exc_info=True)
+    def _empty(self, partition: str, schema: StructType) -> None:
+        no_rows(self.spark, schema).write.mode("overwrite").parquet(self._folder(partition))
 
     def _scan(self, partitions: Collection[str], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("mergeSchema", True)

@@ -79,6 +79,13 @@ def test_matrix_is_exported_once_per_measure(spark, deliver, target):
     assert cells == {"group=slots": ("", "2"), "group=span": ("", "4")}
 
 
+def test_each_part_of_a_divided_export_is_sorted(spark, datasets, target):
+    equipment_hours_matrix(spark, datasets["awkward"], target=target)
+    for rows in exported(target, "equipment_hours_matrix").values():
+        keys = [(row["ae_title"], row["month_start"]) for row in rows]
+        assert keys == sorted(keys) and len(keys) > 50
+
+
 def test_scorecards_reach_the_outbox(spark, roster, target):
     doctor_scorecard_text(spark, roster, target=target)
     texts = {row["recipient_id"]: row for row in exported(target, "scorecard_outbox")[""]}
