@@ -15,6 +15,9 @@ import numpy as np
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# Log odds are held within this bound, so that their products cannot overflow.
+_LIMIT = 50
+
 
 class Posterior(NamedTuple):
     inside: np.ndarray  # Per token, the marginal probability of being inside a span.
@@ -24,7 +27,9 @@ class Posterior(NamedTuple):
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> Posterior:
     """Exact marginals. `transitions[i]` is the weight between tokens i - 1 and i; 0 for i = 0."""
-    odds, bonds = np.exp(np.clip(scores, -50, 50)), np.exp(np.clip(transitions, -50, 50))
+    odds, bonds = (np.exp(np.clip(values, -_LIMIT, _LIMIT)) for values in (scores, transitions))
+    # What exceeds the limit is as good as certain. Left out, it would seem to a fit to be free.
+    excess = sum(np.maximum(values - _LIMIT, 0).sum() for values in (scores, transitions))
     forward = _filtered_odds(odds, bonds)
     backward = _filtered_odds(odds[::-1], np.roll(bonds, -1)[::-1])[::-1]
     joint = forward * backward
@@ -32,7 +37,7 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray) -> Posterior:
     return Posterior(
         inside=joint / (joint + odds),
         continued=both / (1 + forward[:-1] + backward[1:] + both),
-        log_partition=np.log1p(forward).sum(),
+        log_partition=np.log1p(forward).sum() + excess,
     )
 
 

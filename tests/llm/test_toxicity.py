@@ -33,6 +33,12 @@ def test_marginals_equal_those_of_all_taggings(size):
     assert posterior.continued == pytest.approx(weights @ pairs / weights.sum())
 
 
+def test_huge_scores_still_count_in_the_partition_function():
+    posterior = forward_backward(np.array([900.0, -900.0, 70.0]), np.zeros(3))
+    assert posterior.log_partition == pytest.approx(970)
+    assert posterior.inside == pytest.approx([1, 0, 1])
+
+
 def test_spans_are_found_anywhere_and_for_unseen_forms(spark):
     insult = "😀 GROBNAKest, zlurp the zlurp"
     texts = [insult, insult, f"{prose(1, 300_000)} {insult}", prose(2, 300_000), *ODD_TEXTS]
