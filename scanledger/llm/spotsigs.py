@@ -54,8 +54,9 @@ class SpotSigs:
         def of_words(words: Column) -> Column:
             places = F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at))
             content = F.filter(words, lambda word: ~word.isin(*self.anchors))
-            anchored = F.array_compact(places)
-            return let(content, lambda content: self._chains(words, anchored, content))
+            # A word may be huge and stand in any number of chains, so it is hashed just once.
+            hashes = F.transform(content, lambda word: F.xxhash64(word))
+            return let(hashes, lambda hashes: self._chains(words, F.array_compact(places), hashes))
 
         found = let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)
         return F.sort_array(F.array_distinct(F.coalesce(found, F.array(F.xxhash64(text)))))

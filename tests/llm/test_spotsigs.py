@@ -55,6 +55,11 @@ def test_fingerprints_cover_the_whole_text_and_run_no_python(spark):
     assert "Python" not in prints._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_anchors_before_one_huge_word_give_one_signature(spark):
+    docs = documents(spark, ["a " * 500_000 + "f" * 5_000_000])
+    assert len(with_signatures(docs).first().signatures) == 1
+
+
 def test_classes_equal_those_of_all_pairs(spark, corpus_texts):
     texts = [*near_copies(), *ODD_TEXTS * 2, *corpus_texts]
     sets = list(map(chains, texts))
