@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -85,6 +85,17 @@ def with_computed(
     return rows.select(*columns_except(rows, *fields.names), F.inline(F.array(computed)))
 
 
+def in_even_groups(rows: DataFrame, key: str, size: int) -> GroupedData:
+    """Deal stored `rows` by `key` into groups of about `size`, and the groups in turn to the tasks.
+
+    Hashing the groups to tasks, as `groupBy` alone does, gives some tasks several and others none.
+    """
+    groups = max(round(rows.count() / size), 1)
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn("group", F.pmod(F.xxhash64(key), F.lit(groups)).cast("int"))
+    return numbered.repartitionById(tasks, "group").groupBy("group")
+
+
 def per_worker(
     spark: SparkSession, build: Callable[[Source], Built], source: Source
 ) -> Callable[[], Built]:

@@ -27,6 +27,7 @@ from scanledger.llm.bpe import ID_TYPE, SPLIT_PATTERN, encode_by_word
 from scanledger.llm.frames import (
     BATCH_BYTES,
     columns_except,
+    in_even_groups,
     named,
     per_worker,
     prepare_for_text,
@@ -121,8 +122,6 @@ def pack_pieces(
     full = rows.where(is_full).select(
         "piece", F.col("number").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    partial = rows.where(~is_full)
-    shards = max(round(partial.count() / shard_pieces), 1)
 
     def pack_shard(shard):
         shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
@@ -130,11 +129,8 @@ def pack_pieces(
         sequences = shard["number"].take(openers)
         return pa.table({"piece": shard["piece"], "sequence_id": sequences, "offset": offsets})
 
-    packed = (
-        partial.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(pack_shard, full.schema)
-    )
+    shards = in_even_groups(rows.where(~is_full), "number", shard_pieces)
+    packed = shards.applyInArrow(pack_shard, full.schema)
     return packed.unionByName(full).select("piece.*", "sequence_id", "offset")
 
 

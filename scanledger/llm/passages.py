@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import Texts, ranges
-from scanledger.llm.frames import columns_except, content_key, let, named, settle
+from scanledger.llm.frames import columns_except, content_key, in_even_groups, let, named, settle
 from scanledger.llm.suffix_array import SuffixSorter
 from scanledger.operators.joins import lookup
 
@@ -148,12 +148,8 @@ def _sort_in_blocks(segments: DataFrame, length: int, block_segments: int) -> Da
             }
         )
 
-    blocks = segments.count() // block_segments + 1
-    return (
-        segments.select("key", "data", F.pmod(F.xxhash64("bucket"), F.lit(blocks)).alias("block"))
-        .groupBy("block")
-        .applyInArrow(sort_block, "key binary, first int, count int")
-    )
+    blocks = in_even_groups(segments.drop("size"), "bucket", block_segments)
+    return blocks.applyInArrow(sort_block, "key binary, first int, count int")
 
 
 def _segments(
