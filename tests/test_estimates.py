@@ -14,6 +14,7 @@ from scanledger.monitoring.quality import review_buckets, viewer_hot_studies_app
 from scanledger.reports.estimates import distinct_studies_approx, reading_time_quantiles_approx
 from tests.support.awkward import Dice
 from tests.support.brute_force import area_under_curve
+from tests.support.examples import exam
 from tests.support.tables import at, bag, frame, read_records, run_sql, write_tables
 
 JUNE = at("2026-05-31 21:00")
@@ -202,6 +203,13 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(spark, samples
     assert bag(blind) == bag((*row[:2], 0, row[3]) for row in rows)
 
 
+def test_even_an_old_day_shapes_the_forecast(spark, deliver):
+    data = deliver(exams=[exam(str(n), f"2026-06-{10 + n % 7}") for n in range(70)])
+    before = bag(daily_volume_forecast(spark, data))
+    deliver(exams=[exam(f"old {n}", "2026-01-15") for n in range(70)])
+    assert bag(daily_volume_forecast(spark, data)) != before
+
+
 def test_forecast_without_history_is_zero(spark, datasets):
     forecast = daily_volume_forecast(spark, datasets["empty"])
     assert bag(forecast.select("actual_studies", "forecast_studies")) == bag([(0, 0.0)] * 56)
