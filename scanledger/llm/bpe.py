@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from scanledger.llm.arrays import Texts, Tokens, binary_array, ranges
-from scanledger.llm.frames import BATCH_BYTES, named, per_worker, whole_text, with_computed
+from scanledger.llm.frames import named, per_worker, whole_text, with_computed
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +30,9 @@ ID_TYPE = np.dtype("<u4")
 
 _NONE = -1
 
+# Larger chunks share more words and more steps of the queue, but need some 40 times their size.
+_CHUNK_BYTES = 3 << 20
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A rank file: on each line a token in base64, and its rank, which is also its id."""
@@ -64,7 +67,7 @@ def encode_texts(
         return ids, np.diff(Texts.of(ids).bounds) // ID_TYPE.itemsize
 
     schema = "ids binary, n_tokens long"
-    return with_computed(docs, encode, schema, whole_text(text), chunk_bytes=BATCH_BYTES)
+    return with_computed(docs, encode, schema, whole_text(text), chunk_bytes=_CHUNK_BYTES)
 
 
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:

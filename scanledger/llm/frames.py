@@ -76,6 +76,8 @@ def with_computed(
     def compute_chunk(column: pa.Array) -> pa.Array:
         results = zip(compute(column), struct, strict=True)
         arrays = [pa.array(values, field.type) for values, field in results]
+        # Otherwise every worker, also an idle one, keeps the most scratch memory it ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(arrays, fields=list(struct))
 
     def compute_batch(column):
