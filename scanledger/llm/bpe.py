@@ -30,6 +30,21 @@ ID_TYPE = np.dtype("<u4")
 
 _NONE = -1
 
+# The code points of letters and digits added after Unicode 16.0. The encoders that models are
+# trained with take them for unassigned, so newer tables must not move the ends of pre-tokens.
+_LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_LATER = regex.sub(
+    r"\s*(\w+)", lambda code: chr(int(code[1], 16)), f"[{_LATER_LETTERS}{_LATER_DIGITS}]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # Larger chunks share more words and more steps of the queue, but need some 40 times their size.
 _CHUNK_BYTES = 3 << 20
 
@@ -46,8 +61,9 @@ def encode_texts(
     """Add `ids` and `n_tokens`: each match of `pattern` in the whole text, encoded on its own.
 
     There are no special tokens. A null or empty text has no ids. Of equal pairs, the leftmost is
-    merged first. Every row is encoded by itself, repeated ones too, and no rows give no rows.
-    Other columns pass through, nulls included, unless they have the name of a new one.
+    merged first. Letters and digits are those of Unicode 16.0. Every row is encoded by itself,
+    repeated ones too, and no rows give no rows. Other columns pass through, nulls included, unless
+    they have the name of a new one.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -57,7 +73,7 @@ def encode_texts(
     merger = per_worker(docs.sparkSession, Merger, dict(ranks))
 
     def split_and_merge(texts: pa.Array) -> pa.Array:
-        matches = pa.array(map(splitter.findall, texts.to_numpy(False)), pa.list_(pa.string()))
+        matches = split_texts(texts, splitter)
         pieces = matches.values.dictionary_encode()
         return _gather(merger().encode(pieces.dictionary), pieces.indices, matches.offsets)
 
@@ -91,6 +107,18 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
     return with_computed(rows, decode, "decoded binary", named(ids))
 
 
+def split_texts(texts: pa.Array, splitter: regex.Pattern) -> pa.ListArray:
+    """The matches of `splitter` in each text, with the letters and digits of Unicode 16.0."""
+
+    def split_masked(text: str) -> list[str]:
+        masked = regex.sub(_LATER, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+    has_later = pc.any(pc.match_substring_regex(texts, _LATER)).as_py()
+    split = split_masked if has_later else splitter.findall
+    return pa.array(map(split, texts.to_numpy(False)), pa.list_(pa.string()))
+
+
 def encode_by_word(column: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The packed ids of texts, from `encode` of just their distinct words.
 

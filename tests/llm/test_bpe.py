@@ -5,9 +5,17 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
-from scanledger.llm.bpe import SPLIT_PATTERN, Merger, decode_ids, encode_texts, read_ranks
+from scanledger.llm.bpe import (
+    SPLIT_PATTERN,
+    Merger,
+    decode_ids,
+    encode_texts,
+    read_ranks,
+    split_texts,
+)
 from scanledger.llm.frames import tokenizer_file
 from scanledger.llm.queries import MULTILINGUAL_RANKS, token_round_trip
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -29,7 +37,8 @@ def test_odd_long_and_repeated_texts_match_the_library_and_come_back(spark, rank
     draw = random.Random(0)
     noise = ["".join(draw.choices(" \n\t's1é😀.\u00a0\u2003—", k=40)) for _ in range(200)]
     unbroken = prose(0, 20_000).replace(" ", "")
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, "a" * 100_001, " " * 5_000 + "x", unbroken]
+    recent = "\ua7ce's \U000323b0're 1\U00011de0'll"
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, "a" * 100_001, " " * 5_000 + "x", unbroken, recent]
     docs = documents(spark, texts, clashing=["ids", "N_TOKENS", "decoded"])
     rows = in_order(decode_ids(encode_texts(docs, ranks, pattern), ranks))
     assert [row.ids for row in rows] == list(map(library_encoder(ranks, pattern), texts))
@@ -37,6 +46,15 @@ def test_odd_long_and_repeated_texts_match_the_library_and_come_back(spark, rank
     assert all(4 * row.n_tokens == len(row.ids) for row in rows)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_the_library_does(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ids = library_encoder({bytes([byte]): byte for byte in range(256)}, kind)(everything)
+    expected = np.frombuffer(ids, "<u4").astype(np.uint8).tobytes().decode()
+    found = split_texts(pa.array([everything]), regex.compile(kind)).values.to_pylist()
+    assert not set(found) ^ set(expected)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_merges_in_rank_order_even_if_tokens_rank_before_their_parts(seed):
     draw = random.Random(seed)
