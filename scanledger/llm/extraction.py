@@ -24,6 +24,9 @@ SMOOTHING_LINES = 1.0
 ARTICLE_WEIGHT = 4
 MAX_LINK_SHARE = 0.7
 
+# Between a title and its region, a shorter line that is no paragraph is a button or a byline.
+MIN_LEAD_CHARS = 40
+
 # HTML elements by what they mean for the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -35,7 +38,8 @@ UNSEEN = set(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-PROSE = set("h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"p", "pre"}
 PARTS = PROSE | set("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
 LANDMARKS = set("aside dialog footer menu nav".split())
 PAGE = {"", "html", "body"}
@@ -53,14 +57,21 @@ CLOSED_BY_SIBLING = {
 ARTICLE_NAMES = set("article entry post story".split())
 HEADERS = set("banner header masthead topbar".split())
 FURNITURE = set(
-    """ad ads advert advertisement adverts alert alertdialog aside breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer form gdpr menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert alertdialog aside breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus footer form gdpr menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo related replies reply respond search share sharing sidebar social
+    sponsor sponsored subscribe toolbar widget""".split()
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|tag|category)-\S+|\bcomments-(?:open|closed)")
+_GENERATED_NAMES = re.compile(r"(?<=[0-9])[a-z]+")
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ responses?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SMOOTHING_LINES) ** 2)
@@ -95,19 +106,7 @@ def main_text(html: str) -> str:
         votes[lines[index].block.region] += masses[index]
     if not votes:
         return ""
-    best = max(votes, key=votes.get)
-    wanted = np.zeros(len(lines), bool)
-    for region in votes:
-        if region.is_like(best):
-            wanted[region.first : region.end] = True
-    if best.tag in PAGE:
-        # No element encloses the content, so only paragraphs are let in without being dense.
-        wanted &= [
-            line.block.region is best and (is_dense or line.block.tag in PROSE)
-            for line, is_dense in zip(lines, dense)
-        ]
-    elif not best.has_title and (before := wanted.argmax() - 1) >= 0:
-        wanted[before] = lines[before].block.tag == "h1"
+    wanted = _content(lines, dense, votes)
     return "\n".join(line.text for line, keep in zip(lines, wanted) if keep and line.is_prose())
 
 
@@ -126,6 +125,30 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[separation.argmax() + 1]
 
 
+def _content(lines: list[_Line], dense: np.ndarray, votes: Counter[_Element]) -> np.ndarray:
+    """The lines of the region with the most votes, of its further sections, and of its lead."""
+    best, regions = max(votes, key=votes.get), set(votes)
+    is_paragraph = np.array([line.block.tag in PROSE for line in lines])
+    if best.tag in PAGE:
+        # No element encloses the content, so only paragraphs are let in without being dense.
+        return (dense | is_paragraph) & [line.block.region is best for line in lines]
+    titles = (at for at in reversed(range(best.first)) if lines[at].is_title_of(best))
+    title = None if best.has_title else next(titles, None)
+    if title is not None and best.tag == "section":
+        regions = {line.block.region for line in lines[title:]}
+    wanted = np.zeros(len(lines), bool)
+    for region in regions:
+        if region.is_like(best):
+            wanted[region.first : region.end] = True
+    first = wanted.argmax()
+    if title is not None:
+        is_lead = is_paragraph | (dense & [len(line.text) >= MIN_LEAD_CHARS for line in lines])
+        wanted[title:first] = is_lead[title:first]
+    elif first and not best.has_title:
+        wanted[first - 1] = lines[first - 1].block.tag == "h1"
+    return wanted
+
+
 class _Element:
     """An element of the page, and the lines `first` to `end - 1` that it holds."""
 
@@ -135,7 +158,9 @@ class _Element:
         self.names = {tag}
         self.unseen = tag in UNSEEN or bool(parent and parent.unseen)
         if attributes and tag not in PAGE:
-            names = f"{self.style} {attributes.get('id')} {attributes.get('role')}"
+            # The id of a heading is made from its words, and says nothing of its role.
+            own_id = "" if tag in HEADINGS else attributes.get("id")
+            names = _GENERATED_NAMES.sub("", f"{self.style} {own_id} {attributes.get('role')}")
             self.names.update(map(str.lower, _NAME_WORDS.findall(_LAYOUT_NAMES.sub("", names))))
             self.unseen |= "hidden" in attributes
             self.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -150,6 +175,13 @@ class _Element:
         self.parent.holds_article |= self.holds_article
         self.parent.has_title |= self.has_title and self.tag not in LANDMARKS
 
+    def head_comments(self) -> None:
+        """Mark this heading as that of reader comments, with the containers that it opens."""
+        element = self
+        while element.first == self.first and element.tag not in PAGE:
+            element.names.add("comments")
+            element = element.parent
+
     def place(self) -> None:
         """Once the page is read and the parent is placed, settle what this element belongs to."""
         parent = self.parent
@@ -181,10 +213,21 @@ class _Line:
     link_share: float
     n_tags: int
     block: _Element
+    holders: list[_Element]  # The innermost element around each piece of its text.
 
     def is_prose(self) -> bool:
-        is_menu = self.link_share > MAX_LINK_SHARE and self.block.tag not in PROSE
-        return not (self.block.is_furniture or is_menu)
+        if self.block.tag in PROSE:
+            return not self.block.is_furniture
+        is_furniture = all(holder.is_furniture for holder in self.holders)
+        return self.link_share <= MAX_LINK_SHARE and not is_furniture
+
+    def is_title_of(self, region: _Element) -> bool:
+        """Whether this is a title that shares a container or an article with `region`."""
+        block = self.block
+        if block.tag != "h1" or block.is_furniture:
+            return False
+        is_sibling = block.parent is region.parent and block.parent.tag not in PAGE
+        return is_sibling or (block.article is not None and block.article is region.article)
 
     def mass(self) -> float:
         """Its characters outside links, weighted by what the markup says about the line."""
@@ -203,6 +246,7 @@ class _LineReader(HTMLParser):
         self.current = _Element("", {}, None, 0)
         self.n_open: Counter[str] = Counter()
         self.pieces: list[str] = []
+        self.holders: list[_Element] = []
         self.link_chars = self.n_tags = 0
 
     def read(self, html: str) -> list[_Line]:
@@ -245,6 +289,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.current.unseen:
             self.pieces.append(data)
+            if not data.isspace():
+                self.holders.append(self.current)
             if self.current.is_link:
                 self.link_chars += len(data.strip())
 
@@ -261,7 +307,10 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                share = min(self.link_chars / len(text), 1.0)
-                self.lines.append(_Line(text, share, self.n_tags, self.current.block))
+                share, block = min(self.link_chars / len(text), 1.0), self.current.block
+                is_heading = block.tag in HEADINGS and block.first == len(self.lines)
+                if is_heading and _COMMENTS_HEADING.fullmatch(text):
+                    block.head_comments()
+                self.lines.append(_Line(text, share, self.n_tags, block, self.holders))
                 self.n_tags = 0
-            self.pieces, self.link_chars = [], 0
+            self.pieces, self.holders, self.link_chars = [], [], 0

@@ -38,6 +38,15 @@ LAYOUTS = {
     ),
     "blocks as divs": f"{LINKS}<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "line breaks": f"{LINKS}<div>{'<br><br/>'.join(BLOCKS)}</div>{LINKS}",
+    "lead apart": f"""{LINKS}<div><h1>{BLOCKS[0]}</h1><div>Print</div><div class="lead">
+        <p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><article><p>{BLOCKS[3]}<p>{BLOCKS[4]}</article></div>""",
+    "short last section": f"""{LINKS}<main><header><h1>{BLOCKS[0]}</h1></header><section>
+        <p>{BLOCKS[1]}<p>{BLOCKS[2]}<p>{BLOCKS[3]}</section><section>{LINKS}<p>{BLOCKS[4]}""",
+    "comments by heading": f"<div>{BODY}</div><div><h3>9 Comments</h3>{f'<p>{TALK}' * 9}</div>",
+    "comment list": f'<div>{BODY}<ol class="commentlist"><li><p>{TALK}</ol></div>',
+    "inline advert": f'<article>{BODY} <span class="advert"><b>Buy</b> now</span> </article>',
+    "generated names": "<article>" + BODY.replace("<p>", '<p class="c3ad91">'),
+    "heading as anchor": BODY.replace("<p>Short.</p>", '<h2 id="related-work">Short.</h2>'),
 }
 
 
