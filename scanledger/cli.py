@@ -8,9 +8,11 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from scanledger.codes import SiteCodes
 from scanledger.jobs import Job, all_jobs
 from scanledger.plans.marts import Outcome, exit_code
 from scanledger.run import Run
@@ -31,6 +33,13 @@ def _days_by_mart(text: str) -> dict[str, int]:
     return {name: int(days) for name, days in _pairs(text).items()}
 
 
+def _site_codes(path: str) -> SiteCodes:
+    try:
+        return SiteCodes.from_json(Path(path).read_text("utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # A job parameter's annotation -> how it is written on the command line. Parameters of other
 # types, such as functions, can be passed from Python only.
 OPTION_FORMS = {
@@ -74,6 +83,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if name == "run":
             command.add_argument("--as-of", type=_utc_time, help="the run's time (default: now)")
             command.add_argument("--centre-id", type=int, help=f"default: {Run.centre_id}")
+            command.add_argument(
+                "--site-codes", type=_site_codes, metavar="JSON_FILE", help="the site's code lists"
+            )
             command.add_argument(
                 "--utc-offset",
                 type=lambda text: timedelta(hours=float(text)),
@@ -93,7 +105,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, data_dir, output = options.pop("job"), options.pop("data"), options.pop("output", None)
     if "run" in inspect.signature(job).parameters:
         options.setdefault("as_of", datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
-        given = [name for name in ("as_of", "utc_offset", "centre_id") if name in options]
+        given = options.keys() & {"as_of", "utc_offset", "centre_id", "site_codes"}
         options["run"] = Run(**{name: options.pop(name) for name in given})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

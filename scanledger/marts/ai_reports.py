@@ -22,7 +22,6 @@ ABNORMAL = "0"
 
 # Service levels: since when they apply, and the delay from which a model's result is late.
 MONITORED_SINCE = datetime(2025, 9, 1)
-FAST_MODELS = (1099, 1150, 1181, 1182, 1185, 1186, 1187, 1190, 1253)
 FAST_MODEL_SECONDS = 180
 OTHER_MODEL_SECONDS = 390
 
@@ -92,7 +91,10 @@ def study_verdicts(ai_reports: DataFrame, studies: DataFrame | None = None) -> D
 
 
 def assess_results(
-    ai_reports: DataFrame, since: datetime | None = None, studies: DataFrame | None = None
+    ai_reports: DataFrame,
+    run: Run,
+    since: datetime | None = None,
+    studies: DataFrame | None = None,
 ) -> DataFrame:
     """Per study and model: the verdict, and whether the result `failed` or was `late`.
 
@@ -103,7 +105,7 @@ def assess_results(
     failed = F.col("payload_missing") | F.isnotnull("error_text")
     ready_at = F.min(F.when(monitored, F.col("ready_at")))
     finished_at = F.max(F.when(monitored, F.greatest("sent_at", "latest_image_at")))
-    is_fast = F.col("model_id").isin(*FAST_MODELS)
+    is_fast = F.col("model_id").isin(list(run.site_codes.fast_models))
     allowed = F.when(is_fast, FAST_MODEL_SECONDS).otherwise(OTHER_MODEL_SECONDS)
     return (
         production_reports(ai_reports, studies)
@@ -118,10 +120,10 @@ def assess_results(
     )
 
 
-def assess_studies(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
+def assess_studies(ai_reports: DataFrame, run: Run, studies: DataFrame | None = None) -> DataFrame:
     """Per `study_uid`, from one parse: the verdict, and whether any model failed or came late."""
     return (
-        assess_results(ai_reports, MONITORED_SINCE, studies)
+        assess_results(ai_reports, run, MONITORED_SINCE, studies)
         .groupBy("study_uid")
         .agg(
             F.min("norma_value").alias("norma_value"),
@@ -135,7 +137,7 @@ def assess_studies(ai_reports: DataFrame, studies: DataFrame | None = None) -> D
 def rate_models(ai_reports: DataFrame, run: Run) -> DataFrame:
     """Per model and month in which studies reached it: how many of them failed or came late."""
     return (
-        assess_results(ai_reports)
+        assess_results(ai_reports, run)
         .groupBy("model_id", month_start(run.local_day("ready_at")).alias("month_start"))
         .agg(
             F.count("*").alias("studies"),
@@ -162,9 +164,9 @@ def ai_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_verdicts(read_table(spark, data_dir, "ai_reports"))
 
 
-def ai_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ai_defects(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
     """List the studies for which an AI model failed or missed its time limit."""
-    studies = assess_studies(read_table(spark, data_dir, "ai_reports"))
+    studies = assess_studies(read_table(spark, data_dir, "ai_reports"), run)
     return studies.where(has_defect()).drop("norma_value")
 
 

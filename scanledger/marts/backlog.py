@@ -145,7 +145,7 @@ def take_snapshot(
         .join(assigned.select(*STUDY, "task_list_fio"), STUDY, "left")
         .withColumn("conduct_day", run.local_day("conduct_date"))
     )
-    snapshot = with_benefit(studies, benefits).select(
+    snapshot = with_benefit(studies, benefits, run).select(
         *STUDY,
         *_EXAM_COLUMNS,
         "last_author",

@@ -27,8 +27,7 @@ from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import RESULT_TYPE, SIGNED_AT, read_tables
 
-# The benefits that are tracked, and the statuses that mark the patient and the benefit as active.
-BENEFIT_CODES = ("940", "941")
+# The statuses that mark the patient and the benefit as active.
 ACTIVE_PATIENT = "11"
 ACTIVE_BENEFIT = "4"
 OPEN_END = date(2099, 12, 31)
@@ -48,10 +47,12 @@ _COHORT_CONCLUSION_COLUMNS = (
 )
 
 
-def with_benefit(rows: DataFrame, benefits: DataFrame, patient: str = "patient_id") -> DataFrame:
-    """Add the `benefit` that the patient held on `conduct_day`, and its `benefit_start`."""
+def with_benefit(
+    rows: DataFrame, benefits: DataFrame, run: Run, patient: str = "patient_id"
+) -> DataFrame:
+    """Add the tracked `benefit` that the patient held on `conduct_day`, and its `benefit_start`."""
     periods = benefits.where(
-        F.col("benefit_code").isin(*BENEFIT_CODES)
+        F.col("benefit_code").isin(list(run.site_codes.benefits))
         & (F.col("patient_status_id") == ACTIVE_PATIENT)
         & (F.col("status_llo_id") == ACTIVE_BENEFIT)
     ).select(
@@ -86,7 +87,7 @@ def select_cohort(
     exams, study_tasks = (restrict(rows, recent, STUDY) for rows in (exams, study_tasks))
     examined = exam_facts(exams, "patient_id", "patient_age", "assignment_mu_id")
     rows = lookup(recent, examined.withColumnRenamed("patient_id", "exam_patient"), STUDY, "inner")
-    entitled = with_benefit(rows, benefits, "exam_patient").where(F.isnotnull("benefit"))
+    entitled = with_benefit(rows, benefits, run, "exam_patient").where(F.isnotnull("benefit"))
 
     studies = first_per_key(entitled, STUDY, _COHORT_CONCLUSION_COLUMNS)
     studies = studies.join(task_state(study_tasks), STUDY, "left")
@@ -113,7 +114,7 @@ def exam_benefits(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN)
     visits = study_rows(exams).select(
         *STUDY, "patient_id", run.local_day("conduct_date").alias("conduct_day")
     )
-    return with_benefit(visits.distinct(), benefits)
+    return with_benefit(visits.distinct(), benefits, run)
 
 
 def benefit_cohort(

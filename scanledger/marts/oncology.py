@@ -15,9 +15,8 @@ from scanledger.sinks.loads import replace_all
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import read_tables
 
-# An oncology unit has the marker in its name, or is one of the listed centres.
+# An oncology unit has the marker in its name, or is one of the site's listed centres.
 ONCOLOGY_MARKER = "ONCO"
-ONCOLOGY_CENTRES = ("Zurmal Blood Centre", "Fenlup Tumour Centre")
 TRACKED_SINCE = date(2024, 1, 1)
 DEFAULT_PAYER = "insurance"
 
@@ -26,11 +25,11 @@ def count_oncology_exams(
     exams: DataFrame, conclusions: DataFrame, run: Run, start: date = TRACKED_SINCE
 ) -> DataFrame:
     """Distinct accessions per day, referrer, device and procedure. No age counts as a child."""
-    referrer = F.col("assignment_mu_name")
+    referrer, centres = F.col("assignment_mu_name"), list(run.site_codes.oncology_centres)
     referred = exams.where(
         F.isnotnull("ae_title")
         & run.since("conduct_date", start)
-        & (referrer.contains(ONCOLOGY_MARKER) | referrer.isin(*ONCOLOGY_CENTRES))
+        & (referrer.contains(ONCOLOGY_MARKER) | referrer.isin(centres))
     )
     concluded = conclusions.where(non_empty("study_uid"))
     is_adult = F.col("patient_age") >= ADULT_AGE
@@ -55,10 +54,15 @@ def count_oncology_exams(
 
 
 def oncology_referrals(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    start: date = TRACKED_SINCE,
 ) -> DataFrame:
-    """Rebuild the oncology mart in full, since an exam of any age may get its conclusion."""
-    rows = count_oncology_exams(*read_tables(spark, data_dir, "exams", "conclusions"), run)
+    """Rebuild the oncology mart from `start` on, since even an old exam may get its conclusion."""
+    rows = count_oncology_exams(*read_tables(spark, data_dir, "exams", "conclusions"), run, start)
     mart = Warehouse(spark, target).whole("oncology_referrals")
     replace_all(mart, rows)
     return mart.read(rows.schema)

@@ -34,8 +34,7 @@ from scanledger.sources.tables import (
     read_tables,
 )
 
-# Screening procedures, which earn less when the AI has already found them normal.
-SCREENING_CODES = ("33", "34", "427")
+# What a screening earns when the AI has already found it normal, and a study without a tariff.
 NORMAL_SCREENING_UNITS = Decimal("0.30")
 UNPRICED_UNITS = Decimal("1.00")
 
@@ -55,11 +54,11 @@ CONCLUSION_DIMENSIONS = (
 )
 
 
-def price(studies: DataFrame, tariffs: DataFrame) -> DataFrame:
+def price(studies: DataFrame, tariffs: DataFrame, run: Run) -> DataFrame:
     """Add the service and `coefficient` of the tariff in force on each study's `doc_date`."""
     last_day = F.coalesce(F.date_sub("valid_to", 1), F.lit(date.max))
     versions = tariffs.withColumn("last_day", last_day).drop("valid_to")
-    is_screening = F.col("diagnostic_code").isin(*SCREENING_CODES)
+    is_screening = F.col("diagnostic_code").isin(list(run.site_codes.screenings))
     coefficient = F.coalesce(
         F.when(is_screening & (F.col("norma_value") == NORMAL), NORMAL_SCREENING_UNITS),
         "coefficient",
@@ -81,7 +80,7 @@ def price_first_conclusions(
         STUDY,
         [SIGNED_AT, "diagnostic_code", AUTHOR_ID, "study_uid"],
     ).withColumn("doc_date", run.local_day(SIGNED_AT))
-    return price(lookup(studies, study_verdicts(ai_reports), ["study_uid"]), tariffs).select(
+    return price(lookup(studies, study_verdicts(ai_reports), ["study_uid"]), tariffs, run).select(
         *STUDY,
         "doc_date",
         "diagnostic_code",
@@ -131,7 +130,7 @@ def summarise_workload(
         .withColumn("doc_date", run.local_day(SIGNED_AT))
     )
     return (
-        price(lookup(studies, assess_studies(ai_reports, recent), ["study_uid"]), tariffs)
+        price(lookup(studies, assess_studies(ai_reports, run, recent), ["study_uid"]), tariffs, run)
         .groupBy(
             "doc_date",
             *CONCLUSION_DIMENSIONS,

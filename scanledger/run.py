@@ -9,6 +9,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scanledger.codes import SiteCodes
 from scanledger.functions.columns import ColumnOrName, as_column
 from scanledger.functions.times import DAY, EPOCH, instant
 
@@ -27,11 +28,13 @@ class Run:
         as_of: the time of the run, in UTC.
         utc_offset: local time minus UTC.
         centre_id: the facility id of the reading centre.
+        site_codes: the code lists that several marts share.
     """
 
     as_of: datetime
     utc_offset: timedelta = timedelta(hours=3)
     centre_id: int = 770000000001
+    site_codes: SiteCodes = SiteCodes()
 
     @property
     def today(self) -> date:
