@@ -15,7 +15,7 @@ from scanledger.marts.benefits import with_benefit
 from scanledger.marts.personnel import assignees
 from scanledger.marts.studies import DONE, STUDY, WITHDRAWN, exam_facts, study_rows, task_state
 from scanledger.operators.aggregates import duration_stats, open_per_day
-from scanledger.operators.joins import attach_total, flag_matches, lookup, restrict
+from scanledger.operators.joins import KeyFilter, attach_total, flag_matches, lookup
 from scanledger.operators.ranking import first_per_key, rank_snapshots
 from scanledger.operators.shaping import LOAD_TIME, stamp
 from scanledger.registers.defects import (
@@ -85,7 +85,8 @@ def trauma_workflows(
         .distinct()
     )
     procedures = (
-        restrict(exams.where(~F.col("research_id").isin(list(exempt))), devices, STUDY)
+        KeyFilter(devices, STUDY)
+        .sift(exams.where(~F.col("research_id").isin(list(exempt))))
         .select(*STUDY, "research_id")
         .distinct()
     )
@@ -106,14 +107,19 @@ def waiting_studies(
     run: Run,
     start: date = TRACKED_SINCE,
     exempt: Sequence[int] = SCREENING_PROCEDURES,
+    open_studies: KeyFilter | None = None,
 ) -> DataFrame:
-    """One row per unfinished study with its task state, less trauma cases and withdrawn studies."""
+    """One row per unfinished study with its task state, less trauma cases and withdrawn studies.
+
+    A caller that already has the filter of the unfinished studies passes it as `open_studies`.
+    """
     unfinished = unfinished_exams(exams, run, start)
+    open_studies = open_studies or KeyFilter(unfinished, STUDY)
     trauma = trauma_workflows(exams, study_tasks, run, exempt)
     ours = lookup(unfinished, trauma, trauma.columns, "left_anti")
     return (
         first_per_key(ours, STUDY, [*_EXAM_COLUMNS, *_EXAM_DETAILS])
-        .join(task_state(restrict(study_tasks, unfinished, STUDY)), STUDY, "left")
+        .join(task_state(open_studies.sift(study_tasks)), STUDY, "left")
         .where(~is_true("is_trauma") & ~F.col("queue_action").eqNullSafe(WITHDRAWN))
     )
 
@@ -134,17 +140,19 @@ def take_snapshot(
     `meta_load_date` is the newest exam in the snapshot, and so tells how fresh the source was.
     """
     unfinished = unfinished_exams(exams, run, start)
+    open_studies = KeyFilter(unfinished, STUDY)
     last_authors = first_per_key(
-        restrict(conclusions, unfinished, STUDY), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
+        open_studies.sift(conclusions), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
     ).select(*STUDY, F.col(AUTHOR_NAME).alias("last_author"))
-    orders = restrict(exams, unfinished, STUDY)
-    assigned = assignees(restrict(study_tasks, orders, ["assignment_id"]), orders, staff)
+    orders = open_studies.sift(exams)
+    assigned = assignees(KeyFilter(orders, ["assignment_id"]).sift(study_tasks), orders, staff)
     studies = (
-        waiting_studies(exams, study_tasks, run, start, exempt)
+        waiting_studies(exams, study_tasks, run, start, exempt, open_studies)
         .join(last_authors, STUDY, "left")
         .join(assigned.select(*STUDY, "task_list_fio"), STUDY, "left")
         .withColumn("conduct_day", run.local_day("conduct_date"))
     )
+    benefits = KeyFilter(unfinished, ["patient_id"]).sift(benefits)
     snapshot = with_benefit(studies, benefits, run).select(
         *STUDY,
         *_EXAM_COLUMNS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import seconds_between
 from scanledger.operators.aggregates import chain_in_time, roll_up
-from scanledger.operators.joins import lookup, restrict
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.temporal import nearest_join
 from scanledger.session import checkpoint
 from scanledger.sources.tables import AUTHOR_JOB, read_table
@@ -58,11 +58,12 @@ def with_nearest_event(
     """
     keys = ["patient_id", _JOB]
     readings = checkpoint(readings.withColumnRenamed(AUTHOR_JOB, _JOB))
-    events = checkpoint(restrict(event_history(status_changes, with_chain=False), readings, keys))
+    theirs = KeyFilter(readings, keys).sift(status_changes)
+    events = checkpoint(event_history(theirs, with_chain=False))
     matched = nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
     if with_chain:
         matched = checkpoint(matched.drop("status_chain"))
-        chosen = checkpoint(restrict(status_changes, matched, _EVENT))
+        chosen = checkpoint(KeyFilter(matched, _EVENT).sift(status_changes))
         matched = lookup(matched, event_history(chosen).select(*_EVENT, "status_chain"), _EVENT)
     return matched.withColumn("cnt_deferred", F.zeroifnull("cnt_deferred")).drop(_JOB)
 

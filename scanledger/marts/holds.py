@@ -10,7 +10,7 @@ from scanledger.functions.text import clean_comment, non_empty
 from scanledger.functions.times import newest_first
 from scanledger.marts.studies import STUDY, study_rows, task_state
 from scanledger.operators.aggregates import covered_seconds
-from scanledger.operators.joins import flag_matches, restrict
+from scanledger.operators.joins import KeyFilter, flag_matches
 from scanledger.registers.reshoots import read_uploads, study_numbers
 from scanledger.reports.organisations import first_exams
 from scanledger.run import DEFAULT_RUN, Run
@@ -34,12 +34,13 @@ def summarise_holds(
         first_by("comments", by_age, where=non_empty("comments")).alias("last_comment"),
     )
     spans = holds.withColumn("until", F.coalesce("ended_at", run.now))
-    queue = restrict(queue, holds, STUDY).withColumn("job_name", F.lit(None).cast("string"))
+    held = KeyFilter(holds, STUDY)
+    queue = held.sift(queue).withColumn("job_name", F.lit(None).cast("string"))
     state = F.when(F.col("all_ended"), "ended").when(F.col("is_reshot"), "reshot").otherwise("open")
     return (
         flag_matches(studies, reshoots, STUDY, "is_reshot")
         .join(covered_seconds(spans, STUDY, "created_at", "until"), STUDY, "left")
-        .join(first_exams(restrict(exams, holds, STUDY)), STUDY, "left")
+        .join(first_exams(held.sift(exams)), STUDY, "left")
         .join(task_state(queue), STUDY, "left")
         .select(
             *STUDY,

@@ -19,7 +19,7 @@ from scanledger.marts.studies import (
     turnaround_hours,
     turnaround_start,
 )
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
@@ -69,7 +69,7 @@ def find_overdue(
         run.on_days(SIGNED_AT, start, run.today)
     )
     late = (
-        lookup(signed, hold_ends(study_tasks), STUDY)
+        lookup(signed, hold_ends(KeyFilter(signed, STUDY).sift(study_tasks)), STUDY)
         .select(
             *STUDY,
             F.col(SIGNED_AT).alias("signed_at"),

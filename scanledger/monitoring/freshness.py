@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.times import instant, seconds_between
 from scanledger.marts.studies import STUDY, study_rows
 from scanledger.monitoring.load_log import load_events
-from scanledger.operators.joins import attach_total, lookup
+from scanledger.operators.joins import KeyFilter, attach_total, lookup
 from scanledger.operators.ranking import top_per_key
 from scanledger.operators.shaping import listed, stack
 from scanledger.run import DEFAULT_RUN, Run
@@ -42,7 +43,8 @@ def _recent_rows(
 
     recent_exams = exams.where(run.since("conduct_date", run.yesterday))
     # A conclusion is timed by each exam of its study. Counting first spares listing those pairs.
-    per_study = study_rows(conclusions).groupBy(*STUDY).agg(F.count("*").alias("rows"))
+    theirs = KeyFilter(recent_exams, STUDY).sift(study_rows(conclusions))
+    per_study = theirs.groupBy(*STUDY).agg(F.count("*").alias("rows"))
     concluded = lookup(recent_exams, per_study, STUDY, "inner")
     current_holds = feed(study_tasks, "hold").where(
         run.through("created_at", run.today)
@@ -58,10 +60,16 @@ def _recent_rows(
 
 
 def check_sources(
-    exams: DataFrame, conclusions: DataFrame, study_tasks: DataFrame, run: Run
+    exams: DataFrame,
+    conclusions: DataFrame,
+    study_tasks: DataFrame,
+    run: Run,
+    critical: Sequence[str] = CRITICAL_SOURCES,
 ) -> DataFrame:
     """One row per source of the backlog: how much recent data it has, and how new that is."""
     sources = _recent_rows(exams, conclusions, study_tasks, run)
+    if unknown := set(critical) - sources.keys():
+        raise ValueError(f"{min(unknown)} is none of the sources {', '.join(sources)}")
     by_time = checkpoint(
         stack(sources, "table_name").groupBy("table_name", "time").agg(F.sum("rows").alias("rows"))
     )
@@ -87,7 +95,7 @@ def check_sources(
         .join(totals.join(newest, "table_name"), "table_name", "left")
         .select(
             "table_name",
-            F.col("table_name").isin(*CRITICAL_SOURCES).alias("critical"),
+            F.col("table_name").isin(list(critical)).alias("critical"),
             F.zeroifnull("row_count").alias("row_count"),
             last_data.alias("last_data"),
             F.coalesce("second_newest", instant(NO_TIME)).alias("previous_data"),
@@ -146,11 +154,19 @@ def compare_with_loads(
 
 
 def source_health(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    critical: Sequence[str] = CRITICAL_SOURCES,
 ) -> DataFrame:
-    """Declare the backlog dashboard fit or unfit, and add the check to the health history."""
+    """Declare the backlog dashboard fit or unfit, and add the check to the health history.
+
+    It is unfit if one of the `critical` sources has nothing from today.
+    """
     tables = read_tables(spark, data_dir, "exams", "conclusions", "study_tasks")
-    checks = check_sources(*tables, run)
+    checks = check_sources(*tables, run, critical)
     append_snapshot(Warehouse(spark, target).by_run("source_health"), checks, run)
     return checks
 

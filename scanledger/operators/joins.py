@@ -1,4 +1,4 @@
-"""Equi-joins that keep their row count and tolerate hot keys."""
+"""Equi-joins that keep their row count and tolerate hot keys, and filters that spare them rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import ColumnOrName, as_column, is_true
-from scanledger.session import write_work_table
+from scanledger.functions.columns import ColumnOrName, as_column, computed_once, is_true
+from scanledger.session import estimated_bytes, is_broadcastable, size_setting, write_work_table
+
+# The largest Bloom filter that is sent to every task.
+FILTER_SIZE_SETTING = "spark.scanledger.maxFilterSize"
+DEFAULT_FILTER_SIZE = "32m"
+
+# With 16 bits a key, one stranger in 200 gets through. With 4, it is one in six.
+BITS_PER_KEY = 16
+LEAST_BITS_PER_KEY = 4
+
+_HASH = "_key_hash"
+_PAGE_WORDS = 4096
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,9 +40,75 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+class KeyFilter:
+    """The keys of a window or batch, worked out once, to cut any number of histories down to them.
+
+    The keys are held as 64-bit hashes, and their measured size decides how they reach the scans.
+    Few are broadcast. More go into a Bloom filter, which drops rows before any shuffle. Only keys
+    too many for the largest filter are joined by a shuffle of the whole history.
+
+    A key with a null in it matches nothing, unless `nulls_match`.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> None:
+        wanted = wanted.select(*keys)
+        self._fields, self._bloom = wanted.schema, None
+        if not nulls_match:
+            wanted = wanted.dropna()
+        self._hashes = wanted.select(self._hash().alias(_HASH)).distinct()
+        if not is_broadcastable(self._hashes):
+            self._hashes = write_work_table(self._hashes)
+            if not is_broadcastable(self._hashes):
+                self._bloom = _bloom_test(self._hashes)
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """All `rows` with a wanted key, and perhaps a few more. A key's rows stay or go together.
+
+        That is enough before a parse, a rank or a grouping whose result is joined by the key.
+        """
+        hashed = rows.withColumn(_HASH, computed_once(self._hash()))
+        if self._bloom is None:
+            return lookup(hashed, self._hashes, [_HASH], "left_semi").drop(_HASH)
+        return hashed.where(self._bloom).drop(_HASH)
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._fields))
+
+
+def _bloom_test(hashes: DataFrame) -> Column | None:
+    """Whether a row's hash may be among the stored `hashes`; None if no filter can hold them.
+
+    Each hash sets four bits of one 64-bit word. The filter is built in pages by ordinary
+    aggregation and reaches the tasks as a scalar subquery, so the test stays in generated code.
+    """
+    spark, n_keys = hashes.sparkSession, estimated_bytes(hashes) // 8
+    most_words = size_setting(spark, FILTER_SIZE_SETTING, DEFAULT_FILTER_SIZE) // 8
+    n_words = min(max(n_keys * BITS_PER_KEY // 64, _PAGE_WORDS), most_words)
+    if n_words * 64 <= n_keys * LEAST_BITS_PER_KEY:
+        return None
+
+    def in_order(place: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+
+    word = F.pmod(F.shiftright(_HASH, 24), F.lit(n_words))
+    places = (f"int(shiftright({_HASH}, {shift}) & 63)" for shift in range(0, 24, 6))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    pages = write_work_table(
+        hashes.select(word.alias("word"), bits.alias("bits"))
+        .union(spark.range(n_words).withColumn("bits", F.lit(0)))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.floor(F.col("word") / _PAGE_WORDS).alias("page"))
+        .agg(in_order("word", "bits").alias("words"))
+    )
+    words = pages.agg(F.flatten(in_order("page", "words"))).scalar()
+    return F.bitwise_not(F.get(words, word.cast("int"))).bitwiseAND(bits) == 0
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key `wanted` has, to spare all others a parse, a rank or a grouping."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    """Exactly the `rows` whose key `wanted` has. The others are not shuffled."""
+    sifted = KeyFilter(wanted, keys).sift(rows)
+    return lookup(sifted, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def filter_by_keys(

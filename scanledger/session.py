@@ -63,6 +63,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def size_setting(spark: SparkSession, name: str, default: str) -> int:
+    """The bytes that a setting such as `32m` stands for."""
+    parser = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return parser.byteStringAsBytes(spark.conf.get(name, default))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size with which Spark plans `rows`. For a stored table it is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether `rows` are within the size up to which Spark broadcasts a side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
