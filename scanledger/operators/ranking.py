@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import ColumnOrName
-from scanledger.functions.times import HOUR, MINUTE, floor_time
-from scanledger.operators.joins import lookup
+from scanledger.functions.times import HOUR, MINUTE, floor_time, hours_between
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.session import checkpoint, write_work_table
 
 
@@ -84,6 +85,59 @@ def newest_per_key(
     )
 
 
+def newest_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    time: str,
+    collapse: Callable[[DataFrame], DataFrame],
+    start: str,
+    limit: int,
+    rank: str,
+    now: Column,
+) -> DataFrame:
+    """`newest_per_key` of `collapse(rows)` by `start`, without collapsing all of history.
+
+    `collapse` makes one row, or none, of the rows that share `keys` and `member`, and its `start`
+    is the `time` of one of them. Counts of rows by age suggest how far back each key must reach.
+    The groups with a row in that reach are collapsed, from all their rows, and those that start in
+    it are the key's newest. A key that has too few of them reaches further in the next pass.
+
+    Ages are measured from `now` in ever longer steps, so old rows cost a scan and a few counters.
+    """
+    key = F.struct(*keys).alias("_key")
+
+    def age(column: str) -> Column:
+        return F.ceil(2 * F.log2(F.greatest(hours_between(column, now), F.lit(1)))).alias("_age")
+
+    aged = rows.select("*", key, age(time))
+    of_key = Window.partitionBy("_key")
+    counts = checkpoint(
+        aged.groupBy("_key", "_age")
+        .count()
+        .withColumn("_newer", F.sum("count").over(of_key.orderBy("_age")) - F.col("count"))
+        .withColumn("_total", F.sum("count").over(of_key))
+    )
+    wanted, found = limit + limit // 2, []
+    if counts.where(F.col("_total") > wanted).isEmpty():
+        ranked = collapse(rows).withColumn(rank, _row_number(keys, [F.desc(start), member]))
+        return ranked.where(F.col(rank) <= limit)
+
+    while not counts.isEmpty():
+        reach = write_work_table(counts.where(F.col("_newer") < wanted).select("_key", "_age"))
+        recent = KeyFilter(reach, reach.columns).sift(aged)
+        groups = collapse(KeyFilter(recent, [*keys, member], nulls_match=True).sift(rows))
+        in_reach = lookup(groups.select("*", key, age(start)), reach, reach.columns, "left_semi")
+        groups = write_work_table(in_reach)
+
+        full = groups.groupBy("_key").count().where(F.col("count") >= limit)
+        short = counts.where(F.col("_newer") >= wanted).join(full, "_key", "left_anti")
+        counts, wanted = write_work_table(counts.join(short, "_key", "left_semi")), 4 * wanted + 1
+        found.append(lookup(groups, counts.select("_key"), ["_key"], "left_anti"))
+    candidates = reduce(DataFrame.union, found).drop("_key", "_age")
+    return newest_per_key(candidates, keys, start, member, limit, rank)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
     """Number all rows from 1 in `order`, with a range-partitioned sort and per-range offsets."""
     ranged = checkpoint(

@@ -12,7 +12,7 @@ from scanledger.functions.formatting import format_duration
 from scanledger.functions.times import instant, seconds_between
 from scanledger.marts.studies import DONE, LONGEST_READING_SECONDS, read_at_centre, study_rows
 from scanledger.operators.aggregates import duration_stats
-from scanledger.operators.ranking import newest_per_key, number_rows
+from scanledger.operators.ranking import newest_groups, number_rows
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.session import checkpoint
@@ -41,15 +41,19 @@ DETAIL_COLUMNS = (
 )
 
 
+def timed_conclusions(conclusions: DataFrame) -> DataFrame:
+    """The finished conclusions that have both their times."""
+    is_timed = F.isnotnull(READ_START) & F.isnotnull(SIGNED_AT)
+    return study_rows(conclusions).where((F.col("assignment_status") == DONE) & is_timed)
+
+
 def collapse_readings(conclusions: DataFrame, *columns: str) -> DataFrame:
     """One reading per study and procedure, from its first opening to its first signature.
 
     Each of `columns` takes its least value. Readings that end before they start are clock errors.
     """
     return (
-        study_rows(conclusions)
-        .where(F.col("assignment_status") == DONE)
-        .where(F.isnotnull(READ_START) & F.isnotnull(SIGNED_AT))
+        timed_conclusions(conclusions)
         .withColumnRenamed(AUTHOR_NAME, "doctor_fio")
         .groupBy(CODE, "accession_number")
         .agg(
@@ -62,12 +66,17 @@ def collapse_readings(conclusions: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def typical_conclusions(conclusions: DataFrame, run: Run, skip_authors: Sequence[str]) -> DataFrame:
+    """The timed conclusions of the centre's real doctors."""
+    by_doctors = read_at_centre(conclusions, run).where(~F.col(AUTHOR_NAME).isin(*skip_authors))
+    return timed_conclusions(by_doctors)
+
+
 def typical_readings(
     conclusions: DataFrame, run: Run, skip_authors: Sequence[str], *columns: str
 ) -> DataFrame:
     """The centre's readings by real doctors, less those that were left open for hours."""
-    by_doctors = read_at_centre(conclusions, run).where(~F.col(AUTHOR_NAME).isin(*skip_authors))
-    readings = collapse_readings(by_doctors, *columns)
+    readings = collapse_readings(typical_conclusions(conclusions, run, skip_authors), *columns)
     return readings.where(F.col("duration_seconds") <= LONGEST_READING_SECONDS)
 
 
@@ -75,9 +84,16 @@ def sample_readings(
     conclusions: DataFrame, run: Run, size: int, skip_authors: Sequence[str]
 ) -> DataFrame:
     """The newest `size` typical readings of each procedure, numbered by `recency_rank`."""
-    readings = typical_readings(conclusions, run, skip_authors, *DETAIL_COLUMNS)
-    return newest_per_key(
-        readings, [CODE], "describe_start", "accession_number", size, rank="recency_rank"
+    return newest_groups(
+        typical_conclusions(conclusions, run, skip_authors),
+        keys=[CODE],
+        member="accession_number",
+        time=READ_START,
+        collapse=lambda rows: typical_readings(rows, run, skip_authors, *DETAIL_COLUMNS),
+        start="describe_start",
+        limit=size,
+        rank="recency_rank",
+        now=run.now,
     )
 
 
