@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,6 +29,26 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constant_array(values: Sequence[int] | Sequence[float] | Sequence[str]) -> Column:
+    """A literal array that is not empty, sent to the JVM in one call and not in one per value."""
+    separator, kind = f"<{uuid.uuid4().hex}>", {int: "long", float: "double", str: "string"}
+    texts = F.split(F.lit(separator.join(map(str, values))), separator)
+    return texts.cast(f"array<{kind[type(values[0])]}>")
+
+
+def count_up_to(ordered: Sequence[int] | Sequence[str], value: Column) -> Column:
+    """How many of the `ordered` constants are at most `value`, by binary search. 0 for a null."""
+    if not ordered:
+        return F.lit(0)
+
+    def advance(count: Column, step: Column) -> Column:
+        is_reached = F.get(constant_array(ordered), count + step - 1) <= value
+        return F.when(is_reached, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(len(ordered).bit_length()))]
+    return F.aggregate(constant_array(steps).cast("array<int>"), F.lit(0), advance)
+
+
 def sort_key(*values: ColumnOrName) -> Column:
     """One comparable value that orders by each of `values` ascending, with nulls last."""
     return F.struct(*(part for value in values for part in (F.isnull(value), value)))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanledger.operators.ranking import first_per_key
-from scanledger.sinks.loads import MAX_WRITES, compact
-from scanledger.sinks.table import KeyedTable
+from scanledger.sinks.loads import MAX_WRITES, compact, probe
+from scanledger.sinks.ranges import RangedTable
 
 
 @dataclass(frozen=True)
@@ -18,29 +19,34 @@ class ChangeLog:
     """Appends each batch of changes, where an upsert would rewrite every bucket that it touches.
 
     A key's row with the greatest `version` counts, unless its flag `deleted` is set. A bucket is
-    reduced to those rows once it holds more than `max_writes` batches, and when a stream ends.
+    reduced to those rows once it holds more than `max_writes` batches, before it is split, and on
+    request.
     """
 
-    table: KeyedTable
+    table: RangedTable
     version: Sequence[str]
     deleted: str | None = None
     max_writes: int = MAX_WRITES
 
     def add(self, changes: DataFrame) -> None:
         """Record one new row for each of some keys. Repeating this changes no current row."""
-        stored = self.table.partitions()
         if self.deleted:
+            stored = self.table.partitions()
             # A new bucket has nothing to delete, so one with a single write is always compact.
             is_stored = self.table.partition_value(changes).isin(sorted(stored))
             changes = changes.where(~F.col(self.deleted) | is_stored)
         self.table.append(changes)
-        compact(self.table, stored, self.current, self.max_writes)
+        compact(self.table, self.table.partitions(), self.current, self.max_writes)
 
     def current(self, rows: DataFrame) -> DataFrame:
         """Of `rows` read from the table, those that count."""
         newest = first_per_key(rows, self.table.layout_columns, [*map(F.desc, self.version)])
         return newest.where(~F.col(self.deleted)) if self.deleted else newest
 
+    def current_for(self, batch: DataFrame, schema: StructType) -> DataFrame:
+        """The rows that count for every key of `batch`, and perhaps for a few more."""
+        return self.current(probe(self.table, batch, self.table.layout_columns, schema))
+
     def compact(self) -> None:
         """Leave only the current rows in the table."""
         compact(self.table, self.table.partitions(), self.current, max_writes=1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanledger.functions.times import DAY, instant
-from scanledger.operators.joins import filter_by_keys
+from scanledger.operators.joins import KeyFilter, filter_by_keys
 from scanledger.operators.merging import loose_keys, missing_rows, newest_versions, override_rows
 from scanledger.operators.shaping import LOAD_TIME, no_rows, stamp
 from scanledger.run import Run
@@ -27,6 +27,12 @@ log = logging.getLogger(__name__)
 # A partition that is appended to is compacted once it holds the files of more writes than this.
 MAX_WRITES = 32
 
+# From the stored rows of some partitions and a batch to the rows that take their place.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# From the rows that have piled up in some partitions to those that still count.
+Condense = Callable[[DataFrame], DataFrame]
+
 
 def replace_all(table: Table, batch: DataFrame, keep_if_empty: bool = False) -> int:
     """Make `batch` the whole table, or with `keep_if_empty` do nothing if it has no rows."""
@@ -90,19 +96,15 @@ def append_log(table: Table, events: DataFrame, time: str, run: Run, keep: timed
     return replace_all(table, override_rows(kept, batch, events.columns))
 
 
-def merge(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> set[str]:
+def merge(table: Table, batch: DataFrame, keys: Sequence[str], combine: Combine) -> set[str]:
     """Rewrite the partitions that hold or receive a key of `batch` as `combine(stored, batch)`.
 
-    Returns those partitions.
+    Returns those partitions. Where the keys do not decide the partition, the whole table is scanned
+    for them; a `KeyIndex` spares that.
     """
     if not table.exists():
         table.overwrite(combine(no_rows(table.spark, batch.schema), batch))
-        return table.partitions()
+        return _split_oversized(table, table.partitions())
     with cached(batch):
         touched = table.partitions_of(batch)
         if not set(table.layout_columns) <= set(keys):
@@ -112,7 +114,14 @@ def merge(
             )
         if touched:
             table.overwrite(combine(table.read(partitions=touched), batch), also=touched)
-    return touched
+    return _split_oversized(table, touched)
+
+
+def _split_oversized(table: Table, partitions: set[str]) -> set[str]:
+    """Returns the partitions that hold the rows of `partitions` afterwards."""
+    others = table.partitions() - partitions
+    table.split(table.oversized(partitions))
+    return table.partitions() - others
 
 
 def upsert(
@@ -133,17 +142,13 @@ def upsert(
     merge(table, batch, keys, combine)
 
 
-def merge_newest(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str] = (LOAD_TIME,),
-    batch_wins_ties: bool = False,
-) -> set[str]:
-    """Keep each key's rows of the greatest `version`, whatever order the loads arrive in.
+def keep_newest(
+    keys: Sequence[str], version: Sequence[str] = (LOAD_TIME,), batch_wins_ties: bool = False
+) -> Combine:
+    """Keeps each key's rows of the greatest `version`, whatever order the loads arrive in.
 
     Null and '' are one key value. Where a stored row and a new one have the same version both
-    stay, unless they are equal or `batch_wins_ties` is set. Returns the rewritten partitions.
+    stay, unless they are equal or `batch_wins_ties` is set.
     """
     order = [*version, "_is_new"] if batch_wins_ties else version
 
@@ -153,7 +158,18 @@ def merge_newest(
         )
         return newest_versions(both, keys, order).drop("_is_new")
 
-    return merge(table, batch, keys, combine)
+    return combine
+
+
+def merge_newest(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (LOAD_TIME,),
+    batch_wins_ties: bool = False,
+) -> set[str]:
+    """`merge` by the rule of `keep_newest`. Returns the rewritten partitions."""
+    return merge(table, batch, keys, keep_newest(keys, version, batch_wins_ties))
 
 
 def repair_duplicates(
@@ -188,27 +204,55 @@ def repair_duplicates(
     return found
 
 
-def insert_missing(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
-    """Append the rows of `batch`, which has one per key, whose key is new. Returns their number."""
+def probe(table: Table, batch: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The stored rows of every key in `batch`, null being a value, and perhaps of a few more keys.
+
+    The layout narrows what is read, and a `KeyFilter` what comes out of the scan.
+    """
     if not table.exists():
-        return table.append(batch)
-    with cached(batch):
-        if set(table.layout_columns) <= set(keys):
-            known = table.rows_near(batch, batch.schema)
-        else:
-            known = table.read(batch.schema)
-        return table.append(missing_rows(batch, known, keys))
+        return no_rows(table.spark, schema)
+    is_placed_by_key = set(table.layout_columns) <= set(keys)
+    stored = table.rows_near(batch, schema) if is_placed_by_key else table.read(schema)
+    return KeyFilter(batch, keys, nulls_match=True).sift(stored)
+
+
+def insert_missing(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    condense: Condense | None = None,
+    max_writes: int = MAX_WRITES,
+) -> int:
+    """Append the rows of `batch`, which has one per key, whose key is new. Returns their number.
+
+    The partitions that it touches are then compacted where that is due.
+    """
+    if not table.exists():
+        added, touched = table.append(batch), table.partitions()
+    else:
+        with cached(batch):
+            touched = table.partitions_of(batch)
+            added = table.append(missing_rows(batch, probe(table, batch, keys, batch.schema), keys))
+    compact(table, touched, condense, max_writes)
+    return added
 
 
 def compact(
     table: Table,
     partitions: Collection[str],
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    condense: Condense | None = None,
     max_writes: int = MAX_WRITES,
 ) -> None:
-    """Rewrite, as `condense` of their rows, those `partitions` that hold too many appends."""
-    if crowded := {name for name in partitions if table.count_writes(name) > max_writes}:
-        table.overwrite(condense(table.read(partitions=crowded)), also=crowded)
+    """Rewrite, as `condense` of their rows, those `partitions` that hold too many appends.
+
+    One that has outgrown the table's limit is condensed too, and split if it is still large.
+    """
+    oversized = table.oversized(partitions)
+    limits = {name: 1 if condense and name in oversized else max_writes for name in partitions}
+    if crowded := {name for name in partitions if table.count_writes(name) > limits[name]}:
+        rows = table.read(partitions=crowded)
+        table.overwrite(condense(rows) if condense else rows, also=crowded)
+    table.split(oversized)
 
 
 def add_missing_columns(

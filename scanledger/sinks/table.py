@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 from scanledger.operators.merging import loose_keys
 from scanledger.operators.shaping import LOAD_TIME, listed, no_rows
 from scanledger.session import cached
+from scanledger.storage import list_names
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The stored partitions; none if the table is absent. Refuses any other kind of folder."""
-        names, prefix = self._list(self.path), f"{self.partition_column}="
+        names, prefix = list_names(self.spark, self.path), f"{self.partition_column}="
         foreign = [name for name in names if not name.startswith((prefix, "_", "."))]
         if foreign:
             raise ValueError(f"{self.path} is no table with {prefix} folders: it has {foreign[0]}")
@@ -64,9 +65,16 @@ class Table:
 
     def count_writes(self, partition: str) -> int:
         """How many writes have files in a partition. Spark puts a write's id in their names."""
-        names = "/".join(self._list(self._folder(partition)))
+        names = "/".join(list_names(self.spark, self._folder(partition)))
         return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", names)))
 
+    def oversized(self, partitions: Collection[str]) -> set[str]:
+        """Those of `partitions` that are due to be split. Only a `RangedTable` has any."""
+        return set()
+
+    def split(self, partitions: Collection[str]) -> None:
+        """Divide `partitions` into smaller ones, where the layout allows it."""
+
     def read(
         self, schema: StructType | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
@@ -161,12 +169,10 @@ class Table:
         """Those of `partitions` that may have rows."""
         return partitions
 
-    def _list(self, path: str) -> list[str]:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        file_system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not file_system.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(folder)]
+    def _is_emptied(self, partition: str) -> bool:
+        """The one file of an emptied partition was written on its own, which leaves a marker."""
+        names = list_names(self.spark, self._folder(partition))
+        return "_SUCCESS" in names and self.count_writes(partition) <= 1
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
@@ -204,23 +210,6 @@ class DatedTable(Table):
         return rows.where(wanted | F.isnull(self.day) if None in days else wanted)
 
 
-class KeyedTable(Table):
-    """A table spread over buckets by key, so that a small upsert rewrites only some of it."""
-
-    batches_span_partitions = True
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> None:
-        super().__init__(spark, path)
-        self.buckets = buckets
-        self.layout_columns = tuple(keys)
-        # With the count in the name, a table cannot be opened with another count by mistake.
-        self.partition_column = f"p_bucket_of_{buckets}"
-
-    def partition_value(self, rows: DataFrame) -> Column:
-        spread = F.xxhash64(*loose_keys(rows, self.layout_columns))
-        return F.pmod(spread, F.lit(self.buckets)).cast("string")
-
-
 class RunTable(Table):
     """A table with one partition per run, for snapshots and audit logs."""
 
@@ -234,10 +223,5 @@ class RunTable(Table):
         return f"{load_time:%Y%m%d%H%M%S}"
 
     def _in_use(self, partitions: set[str]) -> set[str]:
-        """Expired runs pile up. Their one file was written on its own, which leaves a marker."""
-        return {
-            partition
-            for partition in partitions
-            if "_SUCCESS" not in self._list(self._folder(partition))
-            or self.count_writes(partition) > 1
-        }
+        """Expired runs pile up, so they are not scanned."""
+        return {partition for partition in partitions if not self._is_emptied(partition)}

@@ -8,17 +8,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.operators.shaping import listed, stamp
 from scanledger.run import Run
-from scanledger.session import new_work_folder, prepare
+from scanledger.session import new_work_folder, prepare, size_setting
 from scanledger.sinks.exports import write_csv
-from scanledger.sinks.table import DatedTable, KeyedTable, RunTable, Table
+from scanledger.sinks.index import KEY, KeyIndex
+from scanledger.sinks.loads import replace_all
+from scanledger.sinks.parsed import ParsedFiles
+from scanledger.sinks.ranges import KeyedTable, SortedTable
+from scanledger.sinks.table import DatedTable, RunTable, Table
 
 log = logging.getLogger(__name__)
 
-# The number of buckets of tables that are upserted by key. It is fixed once they are created.
+# The number of buckets with which a keyed table starts. It must stay the same for a target.
 BUCKETS_SETTING = "spark.scanledger.buckets"
 DEFAULT_BUCKETS = 16
 
+# The size at which a partition of a keyed or sorted table splits. It may change at any time.
+SPLIT_SIZE_SETTING = "spark.scanledger.splitSize"
+DEFAULT_SPLIT_SIZE = "256m"
+
 
 class Warehouse:
     """Names the things below a target folder. Without one, a new work folder serves as a trial."""
@@ -35,7 +44,17 @@ class Warehouse:
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, buckets)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, buckets, self._split_size())
+
+    def sorted(self, name: str, key: str) -> SortedTable:
+        return SortedTable(self.spark, f"{self.folder}/{name}", key, self._split_size())
+
+    def index_of(self, table: Table, keys: Sequence[str]) -> KeyIndex:
+        entries = SortedTable(self.spark, f"{table.path}_keys", KEY, self._split_size())
+        return KeyIndex(table, keys, entries)
+
+    def parsed(self, name: str, keys: Sequence[str]) -> ParsedFiles:
+        return ParsedFiles(self.keyed(name, keys), self.whole(f"{name}_files"))
 
     def by_run(self, name: str) -> RunTable:
         return RunTable(self.spark, f"{self.folder}/{name}")
@@ -54,9 +73,19 @@ class Warehouse:
     ) -> str:
         """Write `rows` as CSV below `exports/<name>` and return the folder.
 
-        Every export gets a folder of its own, so none that was handed out is ever changed.
+        Every export gets a folder of its own, so none that was handed out is ever changed. Once it
+        is complete, the one-row table `current_exports/<name>` names it as the current `folder`.
         """
         folder = f"{self.folder}/exports/{name}/{run.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         write_csv(rows, folder, separator, by, order)
+        pointer = stamp(listed(self.spark, "folder", [folder]), run)
+        replace_all(self.whole(f"current_exports/{name}"), pointer)
         log.info("exported %s to %s", name, folder)
         return folder
+
+    def current_export(self, name: str) -> str:
+        """The folder of the last export of this name that was completed."""
+        return self.whole(f"current_exports/{name}").read().first().folder
+
+    def _split_size(self) -> int:
+        return size_setting(self.spark, SPLIT_SIZE_SETTING, DEFAULT_SPLIT_SIZE)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scanledger.operators.joins import restrict
 from scanledger.session import prepare
 
 SIGNED_AT = "assignment_result_doc_created_date"
@@ -79,6 +81,12 @@ SCHEMAS = {
 # By default a file stream skips a new file whose modification time is over a week old.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+# A number for a file's path, size and modification time, which changes when the file does.
+FILE_VERSION = "file_version"
+
+# So many files can be named in a scan's filter, which keeps Spark from opening any other.
+MAX_NAMED_FILES = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -98,6 +106,27 @@ def read_table_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return prepare(spark).read.parquet(table_path(data_dir, name))
 
 
+def list_table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `file_version` of each file of a source table, without opening any."""
+    files = prepare(spark).read.option("recursiveFileLookup", True).format("binaryFile")
+    return files.load(table_path(data_dir, name)).select(_file_version().alias(FILE_VERSION))
+
+
+def read_table_files(spark: SparkSession, data_dir: str, name: str, files: DataFrame) -> DataFrame:
+    """The rows in some `files` of `list_table_files`, each with its `file_version`."""
+    rows = read_table(spark, data_dir, name).withColumn(FILE_VERSION, _file_version())
+    versions = files.select(FILE_VERSION).take(MAX_NAMED_FILES + 1)
+    if len(versions) > MAX_NAMED_FILES:
+        return restrict(rows, files, [FILE_VERSION])
+    named = ", ".join(f"{version}L" for (version,) in versions)
+    return rows.where(f"{FILE_VERSION} IN ({named or 'NULL'})")
+
+
+def _file_version() -> Column:
+    details = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*(f"_metadata.{detail}" for detail in details))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that are about to be parsed, if they come from fewer files than there are cores.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scanledger.run import Run
 from scanledger.sinks import loads
 from scanledger.sinks.changes import ChangeLog
+from tests.support.costs import files
 from tests.support.tables import at, bag, frame
 
 
@@ -29,10 +30,6 @@ def failing(rows):
     return rows.repartition(3).withColumn("load", F.coalesce(failure, "load"))
 
 
-def files(table):
-    return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("p_*/*.parquet")}
-
-
 @pytest.mark.parametrize("period", ["day", "month"])
 def test_window_replaces_its_days_and_drops_the_missing(spark, warehouse, days, period):
     table = warehouse.dated("mart", "day", period)
@@ -243,3 +240,12 @@ def test_migration_fills_old_rows_only(spark, warehouse, old_ids):
     assert bag(table.read().select("id", "payer", "note")) == bag(
         [(old, "", None) for old in old_ids] + [(2, None, "new")]
     )
+
+
+def test_the_last_complete_export_is_the_current_one(warehouse, days):
+    run = Run(at("2026-07-01"))
+    folders = [warehouse.export("report", days(june(day)), run) for day in (1, 2)]
+    with pytest.raises(Exception, match="the source went away"):
+        warehouse.export("report", failing(days(june(12))), run)
+    assert warehouse.current_export("report") == folders[1] != folders[0]
+    assert "2026-06-01" in "".join(part.read_text() for part in Path(folders[0]).glob("*.csv"))
