@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -86,6 +87,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(
                 "--site-codes", type=_site_codes, metavar="JSON_FILE", help="the site's code lists"
             )
+            command.add_argument(
+                "--ai-monitored-since",
+                type=_utc_time,
+                metavar="TIME",
+                help=f"default: {Run.ai_monitored_since}",
+            )
             command.add_argument(
                 "--utc-offset",
                 type=lambda text: timedelta(hours=float(text)),
@@ -105,7 +112,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, data_dir, output = options.pop("job"), options.pop("data"), options.pop("output", None)
     if "run" in inspect.signature(job).parameters:
         options.setdefault("as_of", datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
-        given = options.keys() & {"as_of", "utc_offset", "centre_id", "site_codes"}
+        given = options.keys() & {field.name for field in fields(Run)}
         options["run"] = Run(**{name: options.pop(name) for name in given})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

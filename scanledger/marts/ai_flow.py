@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import non_empty
-from scanledger.marts.ai_reports import ABNORMAL, NORMAL, PRODUCTION_SOURCE, parse_reports
-from scanledger.operators.joins import restrict
+from scanledger.marts.ai_reports import ABNORMAL, NORMAL, PRODUCTION_SOURCE, read_sources
+from scanledger.operators.joins import KeyFilter
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_all, replace_window
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import READ_START, read_tables
+from scanledger.sources.tables import READ_START
 
 _UID = ["study_uid"]
 _SITE = ["device_type", "conduct_mo_name"]
@@ -23,7 +23,7 @@ _SITE = ["device_type", "conduct_mo_name"]
 
 def count_flow(
     exams: DataFrame,
-    ai_reports: DataFrame,
+    reports: DataFrame,
     conclusions: DataFrame,
     run: Run,
     start: date | None = None,
@@ -33,15 +33,15 @@ def count_flow(
     A study is a uid, and belongs to its first exam. An answer is a verdict without an error, and is
     in time if it was sent before the doctor first opened the study.
     """
-    exams, recent = exams.where(non_empty("study_uid") & F.isnotnull("conduct_date")), None
+    exams = exams.where(non_empty("study_uid") & F.isnotnull("conduct_date"))
     in_window = run.since("conduct_date", start) if start else F.lit(True)
     if start:
-        recent = exams.where(in_window)
-        exams, conclusions = (restrict(rows, recent, _UID) for rows in (exams, conclusions))
+        window = KeyFilter(exams.where(in_window), _UID)
+        exams, reports, conclusions = map(window.sift, (exams, reports, conclusions))
 
     is_answer = F.col("norma").isin(NORMAL, ABNORMAL) & F.isnull("error_text")
-    reports = (
-        parse_reports(ai_reports.where(F.col("app_source") == PRODUCTION_SOURCE), recent)
+    answers = (
+        reports.where(F.col("app_source") == PRODUCTION_SOURCE)
         .groupBy(*_UID)
         .agg(
             F.count_if(is_answer).alias("answers"),
@@ -53,7 +53,7 @@ def count_flow(
     return (
         first_per_key(exams, _UID, ["conduct_date", *_SITE])
         .where(in_window)
-        .join(reports, _UID, "left")
+        .join(answers, _UID, "left")
         .join(readings, _UID, "left")
         .groupBy(run.local_day("conduct_date").alias("conduct_day"), *_SITE)
         .agg(
@@ -75,8 +75,9 @@ def ai_study_flow(
     days: int = 4,
 ) -> DataFrame:
     """Refresh the AI study-flow mart for today and the `days` before; at first, all history."""
-    tables = read_tables(spark, data_dir, "exams", "ai_reports", "conclusions")
-    mart = Warehouse(spark, target).dated("ai_study_flow", "conduct_day", "month")
+    warehouse = Warehouse(spark, target)
+    tables = read_sources(spark, data_dir, ("exams", "ai_reports", "conclusions"), warehouse.folder)
+    mart = warehouse.dated("ai_study_flow", "conduct_day", "month")
     start = run.days_ago(days) if mart.exists() else None
     rows = count_flow(*tables, run, start)
     if start:

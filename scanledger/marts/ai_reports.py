@@ -1,30 +1,50 @@
-"""What the AI models reported: typed fields, one verdict per study, and failed or late results."""
+"""What the AI models reported: typed fields, one verdict per study, and failed or late results.
+
+Reports are JSON with neither a study nor a date outside it, so finding a window's reports means
+opening all of them. They are therefore parsed once, as their files arrive, into a table that is
+bucketed by study. Wherever a function takes `reports`, it means such parsed rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scanledger.functions.columns import ColumnOrName, as_column, computed_once, is_true
+from scanledger.functions.columns import is_true
 from scanledger.functions.parsing import ISO_TIME, parse_integer, parse_time
 from scanledger.functions.text import empty_to_null, null_to_empty
 from scanledger.functions.times import instant, month_start, seconds_between
-from scanledger.operators.joins import restrict
+from scanledger.operators.joins import KeyFilter
 from scanledger.run import DEFAULT_RUN, Run
+from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import with_json
-from scanledger.sources.tables import read_table, use_all_cores
+from scanledger.sources.tables import (
+    FILE_VERSION,
+    list_table_files,
+    read_table,
+    read_table_files,
+    use_all_cores,
+)
 
 PRODUCTION_SOURCE = "CDS"
 NORMAL = "1"
 ABNORMAL = "0"
 
-# Service levels: since when they apply, and the delay from which a model's result is late.
-MONITORED_SINCE = datetime(2025, 9, 1)
+# Service levels: the delay from which a model's result is late.
 FAST_MODEL_SECONDS = 180
 OTHER_MODEL_SECONDS = 390
 
+PARSED_REPORTS = "ai_report_fields"
+REPORT_SCHEMA = """
+    app_source string, payload_missing boolean, study_uid string, model_id int, norma string,
+    error_text string, ready_at timestamp_ntz, sent_at timestamp_ntz, latest_image_at timestamp_ntz
+"""
+
+_SOURCE = "ai_reports"
 _PAYLOAD = """struct<
     studyIUID: string, aiResult: struct<norma: string, modelId: string, error: string>>"""
 _TRACKING = """struct<
@@ -32,28 +52,18 @@ _TRACKING = """struct<
     pumReportLatestDicomInstanceTime: string>"""
 
 
-def parse_reports(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
-    """One typed row per report. A broken document gives nulls, never a failure.
+def parse_reports(ai_reports: DataFrame, *kept: str) -> DataFrame:
+    """One typed row per report, with its `kept` columns. A broken document gives nulls.
 
     A model that produced nothing leaves the payload `null`. Its study and model are then taken
     from the tracking document that the platform writes beside it.
-
-    With `studies`, only the reports on their `study_uid` are parsed in full and returned.
     """
     missing = F.col("raw_data").eqNullSafe("null")
 
-    def identity(in_payload: ColumnOrName, in_tracking: ColumnOrName) -> Column:
-        return F.when(missing, as_column(in_tracking)).otherwise(as_column(in_payload))
+    def identity(in_payload: str, in_tracking: str) -> Column:
+        return F.when(missing, F.col(in_tracking)).otherwise(F.col(in_payload))
 
-    reports = use_all_cores(ai_reports)
-    if studies is not None:
-        uid = identity(
-            F.from_json("raw_data", "studyIUID string")["studyIUID"],
-            F.from_json("computed_data", "studyUid string")["studyUid"],
-        )
-        named = reports.withColumn("study_uid", computed_once(uid))
-        reports = restrict(named, studies, ["study_uid"])
-    reports = with_json(reports, "payload", "raw_data", _PAYLOAD)
+    reports = with_json(use_all_cores(ai_reports), "payload", "raw_data", _PAYLOAD)
     reports = with_json(reports, "tracking", "computed_data", _TRACKING)
     model = identity("payload.aiResult.modelId", "tracking.modelId")
     return reports.select(
@@ -66,13 +76,64 @@ def parse_reports(ai_reports: DataFrame, studies: DataFrame | None = None) -> Da
         parse_time("tracking.pumStudyReadyForAiTime", ISO_TIME).alias("ready_at"),
         parse_time("tracking.pumReportSentTime", ISO_TIME).alias("sent_at"),
         parse_time("tracking.pumReportLatestDicomInstanceTime", ISO_TIME).alias("latest_image_at"),
+        *kept,
     )
 
 
-def production_reports(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
-    """The parsed reports that count: from production, for a known study that reached the model."""
-    reports = parse_reports(ai_reports.where(F.col("app_source") == PRODUCTION_SOURCE), studies)
-    return reports.where(F.isnotnull("study_uid") & F.isnotnull("ready_at"))
+def refresh_reports(warehouse: Warehouse, data_dir: str, afresh: bool = False) -> None:
+    """Bring the stored, parsed reports up to date. Only new and changed source files are opened."""
+    spark = warehouse.spark
+
+    def parse(files: DataFrame) -> DataFrame:
+        return parse_reports(read_table_files(spark, data_dir, _SOURCE, files), FILE_VERSION)
+
+    listing = list_table_files(spark, data_dir, _SOURCE)
+    warehouse.parsed(PARSED_REPORTS, ["study_uid"]).refresh(listing, parse, afresh)
+
+
+def read_reports(
+    spark: SparkSession, data_dir: str, target: str | None, as_stored: bool = False
+) -> DataFrame:
+    """All parsed reports: from their table in `target`, or without one straight from the source.
+
+    The table is refreshed first, unless it is to be taken `as_stored`. It has one writer at a time,
+    so jobs that run side by side take it so, after one refresh for all of them.
+    """
+    if target is None:
+        return parse_reports(read_table(spark, data_dir, _SOURCE))
+    warehouse = Warehouse(spark, target)
+    parsed = warehouse.parsed(PARSED_REPORTS, ["study_uid"])
+    if not as_stored:
+        refresh_reports(warehouse, data_dir)
+    elif not parsed.is_settled():
+        raise RuntimeError(f"{parsed.rows.path} is incomplete; run {PARSED_REPORTS} first")
+    return parsed.rows.read(StructType.fromDDL(REPORT_SCHEMA))
+
+
+def read_sources(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    target: str | None,
+    stored_reports: bool = False,
+) -> list[DataFrame]:
+    """The named source tables, with `read_reports` in place of the raw AI reports."""
+    return [
+        read_reports(spark, data_dir, target, stored_reports)
+        if name == _SOURCE
+        else read_table(spark, data_dir, name)
+        for name in names
+    ]
+
+
+def production_reports(reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
+    """The reports that count: from production, for a known study that reached the model.
+
+    Given `studies`, the reports on nearly every other `study_uid` are left out.
+    """
+    is_production = F.col("app_source") == PRODUCTION_SOURCE
+    counted = reports.where(is_production & F.isnotnull("study_uid") & F.isnotnull("ready_at"))
+    return counted if studies is None else KeyFilter(studies, ["study_uid"]).sift(counted)
 
 
 def _verdict() -> Column:
@@ -80,10 +141,10 @@ def _verdict() -> Column:
     return F.min(F.when(~F.col("payload_missing"), null_to_empty("norma"))).alias("norma_value")
 
 
-def study_verdicts(ai_reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
+def study_verdicts(reports: DataFrame, studies: DataFrame | None = None) -> DataFrame:
     """Per `study_uid` with a payload: its `norma_value` and its `report_count`."""
     return (
-        production_reports(ai_reports, studies)
+        production_reports(reports, studies)
         .where(~F.col("payload_missing"))
         .groupBy("study_uid")
         .agg(_verdict(), F.count("*").alias("report_count"))
@@ -91,7 +152,7 @@ def study_verdicts(ai_reports: DataFrame, studies: DataFrame | None = None) -> D
 
 
 def assess_results(
-    ai_reports: DataFrame,
+    reports: DataFrame,
     run: Run,
     since: datetime | None = None,
     studies: DataFrame | None = None,
@@ -108,7 +169,7 @@ def assess_results(
     is_fast = F.col("model_id").isin(list(run.site_codes.fast_models))
     allowed = F.when(is_fast, FAST_MODEL_SECONDS).otherwise(OTHER_MODEL_SECONDS)
     return (
-        production_reports(ai_reports, studies)
+        production_reports(reports, studies)
         .groupBy("study_uid", "model_id")
         .agg(
             _verdict(),
@@ -120,10 +181,10 @@ def assess_results(
     )
 
 
-def assess_studies(ai_reports: DataFrame, run: Run, studies: DataFrame | None = None) -> DataFrame:
-    """Per `study_uid`, from one parse: the verdict, and whether any model failed or came late."""
+def assess_studies(reports: DataFrame, run: Run, studies: DataFrame | None = None) -> DataFrame:
+    """Per `study_uid`: the verdict, and whether any model failed or came late."""
     return (
-        assess_results(ai_reports, run, MONITORED_SINCE, studies)
+        assess_results(reports, run, run.ai_monitored_since, studies)
         .groupBy("study_uid")
         .agg(
             F.min("norma_value").alias("norma_value"),
@@ -134,10 +195,10 @@ def assess_studies(ai_reports: DataFrame, run: Run, studies: DataFrame | None =
     )
 
 
-def rate_models(ai_reports: DataFrame, run: Run) -> DataFrame:
+def rate_models(reports: DataFrame, run: Run) -> DataFrame:
     """Per model and month in which studies reached it: how many of them failed or came late."""
     return (
-        assess_results(ai_reports, run)
+        assess_results(reports, run)
         .groupBy("model_id", month_start(run.local_day("ready_at")).alias("month_start"))
         .agg(
             F.count("*").alias("studies"),
@@ -154,24 +215,33 @@ def has_defect() -> Column:
     return is_true(F.col("has_failure") | F.col("has_late"))
 
 
-def ai_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the JSON of every AI report into typed columns, with times in UTC."""
-    return parse_reports(read_table(spark, data_dir, "ai_reports"))
+def ai_report_fields(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, afresh: bool = False
+) -> DataFrame:
+    """Turn the JSON of every AI report into typed columns, with times in UTC, and store them.
+
+    A later run parses only the files that are new or changed, or with `afresh` all of them.
+    """
+    warehouse = Warehouse(spark, target)
+    refresh_reports(warehouse, data_dir, afresh)
+    return read_reports(spark, data_dir, warehouse.folder, as_stored=True)
 
 
-def ai_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ai_verdicts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Give each study the single AI verdict that the marts use."""
-    return study_verdicts(read_table(spark, data_dir, "ai_reports"))
+    return study_verdicts(read_reports(spark, data_dir, target))
 
 
-def ai_defects(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
+def ai_defects(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """List the studies for which an AI model failed or missed its time limit."""
-    studies = assess_studies(read_table(spark, data_dir, "ai_reports"), run)
+    studies = assess_studies(read_reports(spark, data_dir, target), run)
     return studies.where(has_defect()).drop("norma_value")
 
 
 def ai_model_reliability(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Show for every month in history which AI models had failed and late results."""
-    return rate_models(read_table(spark, data_dir, "ai_reports"), run)
+    return rate_models(read_reports(spark, data_dir, target), run)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import distinct_list, is_true
 from scanledger.functions.text import empty_to_null, non_empty
 from scanledger.functions.times import minute_boundaries, month_start, on_dates, seconds_between
-from scanledger.marts.ai_reports import production_reports
+from scanledger.marts.ai_reports import production_reports, read_sources
 from scanledger.marts.studies import LONGEST_READING_SECONDS, STUDY
 from scanledger.marts.viewer import (
     ENLARGE_ACTION,
@@ -31,8 +30,7 @@ from scanledger.operators.aggregates import duration_stats
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Period, Run
 from scanledger.session import checkpoint
-from scanledger.sinks.loads import merge_newest, repair_duplicates
-from scanledger.sinks.table import Table
+from scanledger.sinks.loads import keep_newest, merge_newest, repair_duplicates
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import SIGNED_AT, read_tables
 
@@ -98,7 +96,7 @@ def _counted_events() -> dict[str, Column]:
 
 
 def measure_usage(
-    conclusions: DataFrame, ai_reports: DataFrame, viewer_log: DataFrame, run: Run, period: Period
+    conclusions: DataFrame, reports: DataFrame, viewer_log: DataFrame, run: Run, period: Period
 ) -> DataFrame:
     """One row per study signed in `period`, with its viewer events counted by kind and side."""
     first, last = period
@@ -118,7 +116,7 @@ def measure_usage(
         )
     )
     answers = (
-        production_reports(ai_reports, studies)
+        production_reports(reports, studies)
         .groupBy("study_uid")
         .agg(F.min("norma").alias("norma_value"))
     )
@@ -214,12 +212,6 @@ def compare_reading_times(conclusions: DataFrame, viewer_log: DataFrame, run: Ru
     )
 
 
-def _merge_and_audit(mart: Table, rows: DataFrame, keys: Sequence[str], full_audit: bool) -> None:
-    """Audit the partitions that this load has written, or with `full_audit` all of them."""
-    written = merge_newest(mart, rows, keys, batch_wins_ties=True)
-    repair_duplicates(mart, rows.schema, keys, partitions=None if full_audit else written)
-
-
 def ai_usage(
     spark: SparkSession,
     data_dir: str,
@@ -228,9 +220,15 @@ def ai_usage(
     run: Run = DEFAULT_RUN,
     days: int = 3,
     full_audit: bool = False,
+    stored_reports: bool = False,
 ) -> DataFrame:
-    """Refresh the per-study AI usage mart for the `days` signing days that ended yesterday."""
-    conclusions, *others = read_tables(spark, data_dir, "conclusions", "ai_reports", "viewer_log")
+    """Refresh the per-study AI usage mart for the `days` signing days that ended yesterday.
+
+    A study that is signed again moves to another day, and an index tells where it was. The days
+    that the load has written are audited for repeated studies, or with `full_audit` all days.
+    """
+    warehouse, names = Warehouse(spark, target), ("conclusions", "ai_reports", "viewer_log")
+    conclusions, *others = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
     period = (run.days_ago(days), run.yesterday)
     unlinked = assisted_conclusions(conclusions, run).where(
         run.on_days(SIGNED_AT, *period) & F.isnull(empty_to_null("study_uid"))
@@ -239,9 +237,12 @@ def ai_usage(
         log.warning("dropped %d studies without a uid, which no viewer event can name", dropped)
 
     rows = measure_usage(conclusions, *others, run, period)
-    mart = Warehouse(spark, target).dated("ai_usage", "doc_date")
-    dated = rows.withColumn("doc_date", run.local_day("conclusion_time"))
-    _merge_and_audit(mart, stamp(dated, run, period), ["study_uid"], full_audit)
+    mart, keys = warehouse.dated("ai_usage", "doc_date"), ["study_uid"]
+    batch = stamp(rows.withColumn("doc_date", run.local_day("conclusion_time")), run, period)
+    index = warehouse.index_of(mart, keys)
+    written = index.merge(batch, keep_newest(keys, batch_wins_ties=True))
+    if repair_duplicates(mart, batch.schema, keys, partitions=None if full_audit else written):
+        index.rebuild(batch.schema)
     return mart.read(rows.select(*USAGE_SUMMARY).schema)
 
 
@@ -264,7 +265,9 @@ def ai_model_usage(
     tables = read_tables(spark, data_dir, "conclusions", "viewer_log")
     rows = count_model_events(*tables, run, period, local_days)
     mart = Warehouse(spark, target).dated("ai_model_usage", "event_date")
-    _merge_and_audit(mart, stamp(rows, run, period), MODEL_USAGE_KEYS, full_audit)
+    batch, keys = stamp(rows, run, period), MODEL_USAGE_KEYS
+    written = merge_newest(mart, batch, keys, batch_wins_ties=True)
+    repair_duplicates(mart, batch.schema, keys, partitions=None if full_audit else written)
     return mart.read(rows.schema)
 
 

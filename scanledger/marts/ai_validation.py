@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.text import trim_space
 from scanledger.functions.times import month_start
-from scanledger.marts.ai_reports import ABNORMAL, NORMAL, production_reports, study_verdicts
+from scanledger.marts.ai_reports import (
+    ABNORMAL,
+    NORMAL,
+    production_reports,
+    read_sources,
+    study_verdicts,
+)
 from scanledger.marts.studies import STUDY, countable_conclusions
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
@@ -18,7 +24,7 @@ from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_all
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import AUTHOR_ID, AUTHOR_NAME, SIGNED_AT, read_tables
+from scanledger.sources.tables import AUTHOR_ID, AUTHOR_NAME, SIGNED_AT
 
 # Whether a doctor's entry reports a finding, from its verdict and impression. Null if unclear.
 VerdictRule = Callable[[Column, Column], Column]
@@ -56,11 +62,11 @@ def judged_studies(
     )
 
 
-def find_disagreements(studies: DataFrame, ai_reports: DataFrame, run: Run) -> DataFrame:
+def find_disagreements(studies: DataFrame, reports: DataFrame, run: Run) -> DataFrame:
     """The `judged_studies` in which just one of doctor and AI saw a finding."""
     doctor = F.col("doctor_abnormal")
     return (
-        lookup(studies, study_verdicts(ai_reports), ["study_uid"], "inner")
+        lookup(studies, study_verdicts(reports), ["study_uid"], "inner")
         .where(F.col("norma_value") == F.when(doctor, NORMAL).otherwise(ABNORMAL))
         .select(
             *STUDY,
@@ -76,13 +82,13 @@ def find_disagreements(studies: DataFrame, ai_reports: DataFrame, run: Run) -> D
     )
 
 
-def measure_accuracy(studies: DataFrame, ai_reports: DataFrame, run: Run) -> DataFrame:
+def measure_accuracy(studies: DataFrame, reports: DataFrame, run: Run) -> DataFrame:
     """Per model and signing month, and with a null month over all time: its agreement with doctors.
 
     A model calls a study abnormal if any of its reports on it does.
     """
     calls = (
-        production_reports(ai_reports)
+        production_reports(reports)
         .where(F.isnotnull("model_id") & F.col("norma").isin(NORMAL, ABNORMAL))
         .groupBy("study_uid", "model_id")
         .agg(F.bool_or(F.col("norma") == ABNORMAL).alias("ai_abnormal"))
@@ -129,11 +135,11 @@ def ai_doctor_disagreement(
     It covers all history, or the studies first signed from `start` on. `verdict_source` names the
     `rule` by which the doctor's entry was read.
     """
-    conclusions, ai_reports, verdicts = read_tables(spark, data_dir, *_SOURCES)
+    conclusions, reports, verdicts = read_sources(spark, data_dir, _SOURCES, target)
     studies = judged_studies(conclusions, verdicts, rule)
     if start:
         studies = studies.where(run.since("signed_at", start))
-    rows = find_disagreements(studies, ai_reports, run)
+    rows = find_disagreements(studies, reports, run)
     rows = rows.withColumn("verdict_source", F.lit(rule.__name__))
     mart = Warehouse(spark, target).whole("ai_doctor_disagreement")
     replace_all(mart, stamp(rows, run))
@@ -144,9 +150,10 @@ def ai_model_accuracy(
     spark: SparkSession,
     data_dir: str,
     *,
+    target: str | None = None,
     run: Run = DEFAULT_RUN,
     rule: VerdictRule = entered_verdict,
 ) -> DataFrame:
     """Rate each AI model against the doctors: sensitivity, specificity and Cohen's kappa."""
-    conclusions, ai_reports, verdicts = read_tables(spark, data_dir, *_SOURCES)
-    return measure_accuracy(judged_studies(conclusions, verdicts, rule), ai_reports, run)
+    conclusions, reports, verdicts = read_sources(spark, data_dir, _SOURCES, target)
+    return measure_accuracy(judged_studies(conclusions, verdicts, rule), reports, run)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import is_true
-from scanledger.marts.ai_reports import study_verdicts
+from scanledger.marts.ai_reports import read_sources, study_verdicts
 from scanledger.marts.centre import centre_conclusions
 from scanledger.marts.studies import (
     STUDY,
@@ -18,7 +18,7 @@ from scanledger.marts.studies import (
     study_rows,
     task_state,
 )
-from scanledger.operators.joins import lookup, restrict
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
@@ -70,7 +70,7 @@ def select_cohort(
     exams: DataFrame,
     benefits: DataFrame,
     facilities: DataFrame,
-    ai_reports: DataFrame,
+    reports: DataFrame,
     study_tasks: DataFrame,
     run: Run,
     start: date,
@@ -84,14 +84,15 @@ def select_cohort(
         .where(run.on_days("conduct_date", start, run.today))
         .withColumnRenamed(SIGNED_AT, "signed_at")
     )
-    exams, study_tasks = (restrict(rows, recent, STUDY) for rows in (exams, study_tasks))
+    exams, study_tasks = map(KeyFilter(recent, STUDY).sift, (exams, study_tasks))
+    benefits = KeyFilter(exams, ["patient_id"]).sift(benefits)
     examined = exam_facts(exams, "patient_id", "patient_age", "assignment_mu_id")
     rows = lookup(recent, examined.withColumnRenamed("patient_id", "exam_patient"), STUDY, "inner")
     entitled = with_benefit(rows, benefits, run, "exam_patient").where(F.isnotnull("benefit"))
 
     studies = first_per_key(entitled, STUDY, _COHORT_CONCLUSION_COLUMNS)
     studies = studies.join(task_state(study_tasks), STUDY, "left")
-    studies = lookup(studies, study_verdicts(ai_reports, recent), ["study_uid"])
+    studies = lookup(studies, study_verdicts(reports, recent), ["study_uid"])
     referrers = facility_names(facilities, "assignment_mu_id", "referrer_name")
     return lookup(studies, referrers, ["assignment_mu_id"]).select(
         *STUDY,
@@ -124,12 +125,14 @@ def benefit_cohort(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 20,
+    stored_reports: bool = False,
 ) -> DataFrame:
     """Refresh the last `days` conduct days of the list of studies of entitled patients."""
     names = ("conclusions", "exams", "benefits", "facilities", "ai_reports", "study_tasks")
-    start = run.days_ago(days - 1)
-    rows = select_cohort(*read_tables(spark, data_dir, *names), run, start)
-    mart = Warehouse(spark, target).dated("benefit_cohort", "conduct_day")
+    warehouse, start = Warehouse(spark, target), run.days_ago(days - 1)
+    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
+    rows = select_cohort(*tables, run, start)
+    mart = warehouse.dated("benefit_cohort", "conduct_day")
     dated = rows.withColumn("conduct_day", run.local_day("conduct_date"))
     replace_window(mart, stamp(dated, run), start)
     return mart.read(rows.schema)

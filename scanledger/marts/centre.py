@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import SECOND, floor_time
-from scanledger.marts.ai_reports import study_verdicts
+from scanledger.marts.ai_reports import read_sources, study_verdicts
 from scanledger.marts.studies import (
     PRIMARY_READ,
     STUDY,
@@ -19,7 +19,7 @@ from scanledger.marts.studies import (
     read_at_centre,
     study_rows,
 )
-from scanledger.operators.joins import lookup, restrict
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.loads import replace_days, replace_window
@@ -50,15 +50,15 @@ def centre_conclusions(conclusions: DataFrame, run: Run) -> DataFrame:
     return rows.withColumn("conduct_day", run.local_day("conduct_date"))
 
 
-def with_exam_and_verdict(rows: DataFrame, exams: DataFrame, ai_reports: DataFrame) -> DataFrame:
+def with_exam_and_verdict(rows: DataFrame, exams: DataFrame, reports: DataFrame) -> DataFrame:
     """Add the study's `patient_age`, referrer (`assignment_mu_id`) and AI `norma_value`."""
-    facts = exam_facts(restrict(exams, rows, STUDY), "patient_age", "assignment_mu_id")
-    verdicts = study_verdicts(ai_reports, rows).drop("report_count")
+    facts = exam_facts(KeyFilter(rows, STUDY).sift(exams), "patient_age", "assignment_mu_id")
+    verdicts = study_verdicts(reports, rows).drop("report_count")
     return lookup(lookup(rows, facts, STUDY), verdicts, ["study_uid"])
 
 
 def count_touched_days(
-    conclusions: DataFrame, exams: DataFrame, ai_reports: DataFrame, run: Run, start: date
+    conclusions: DataFrame, exams: DataFrame, reports: DataFrame, run: Run, start: date
 ) -> DataFrame:
     """Distinct studies for every conduct day that got a conclusion from `start` on.
 
@@ -70,7 +70,7 @@ def count_touched_days(
     (touched,) = recent.agg(F.collect_set("conduct_day")).first()
     rows = rows.where(run.on_any_day("conduct_date", touched))
     return (
-        with_exam_and_verdict(rows, exams, ai_reports)
+        with_exam_and_verdict(rows, exams, reports)
         .groupBy(*SITE_DIMENSIONS, "norma_value", age_group())
         .agg(F.count_distinct("accession_number").alias("cnt"))
     )
@@ -133,11 +133,13 @@ def centre_daily_counts(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     days: int = 20,
+    stored_reports: bool = False,
 ) -> DataFrame:
     """Recount the conduct days that got a conclusion today or in the `days` before."""
-    tables = read_tables(spark, data_dir, "conclusions", "exams", "ai_reports")
+    warehouse, names = Warehouse(spark, target), ("conclusions", "exams", "ai_reports")
+    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
     rows = count_touched_days(*tables, run, run.days_ago(days))
-    mart = Warehouse(spark, target).dated("centre_daily_counts", "conduct_day")
+    mart = warehouse.dated("centre_daily_counts", "conduct_day")
     replace_days(mart, stamp(rows, run))
     return mart.read(rows.schema)
 

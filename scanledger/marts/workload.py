@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.columns import is_true
-from scanledger.marts.ai_reports import NORMAL, assess_studies, has_defect, study_verdicts
+from scanledger.marts.ai_reports import (
+    NORMAL,
+    assess_studies,
+    has_defect,
+    read_sources,
+    study_verdicts,
+)
 from scanledger.marts.studies import (
     STUDY,
     age_group,
@@ -17,7 +23,7 @@ from scanledger.marts.studies import (
     exam_facts,
     turnaround_band,
 )
-from scanledger.operators.joins import lookup, restrict
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
@@ -31,7 +37,6 @@ from scanledger.sources.tables import (
     READING_FACILITY,
     RESULT_TYPE,
     SIGNED_AT,
-    read_tables,
 )
 
 # What a screening earns when the AI has already found it normal, and a study without a tariff.
@@ -72,7 +77,7 @@ def price(studies: DataFrame, tariffs: DataFrame, run: Run) -> DataFrame:
 
 
 def price_first_conclusions(
-    conclusions: DataFrame, ai_reports: DataFrame, tariffs: DataFrame, run: Run
+    conclusions: DataFrame, reports: DataFrame, tariffs: DataFrame, run: Run
 ) -> DataFrame:
     """One row per study, priced by its first conclusion and credited to that one's author."""
     studies = first_per_key(
@@ -80,7 +85,7 @@ def price_first_conclusions(
         STUDY,
         [SIGNED_AT, "diagnostic_code", AUTHOR_ID, "study_uid"],
     ).withColumn("doc_date", run.local_day(SIGNED_AT))
-    return price(lookup(studies, study_verdicts(ai_reports), ["study_uid"]), tariffs, run).select(
+    return price(lookup(studies, study_verdicts(reports), ["study_uid"]), tariffs, run).select(
         *STUDY,
         "doc_date",
         "diagnostic_code",
@@ -95,7 +100,7 @@ def price_first_conclusions(
 def summarise_workload(
     conclusions: DataFrame,
     exams: DataFrame,
-    ai_reports: DataFrame,
+    reports: DataFrame,
     study_tasks: DataFrame,
     tariffs: DataFrame,
     run: Run,
@@ -110,13 +115,14 @@ def summarise_workload(
     in_window = run.on_days(SIGNED_AT, start, run.today)
     candidates = countable_conclusions(conclusions)
     recent = candidates.where(in_window)
+    window = KeyFilter(recent, STUDY)
     studies = first_per_key(
-        restrict(candidates, recent, STUDY) if first_ever else recent,
+        window.sift(candidates) if first_ever else recent,
         STUDY,
         [SIGNED_AT, "diagnostic_code", *CONCLUSION_DIMENSIONS, "study_uid", "conduct_date"],
     ).where(in_window)
     routing = (
-        restrict(feed(study_tasks, "hold", "trauma"), recent, STUDY)
+        window.sift(feed(study_tasks, "hold", "trauma"))
         .groupBy(*STUDY)
         .agg(
             F.max(F.when(F.col("feed") == "hold", F.col("ended_at"))).alias("hold_end"),
@@ -125,12 +131,12 @@ def summarise_workload(
     )
     # All three sides have one row per study and share a partitioning, so these joins move no data.
     studies = (
-        studies.join(exam_facts(restrict(exams, recent, STUDY), "patient_age"), STUDY, "left")
+        studies.join(exam_facts(window.sift(exams), "patient_age"), STUDY, "left")
         .join(routing, STUDY, "left")
         .withColumn("doc_date", run.local_day(SIGNED_AT))
     )
     return (
-        price(lookup(studies, assess_studies(ai_reports, run, recent), ["study_uid"]), tariffs, run)
+        price(lookup(studies, assess_studies(reports, run, recent), ["study_uid"]), tariffs, run)
         .groupBy(
             "doc_date",
             *CONCLUSION_DIMENSIONS,
@@ -150,9 +156,11 @@ def summarise_workload(
     )
 
 
-def priced_studies(spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN) -> DataFrame:
+def priced_studies(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Give every study in history its work units, by the tariff of its signing day."""
-    tables = read_tables(spark, data_dir, "conclusions", "ai_reports", "tariffs")
+    tables = read_sources(spark, data_dir, ("conclusions", "ai_reports", "tariffs"), target)
     return price_first_conclusions(*tables, run)
 
 
@@ -165,16 +173,18 @@ def workload_summary(
     days: int = 30,
     first_ever: bool = False,
     keep_if_empty: bool = False,
+    stored_reports: bool = False,
 ) -> DataFrame:
     """Refresh the workload mart for today and the `days` before it.
 
     With `keep_if_empty`, a window without any rows is taken for an outage and changes nothing.
+    With `stored_reports`, the parsed AI reports are not refreshed first.
     """
-    tables = read_tables(
-        spark, data_dir, "conclusions", "exams", "ai_reports", "study_tasks", "tariffs"
-    )
+    warehouse = Warehouse(spark, target)
+    names = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
+    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
     start = run.days_ago(days)
     rows = summarise_workload(*tables, run, start, first_ever)
-    mart = Warehouse(spark, target).dated("workload_summary", "doc_date")
+    mart = warehouse.dated("workload_summary", "doc_date")
     replace_window(mart, stamp(rows, run), start, clear_if_empty=not keep_if_empty)
     return mart.read(rows.schema)

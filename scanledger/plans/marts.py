@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.marts.ai_reports import refresh_reports
 from scanledger.marts.ai_usage import ai_model_usage, ai_usage
 from scanledger.marts.backlog import backlog_snapshot
 from scanledger.marts.benefits import benefit_cohort
@@ -40,6 +41,9 @@ WINDOWED_MARTS = (
 )
 UNWINDOWED_MARTS = (oncology_referrals, backlog_snapshot, dismissals_register)
 
+# The marts that read the parsed AI reports.
+REPORT_READERS = (workload_summary, centre_daily_counts, benefit_cohort, ai_usage)
+
 # When this many of the marts fail, the cause is shared and the whole run is worth repeating.
 OUTAGE_PERCENT = 70
 
@@ -94,8 +98,11 @@ def refresh_all_marts(
 
     `days` overrides window lengths by mart name. The two AI marts audit all their keys for
     repeats after loading. Every load can be repeated, so the same call finishes a stopped run.
+
+    New AI reports are parsed once for all marts. If that fails, so do the marts that read them.
     """
-    target = Warehouse(spark, target).folder
+    warehouse = Warehouse(spark, target)
+    target = warehouse.folder
     loads = {
         job.__name__: partial(job, spark, data_dir, target=target, run=run)
         for job in (*WINDOWED_MARTS, *UNWINDOWED_MARTS)
@@ -108,4 +115,14 @@ def refresh_all_marts(
         loads[name] = partial(loads[name], days=length)
     for job in (ai_usage, ai_model_usage):
         loads[job.__name__] = partial(loads[job.__name__], full_audit=True)
-    return outcome_table(spark, run_loads(spark, loads, at_once))
+
+    with ThreadPoolExecutor(1) as pool:
+        parsing = pool.submit(inheritable_thread_target(spark)(refresh_reports), warehouse, data_dir)
+
+        def after_parsing(load: Callable[..., DataFrame]) -> DataFrame:
+            parsing.result()
+            return load(stored_reports=True)
+
+        for job in REPORT_READERS:
+            loads[job.__name__] = partial(after_parsing, loads[job.__name__])
+        return outcome_table(spark, run_loads(spark, loads, at_once))

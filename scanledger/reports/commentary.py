@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from scanledger.functions.formatting import NO_FIGURE, format_figure, format_percent
 from scanledger.functions.text import empty_to_null, trim_space
+from scanledger.marts.ai_reports import read_sources
 from scanledger.reports.scorecards import ROSTER_RUN, SOURCES, score_doctors, scorecard_texts
 from scanledger.run import Run
 from scanledger.session import checkpoint
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -174,7 +174,7 @@ def doctor_commentary(
     batch_size: int = PROMPTS_PER_CALL,
 ) -> DataFrame:
     """Add a comment to each scorecard, by `model` or in fixed wording, and fill the outbox."""
-    scorecards = score_doctors(*read_tables(spark, data_dir, *SOURCES), run)
+    scorecards = score_doctors(*read_sources(spark, data_dir, SOURCES, target), run)
     rows = checkpoint(comment_on(scorecards, run, model, batch_size))
     Warehouse(spark, target).export("message_outbox", rows.select("recipient_id", "message"), run)
     return rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.marts.ai_reports import read_sources
 from scanledger.marts.centre import SITE_DIMENSIONS, centre_conclusions, with_exam_and_verdict
 from scanledger.marts.studies import STUDY, age_group, exam_facts, facility_names, read_at_centre
 from scanledger.operators.joins import lookup
@@ -17,7 +18,7 @@ REFERRER = "assignment_mu_id"
 def count_diagnoses(
     conclusions: DataFrame,
     exams: DataFrame,
-    ai_reports: DataFrame,
+    reports: DataFrame,
     facilities: DataFrame,
     run: Run,
     period: Period,
@@ -26,7 +27,7 @@ def count_diagnoses(
     rows = centre_conclusions(conclusions, run).where(run.on_days("conduct_date", *period))
     letter = F.substring("diag_code", 1, 1).alias("diag_code_letter")
     counts = (
-        with_exam_and_verdict(rows, exams, ai_reports)
+        with_exam_and_verdict(rows, exams, reports)
         .groupBy(*SITE_DIMENSIONS, READING_FACILITY, REFERRER, letter, "norma_value", age_group())
         .agg(F.count_distinct("accession_number").alias("cnt"))
     )
@@ -82,10 +83,16 @@ def count_referrals(
 
 
 def diagnosis_counts(
-    spark: SparkSession, data_dir: str, *, run: Run = DEFAULT_RUN, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run: Run = DEFAULT_RUN,
+    period: Period | None = None,
 ) -> DataFrame:
     """Count studies by referrer and diagnosis letter, by default for the last full quarter."""
-    tables = read_tables(spark, data_dir, "conclusions", "exams", "ai_reports", "facilities")
+    names = ("conclusions", "exams", "ai_reports", "facilities")
+    tables = read_sources(spark, data_dir, names, target)
     return count_diagnoses(*tables, run, period or run.last_full_period(months=3))
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from scanledger.functions.formatting import format_day, format_figure, format_percent
 from scanledger.functions.numbers import round_figure
 from scanledger.functions.times import month_start
+from scanledger.marts.ai_reports import read_sources
 from scanledger.marts.workload import price_first_conclusions
 from scanledger.operators.joins import lookup
 from scanledger.run import Run
 from scanledger.session import checkpoint
 from scanledger.sinks.warehouse import Warehouse
-from scanledger.sources.tables import AUTHOR_ID, SIGNED_AT, read_tables
+from scanledger.sources.tables import AUTHOR_ID, SIGNED_AT
 
 SOURCES = ("staff", "conclusions", "ai_reports", "tariffs")
 
@@ -49,7 +50,7 @@ def _projection() -> Column:
 
 
 def score_doctors(
-    staff: DataFrame, conclusions: DataFrame, ai_reports: DataFrame, tariffs: DataFrame, run: Run
+    staff: DataFrame, conclusions: DataFrame, reports: DataFrame, tariffs: DataFrame, run: Run
 ) -> DataFrame:
     """The figures through yesterday for each roster entry that is at work and can be messaged.
 
@@ -57,7 +58,7 @@ def score_doctors(
     """
     signed = conclusions.where(run.through(SIGNED_AT, run.yesterday))
     units = (
-        price_first_conclusions(signed, ai_reports, tariffs, run)
+        price_first_conclusions(signed, reports, tariffs, run)
         .where(F.col("doc_date") >= run.yesterday.replace(day=1))
         .groupBy(F.col(AUTHOR_ID).alias("medical_employee_id"))
         .agg(F.sum("coefficient").alias("units"))
@@ -95,16 +96,18 @@ def scorecard_texts(run: Run) -> dict[str, Column]:
     }
 
 
-def doctor_scorecard(spark: SparkSession, data_dir: str, *, run: Run = ROSTER_RUN) -> DataFrame:
+def doctor_scorecard(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = ROSTER_RUN
+) -> DataFrame:
     """Compute the month-to-date work units, norm and projection of all doctors at once."""
-    return score_doctors(*read_tables(spark, data_dir, *SOURCES), run).drop("plan")
+    return score_doctors(*read_sources(spark, data_dir, SOURCES, target), run).drop("plan")
 
 
 def doctor_scorecard_text(
     spark: SparkSession, data_dir: str, *, target: str | None = None, run: Run = ROSTER_RUN
 ) -> DataFrame:
     """Format the scorecards and put them in the outbox. Sending is left to the messenger."""
-    scorecards = doctor_scorecard(spark, data_dir, run=run)
+    scorecards = doctor_scorecard(spark, data_dir, target=target, run=run)
     texts = (text.alias(name) for name, text in scorecard_texts(run).items())
     rows = checkpoint(scorecards.select("recipient_id", "fio", *texts))
     Warehouse(spark, target).export("scorecard_outbox", rows, run)

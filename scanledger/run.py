@@ -29,12 +29,14 @@ class Run:
         utc_offset: local time minus UTC.
         centre_id: the facility id of the reading centre.
         site_codes: the code lists that several marts share.
+        ai_monitored_since: the time from which AI results are held to their service levels.
     """
 
     as_of: datetime
     utc_offset: timedelta = timedelta(hours=3)
     centre_id: int = 770000000001
     site_codes: SiteCodes = SiteCodes()
+    ai_monitored_since: datetime = datetime(2025, 9, 1)
 
     @property
     def today(self) -> date:

@@ -71,3 +71,21 @@ def test_oncology_centres_and_start(spark, deliver):
     run = run_with(oncology_centres=("North",))
     mart = oncology_referrals(spark, deliver(exams=exams), run=run, start=day("2023-01-01"))
     assert bag(mart.select("assignment_mu_name", "cnt")) == bag([("North", 1)])
+
+
+def test_the_start_of_ai_monitoring_from_the_command_line(spark, deliver, tmp_path):
+    reports = [ai_report(day, delay=999, ready=day) for day in ("2024-12-31", "2025-01-01")]
+    options = f"--data {deliver(ai_reports=reports)} --ai-monitored-since 2025-01-01"
+    assert main(f"ai_defects {options} --output {tmp_path}/late".split(), spark) == 0
+    assert [row[0] for row in spark.read.parquet(f"{tmp_path}/late").collect()] == [
+        "uid of 2025-01-01"
+    ]
+
+
+def test_critical_sources_from_the_command_line(spark, deliver, tmp_path):
+    job = f"source_health --data {deliver(exams=[exam('A', '2026-07-01')])} --as-of 2026-07-01T09:00"
+    assert main(f"{job} --critical exams --output {tmp_path}/health".split(), spark) == 0
+    critical = spark.read.parquet(f"{tmp_path}/health").where("critical")
+    assert bag(critical.select("table_name", "overall_status")) == bag([("exams", "fit")])
+    with pytest.raises(ValueError, match="scans is none of the sources"):
+        main(f"{job} --critical scans".split(), spark)

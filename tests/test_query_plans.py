@@ -6,33 +6,31 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
+from scanledger.marts.ai_reports import ai_report_fields, parse_reports, read_sources
 from scanledger.marts.ai_usage import measure_usage
 from scanledger.marts.backlog import take_snapshot
 from scanledger.marts.benefits import select_cohort
 from scanledger.marts.centre import count_touched_days
 from scanledger.marts.turnaround import find_overdue
 from scanledger.marts.workload import summarise_workload
+from scanledger.monitoring.freshness import check_sources
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.run import DEFAULT_RUN
-from scanledger.session import prepare
-from scanledger.sources.tables import read_table, read_tables
+from scanledger.sources.tables import read_table
 
 WORKLOAD_SOURCES = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
 JUNE = date(2026, 6, 1)
-PARSE = "from_json(StructField(document"
+VERDICT = "partial_min(CASE WHEN NOT payload_missing"
+BLOOM_TEST = "shiftleft(1, "
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that treats kilobytes as a cluster treats gigabytes, and broadcasts nothing."""
-    session = prepare(spark.newSession())
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", 64)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    return session
+@pytest.fixture(scope="module")
+def parsed(spark, datasets, tmp_path_factory):
+    """A target that holds the sample's parsed AI reports."""
+    target = str(tmp_path_factory.mktemp("parsed"))
+    ai_report_fields(spark, datasets["sample"], target=target)
+    return target
 
 
 def plan(rows):
@@ -57,14 +55,21 @@ def test_first_row_is_picked_before_the_shuffle_too(cluster):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_workload_reads_and_parses_no_more_than_it_needs(cluster, datasets):
-    tables = read_tables(cluster, datasets["sample"], *WORKLOAD_SOURCES)
-    text = plan(summarise_workload(*tables, DEFAULT_RUN, DEFAULT_RUN.days_ago(30)))
-    for name in WORKLOAD_SOURCES[1:]:
-        assert text.count(f"{name}.parquet") == 1
+def test_each_document_of_a_report_is_parsed_once(cluster, datasets):
+    text = plan(parse_reports(read_table(cluster, datasets["sample"], "ai_reports")))
     assert text.count("from_json(StructField(document") == 2
-    window = "GreaterThanOrEqual(assignment_result_doc_created_date,2026-05-31T21:00)"
-    assert text.count(window) == text.count("conclusions.parquet")
+
+
+def test_workload_reads_no_more_than_it_needs_and_parses_nothing(cluster, datasets, parsed):
+    tables = read_sources(cluster, datasets["sample"], WORKLOAD_SOURCES, parsed)
+    text = plan(summarise_workload(*tables, DEFAULT_RUN, DEFAULT_RUN.days_ago(30)))
+    for bloom_filter in list(subtrees(text, "+- Subquery")):
+        assert "Join" not in bloom_filter
+        text = text.replace(bloom_filter, "")
+    for name in WORKLOAD_SOURCES:
+        assert text.count(f"{name}.parquet") == (name != "ai_reports")
+    assert "from_json" not in text
+    assert "GreaterThanOrEqual(assignment_result_doc_created_date,2026-05-31T21:00)" in text
     assert "EqualTo(app_source,CDS)" in text
     assert "ReadSchema: struct<accession_number:string,patient_age:bigint>" in text
     for costly in ("Broadcast", "Cartesian", "SinglePartition", "Python"):
@@ -83,15 +88,15 @@ def subtrees(text, pattern):
 @pytest.mark.parametrize(
     "build, sources, window, costly",
     [
-        (summarise_workload, WORKLOAD_SOURCES, JUNE, [PARSE, "partial_min(patient_age"]),
-        (count_touched_days, WORKLOAD_SOURCES[:3], JUNE, [PARSE, "partial_min(patient_age"]),
+        (summarise_workload, WORKLOAD_SOURCES, JUNE, [VERDICT, "partial_min(patient_age"]),
+        (count_touched_days, WORKLOAD_SOURCES[:3], JUNE, [VERDICT, "partial_min(patient_age"]),
         (
             select_cohort,
             ("conclusions", "exams", "benefits", "facilities", "ai_reports", "study_tasks"),
             JUNE,
-            [PARSE, "partial_min(patient_id", "partial_min_by"],
+            [VERDICT, "partial_min(patient_id", "partial_min_by"],
         ),
-        (measure_usage, ("conclusions", "ai_reports", "viewer_log"), (JUNE, JUNE), [PARSE]),
+        (measure_usage, ("conclusions", "ai_reports", "viewer_log"), (JUNE, JUNE), ["min(norma"]),
         (
             find_overdue,
             ("conclusions", "study_tasks", "status_changes"),
@@ -104,16 +109,18 @@ def subtrees(text, pattern):
             JUNE,
             ["], [assignment_result_doc_created_date#", "], [assigned_at#", "partial_min_by"],
         ),
+        (check_sources, ("exams", "conclusions", "study_tasks"), ["exams"], ["partial_count(1)"]),
     ],
 )
 def test_history_is_cut_to_the_window_before_the_costly_steps(
-    cluster, datasets, monkeypatch, build, sources, window, costly
+    cluster, datasets, parsed, monkeypatch, build, sources, window, costly
 ):
     monkeypatch.setattr(type(cluster.range(0)), "checkpoint", lambda rows: rows)
-    text = plan(build(*read_tables(cluster, datasets["sample"], *sources), DEFAULT_RUN, window))
+    tables = read_sources(cluster, datasets["sample"], sources, parsed, stored_reports=True)
+    text = plan(build(*tables, DEFAULT_RUN, window))
     for step in costly:
         inputs = list(subtrees(text, step))
-        assert inputs and all("LeftSemi" in below for below in inputs), step
+        assert inputs and all(BLOOM_TEST in below for below in inputs), step
 
 
 def test_scattered_local_days_reach_the_scan_as_ranges(cluster, datasets):
