@@ -3,18 +3,23 @@
 A chat has a queue of items. The first answer gives the head of the queue a group, and the second
 a category within that group, which labels the item and removes it from the queue.
 
-What an answer means depends on all that came before, yet a busy chat must not go through one
-task. Long chats are therefore cut into pieces, which are all replayed at once from an empty queue.
-A dialog forgets its past each time its queue drains, so each piece usually ends in the right state
-all the same, and a second parallel pass confirms the states at the boundaries. For a chat whose
-queue never drains, one ordered pass streams through its bare turns to find those states. Its pieces
-are then labelled in parallel too, so the work is linear and the result is the sequential one.
+The queue may be long, so it is never held as one value. Each item that joins it is a row with an
+`offset`, a chat's state has only the offsets of its `head` and `tail`, and a label finds its item
+by a join on the offset.
+
+What an answer means depends on all that came before, yet a busy chat must not go through one task.
+Long chats are therefore cut into pieces, which are all replayed at once, at first from an empty
+queue. Each piece leaves a summary, and a prefix scan over those tells where every piece should have
+started. That is repeated until nothing changes, which proves the result to be the sequential one.
+It takes three passes if the queue drains now and then, or never. Only where items that wait are
+named again and again can each pass upset the next. Such a chat is finally traced in order.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,37 +29,49 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scanledger.functions.numbers import whole_units
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.ranking import first_per_key
+from scanledger.operators.shaping import no_rows
 from scanledger.session import checkpoint, write_work_table
 
 PIECE_SIZE = 50_000
+MAX_PASSES = 8
 
-STATE_SCHEMA = "chat_id long, last_message_id long, queue array<string>, group_no int"
+STATE_SCHEMA = "chat_id long, last_message_id long, head long, tail long, group_no int"
+QUEUE_SCHEMA = "chat_id long, offset long, item string"
 
+_CHAT = ["chat_id"]
 _PIECE = ["chat_id", "piece"]
-_OPENING_SCHEMA = "chat_id long, piece int, queue array<string>, group_no int"
+_PLACE = ["chat_id", "offset"]
 
-# A piece gives one row per label, and one closing row (it has a queue) with the states that the
-# piece started from and ended in.
-_OUTCOME_SCHEMA = """
-    chat_id long, piece int, message_id long, sent_at timestamp_ntz, item string, group_no int,
-    category_no int, queue array<string>, opening_queue array<string>, opening_group int
+# What a piece starts from: one row with the state, and one for each `item` that may be waiting.
+_OPENING_SCHEMA = """
+    chat_id long, piece int, head long, tail long, group_no int, item string, offset long
+"""
+
+# A piece gives a row for each `item` that it queues as its `number`-th, one for each label (it has
+# a category), and its summary (it has a tail).
+_OUTCOME_SCHEMA = f"""
+    {_OPENING_SCHEMA}, number long, message_id long, sent_at timestamp_ntz, category_no int,
+    n_queued long, if_busy array<struct<n_needed: long, n_labels: long, group_no: int>>
 """
 
 
 class Replay(NamedTuple):
-    """The labels that were given, and the state in which each replayed chat was left."""
+    """The labels that were given, each replayed chat's last state, and the newly `queued` items."""
 
     labels: DataFrame
     states: DataFrame
+    queued: DataFrame
 
 
 def replay_dialogs(
     turns: DataFrame,
     group_sizes: Sequence[int],
     states: DataFrame | None = None,
+    queued: DataFrame | None = None,
     piece_size: int = PIECE_SIZE,
+    max_passes: int = MAX_PASSES,
 ) -> Replay:
     """Replay each chat's turns in message order.
 
@@ -62,74 +79,50 @@ def replay_dialogs(
         turns: `chat_id`, `message_id`, `sent_at`, the `items` that the message names and the menu
             `answer` that it gives, if any. Repeated rows count once.
         group_sizes: how many categories each group of the menu has.
-        states: where an earlier replay left each chat. Turns that it handled are skipped.
+        states: where earlier replays left each chat. Turns that they handled are skipped.
+        queued: with `states`, what those replays queued. Rows before a chat's head may be missing.
         piece_size: a task holds fewer than twice this many turns of one chat.
+        max_passes: after so many parallel passes, a chat that still changes is traced in order.
     """
     turns = turns.distinct()
-    if states is not None:
-        turns = (
-            lookup(turns, states.select("chat_id", "last_message_id"), ["chat_id"])
+    if states is None:
+        before = waiting = no_rows(turns.sparkSession, StructType.fromDDL(_OUTCOME_SCHEMA))
+    else:
+        turns = write_work_table(
+            lookup(turns, states.select("chat_id", "last_message_id"), _CHAT)
             .where(F.isnull("last_message_id") | (F.col("message_id") > F.col("last_message_id")))
             .drop("last_message_id")
         )
+        before = write_work_table(_as_piece_zero(states, queued, turns))
+        waiting = before.where(F.isnotnull("item"))
     pieces = _cut_into_pieces(turns, piece_size)
-    if states is not None:
-        resumed = states.join(turns.select("chat_id").distinct(), "chat_id", "left_semi")
-        pieces = _with_openings(pieces, resumed.withColumn("piece", F.lit(1)))
-    outcome = _settle(checkpoint(_replay_pieces(pieces, group_sizes)), pieces, group_sizes)
-    endings = first_per_key(outcome.where(F.isnotnull("queue")), ["chat_id"], [F.desc("piece")])
+    outcome = _settle(pieces, before, group_sizes, max_passes)
+
+    fresh = outcome.where(F.isnotnull("item"))
+    items = fresh.unionByName(waiting).select(*_PLACE, "item")
+    labels = outcome.where(F.isnotnull("category_no")).drop("item").join(items, _PLACE)
+    endings = first_per_key(outcome.where(F.isnotnull("tail")), _CHAT, [F.desc("piece")])
     return Replay(
-        labels=outcome.where(F.isnull("queue")).select(
-            "message_id", "chat_id", "item", "group_no", "category_no", "sent_at"
-        ),
-        states=endings.select(
-            "chat_id", F.col("message_id").alias("last_message_id"), "queue", "group_no"
+        labels.select("message_id", "chat_id", "item", "group_no", "category_no", "sent_at"),
+        endings.withColumnRenamed("message_id", "last_message_id").to(
+            StructType.fromDDL(STATE_SCHEMA)
         ),
+        fresh.select(*_PLACE, "item"),
     )
 
 
-def _settle(outcome: DataFrame, pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
-    """Label anew the chats in which a piece did not start where the one before it ended."""
-    corrected = _corrected_openings(outcome)
-    if corrected.isEmpty():
-        return outcome
-
-    guessed = write_work_table(corrected)
-    chats = guessed.select("chat_id").distinct()
-    pieces = checkpoint(lookup(pieces, chats, ["chat_id"], "left_semi"))
-    trial = _replay_pieces(_with_openings(pieces, guessed), group_sizes)
-    stubborn = write_work_table(_corrected_openings(trial).select("chat_id").distinct())
-    openings = lookup(guessed, stubborn, ["chat_id"], "left_anti").unionByName(
-        _trace_openings(lookup(pieces, stubborn, ["chat_id"], "left_semi"), group_sizes)
-    )
-    settled = checkpoint(_replay_pieces(_with_openings(pieces, openings), group_sizes))
-    return lookup(outcome, chats, ["chat_id"], "left_anti").unionByName(settled)
-
-
-def _trace_openings(pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
-    """The state in which each piece but a chat's first starts. A task holds only a queue."""
-    schema = StructType.fromDDL(_OPENING_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_chat = last_piece = None
-        for batch in batches:
-            openings = []
-            for chat, piece, items, answer in zip(*batch.to_pydict().values()):
-                if last_piece is None or chat != last_chat:
-                    dialog = _Dialog(group_sizes)
-                elif piece != last_piece:
-                    openings.append({"chat_id": chat, "piece": piece, **dialog.state()})
-                dialog.hear(items, answer)
-                last_chat, last_piece = chat, piece
-            yield pa.RecordBatch.from_pylist(openings, arrow_schema)
-
-    return (
-        pieces.repartition("chat_id")
-        .sortWithinPartitions(*_PIECE, "message_id")
-        .select(*_PIECE, "items", "answer")
-        .mapInArrow(trace, schema)
+def _as_piece_zero(states: DataFrame, queued: DataFrame, turns: DataFrame) -> DataFrame:
+    """The past as the outcome of one piece, with only the waiting items that `turns` can touch."""
+    resumed = states.join(turns.groupBy(*_CHAT).agg(F.count("answer").alias("answers")), _CHAT)
+    waiting = lookup(queued, resumed.drop("group_no"), _CHAT, "inner").where(
+        F.col("offset").between(F.col("head"), F.col("tail") - 1)
     )
+    named = KeyFilter(_mentions(turns), ["chat_id", "item"]).sift(waiting)
+    next_in_line = waiting.where(F.col("offset") < F.col("head") + F.col("answers"))
+    items = named.union(next_in_line).select(*_PLACE, "item", F.col("offset").alias("number"))
+    summaries = resumed.withColumn("n_queued", F.col("tail"))
+    rows = _stacked(summaries, items.distinct()).withColumn("piece", F.lit(0))
+    return rows.to(StructType.fromDDL(_OUTCOME_SCHEMA))
 
 
 def _cut_into_pieces(turns: DataFrame, piece_size: int) -> DataFrame:
@@ -147,70 +140,199 @@ def _cut_into_pieces(turns: DataFrame, piece_size: int) -> DataFrame:
     return lookup(turns, pieces, ["chat_id", "id_range"]).drop("id_range")
 
 
-def _with_openings(pieces: DataFrame, openings: DataFrame) -> DataFrame:
-    """Express each opening state as a turn without a message: name the queue, give the group."""
-    as_turns = openings.select(
-        *_PIECE, F.col("queue").alias("items"), F.col("group_no").alias("answer")
+def _settle(
+    pieces: DataFrame, before: DataFrame, group_sizes: Sequence[int], max_passes: int
+) -> DataFrame:
+    """The outcome of every piece. Each pass takes only the chats that the last one changed."""
+    start = before.withColumn("piece", F.lit(1)).to(StructType.fromDDL(_OPENING_SCHEMA))
+    outcome, settled = _replay_pieces(pieces, start, group_sizes), []
+    unsure, passes = outcome.where("piece = 2 AND tail IS NOT NULL").select(*_CHAT), 1
+    while not unsure.isEmpty():
+        settled.append(lookup(outcome, unsure, _CHAT, "left_anti"))
+        pieces = checkpoint(lookup(pieces, unsure, _CHAT, "left_semi"))
+        guess = lookup(outcome.unionByName(before), unsure, _CHAT, "left_semi")
+        if passes == max_passes:
+            first = lookup(start, unsure, _CHAT, "left_semi")
+            outcome = _replay_pieces(pieces, _trace(pieces, first, group_sizes), group_sizes)
+            break
+        outcome = _replay_pieces(pieces, _openings_after(guess, pieces), group_sizes)
+        unsure, passes = write_work_table(_changed_chats(guess, outcome)), passes + 1
+    return _stacked(*settled, outcome)
+
+
+def _openings_after(outcome: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Where each piece starts if the pieces before it queue what they queued in `outcome`."""
+    schema = to_arrow_schema(StructType.fromDDL(_OPENING_SCHEMA))
+
+    def scan(summaries: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_scan(summaries.sort_by("piece").to_pylist())), schema)
+
+    summaries = outcome.where(F.isnotnull("tail"))
+    states = write_work_table(summaries.groupBy(*_CHAT).applyInArrow(scan, _OPENING_SCHEMA))
+    queued = lookup(
+        outcome.where(F.isnotnull("item")).select(*_PIECE, "item", "number"),
+        states.select(*_PIECE, "tail"),
+        _PIECE,
+    ).select(*_PIECE, "item", (F.col("tail") + F.col("number")).alias("offset"))
+    earlier = Window.partitionBy("chat_id", "item").orderBy("piece")
+    last_offset = F.max("offset").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    waiting = (
+        _stacked(queued, _mentions(pieces).select(*_PIECE, "item"))
+        .groupBy(*_PIECE, "item")
+        .agg(F.max("offset").alias("offset"))
+        .withColumn("offset", last_offset)
+        .where(F.isnotnull("offset"))
     )
-    return pieces.unionByName(as_turns, allowMissingColumns=True)
+    return _stacked(states.where("piece > 0"), waiting)
 
 
-def _corrected_openings(outcome: DataFrame) -> DataFrame:
-    """The pieces that started from a wrong state, each with the state to start from instead."""
-    handed_over = F.lag(F.struct("queue", "group_no")).over(
-        Window.partitionBy("chat_id").orderBy("piece")
-    )
-    assumed = F.struct(
-        F.col("opening_queue").alias("queue"), F.col("opening_group").alias("group_no")
-    )
+def _scan(summaries: list[dict]) -> Iterator[dict]:
+    """The state before each piece of a chat, from the pieces' summaries alone.
+
+    A piece that starts with enough items never finds the queue empty, and its summary tells just
+    what it does. Any other drains the queue, and so mostly ends as it did from a different start.
+    """
+    head, tail, group = 0, 0, None
+    for summary in summaries:
+        yield {**summary, "head": head, "tail": tail, "group_no": group}
+        busy = summary["if_busy"] and summary["if_busy"][group or 0]
+        stays_busy = busy and tail - head >= busy["n_needed"]
+        tail += summary["n_queued"]
+        if stays_busy:
+            head, group = head + busy["n_labels"], busy["group_no"]
+        else:
+            head, group = tail - (summary["tail"] - summary["head"]), summary["group_no"]
+
+
+def _changed_chats(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The chats whose outcomes differ in anything that `_openings_after` goes by."""
+    ending = F.struct(F.col("tail") - F.col("head"), "group_no", "if_busy")
     return (
-        outcome.where(F.isnotnull("queue"))
-        .withColumn("handed_over", handed_over)
-        .where(F.col("handed_over") != assumed)
-        .select(*_PIECE, "handed_over.*")
+        old.where("piece > 0")
+        .unionByName(new)
+        .where(F.isnull("category_no"))
+        .groupBy(*_PIECE, "item", "number", ending)
+        .count()
+        .where("count = 1")
+        .select(*_CHAT)
+        .distinct()
     )
 
 
-def _replay_pieces(pieces: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
-    schema = StructType.fromDDL(_OUTCOME_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+def _trace(pieces: DataFrame, start: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
+    """The true openings, from one ordered pass over each chat. A task holds only a queue."""
+    schema = to_arrow_schema(StructType.fromDDL(_OPENING_SCHEMA))
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dialog, piece, first_tail = _Dialog(group_sizes), {}, 0
+        for batch in batches:
+            openings = []
+            for row in batch.to_pylist():
+                if piece != (own := {name: row[name] for name in _PIECE}):
+                    piece = own
+                    if piece["piece"] == 1:
+                        dialog = _Dialog(group_sizes)
+                    else:
+                        dialog.forget_labelled()
+                        openings.append({**piece, **dialog.state()})
+                    first_tail = dialog.tail
+                for item in row["items"] or ():
+                    if dialog.offsets.get(item, first_tail) < first_tail:
+                        openings.append({**piece, "item": item, "offset": dialog.offsets[item]})
+                dialog.hear(row)
+            yield pa.RecordBatch.from_pylist(openings, schema)
+
+    turns = _stacked(pieces.drop("sent_at"), start).repartition(*_CHAT)
+    traced = turns.sortWithinPartitions(*_PIECE, "message_id").mapInArrow(trace, _OPENING_SCHEMA)
+    return _stacked(start, traced)
+
+
+def _replay_pieces(pieces: DataFrame, openings: DataFrame, group_sizes: Sequence[int]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_OUTCOME_SCHEMA))
 
     def replay(piece: pa.Table) -> pa.Table:
-        turns = piece.sort_by("message_id", null_placement="at_start").to_pylist()
-        return pa.Table.from_pylist(_follow_dialog(turns, group_sizes), arrow_schema)
+        rows = piece.sort_by("message_id", null_placement="at_start").to_pylist()
+        return pa.Table.from_pylist(list(_follow_piece(rows, group_sizes)), schema)
+
+    grouped = _stacked(pieces, openings).groupBy(*_PIECE)
+    return write_work_table(grouped.applyInArrow(replay, _OUTCOME_SCHEMA))
+
+
+def _follow_piece(rows: list[dict], group_sizes: Sequence[int]) -> Iterator[dict]:
+    dialog, piece = _Dialog(group_sizes), {name: rows[0][name] for name in _PIECE}
+    n_queued, answers = 0, []
+    for row in rows:
+        queued, label = dialog.hear(row)
+        for item in queued:
+            yield {**piece, "item": item, "offset": dialog.offsets[item], "number": n_queued}
+            n_queued += 1
+        if label:
+            yield {**piece, **label, "message_id": row["message_id"], "sent_at": row["sent_at"]}
+        if row["answer"]:
+            answers.append((row["answer"], n_queued))
+    groups = [None, *range(1, len(group_sizes) + 1)]
+    yield {
+        **piece,
+        **dialog.state(),
+        "message_id": rows[-1]["message_id"],
+        "n_queued": n_queued,
+        "if_busy": [_if_busy(answers, _Dialog(group_sizes, group=group)) for group in groups],
+    }
 
-    return pieces.groupBy(*_PIECE).applyInArrow(replay, schema)
 
+def _if_busy(answers: Iterable[tuple[int, int]], dialog: _Dialog) -> dict:
+    """What a piece's answers do if an item always waits, and how many must wait first for that."""
+    n_needed = 0
+    for answer, n_queued in answers:
+        n_needed = max(n_needed, dialog.head + 1 - n_queued)
+        dialog.answer(answer)
+    return {"n_needed": n_needed, "n_labels": dialog.head, "group_no": dialog.group}
 
-def _follow_dialog(turns: list[dict], group_sizes: Sequence[int]) -> list[dict]:
-    dialog, outcome = _Dialog(group_sizes), []
-    for turn in turns:
-        if label := dialog.hear(turn["items"], turn["answer"]):
-            outcome.append({**turn, **label})
 
-    resumed = turns[0]["message_id"] is None
-    opening = {
-        "opening_queue": turns[0]["items"] if resumed else [],
-        "opening_group": turns[0]["answer"] if resumed else None,
-    }
-    return [*outcome, {**turns[-1], **dialog.state(), **opening}]
+def _mentions(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("item", F.explode("items"))
 
 
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+@dataclass
 class _Dialog:
-    def __init__(self, group_sizes: Sequence[int]) -> None:
-        self.group_sizes, self.queue, self.group = group_sizes, OrderedDict(), None
-
-    def hear(self, items: list[str], answer: int | None) -> dict | None:
-        """Take one turn, and return the label that it completes, if any."""
-        self.queue.update(dict.fromkeys(items))
-        if not self.queue or not answer:
-            return None
+    """An item waits if the last of its `offsets` has not been passed by the head."""
+
+    group_sizes: Sequence[int]
+    head: int = 0
+    tail: int = 0
+    group: int | None = None
+    offsets: dict[str, int] = field(default_factory=dict)
+
+    def hear(self, row: dict) -> tuple[list[str], dict | None]:
+        """Take a turn or a row of an opening. Returns the items queued and the label completed."""
+        queued = []
+        if row["tail"] is not None:
+            self.head, self.tail, self.group = row["head"], row["tail"], row["group_no"]
+        if row["item"] is not None:
+            self.offsets[row["item"]] = row["offset"]
+        for item in row["items"] or ():
+            if self.offsets.get(item, self.head - 1) < self.head:
+                self.offsets[item], self.tail = self.tail, self.tail + 1
+                queued.append(item)
+        is_answer = row["answer"] and self.head < self.tail
+        return queued, self.answer(row["answer"]) if is_answer else None
+
+    def answer(self, answer: int) -> dict | None:
         if self.group is None:
             self.group = answer if answer <= len(self.group_sizes) else None
         elif answer <= self.group_sizes[self.group - 1]:
-            (item, _), group, self.group = self.queue.popitem(last=False), self.group, None
-            return {"item": item, "group_no": group, "category_no": answer}
+            label = {"offset": self.head, "group_no": self.group, "category_no": answer}
+            self.head, self.group = self.head + 1, None
+            return label
         return None
 
+    def forget_labelled(self) -> None:
+        if len(self.offsets) > 2 * (self.tail - self.head):
+            self.offsets = {item: at for item, at in self.offsets.items() if at >= self.head}
+
     def state(self) -> dict:
-        return {"queue": list(self.queue), "group_no": self.group}
+        return {"head": self.head, "tail": self.tail, "group_no": self.group}

@@ -39,8 +39,13 @@ def human_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def replay_chats(messages: DataFrame, states: DataFrame | None = None, menu: Menu = MENU) -> Replay:
-    """Follow each chat's dialog, from `states` or from an empty queue, and collect its labels.
+def replay_chats(
+    messages: DataFrame,
+    states: DataFrame | None = None,
+    queued: DataFrame | None = None,
+    menu: Menu = MENU,
+) -> Replay:
+    """Follow each chat's dialog, from `states` and `queued` or from nothing, and collect its labels.
 
     Talk that names no study and answers no question cannot change a dialog, and is dropped first.
     """
@@ -56,9 +61,9 @@ def replay_chats(messages: DataFrame, states: DataFrame | None = None, menu: Men
         )
         .where(F.isnotnull("answer") | (F.size("items") > 0))
     )
-    replay = replay_dialogs(turns, [len(categories) for categories in menu.values()], states)
+    replay = replay_dialogs(turns, list(map(len, menu.values())), states, queued)
     names = {"item": "accession_number", "sent_at": "entered_at"}
-    return Replay(replay.labels.withColumnsRenamed(names), replay.states)
+    return replay._replace(labels=replay.labels.withColumnsRenamed(names))
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:

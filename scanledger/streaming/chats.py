@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanledger.operators.dialogs import STATE_SCHEMA
+from scanledger.operators.dialogs import QUEUE_SCHEMA, STATE_SCHEMA
+from scanledger.operators.joins import lookup
 from scanledger.registers.defects import (
     LABEL_ORDER,
     MENU,
@@ -18,7 +19,7 @@ from scanledger.registers.defects import (
     replay_chats,
 )
 from scanledger.sinks.changes import ChangeLog
-from scanledger.sinks.loads import insert_missing
+from scanledger.sinks.loads import compact, insert_missing
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import stream_table
 from scanledger.streaming.runner import run_stream
@@ -44,17 +45,16 @@ def message_feed_stream(
     """Append each message that a person wrote to a stored feed, once, starting past `after_id`.
 
     A copy may come at any time, so no watermark could bound a de-duplication state. The feed
-    itself serves instead: a batch is checked against just the days on which its messages were sent.
+    itself serves instead. It is sorted by id, so a batch is checked against just the ids around it.
     """
     warehouse = Warehouse(spark, target)
-    passed = warehouse.dated("message_feed", "sent_day", "month")
+    passed = warehouse.sorted("message_feed", "message_id")
     messages = human_messages(stream_table(spark, data_dir, "chat_messages", files_per_batch))
     if after_id is not None:
         messages = messages.where(F.col("message_id") > after_id)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        dated = batch.distinct().withColumn("sent_day", F.col("sent_at").cast("date"))
-        insert_missing(passed, dated, ["sent_day", "message_id"])
+        insert_missing(passed, batch.distinct(), ["message_id"])
 
     progress = warehouse.progress_folder("message_feed")
     run_stream(messages, append_unseen, progress, every if follow else None)
@@ -73,22 +73,30 @@ def defect_register_stream(
 ) -> DataFrame:
     """Follow the chats, fed in message order, and keep each stuck study's latest reason.
 
-    Each chat's queue, open question and last message are kept in a table rather than in Spark's
-    per-key state, which would put a busy chat in one task. Labels are stored before the states,
-    so a batch that is repeated finds either the old state or its labels already in the register.
+    Each chat's queue, open question and last message are kept in tables rather than in Spark's
+    per-key state, which would put a busy chat in one task. The states are stored last, so a batch
+    that is repeated finds either the old states, or its labels and queued studies already stored.
     """
     warehouse = Warehouse(spark, target)
     register = ChangeLog(warehouse.keyed("defect_register", ["accession_number"]), LABEL_ORDER)
     dialogs = ChangeLog(warehouse.keyed("defect_dialogs", ["chat_id"]), ["last_message_id"])
-    state_schema = StructType.fromDDL(STATE_SCHEMA)
+    queues = warehouse.sorted("defect_queues", "chat_id")
+    state_schema, queue_schema = map(StructType.fromDDL, (STATE_SCHEMA, QUEUE_SCHEMA))
+
+    def still_waiting(queued: DataFrame) -> DataFrame:
+        heads = dialogs.current_for(queued, state_schema).select("chat_id", "head")
+        return lookup(queued, heads, ["chat_id"]).where("offset >= head").drop("head").distinct()
 
     def advance(batch: DataFrame, _: int) -> None:
-        states = None
+        states = queued = None
         if dialogs.table.exists():
             states = dialogs.current(dialogs.table.rows_near(batch, state_schema))
-        replay = replay_chats(batch, states, menu)
+            queued = queues.rows_near(batch, queue_schema)
+        replay = replay_chats(batch, states, queued, menu)
         register.add(latest_labels(replay.labels))
+        queues.append(replay.queued)
         dialogs.add(replay.states)
+        compact(queues, queues.partitions(), still_waiting)
 
     messages = stream_table(spark, data_dir, "chat_messages", files_per_batch)
     progress = warehouse.progress_folder("defect_register")

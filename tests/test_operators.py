@@ -208,7 +208,7 @@ def test_a_chat_cut_into_pieces_gives_the_same_labels(spark, mention_share):
     assert bag(pieces.states) == bag(whole.states)
 
     early = replay_dialogs(turns.where("message_id < 500"), [3, 3, 4, 2])
-    resumed = replay_dialogs(turns, [3, 3, 4, 2], early.states, piece_size=30)
+    resumed = replay_dialogs(turns, [3, 3, 4, 2], early.states, early.queued, piece_size=30)
     assert bag(early.labels) + bag(resumed.labels) == bag(whole.labels)
 
 
