@@ -1,55 +1,98 @@
 """Counts over time that stay exact when rows arrive late or twice.
 
 Spark's own de-duplication would need a watermark, and so drop late rows, or else hold every row in
-its state for good. Here the distinct rows go to a dated ledger table. After each batch only the
-days that it touched are counted again from the ledger and replaced in the mart.
+its state for good. Here the distinct rows go to a sorted ledger table, in which a batch looks up
+only its own. What it changes in the counts is stored once, as deltas, and the mart's days are the
+sums of their deltas. No day is ever counted again from its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.functions.times import floor_time
+from scanledger.functions.times import EPOCH, floor_time, instant, seconds_between
 from scanledger.marts.studies import STUDY, study_rows
 from scanledger.marts.viewer import is_active, is_passive
+from scanledger.operators.merging import missing_rows
 from scanledger.operators.shaping import no_rows
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.session import checkpoint
-from scanledger.sinks.loads import compact, insert_missing, replace_days
+from scanledger.session import write_work_table
+from scanledger.sinks.loads import compact, insert_missing, probe, replace_days
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import SIGNED_AT, stream_table
-from scanledger.streaming.runner import run_stream
+from scanledger.streaming.runner import batch_name, run_stream
 
 ACTIVITY_WINDOW = timedelta(minutes=20)
 REFRESH_INTERVAL = timedelta(hours=1)
 
+# The batch that stored a row of the ledger or a delta. Null in deltas that have been summed up.
+_BATCH = "batch"
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A way to count distinct rows that can be kept up by adding differences.
+
+    Attributes:
+        count: from rows to their counts.
+        day: the date column by which the counts are stored.
+        measures: the columns that `count` computes. Its other columns are the groups.
+        unit: the columns in which rows must agree to bear on how each other is counted. The ledger
+            is sorted by the first, which should be text or an integer that rises with time.
+    """
+
+    count: Callable[[DataFrame], DataFrame]
+    day: str
+    measures: Sequence[str]
+    unit: Sequence[str]
+
+    def total(self, counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.measures)
+        return counts.groupBy(*counts.drop(*self.measures).columns).agg(*sums)
+
+    def delta(self, known: DataFrame, new: DataFrame) -> DataFrame:
+        """What `new` rows add to or take from the counts, given the `known` rows of their units."""
+        undone = self.count(known).withColumns({name: -F.col(name) for name in self.measures})
+        change = self.total(self.count(known.unionByName(new)).unionByName(undone))
+        return change.where(" OR ".join(f"{name} != 0" for name in self.measures))
+
 
 def keep_counts(
-    facts: DataFrame,
-    day: str,
-    count: Callable[[DataFrame], DataFrame],
-    warehouse: Warehouse,
-    name: str,
-    every: timedelta | None = None,
+    facts: DataFrame, tally: Tally, warehouse: Warehouse, name: str, every: timedelta | None = None
 ) -> DataFrame:
-    """Keep the mart `name` equal to `count` of the distinct rows of the stream `facts`.
+    """Keep the mart `name` equal to the `tally` of the distinct rows of the stream `facts`.
 
-    `count` must keep the date column `day`, and must not mix rows of different days.
+    A batch that is repeated disregards what its own first attempt stored, so it finds the same
+    deltas, and adds only those that are missing.
     """
-    ledger, mart = warehouse.dated(f"{name}_ledger", day), warehouse.dated(name, day)
+    ledger = warehouse.sorted(f"{name}_ledger", tally.unit[0])
+    deltas = warehouse.dated(f"{name}_deltas", tally.day, "month")
+    mart = warehouse.dated(name, tally.day)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        own = F.lit(batch_name(batch, batch_id))
+        rows = write_work_table(batch.distinct().withColumn(_BATCH, own))
+        stored = write_work_table(probe(ledger, rows, tally.unit, rows.schema))
+        ledger.append(missing_rows(rows, stored, batch.columns))
+
+        known = stored.where(F.col(_BATCH) != own)
+        delta = tally.delta(known, missing_rows(rows, known, batch.columns))
+        delta = write_work_table(delta.withColumn(_BATCH, own))
 
-    def recount(batch: DataFrame, _: int) -> None:
-        rows = checkpoint(batch.distinct())
-        insert_missing(ledger, rows, rows.columns)
-        replace_days(mart, count(ledger.rows_near(rows, rows.schema)))
+        def sum_earlier(stored: DataFrame) -> DataFrame:
+            return tally.total(stored.withColumn(_BATCH, F.when(F.col(_BATCH) == own, own)))
+
+        insert_missing(deltas, delta, delta.drop(*tally.measures).columns, sum_earlier)
+        replace_days(mart, tally.total(deltas.rows_near(delta, delta.schema).drop(_BATCH)))
         compact(ledger, ledger.partitions_of(rows))
 
-    run_stream(facts, recount, warehouse.progress_folder(name), every)
-    return mart.read(count(no_rows(warehouse.spark, facts.schema)).schema)
+    run_stream(facts, add, warehouse.progress_folder(name), every)
+    return mart.read(tally.count(no_rows(warehouse.spark, facts.schema)).schema)
 
 
 def count_activity(events: DataFrame) -> DataFrame:
@@ -85,12 +128,16 @@ def viewer_activity_stream(
     events = (
         stream_table(spark, data_dir, "viewer_log", files_per_batch)
         .where(F.isnotnull("opened_at"))
-        .withColumn("event_day", F.col("opened_at").cast("date"))
+        .select(
+            seconds_between(instant(EPOCH), "opened_at").alias("second"),
+            F.col("opened_at").cast("date").alias("event_day"),
+            "*",
+        )
     )
-    warehouse = Warehouse(spark, target)
-    pace = every if follow else None
-    counts = keep_counts(events, "event_day", count_activity, warehouse, "viewer_activity", pace)
-    return counts.drop("event_day")
+    measures = ("event_count", "active_count", "passive_count")
+    tally = Tally(count_activity, "event_day", measures, unit=events.columns)
+    warehouse, pace = Warehouse(spark, target), every if follow else None
+    return keep_counts(events, tally, warehouse, "viewer_activity", pace).drop("event_day")
 
 
 def late_data_refresh_stream(
@@ -120,6 +167,6 @@ def late_data_refresh_stream(
             (F.datediff(run.local_day(SIGNED_AT), conduct_day) <= days).alias("on_time"),
         )
     )
-    warehouse = Warehouse(spark, target)
-    pace = every if follow else None
-    return keep_counts(arrivals, "conduct_day", count_arrivals, warehouse, "daily_studies", pace)
+    tally = Tally(count_arrivals, "conduct_day", ("cnt", "late_cnt"), [*STUDY, "conduct_day"])
+    warehouse, pace = Warehouse(spark, target), every if follow else None
+    return keep_counts(arrivals, tally, warehouse, "daily_studies", pace)

@@ -58,6 +58,15 @@ def run_stream(
         query.stop()
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Within a handler: a name that only the attempts at this batch share.
+
+    Numbers alone start again from 0 when a stream is given a new progress folder.
+    """
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}/{batch_id}"
+
+
 def _retry(action: Callable[[], None]) -> None:
     for pause in RETRY_PAUSES:
         try:
