@@ -13,7 +13,7 @@ from scanledger.models.risk import TRAUMA_LOOKUP, trauma_probability_model
 from scanledger.plans.marts import Outcome, outcome_table, run_loads
 from scanledger.registers.crm_registers import appeals_register, count_feedback
 from scanledger.registers.defects import MENU, Menu
-from scanledger.registers.reshoots import REGISTRY, reshoot_registry
+from scanledger.registers.reshoots import registry_table, reshoot_registry
 from scanledger.reports.organisations import rate_organisations
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.sinks.warehouse import Warehouse
@@ -26,7 +26,7 @@ def reshoot_derivations(data_dir: str, run: Run) -> dict[str, Derivation]:
 
     def sources(stored: Warehouse) -> list[DataFrame]:
         exams = read_table(stored.spark, data_dir, "exams")
-        return [exams, stored.whole("hold_mirror").read(), stored.whole(REGISTRY).read()]
+        return [exams, stored.whole("hold_mirror").read(), registry_table(stored).read()]
 
     return {
         "held_studies": lambda stored: summarise_holds(

@@ -1,4 +1,8 @@
-"""Taking in a folder into which other systems land their files, one subfolder per feed."""
+"""Taking in a folder into which other systems land their files, one subfolder per feed.
+
+Each version of a file is opened once. Its verdict and what it holds for the loads are stored, so a
+later run opens only new and changed files, and still reports on all of them.
+"""
 
 from __future__ import annotations
 
@@ -9,24 +13,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.marts.mirrors import rebuild_derived
+from scanledger.operators.merging import missing_rows
 from scanledger.plans.dashboards import reshoot_derivations
-from scanledger.registers.comments import SEPARATOR, clean_records, comment_files
+from scanledger.registers.comments import COLUMNS, SEPARATOR, clean_records, comment_files
 from scanledger.registers.daily_flow import SHAPES
-from scanledger.registers.reshoots import REGISTRY, add_to_registry, read_uploads
+from scanledger.registers.reshoots import add_to_registry, read_uploads, registry_table
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.session import checkpoint, write_work_table
+from scanledger.session import write_work_table
+from scanledger.sinks.loads import insert_missing
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.delimited import has_columns
+from scanledger.sources.folders import LandingFolder
 from scanledger.sources.grids import grid_files
 from scanledger.sources.landed import (
     LANDING_ORDER,
     feed,
     json_lines,
     json_pages,
-    read_landing_folder,
     report_rejects,
     watch_folder,
 )
+from scanledger.sources.tables import FILE_VERSION
 from scanledger.streaming.landed import UPLOAD_INTERVAL, watch_uploads
 
 UPLOADS = "uploads"
@@ -44,11 +51,16 @@ _FIELD_PAGE = "struct<result: struct<fields: map<string, string>>>"
 _LINE_FEEDS = ("inpatient_studies", "inpatient_orders", "load_log")
 
 
-def check_files(files: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One row per landed file: its number of `records` if it is `accepted`, else the `reason`."""
+def check_files(files: DataFrame) -> DataFrame:
+    """One row per file of `LandingFolder.read`, without its content.
+
+    A file is `accepted` with a number of `records`, or else has a `reason`. Workbooks come with
+    their `cells`, and comment files with their cleaned `comment_rows`.
+    """
 
-    def check(rows: DataFrame, records: Column, otherwise: str) -> DataFrame:
-        return rows.select("file_path", records.alias("records"), F.lit(otherwise).alias("fault"))
+    def check(rows: DataFrame, records: Column, otherwise: str, *kept: str) -> DataFrame:
+        fault = F.lit(otherwise).alias("fault")
+        return rows.select("file_path", records.alias("records"), fault, *kept)
 
     fields = json_pages(feed(files, "crm_fields"), _FIELD_PAGE)
     names = F.array_distinct(F.map_keys("page.result.fields"))
@@ -56,7 +68,7 @@ def check_files(files: DataFrame, workbooks: DataFrame) -> DataFrame:
     objects = lines.groupBy("file_path").agg(F.nullifzero(F.count("record")).alias("objects"))
     comments = F.when(has_columns("comments"), F.size("records"))
     checks = [
-        check(workbooks, F.array_size("cells"), "no readable workbook"),
+        check(read_uploads(files), F.array_size("cells"), "no readable workbook", "cells"),
         check(comment_files(files), comments, "no comments column"),
         check(grid_files(feed(files, "grids"), SHAPES), F.zeroifnull(F.array_size("rows")), ""),
         check(fields, F.array_size(names), "no whole JSON page of fields"),
@@ -65,26 +77,34 @@ def check_files(files: DataFrame, workbooks: DataFrame) -> DataFrame:
     for feeds, (schema, records) in _PAGE_FEEDS.items():
         pages = json_pages(feed(files, *feeds), schema)
         checks.append(check(pages, F.array_size(records), "no whole JSON page of records"))
+    verdicts = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), checks)
+    comment_rows = (
+        clean_records(comment_files(files), "file_path")
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list(F.struct("record_no", *COLUMNS))).alias("comment_rows"))
+    )
 
-    size = F.coalesce(F.octet_length("raw_bytes"), F.octet_length("body")).cast("long")
     empty = F.when(F.col("size_bytes") == 0, "empty")
     fault = F.coalesce(empty, "fault", F.lit("not the kind of file that its feed holds"))
     accepted = F.isnotnull("records")
     return (
-        files.select("file_id", "feed", "file_path", size.alias("size_bytes"))
-        .join(reduce(DataFrame.union, checks), "file_path", "left")
-        .select(
-            "file_id",
-            "feed",
-            "size_bytes",
-            accepted.alias("accepted"),
-            "records",
-            "file_path",
-            F.when(~accepted, fault).alias("reason"),
-        )
+        files.drop("body", "raw_bytes")
+        .join(verdicts, "file_path", "left")
+        .join(comment_rows, "file_path", "left")
+        .withColumns({"accepted": accepted, "reason": F.when(~accepted, fault)})
+        .drop("fault")
     )
 
 
+def load_workbooks(warehouse: Warehouse, workbooks: DataFrame) -> None:
+    """Add to the re-shoot registry those of the checked `workbooks` that it has not had yet."""
+    loaded = warehouse.whole("loaded_workbooks")
+    known = loaded.read(workbooks.select(FILE_VERSION).schema)
+    due = write_work_table(missing_rows(workbooks, known, [FILE_VERSION]))
+    add_to_registry(registry_table(warehouse), due, load_no=1)
+    insert_missing(loaded, due.select(FILE_VERSION), [FILE_VERSION])
+
+
 def landing_folder_intake(
     spark: SparkSession,
     data_dir: str,
@@ -95,36 +115,43 @@ def landing_folder_intake(
     follow: bool = False,
     every: timedelta = UPLOAD_INTERVAL,
     tables: str | None = None,
+    afresh: bool = False,
 ) -> DataFrame:
     """Check every file in the landing folder `data_dir`, and load its workbooks and comments.
 
     Rejected files are exported with their reasons and stop nothing. The workbooks' study numbers go
     to the re-shoot registry; with `newest_only`, those of the last modified one. With `follow`, the
     job then keeps watching for uploads. Given the folder of source `tables`, it rebuilds the hold
-    tables from the stored mirrors after each load.
+    tables from the stored mirrors after each load. With `afresh`, files that were checked before
+    are opened again.
     """
-    warehouse = Warehouse(spark, target)
-    landed = read_landing_folder(spark, data_dir, binary_feeds=[UPLOADS])
-    files = write_work_table(landed.hint("rebalance").sortWithinPartitions("feed"))
-    workbooks = checkpoint(read_uploads(files))
-    checked = checkpoint(check_files(files, workbooks))
+    warehouse, folder = Warehouse(spark, target), LandingFolder(spark, data_dir)
+
+    def open_and_check(files: DataFrame) -> DataFrame:
+        opened = folder.read(files, binary_feeds=[UPLOADS])
+        return check_files(write_work_table(opened.sortWithinPartitions("feed")))
+
+    stored = warehouse.parsed("checked_files", ["file_path"])
+    stored.refresh(folder.listing(), open_and_check, afresh)
+    checked = stored.rows.read()
 
     rejected = checked.where(~F.col("accepted")).select("feed", "file_path", "reason")
-    if report_rejects(rejected, "landed files"):
-        warehouse.export("rejected_files", rejected, run)
-    warehouse.export("comment_csv_clean", clean_records(comment_files(files)), run, SEPARATOR)
+    report_rejects(rejected, "landed files")
+    warehouse.export("rejected_files", rejected, run)
+    comments = checked.select("file_id", F.inline("comment_rows"))
+    warehouse.export("comment_csv_clean", comments, run, SEPARATOR)
 
     def rebuild() -> None:
         for name, derive in (reshoot_derivations(tables, run) if tables else {}).items():
             rebuild_derived(warehouse, name, derive)
 
-    readable = workbooks.where(F.isnotnull("cells"))
+    readable = checked.where(F.isnotnull("cells"))
     if newest_only:
         readable = readable.orderBy(*map(F.desc, LANDING_ORDER)).limit(1)
-    add_to_registry(warehouse.whole(REGISTRY), readable, load_no=1)
+    load_workbooks(warehouse, readable)
     rebuild()
     if follow:
         uploads = watch_folder(spark, f"{data_dir}/{UPLOADS}", UPLOADS, as_text=False)
-        unseen = uploads.join(workbooks.select("file_path"), "file_path", "left_anti")
+        unseen = uploads.join(feed(checked, UPLOADS).select("file_path"), "file_path", "left_anti")
         watch_uploads(unseen, warehouse, datetime.min, every=every, after_cycle=rebuild)
-    return checked.drop("file_path", "reason")
+    return checked.select("file_id", "feed", "size_bytes", "accepted", "records")

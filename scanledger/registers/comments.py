@@ -20,9 +20,9 @@ def comment_files(landed_files: DataFrame) -> DataFrame:
     return csv_files(feed(landed_files, "comments"), SEPARATOR)
 
 
-def clean_records(files: DataFrame) -> DataFrame:
+def clean_records(files: DataFrame, file: str = "file_id") -> DataFrame:
     """The records of those `comment_files` that have comments, with these cleaned."""
-    records = csv_records(files.where(has_columns("comments")), SEPARATOR, COLUMNS)
+    records = csv_records(files.where(has_columns("comments")), SEPARATOR, COLUMNS, file)
     return records.withColumn("comments", clean_comment("comments"))
 
 

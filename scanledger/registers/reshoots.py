@@ -25,7 +25,6 @@ from scanledger.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
-REGISTRY = "reshoot_registry"
 REGISTRY_SCHEMA = "accession_number string, load_no int, first_file_id long"
 
 # Workbooks from before this time form the registry's initial load; later ones are watched for.
@@ -40,6 +39,11 @@ class LoadCounts(NamedTuple):
     invalid: int
 
 
+def registry_table(warehouse: Warehouse) -> Table:
+    """Sorted by number, so that an upload of recent studies is checked against few of its files."""
+    return warehouse.sorted("reshoot_registry", "accession_number")
+
+
 def read_uploads(landed_files: DataFrame, newest_only: bool = False) -> DataFrame:
     return read_workbooks(feed(landed_files, "uploads"), newest_only)
 
@@ -91,7 +95,7 @@ def reshoot_registry(
     They are loaded in turns, numbered from 1 and split at the landing times `cutoffs`.
     """
     workbooks = _read_and_report(spark, data_dir, newest_only)
-    registry = Warehouse(spark, target).whole(REGISTRY)
+    registry = registry_table(Warehouse(spark, target))
     landed = F.col("landed_at")
     spans = pairwise(map(instant, [datetime.min, *cutoffs, datetime.max]))
     for load_no, (start, end) in enumerate(spans, start=1):

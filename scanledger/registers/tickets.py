@@ -11,10 +11,10 @@ from scanledger.functions.columns import computed_once
 from scanledger.functions.parsing import BARE_DATE, COMPACT_OFFSET_TIME, parse_integer, parse_time
 from scanledger.functions.text import non_empty
 from scanledger.operators.ranking import first_per_key
+from scanledger.operators.shaping import LOAD_TIME, stamp
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.session import checkpoint
-from scanledger.sinks.loads import merge_newest
-from scanledger.sinks.table import Table
+from scanledger.sinks.changes import ChangeLog
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import (
     LANDING_ORDER,
@@ -119,13 +119,9 @@ def count_by_year(copies: DataFrame) -> DataFrame:
     )
 
 
-def ticket_table(warehouse: Warehouse) -> Table:
-    return warehouse.keyed("support_tickets", ["ticket_key"])
-
-
-def store_tickets(warehouse: Warehouse, tickets: DataFrame) -> None:
-    """Upsert the rows of `flatten_tickets` by key."""
-    merge_newest(ticket_table(warehouse), tickets, ["ticket_key"], COPY_ORDER, batch_wins_ties=True)
+def ticket_log(warehouse: Warehouse) -> ChangeLog:
+    """The stored, stamped rows of `flatten_tickets`. Of one copy, the last run's reading counts."""
+    return ChangeLog(warehouse.keyed("support_tickets", ["ticket_key"]), [*COPY_ORDER, LOAD_TIME])
 
 
 def support_tickets(
@@ -136,7 +132,10 @@ def support_tickets(
     run: Run = DEFAULT_RUN,
     year: int | None = None,
 ) -> DataFrame:
-    """Export the tickets created in `year`, by default the run's, and upsert them by key."""
+    """Export the tickets created in `year`, by default the run's, and upsert them by key.
+
+    The stored table is left with one row per ticket.
+    """
     pages = checkpoint(ticket_pages(read_table(spark, data_dir, "landed_files")))
     report_rejects(pages.where(F.isnull("page")), "unreadable ticket pages")
     copies = ticket_copies(pages)
@@ -150,8 +149,10 @@ def support_tickets(
     rows = tickets.drop(*COPY_ORDER)
     warehouse = Warehouse(spark, target)
     warehouse.export("support_tickets", rows, run)
-    store_tickets(warehouse, tickets)
-    return ticket_table(warehouse).read(rows.schema)
+    stored = ticket_log(warehouse)
+    stored.add(stamp(tickets, run))
+    stored.compact()
+    return stored.table.read(rows.schema)
 
 
 def ticket_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

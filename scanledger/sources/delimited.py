@@ -59,15 +59,17 @@ def has_columns(*required: str) -> Column:
     return F.size(F.array_except(F.lit(list(required)), "header")) == 0
 
 
-def csv_records(files: DataFrame, separator: str, columns: Sequence[str]) -> DataFrame:
-    """One row per record of `csv_files`, numbered from 1. Absent fields give ''."""
+def csv_records(
+    files: DataFrame, separator: str, columns: Sequence[str], file: str = "file_id"
+) -> DataFrame:
+    """One row per record of `csv_files`, numbered from 1 in its `file`. Absent fields give ''."""
 
     def field(name: str) -> Column:
         position = F.array_position("header", name).cast("int") - 1
         return null_to_empty(F.get("fields", position)).alias(name)
 
     return (
-        files.select("file_id", "header", F.posexplode("records").alias("position", "record"))
+        files.select(file, "header", F.posexplode("records").alias("position", "record"))
         .withColumn("fields", _split_fields(F.col("record"), separator))
-        .select("file_id", (F.col("position") + 1).alias("record_no"), *map(field, columns))
+        .select(file, (F.col("position") + 1).alias("record_no"), *map(field, columns))
     )

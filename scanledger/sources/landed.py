@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,21 +35,6 @@ def read_folder(spark: SparkSession, folder: str, feed_name: str, as_text: bool)
     return _as_landed(files.load(folder), feed_name, as_text)
 
 
-def read_landing_folder(spark: SparkSession, folder: str, binary_feeds: Sequence[str]) -> DataFrame:
-    """The files of `<folder>/<feed>/`, empty ones too, in the form of `landed_files`."""
-    files = prepare(spark).read.load(folder, "binaryFile", recursiveFileLookup=True)
-    scanned = files.withColumn("name", F.substring_index("_metadata.file_path", "/", -2))
-    # Spark lists empty files but scans none, so they are taken from the list that it has made.
-    empty = (
-        spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-        .withColumns({"name": F.substring_index("path", "/", -2), "content": F.lit(b"")})
-        .join(scanned.select("name"), "name", "left_anti")
-    )
-    feed_name = F.substring_index("name", "/", 1)
-    every = scanned.unionByName(empty, allowMissingColumns=True)
-    return _as_landed(every, feed_name, ~feed_name.isin(list(binary_feeds)))
-
-
 def watch_folder(
     spark: SparkSession, folder: str, feed_name: str, as_text: bool, files_per_batch: int = 10
 ) -> DataFrame:
@@ -65,12 +48,16 @@ def watch_folder(
     return _as_landed(files.load(folder), feed_name, as_text)
 
 
-def _as_landed(files: DataFrame, feed_name: Column | str, as_text: Column | bool) -> DataFrame:
+def file_id(path: ColumnOrName) -> Column:
     """A file named by a number has that as its id, and any other file a hash of its path."""
-    number = F.regexp_extract("path", r"/(-?[0-9]+)(?:\.[^/.]*)?\z", 1).try_cast("long")
+    number = F.regexp_extract(path, r"/(-?[0-9]+)(?:\.[^/.]*)?\z", 1).try_cast("long")
+    return F.coalesce(number, F.xxhash64(path))
+
+
+def _as_landed(files: DataFrame, feed_name: str, as_text: bool) -> DataFrame:
     modified = F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz")
     return files.select(
-        F.coalesce(number, F.xxhash64("path")).alias("file_id"),
+        file_id("path").alias("file_id"),
         F.lit(feed_name).alias("feed"),
         F.col("path").alias("file_path"),
         modified.alias("landed_at"),

@@ -12,20 +12,15 @@ from pyspark.sql.types import StructType
 from scanledger.functions.text import normalise_study_number
 from scanledger.functions.times import instant
 from scanledger.operators.ranking import number_rows
+from scanledger.operators.shaping import no_rows, stamp
 from scanledger.registers.reshoots import (
-    REGISTRY,
     REGISTRY_SCHEMA,
     WATCHED_SINCE,
     add_to_registry,
     read_uploads,
+    registry_table,
 )
-from scanledger.registers.tickets import (
-    flatten_tickets,
-    store_tickets,
-    ticket_copies,
-    ticket_pages,
-    ticket_table,
-)
+from scanledger.registers.tickets import flatten_tickets, ticket_copies, ticket_log, ticket_pages
 from scanledger.run import DEFAULT_RUN, Run
 from scanledger.session import checkpoint
 from scanledger.sinks.loads import insert_missing
@@ -37,10 +32,7 @@ from scanledger.streaming.runner import run_stream
 TICKET_INTERVAL = timedelta(hours=1)
 UPLOAD_INTERVAL = timedelta(minutes=2)
 
-_TICKET_STATUS = """
-    ticket_key string, status_display string, assignee_display string, updated_at timestamp_ntz,
-    resolved_at timestamp_ntz, file_id long
-"""
+_TICKET_STATUS = ("ticket_key", "status_display", "assignee_display", "updated_at", "resolved_at")
 _HANDLED_UPLOAD = "file_id long, readable boolean, found_ids long"
 
 
@@ -53,21 +45,27 @@ def ticket_upsert_stream(
     follow: bool = False,
     every: timedelta = TICKET_INTERVAL,
     files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Upsert the tickets of the run's year as their pages land, and return their statuses.
 
-    With `follow` the stream outlives its run's year, so it takes the tickets of later years too.
+    A batch only appends its tickets. Superseded rows go when their bucket is due, or with `compact`
+    at the end. With `follow` the stream outlives its run's year, so it takes later years too.
     """
     warehouse = Warehouse(spark, target)
+    stored = ticket_log(warehouse)
 
-    def store(copies: DataFrame, _: int) -> None:
-        store_tickets(warehouse, flatten_tickets(copies, run, run.today.year, or_later=follow))
+    def changes(copies: DataFrame) -> DataFrame:
+        return stamp(flatten_tickets(copies, run, run.today.year, or_later=follow), run)
 
-    pages = ticket_pages(stream_table(spark, data_dir, "landed_files", files_per_batch))
+    files = stream_table(spark, data_dir, "landed_files", files_per_batch)
+    copies, pace = ticket_copies(ticket_pages(files)), every if follow else None
     progress = warehouse.progress_folder("support_tickets")
-    run_stream(ticket_copies(pages), store, progress, every if follow else None)
-    tickets = ticket_table(warehouse).read(StructType.fromDDL(_TICKET_STATUS))
-    return tickets.withColumnRenamed("file_id", "source_file_id")
+    run_stream(copies, lambda batch, _: stored.add(changes(batch)), progress, pace)
+    if compact:
+        stored.compact()
+    tickets = stored.current(stored.table.read(changes(no_rows(spark, copies.schema)).schema))
+    return tickets.select(*_TICKET_STATUS, F.col("file_id").alias("source_file_id"))
 
 
 def watch_uploads(
@@ -83,7 +81,7 @@ def watch_uploads(
     Files that landed before `since` were there at first start and are ignored. Returns one row per
     handled workbook: whether it was `readable`, its `found_ids`, and the `added_ids` among them.
     """
-    registry, handled = warehouse.whole(REGISTRY), warehouse.whole("handled_uploads")
+    registry, handled = registry_table(warehouse), warehouse.sorted("handled_uploads", "file_id")
     numbers = F.array_compact(F.transform("cells.cell_text", normalise_study_number))
     found_ids = F.zeroifnull(F.array_size(F.array_distinct(numbers))).cast("long")
 

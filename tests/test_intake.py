@@ -10,6 +10,9 @@ import pytest
 from scanledger.cli import main
 from scanledger.marts.mirrors import clean_mirror
 from scanledger.plans.intake import landing_folder_intake
+from scanledger.registers.reshoots import registry_table
+from scanledger.sinks.exports import read_csv
+from tests.support.costs import unreadable
 from tests.support.examples import task
 from tests.support.tables import bag, exported, workbook
 
@@ -60,10 +63,37 @@ def test_every_file_is_accepted_or_rejected(spark, inbox, warehouse, tmp_path, o
     reasons = {row["file_path"].rpartition("/")[2]: row["reason"] for row in rejected}
     assert (len(reasons), reasons["5.xlsx"], reasons["7.csv"]) == (9, "empty", "no comments column")
     assert exported(warehouse.folder, "comment_csv_clean", ";")[""][0]["comments"] == "a b c"
-    registry = warehouse.whole("reshoot_registry").read()
+    registry = registry_table(warehouse).read()
     assert bag(registry.select("accession_number")) == bag(zip(numbers))
 
 
+def test_hidden_nested_and_stray_files_are_listed_too(spark, tmp_path):
+    names = ["tickets/_3.json", "tickets/2026/06/8.json", "tickets/100% a=b/.9", "stray.json"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(str([0] * size))
+    found = landing_folder_intake(spark, str(tmp_path)).select("feed", "records")
+    assert bag(found) == bag([("tickets", 0), ("tickets", 1), ("tickets", 2), (None, None)])
+
+
+def test_a_rerun_opens_only_new_and_changed_files_and_lists_all(spark, inbox, warehouse):
+    def take_in(**options):
+        found = landing_folder_intake(spark, str(inbox), target=warehouse.folder, **options)
+        return dict(found.select("file_id", "records").collect())
+
+    expected = take_in(newest_only=True)
+    (inbox / "tickets/9.json").write_text("[1]")
+    (inbox / "tickets/8.json").rename(inbox / "tickets/20.json")
+    (inbox / "comments/21.csv").write_text("comments\nlater\n")
+    expected |= {9: 1, 20: expected.pop(8), 21: 1}
+    with unreadable(inbox / name for name in FILES if not name.startswith("tickets")):
+        assert take_in() == expected
+    comments = read_csv(spark, warehouse.current_export("comment_csv_clean"), ";")
+    assert bag(comments.select("file_id", "comments")) == bag([("6", "a b c"), ("21", "later")])
+    registered = registry_table(warehouse).read().select("accession_number")
+    assert bag(registered) == bag([("A11111",), ("A22222",)])
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert landing_folder_intake(spark, str(tmp_path)).count() == 0
 
@@ -85,5 +115,5 @@ def test_a_watched_upload_reaches_the_hold_table(spark, inbox, deliver, warehous
     query.processAllAvailable()
     query.stop()
     follower.join()
-    assert bag(warehouse.whole("handled_uploads").read()) == bag([(19, True, 1)])
+    assert bag(warehouse.sorted("handled_uploads", "file_id").read()) == bag([(19, True, 1)])
     assert warehouse.whole("held_studies").read().first().hold_state == "reshot"

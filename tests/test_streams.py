@@ -5,18 +5,23 @@ import random
 import threading
 import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from scanledger.jobs import all_jobs
+from scanledger.sinks import loads
 from scanledger.sinks.table import Table
+from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import watch_folder
 from scanledger.specs import spec_sql
-from scanledger.streaming import runner
+from scanledger.streaming import counts, runner
 from scanledger.streaming.chats import defect_register_stream, message_feed_stream
 from scanledger.streaming.landed import ticket_upsert_stream, upload_watch_stream, watch_uploads
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
+from tests.support.costs import files, measured
+from tests.support.examples import conclusion, day, viewed
 from tests.support.tables import at, bag, landed, run_sql, workbook
 
 # Stream -> its sources, whose rows may arrive in any order.
@@ -79,7 +84,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, deliver, target, bre
     assert bag(resumed) == bag(run_sql(data, spec_sql(name))[1])
 
 
-@pytest.mark.parametrize("failing_write", [3, 4], ids=["after the labels", "after the states"])
+@pytest.mark.parametrize("failing_write", [4, 5, 6], ids=["labels", "queues", "states"])
 def test_dialogs_continue_across_batches_and_crashes(
     spark, deliver, target, break_write, failing_write
 ):
@@ -114,7 +119,7 @@ def test_a_following_stream_picks_up_new_files_until_stopped(spark, deliver, war
     query.processAllAvailable()
     query.stop()
     follower.join()
-    passed = warehouse.dated("message_feed", "sent_day", "month").read()
+    passed = warehouse.sorted("message_feed", "message_id").read()
     assert bag(passed.select("message_text")) == bag([("first",), ("second",)])
 
 
@@ -136,9 +141,9 @@ def test_a_following_ticket_stream_passes_new_year(spark, deliver, warehouse):
 
 def test_upload_cycles_defer_files_and_survive_a_crash(spark, deliver, target, break_write):
     contents = [workbook(["11111", "22222"]), b"broken", workbook(["a22222"], ["33333", "x"])]
-    files = [landed(n, "uploads", content, name="a.xlsx") for n, content in enumerate(contents)]
+    uploads = [landed(n, "uploads", content, name="a.xlsx") for n, content in enumerate(contents)]
     present = landed(9, "uploads", workbook(["11111"]), "2026-05-31", "old.xlsx")
-    data = deliver(landed_files=[present, *reversed(files)])
+    data = deliver(landed_files=[present, *reversed(uploads)])
     break_write(3)
     with pytest.raises(Exception, match="the connection dropped"):
         upload_watch_stream(spark, data, target=target, files_per_cycle=2)
@@ -157,6 +162,59 @@ def test_a_watched_folder_misses_no_file_however_old(spark, warehouse, tmp_path)
         (inbox / f"{saved}.txt").write_text("55555")
         (inbox / f"{saved}.xlsx").write_bytes(workbook(numbers))
         os.utime(inbox / f"{saved}.xlsx", (0, at(saved).timestamp()))
-        files = watch_folder(spark, str(inbox), "uploads", as_text=False, files_per_batch=1)
-        handled = watch_uploads(files, warehouse, since=at("2000-01-01"))
+        watched = watch_folder(spark, str(inbox), "uploads", as_text=False, files_per_batch=1)
+        handled = watch_uploads(watched, warehouse, since=at("2000-01-01"))
     assert bag(handled.select("found_ids", "added_ids")) == bag([(2, 2), (3, 2)])
+
+
+def test_a_thousand_tickets_rewrite_nothing(spark, deliver, warehouse):
+    def land(file_id, status, count, **options):
+        ticket = {"createdAt": "2026-01-01T00:00:00.000+0300", "status": {"display": status}}
+        page = [{"key": f"T-{number}", **ticket} for number in range(count)]
+        data = deliver(landed_files=[landed(file_id, "tickets", page)])
+        tickets = ticket_upsert_stream(spark, data, target=warehouse.folder, **options)
+        return dict(tickets.groupBy("status_display").count().collect())
+
+    table = warehouse.keyed("support_tickets", ["ticket_key"])
+    assert land(2, "open", 1500) == {"open": 1500}
+    before = files(table)
+    assert land(3, "closed", 1000) == {"open": 500, "closed": 1000}
+    assert before.items() < files(table).items()
+    assert land(1, "outdated", 9, compact=True) == {"open": 500, "closed": 1000}
+    assert table.read().count() == 1500
+
+
+def test_a_batch_does_not_recount_its_day(spark, deliver, target, tmp_path):
+    moments = (at("2026-06-30") + timedelta(seconds=n) for n in range(60_000))
+    data = deliver(viewer_log=[viewed("A", str(moment)) for moment in moments])
+    counts.viewer_activity_stream(spark, data, target=target)
+    deliver(viewer_log=[viewed(study, "2026-06-30 16:00") for study in "ABC"])
+    with measured(spark, tmp_path) as costs:
+        activity = counts.viewer_activity_stream(spark, data, target=target)
+    assert bag(activity) == bag(run_sql(data, spec_sql("viewer_activity_stream"))[1])
+    assert costs["shuffled"] < 500 and costs["read"] < 30_000
+
+
+def arrivals(signed, studies):
+    return [conclusion(study, signed, conduct_date=at("2026-05-01")) for study in studies]
+
+
+@pytest.mark.parametrize("failing_write", [1, 2, 3, 4], ids=["ledger", "deltas", "sums", "mart"])
+def test_a_repeated_batch_adds_its_deltas_once(
+    spark, deliver, target, break_write, monkeypatch, failing_write
+):
+    monkeypatch.setattr(counts, "insert_missing", partial(loads.insert_missing, max_writes=1))
+    deliver(conclusions=arrivals("2026-06-30", "ABC"))
+    data = deliver(conclusions=arrivals("2026-05-02", "AD") + arrivals("2026-06-30", "B"))
+    break_write(3 + failing_write, retry_pauses=(0,))
+    studies = counts.late_data_refresh_stream(spark, data, target=target, files_per_batch=1)
+    assert bag(studies) == bag([(day("2026-05-01"), "CT", 2, 2)])
+
+
+def test_counts_survive_the_loss_of_their_progress(spark, deliver, target, monkeypatch, tmp_path):
+    data = deliver(conclusions=arrivals("2026-05-02", "AB"))
+    counts.late_data_refresh_stream(spark, data, target=target)
+    deliver(conclusions=arrivals("2026-05-02", "BC"))
+    monkeypatch.setattr(Warehouse, "progress_folder", lambda *_: str(tmp_path / "new progress"))
+    studies = counts.late_data_refresh_stream(spark, data, target=target)
+    assert bag(studies) == bag([(day("2026-05-01"), "CT", 3, 0)])
