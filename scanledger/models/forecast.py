@@ -43,7 +43,7 @@ def daily_volumes(
     return calendar.join(counts, ["device_type", "day"], "full").fillna({"studies": 0})
 
 
-def forecast_volumes(volumes: DataFrame, cutoff: date, max_growth: float) -> DataFrame:
+def forecast_volumes(volumes: DataFrame, cutoff: date, max_growth: float | None) -> DataFrame:
     """For each row of `daily_volumes` after `cutoff`, a `forecast` from all days up to it."""
     age = F.datediff(F.lit(cutoff), "day")
     modality = Window.partitionBy("device_type")
@@ -61,7 +61,9 @@ def forecast_volumes(volumes: DataFrame, cutoff: date, max_growth: float) -> Dat
     )
     # The level belongs to the mean age of the days that it was learnt from.
     days_ahead = 3 + 7 * LEVEL_DECAY / (1 - LEVEL_DECAY) - age
-    trend = F.least(growth, F.lit(max_growth)) ** (TREND_DAMPING * days_ahead / (7 * TREND_WEEKS))
+    if max_growth is not None:
+        growth = F.least(growth, F.lit(max_growth))
+    trend = growth ** (TREND_DAMPING * days_ahead / (7 * TREND_WEEKS))
     return volumes.withColumn("forecast", F.round(level * rhythm * trend, 2)).where(age < 0)
 
 
@@ -72,13 +74,13 @@ def daily_volume_forecast(
     run: Run = DEFAULT_RUN,
     days: int = 14,
     cutoff: date | None = None,
-    max_growth: float = 2.0,
+    max_growth: float | None = None,
 ) -> DataFrame:
     """Forecast study volume per modality for the `days` after `cutoff`, to plan shifts.
 
     By default these are the days up to yesterday, so the forecast stands beside the real volume.
-    Growth beyond a factor of `max_growth` in four weeks is taken for a site being connected, and
-    is not carried forward.
+    After a site has been connected, set `max_growth` to the greatest factor of growth in four weeks
+    that is to be carried forward.
     """
     cutoff = cutoff or run.days_ago(days + 1)
     horizon = (cutoff + DAY, cutoff + timedelta(days=days))
