@@ -3,14 +3,16 @@
 from collections import Counter
 from datetime import timedelta
 
+from scanledger.marts.defect_audit import defect_audit
 from scanledger.registers.comments import comment_csv_clean
 from scanledger.registers.defects import MENU, defect_labels, defect_reasons
 from scanledger.registers.reshoots import reshoot_registry, workbook_cells
 from scanledger.reports.organisations import organisation_hold_rating
+from scanledger.specs import spec_sql
 from scanledger.streaming.chats import defect_register_stream
 from scanledger.streaming.landed import upload_watch_stream
 from tests.support import brute_force
-from tests.support.tables import at, bag, exported, read_records
+from tests.support.tables import at, bag, exported, read_records, run_sql
 
 JUNE = at("2026-06-01")
 
@@ -87,3 +89,36 @@ def test_organisations_are_ranked_by_their_share_of_holds(spark, dataset):
         better = sum(other[0] == group[0] and shares[other] < share for other in shares)
         expected.append((*group, total[group], on_hold[group], again[group], share, better + 1))
     assert bag(organisation_hold_rating(spark, dataset)) == bag(expected)
+
+
+def test_each_stuck_study_is_followed_to_its_outcome(spark, dataset, warehouse):
+    def numbers(table):
+        return [(row["accession_number"], row) for row in read_records(dataset, table)]
+
+    labels = {}
+    for message_id, _, typed, *answers, time in brute_force.labels(dataset):
+        study = brute_force.study_number(typed) or typed
+        labels.setdefault(study, []).append((time, message_id, *answers))
+    times = [(key, row["assignment_result_doc_created_date"]) for key, row in numbers("conclusions")]
+    signed = dict(sorted((pair for pair in times if all(pair)), reverse=True))
+    columns, states = run_sql(dataset, spec_sql("study_task_state"))
+    known = {
+        **dict.fromkeys(dict(numbers("exams")), "open"),
+        **{s[0]: "withdrawn" for s in states if s[columns.index("queue_action")] == "DEL_ASSIGNMENT"},
+        **{cell[3]: "reshot" for _, cells in brute_force.workbooks(dataset) for cell in cells or []},
+    }
+    expected = []
+    for study, given in labels.items():
+        first, outcome = min(given)[0], known.get(study, "unknown")
+        if study in signed:
+            outcome = "signed" if signed[study] > first else "already_signed"
+        until = {"signed": signed.get(study), "open": at("2026-07-01 09:00")}.get(outcome)
+        hours = until and max((until - first) // timedelta(hours=1), 0)
+        answers = max(given)[2:]
+        expected.append((study, len(given), first, *answers, signed.get(study), outcome, hours))
+
+    assert bag(defect_audit(spark, dataset, target=warehouse.folder)) == bag(expected)
+    for name, is_current in (("current_defects", True), ("completed_defects", False)):
+        assert bag(warehouse.whole(name).read().drop("load_datetime")) == bag(
+            row for row in expected if (row[-2] in ("open", "unknown")) == is_current
+        )
