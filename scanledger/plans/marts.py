@@ -117,7 +117,8 @@ def refresh_all_marts(
         loads[job.__name__] = partial(loads[job.__name__], full_audit=True)
 
     with ThreadPoolExecutor(1) as pool:
-        parsing = pool.submit(inheritable_thread_target(spark)(refresh_reports), warehouse, data_dir)
+        refresh = inheritable_thread_target(spark)(refresh_reports)
+        parsing = pool.submit(refresh, warehouse, data_dir)
 
         def after_parsing(load: Callable[..., DataFrame]) -> DataFrame:
             parsing.result()

@@ -45,7 +45,7 @@ def replay_chats(
     queued: DataFrame | None = None,
     menu: Menu = MENU,
 ) -> Replay:
-    """Follow each chat's dialog, from `states` and `queued` or from nothing, and collect its labels.
+    """Follow each chat's dialog, from `states` and `queued` or from nothing, and list its labels.
 
     Talk that names no study and answers no question cannot change a dialog, and is dropped first.
     """

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from scanledger.operators.merging import loose_keys
 from scanledger.operators.shaping import LOAD_TIME, listed, no_rows
 from scanledger.session import cached
 from scanledger.storage import list_names

@@ -31,6 +31,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
+    "array<float>": pa.list_(pa.float32()),
     "array<string>": pa.list_(pa.string()),
 }
 

@@ -8,6 +8,7 @@ from scanledger.registers.comments import comment_csv_clean
 from scanledger.registers.defects import MENU, defect_labels, defect_reasons
 from scanledger.registers.reshoots import reshoot_registry, workbook_cells
 from scanledger.reports.organisations import organisation_hold_rating
+from scanledger.sources.tables import SIGNED_AT
 from scanledger.specs import spec_sql
 from scanledger.streaming.chats import defect_register_stream
 from scanledger.streaming.landed import upload_watch_stream
@@ -99,13 +100,15 @@ def test_each_stuck_study_is_followed_to_its_outcome(spark, dataset, warehouse):
     for message_id, _, typed, *answers, time in brute_force.labels(dataset):
         study = brute_force.study_number(typed) or typed
         labels.setdefault(study, []).append((time, message_id, *answers))
-    times = [(key, row["assignment_result_doc_created_date"]) for key, row in numbers("conclusions")]
+    times = [(study, row[SIGNED_AT]) for study, row in numbers("conclusions")]
     signed = dict(sorted((pair for pair in times if all(pair)), reverse=True))
     columns, states = run_sql(dataset, spec_sql("study_task_state"))
+    action = columns.index("queue_action")
+    cells = [cell for _, own in brute_force.workbooks(dataset) for cell in own or []]
     known = {
         **dict.fromkeys(dict(numbers("exams")), "open"),
-        **{s[0]: "withdrawn" for s in states if s[columns.index("queue_action")] == "DEL_ASSIGNMENT"},
-        **{cell[3]: "reshot" for _, cells in brute_force.workbooks(dataset) for cell in cells or []},
+        **{state[0]: "withdrawn" for state in states if state[action] == "DEL_ASSIGNMENT"},
+        **dict.fromkeys(brute_force.numbers_in(cells), "reshot"),
     }
     expected = []
     for study, given in labels.items():

@@ -83,7 +83,8 @@ def test_the_start_of_ai_monitoring_from_the_command_line(spark, deliver, tmp_pa
 
 
 def test_critical_sources_from_the_command_line(spark, deliver, tmp_path):
-    job = f"source_health --data {deliver(exams=[exam('A', '2026-07-01')])} --as-of 2026-07-01T09:00"
+    data = deliver(exams=[exam("A", "2026-07-01")])
+    job = f"source_health --data {data} --as-of 2026-07-01T09:00"
     assert main(f"{job} --critical exams --output {tmp_path}/health".split(), spark) == 0
     critical = spark.read.parquet(f"{tmp_path}/health").where("critical")
     assert bag(critical.select("table_name", "overall_status")) == bag([("exams", "fit")])
