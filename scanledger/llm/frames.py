@@ -59,31 +59,33 @@ def columns_except(rows: DataFrame, *names: str) -> list[Column]:
 
 def with_computed(
     rows: DataFrame,
-    compute: Callable[[pa.Array], Sequence],
+    compute: Callable[..., Sequence],
     schema: str,
-    source: Column,
-    chunk_bytes: int = CHUNK_BYTES,
+    *sources: Column,
+    chunk_bytes: int | None = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same names.
 
-    `compute` gets the values of `source` in chunks, and returns one array for each new column. The
-    other columns never leave the JVM.
+    `compute` gets an array for each of `sources`, and returns one for each new column. The other
+    columns never leave the JVM. Batches are cut into chunks by the bytes of the first source, or
+    without `chunk_bytes` passed whole.
     """
     prepare_for_text(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     struct = to_arrow_type(fields)
 
-    def compute_chunk(column: pa.Array) -> pa.Array:
-        results = zip(compute(column), struct, strict=True)
+    def compute_chunk(*columns: pa.Array) -> pa.Array:
+        results = zip(compute(*columns), struct, strict=True)
         arrays = [pa.array(values, field.type) for values, field in results]
         # Otherwise every worker, also an idle one, keeps the most scratch memory it ever needed.
         pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(arrays, fields=list(struct))
 
-    def compute_batch(column):
-        return pa.concat_arrays([compute_chunk(column[at]) for at in chunks(column, chunk_bytes)])
+    def compute_batch(*columns):
+        parts = chunks(columns[0], chunk_bytes) if chunk_bytes else [slice(None)]
+        return pa.concat_arrays([compute_chunk(*(it[at] for it in columns)) for at in parts])
 
-    computed = F.arrow_udf(compute_batch, fields)(source)
+    computed = F.arrow_udf(compute_batch, fields)(*sources)
     return rows.select(*columns_except(rows, *fields.names), F.inline(F.array(computed)))
 
 

@@ -9,6 +9,7 @@ from scanledger.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
