@@ -6,12 +6,16 @@ output is bulky, they hold a digest of it, so that two runs or two implementatio
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.llm.bpe import decode_ids, encode_texts, read_ranks
+from scanledger.llm.copies import ExactCopies, exact_duplicate_groups
 from scanledger.llm.extraction import extract_main_text
-from scanledger.llm.frames import tokenizer_file
+from scanledger.llm.frames import settle, tokenizer_file
+from scanledger.llm.infill import fill_in_middle, restored_text
 from scanledger.llm.language import identify_language, train_language_model
 from scanledger.llm.minhash import near_duplicate_groups
 from scanledger.llm.packing import cut_into_pieces, pack_pieces
@@ -21,6 +25,8 @@ from scanledger.llm.secret_scan import BASE_RULES, Ledger, scan_secrets
 from scanledger.llm.spotsigs import match_documents
 from scanledger.llm.tables import read_corpus_table
 from scanledger.llm.toxicity import score_toxicity, train_toxicity_model
+from scanledger.llm.vector_codes import encode_vectors, fit_codebooks
+from scanledger.operators.joins import lookup
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -125,6 +131,45 @@ def token_round_trip(
     )
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's 8-byte code and error, its label's error, and the codebooks' digest.
+
+    Null labels are summed together. A sum beyond 64 bits is null.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = encode_vectors(vectors, codebooks)
+    coded = settle(coded.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(coded, settle(coded.groupBy("label").agg(total)), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of that and of the text restored."""
+    return fill_in_middle(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of identical texts, of which the one with the greatest id is kept."""
+    groups = exact_duplicate_groups(_texts(spark, data_dir), ExactCopies(keep_greatest=True))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -5,10 +5,12 @@ import re
 from itertools import combinations
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from scanledger.llm.tables import SCHEMAS
+from scanledger.specs import spec_sql
 from tests.support.tables import arrow_schema, frame
 
 ODD_TEXTS = [
@@ -64,6 +66,13 @@ def write_corpus(folder, **tables):
     return str(folder)
 
 
+def run_corpus_sql(data_dir, name):
+    """The rows of a report as its DuckDB statement gives them."""
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
+        return database.sql(spec_sql(name)).fetchall()
+
+
 def least_reachable(sets, percent=75):
     """For each set, the first that links of this Jaccard index lead to, by comparing all pairs."""
     labels = list(range(len(sets)))

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -72,6 +73,7 @@ def results(request, spark, tmp_path_factory):
         tmp_path_factory.mktemp("odd"),
         documents=[dict(zip(("doc_id", "text", "lang"), row)) for row in ODD_ROWS],
         pages=[dict(zip(("page_id", "html", "url"), row)) for row in ODD_ROWS],
+        embeddings=[{"vec_id": row[0], "embedding": [len(row[1] or "")] * 8} for row in ODD_ROWS],
         labels=[{"doc_id": None, "toxic": 1}, {"doc_id": 1}, *[{"doc_id": 20, "toxic": 1}] * 2],
     )
 
@@ -96,5 +98,7 @@ def test_empty_tables_give_no_rows(results, job, rows):
 def test_null_and_repeated_rows_each_get_a_full_answer(results, job, rows):
     found = results[job, rows].result()
     assert Counter(row[0] for row in found) == Counter(row[0] for row in ODD_ROWS)
-    ids = ("doc_id", "page_id", "url", "component_id", "class_id")
-    assert {name for row in found for name in row.__fields__ if row[name] is None} <= set(ids)
+    ids = {"doc_id", "page_id", "vec_id", "url", "component_id", "class_id", "keep_id"}
+    for row in map(Row.asDict, found):
+        uncut = {"prefix_chars", "middle_chars"} if row.get("form") == "plain" else set()
+        assert {name for name, value in row.items() if value is None} - ids == uncut
