@@ -4,21 +4,47 @@ After Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identif
 A word is a run of letters, in lower case. If any language knows it, each language scores it by its
 log frequency there. Otherwise its character n-grams are scored in the same way, the longest first,
 and shorter ones only while none is known. The language with the best sum over all words wins.
+
+The model is a table of everything that was counted, and grows with the corpus. Only its most
+frequent words are sent to the tasks, which score the bulk of each text with them. The distinct
+words that remain are scored by joins to the table. Scores are integers, so their sums are the same
+however the work is divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import LETTER, MARK, Texts, chunks, hash_spans, ranges, sum_between
-from scanledger.llm.frames import named, prepare_for_text, settle, whole_text, with_computed
+from scanledger.functions.columns import computed_once
+from scanledger.llm.arrays import (
+    LETTER,
+    MARK,
+    Texts,
+    bounds_of,
+    chunks,
+    hash_spans,
+    ranges,
+    sum_between,
+)
+from scanledger.llm.frames import (
+    columns_except,
+    content_key,
+    let,
+    named,
+    prepare_for_text,
+    settle,
+    whole_text,
+    with_computed,
+)
 from scanledger.operators.joins import lookup
 
 UNDETERMINED = "und"
@@ -29,37 +55,55 @@ WORDS = 0
 # The relative frequency that a language is taken to have for what it has not seen.
 UNSEEN_FREQUENCY = 1e-7
 
-_TABLE = ["lang", "order"]
+# A feature's gain is its log frequency, less that of an unseen feature, in so many parts of 1.
+GAIN_UNITS = 1 << 24
 
 
-@dataclass(frozen=True)
-class FrequencyTable:
-    """The features of one order, sorted by hash, with one entry per language that knows them."""
+class FrequentWords(NamedTuple):
+    """Hashes of words, sorted, with one entry for each language that knows them."""
 
     features: np.ndarray
     languages: np.ndarray
-    gains: np.ndarray  # Log frequency, less that of an unseen feature.
+    gains: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`table` has the `gains` of each `order` and `feature`, by the number of their language."""
+
     languages: list[str]  # Those with the most training words come first.
-    tables: dict[int, FrequencyTable]  # In the order of backing off.
-
-    def score_words(self, words: pa.Array) -> np.ndarray:
-        """A row per language with the gain of each word. A word wholly unknown has none."""
-        shape = len(self.languages), len(words)
-        gains, waiting = np.zeros(shape), np.arange(len(words))
-        for order, table in self.tables.items():
-            features, owners = _features(words.take(waiting), order)
-            first = np.searchsorted(table.features, features)
-            counts = np.searchsorted(table.features, features, "right") - first
-            n_known = np.bincount(owners[counts > 0], minlength=len(waiting))
-            entries, owners = ranges(first, counts), np.repeat(owners, counts)
-            cells = np.ravel_multi_index((table.languages[entries], waiting[owners]), shape)
-            np.add.at(gains.reshape(-1), cells, table.gains[entries] / n_known[owners])
-            waiting = waiting[n_known == 0]
-        return gains
+    orders: list[int]  # In the order of backing off.
+    table: DataFrame
+    frequent: FrequentWords
+
+    def score_words(self, words: DataFrame) -> DataFrame:
+        """The `gains` for the `word_id` of each distinct `word`, unless it is wholly unknown."""
+        scored = []
+        for order in self.orders:
+            words = settle(words.join(scored[-1], "word_id", "left_anti") if scored else words)
+            if scored and words.isEmpty():
+                break
+            scored.append(settle(self._mean_gains(words, order)))
+        return reduce(DataFrame.union, scored)
+
+    def _mean_gains(self, words: DataFrame, order: int) -> DataFrame:
+        def list_features(column: pa.Array) -> list[pa.Array]:
+            features, owners = _features(column, order)
+            bounds = bounds_of(np.bincount(owners, minlength=len(column)))
+            return [pa.ListArray.from_arrays(bounds, features)]
+
+        listed = with_computed(words, list_features, "features array<long>", F.col("word"))
+        features = listed.select("word_id", F.explode("features").alias("feature"))
+        mean = "transform(sums, it -> named_struct('language', it.language, 'gain', it.sum div n))"
+        return (
+            lookup(features, self.table.where(F.col("order") == order), ["feature"], "inner")
+            .select("word_id", F.posexplode("gains").alias("place", "entry"))
+            .groupBy("word_id", "entry.language")
+            .agg(F.sum("entry.gain").alias("sum"), F.count_if(F.col("place") == 0).alias("n"))
+            .groupBy("word_id")
+            .agg(F.collect_list(F.struct("language", "sum")).alias("sums"), F.sum("n").alias("n"))
+            .select("word_id", F.expr(mean).alias("gains"))
+        )
 
 
 def train_language_model(
@@ -67,12 +111,12 @@ def train_language_model(
     text: str = "text",
     lang: str = "lang",
     longest_ngram: int = 5,
-    max_features: int = 1_000_000,
+    task_entries: int = 1_000_000,
 ) -> LanguageModel:
     """Count the words and n-grams of all `docs` that have a language, repeated rows included.
 
-    The model keeps the most frequent ones: an equal share of `max_features` for each language and
-    order. That bounds it at 20 bytes a feature for any corpus.
+    All of them stay in the model. At most `task_entries` pairs of a word and a language, of 20
+    bytes each, are also sent to the tasks. That number changes the work, and never a result.
     """
     prepare_for_text(docs.sparkSession)
     orders = [WORDS, *range(longest_ngram, 0, -1)]
@@ -90,61 +134,113 @@ def train_language_model(
         .groupBy("lang", "order", "feature")
         .agg(total)
     )
-    # The low bits of the hash order features of equal count, so that a cut can fall among them.
-    counts = counts.withColumn("level", F.col("n") * 256 + F.pmod("feature", F.lit(256)))
-    levels = settle(counts.groupBy(*_TABLE, "level").agg(F.count("*").alias("size"), total))
-    sizes = levels.where(F.col("order") == WORDS).groupBy("lang").agg(total).collect()
-    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.n, row.lang))]
-    table = Window.partitionBy(*_TABLE)
-    cuts = (
-        levels.withColumn("total", F.sum("n").over(table))
-        .withColumn("size", F.sum("size").over(table.orderBy(F.desc("level"))))
-        .where(F.col("size") * len(orders) * len(languages) <= max_features)
-        .groupBy(*_TABLE, "total")
-        .agg(F.min("level").alias("cut"))
-    )
-    gain = F.log1p(F.col("n") / F.col("total") / UNSEEN_FREQUENCY)
-    entries = (
-        lookup(counts, settle(cuts), _TABLE, "inner")
-        .where(F.col("level") >= F.col("cut"))
-        .select(*_TABLE, "feature", gain.alias("gain"))
-        .toArrow()
-        .sort_by("feature")
+    totals = settle(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
+    sizes = totals.where(F.col("order") == WORDS).collect()
+    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.total, row.lang))]
+    number = (F.array_position(_names(languages), F.col("lang")) - 1).cast("int")
+    gain = F.floor(F.log1p(F.col("n") / F.col("total") / UNSEEN_FREQUENCY) * GAIN_UNITS)
+    entry = F.struct(number.alias("language"), gain.alias("gain"))
+    table = settle(
+        lookup(counts, totals, ["lang", "order"], "inner")
+        .groupBy("order", "feature")
+        .agg(F.collect_list(entry).alias("gains"), total)
     )
-
-    def table_of(order: int) -> FrequencyTable:
-        part = entries.filter(pc.field("order") == order)
-        numbers = pc.index_in(part["lang"], pa.array(languages, pa.string()))
-        return FrequencyTable(*(c.to_numpy() for c in (part["feature"], numbers, part["gain"])))
-
-    return LanguageModel(languages, {order: table_of(order) for order in orders})
+    return LanguageModel(languages, orders, table.drop("n"), _most_frequent(table, task_entries))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, judged on the whole text, and `score`, its share of belief from 0 to 1.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model has
-    learned no language. A tie goes to the language with the most training words. Every row is
-    judged by itself, repeated ones too, and no rows give no rows. Other columns pass through, nulls
-    included, unless they have the name of a new one.
+    learned no language. A tie goes to the language with the most training words. Repeated rows get
+    the same answer, and no rows give no rows. Other columns pass through, nulls included, unless
+    they have the name of a new one. A task needs about twenty times the bytes of its longest text.
     """
+    key, others = content_key(whole_text(text)), columns_except(docs, "lang_pred", "score")
+    if not model.languages:
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return docs.select(*others).withColumns(unknown)
+    begun = with_computed(
+        docs.select(key.alias("key"), whole_text(text).alias("text")),
+        partial(_score_frequent, frequent=model.frequent, n_languages=len(model.languages)),
+        "has_letter boolean, n_words long, sums array<long>, rest array<string>",
+        F.col("text"),
+    )
+    begun = begun.drop("text").dropDuplicates(["key"])
+    begun = settle(begun.withColumn("node", F.monotonically_increasing_id()))
+    rest = begun.select("node", F.explode("rest").alias("word"))
+    rest = rest.withColumn("word_id", F.xxhash64("word"))
+    scored = model.score_words(rest.select("word_id", "word").distinct())
+    further = (
+        lookup(rest.drop("word"), scored, ["word_id"], "inner")
+        .select("node", F.inline("gains"))
+        .groupBy("node", "language")
+        .agg(F.sum("gain").alias("gain"))
+        .groupBy("node")
+        .agg(F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("further"))
+    )
+    sums = F.transform("sums", lambda it, n: it + F.coalesce(F.col("further")[n], F.lit(0)))
+    summed = begun.join(further, "node", "left").withColumn("sums", computed_once(sums))
+    verdicts = settle(summed.select("key", *_verdict(model.languages)))
+    rows = docs.select(F.struct(*others).alias("row"), key.alias("key"))
+    return lookup(rows, verdicts, ["key"]).select("row.*", "lang_pred", "score")
 
-    def identify(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not model.languages:
-            return np.full(len(column), UNDETERMINED), np.zeros(len(column))
-        texts = Texts.of(column)
-        classes = texts.classes()
-        words = texts.runs(classes >= MARK)
-        vocabulary, numbers = words.vocabulary()
-        gains = model.score_words(pc.utf8_lower(vocabulary))
-        totals = np.array([sum_between(row[numbers], words.bounds) for row in gains])
+
+def _names(languages: list[str]) -> Column:
+    return F.lit(languages).cast("array<string>")
+
+
+def _verdict(languages: list[str]) -> list[Column]:
+    def total_belief(best: Column) -> Column:
         # The words of a text are not independent, so belief grows with the root of their number.
-        belief = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1)))
-        has_letter = sum_between(classes == LETTER, texts.bounds) > 0
-        best = np.array(model.languages, object)[totals.argmax(axis=0)]
-        return np.where(has_letter, best, UNDETERMINED), has_letter / belief.sum(axis=0)
+        unit = F.sqrt("n_words") * GAIN_UNITS
+        return F.aggregate("sums", F.lit(0.0), lambda total, it: total + F.exp((it - best) / unit))
+
+    best, has_letter = F.array_max("sums"), F.col("has_letter")
+    name = F.element_at(_names(languages), F.array_position("sums", best).cast("int"))
+    return [
+        F.when(has_letter, name).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, 1 / let(best, total_belief)).otherwise(0.0).alias("score"),
+    ]
+
+
+def _most_frequent(table: DataFrame, max_entries: int) -> FrequentWords:
+    """The cut is found in a histogram, in which a hash divides the words of equal count."""
+    level = F.col("n") * 256 + F.pmod("feature", F.lit(256))
+    words = table.where(F.col("order") == WORDS).withColumn("level", level)
+    cut = (
+        words.groupBy("level")
+        .agg(F.sum(F.size("gains")).alias("entries"))
+        .withColumn("entries", F.sum("entries").over(Window.orderBy(F.desc("level"))))
+        .where(F.col("entries") <= max_entries)
+        .agg(F.min("level"))
+    )
+    entries = words.where(F.col("level") >= cut.scalar()).select("feature", F.inline("gains"))
+    return FrequentWords(*(it.to_numpy() for it in entries.toArrow().sort_by("feature").columns))
+
+
+def _score_frequent(column: pa.Array, frequent: FrequentWords, n_languages: int) -> list:
+    """Per text: whether it has a letter, its words, each language's sum so far, and the rest."""
+    texts = Texts.of(column)
+    classes = texts.classes()
+    words = texts.runs(classes >= MARK)
+    vocabulary, numbers = words.vocabulary()
+    vocabulary = pc.utf8_lower(vocabulary)
+
+    features, owners = _features(vocabulary, WORDS)
+    first = np.searchsorted(frequent.features, features)
+    counts = np.searchsorted(frequent.features, features, "right") - first
+    entries, gains = ranges(first, counts), np.zeros((n_languages, len(vocabulary)), np.int64)
+    gains[frequent.languages[entries], np.repeat(owners, counts)] = frequent.gains[entries]
+    sums = np.column_stack([sum_between(row[numbers], words.bounds) for row in gains])
 
-    return with_computed(docs, identify, "lang_pred string, score double", whole_text(text))
+    rest = np.flatnonzero(counts[numbers] == 0)
+    return [
+        sum_between(classes == LETTER, texts.bounds) > 0,
+        words.counts(),
+        pa.ListArray.from_arrays(np.arange(len(sums) + 1) * n_languages, sums.ravel()),
+        pa.ListArray.from_arrays(rest.searchsorted(words.bounds), vocabulary.take(numbers[rest])),
+    ]
 
 
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

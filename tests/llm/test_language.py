@@ -1,12 +1,18 @@
 import math
+import zlib
 from collections import Counter
 
-import pyarrow as pa
 import pytest
-
-from scanledger.llm.language import UNSEEN_FREQUENCY, identify_language, train_language_model
+import regex
+
+from scanledger.llm.language import (
+    GAIN_UNITS,
+    UNSEEN_FREQUENCY,
+    identify_language,
+    train_language_model,
+)
 from scanledger.llm.queries import document_languages
-from tests.llm.corpus import ODD_TEXTS, documents, in_order
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, write_corpus
 from tests.support.tables import frame
 
 TRAINING = {
@@ -27,25 +33,58 @@ def features(word, order):
     return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
 
 
-def gains_by_hand(word):
-    for order in (0, 5, 4, 3, 2, 1):
-        tables = [
-            Counter(found for known in text.split() for found in features(known, order))
-            for text in TRAINING.values()
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{M}]+", text.lower())
+
+
+def scorer_by_hand(texts):
+    """From one training text per language, a function that gives a word's gain in each."""
+    counts = {
+        order: [
+            Counter(found for word in words_of(text) for found in features(word, order))
+            for text in texts
         ]
-        if known := [it for it in features(word, order) if any(it in table for table in tables)]:
-            return [
-                sum(math.log1p(table[it] / table.total() / UNSEEN_FREQUENCY) for it in known)
-                / len(known)
-                for table in tables
-            ]
+        for order in (0, 5, 4, 3, 2, 1)
+    }
+    totals = {order: [table.total() for table in tables] for order, tables in counts.items()}
+
+    def gains(word):
+        for order, tables in counts.items():
+            if known := [it for it in features(word, order) if any(it in own for own in tables)]:
+                return [
+                    sum(math.log1p(own[it] / total / UNSEEN_FREQUENCY) for it in known) / len(known)
+                    for own, total in zip(tables, totals[order])
+                ]
+        return [0] * len(texts)
+
+    return gains
 
 
-def test_words_back_off_to_the_longest_known_ngrams(model):
+def test_words_back_off_to_the_longest_known_ngrams(spark, model):
     words = ["the", "haus", "weatherproof", "schönste", "hx", "домик", "zzz"]
     assert model.languages == ["en", "de", "ru"]
-    for word, gains in zip(words, model.score_words(pa.array(words)).T):
-        assert gains.tolist() == pytest.approx(gains_by_hand(word))
+    scored = model.score_words(frame(spark, "word_id long, word string", enumerate(words)))
+    for word, row in zip(words, in_order(scored), strict=True):
+        gains = [dict(row.gains).get(language, 0) / GAIN_UNITS for language in range(3)]
+        assert gains == pytest.approx(scorer_by_hand(TRAINING.values())(word))
+
+
+@pytest.mark.parametrize("task_entries", [0, 500])
+def test_texts_score_by_all_counts_however_few_reach_the_tasks(spark, corpus_docs, task_entries):
+    training = [(doc["lang"], doc["text"]) for doc in corpus_docs[:100]]
+    rows = frame(spark, "lang string, text string", training)
+    model = train_language_model(rows, task_entries=task_entries)
+    assert task_entries * 0.9 <= len(model.frequent.features) <= task_entries
+    gains = scorer_by_hand(
+        [" ".join(text for lang, text in training if lang == name) for name in model.languages]
+    )
+    texts = [doc["text"] for doc in corpus_docs[90:150]]
+    texts += [f"{one[:20]} {other[:20]}" for one, other in zip(texts, texts[1:])]
+    for row in identify_language(documents(spark, texts), model).collect():
+        words = words_of(row.text)
+        sums = list(map(sum, zip(*map(gains, words))))
+        belief = 1 / sum(math.exp((it - max(sums)) / math.sqrt(len(words))) for it in sums)
+        assert row[2:] == (model.languages[sums.index(max(sums))], pytest.approx(belief))
 
 
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
@@ -59,10 +98,10 @@ def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark
         assert 0 < row.score <= 1 if has_letter else row.score == 0
 
 
-def test_a_tie_goes_to_the_language_with_more_text_and_the_model_is_bounded(spark):
+def test_a_tie_goes_to_the_language_with_more_text_and_what_tasks_get_is_bounded(spark):
     rows = frame(spark, "lang string, text string", [("a", "same"), *[("b", "same")] * 2])
-    model = train_language_model(rows, max_features=12)
-    assert sum(len(table.features) for table in model.tables.values()) <= 12
+    model = train_language_model(rows, task_entries=1)
+    assert len(model.frequent.features) <= 1
     assert identify_language(rows, model).select("lang_pred", "score").first() == ("b", 0.5)
 
 
@@ -71,7 +110,13 @@ def test_without_training_text_everything_is_undetermined(spark):
     assert identify_language(documents(spark, ["words"]), model).first().lang_pred == "und"
 
 
-def test_held_out_accuracy(spark, corpus, corpus_docs):
-    rows = zip(in_order(document_languages(spark, corpus)), corpus_docs, strict=True)
+def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, corpus_docs, tmp_path):
+    misleading = [
+        {**doc, "lang": "xx"} if zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1 else doc
+        for doc in corpus_docs
+    ]
+    found = in_order(document_languages(spark, write_corpus(tmp_path, documents=misleading)))
+    assert "xx" not in {row.lang_pred for row in found}
+    rows = zip(found, corpus_docs, strict=True)
     right = [row.lang_pred == doc["lang"] for row, doc in rows if row.held_out]
     assert len(right) > 300 and sum(right) / len(right) >= 0.98
