@@ -3,17 +3,18 @@
 After Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010). The events of the standard
 library's parser cut a page into lines, one per block, whatever line breaks its source has. The
 lines' ratios of text to tags are smoothed with a Gaussian kernel and split into two clusters by a
-threshold. The element with most of the upper cluster's text is the content region, and its short
-lines are kept with the long ones. What the markup says of itself weighs on the ratios: a menu or a
-comment counts for nothing, an article for more.
+threshold. The element with most of the upper cluster's text is content, and so is every region
+beside it to which the smoothed ratios lead without falling below the threshold. What the markup
+says of itself weighs on the ratios: a menu or a comment counts for nothing, an article for more.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +23,7 @@ from scanledger.llm.frames import whole_text, with_computed
 
 SMOOTHING_LINES = 1.0
 ARTICLE_WEIGHT = 4
-MAX_LINK_SHARE = 0.7
-
-# Between a title and its region, a shorter line that is no paragraph is a button or a byline.
-MIN_LEAD_CHARS = 40
+DOUBTFUL_WEIGHT = 1 / 4
 
 # HTML elements by what they mean for the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,6 +38,7 @@ UNSEEN = set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"p", "pre"}
+ITEMS = set("dd dt li td th".split())
 PARTS = PROSE | set("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
 LANDMARKS = set("aside dialog footer menu nav".split())
 PAGE = {"", "html", "body"}
@@ -56,14 +55,25 @@ CLOSED_BY_SIBLING = {
 # Tags, roles and words of class names or ids that mark an article, or what surrounds it.
 ARTICLE_NAMES = set("article entry post story".split())
 HEADERS = set("banner header masthead topbar".split())
-FURNITURE = set(
-    """ad ads adsbygoogle advert advertisement adverts alert alertdialog aside breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disqus footer form gdpr menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply respond search share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+ADVERTS = set("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+NEVER_CONTENT = ADVERTS | set(
+    """alertdialog comment commentlist comments consent cookie cookies copyright disqus footer gdpr
+    newsletter notice popup replies reply respond subscribe""".split()
+)
+FURNITURE = NEVER_CONTENT | set(
+    """alert aside breadcrumb breadcrumbs complementary contentinfo dialog form menu modal nav
+    navbar navigation pager pagination related search share sharing sidebar social toolbar
+    widget""".split()
+)
+# An id with any word but these and the above may be made from a heading, as `related-work` is.
+LAYOUT_WORDS = set(
+    """area article articles banner bar block bottom box buttons container content global header
+    inner left links list main media page panel post posts primary reader right secondary section
+    site slot thread top user wrap wrapper""".split()
 )
 
+_SURE_TAGS = LANDMARKS | {"article", "header"}
+_ROLE_WORDS = ARTICLE_NAMES | HEADERS | FURNITURE | LAYOUT_WORDS
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|tag|category)-\S+|\bcomments-(?:open|closed)")
 _GENERATED_NAMES = re.compile(r"(?<=[0-9])[a-z]+")
@@ -84,7 +94,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     white space within a block becomes one space. A page that is null or has no article gives an
     empty text. Of two regions with equal weight, the first is taken. Every row is handled by
     itself, repeated ones too, and no rows give no rows. Other columns pass through, nulls included,
-    unless they are called `text`.
+    unless they are called `text`. A task holds the elements and lines of one page at a time.
     """
     return with_computed(
         pages,
@@ -96,18 +106,21 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     lines = _LineReader().read(html)
-    if not lines:
+    ratios = np.array([line.mass / max(line.n_tags, 1) for line in lines])
+    if not ratios.any():
         return ""
-    masses = np.array([line.mass() for line in lines])
-    ratios = masses / np.array([max(line.n_tags, 1) for line in lines])
-    dense = upper_cluster(np.log1p(smooth(ratios))) & (masses > 0)
+    smoothed = smooth(ratios)
+    least = threshold(np.sqrt(smoothed)) ** 2
+    # A line is dense together with its neighbours, and solid if it is so by itself too.
+    dense, firmness = smoothed >= least, np.minimum(smoothed, ratios)
     votes: Counter[_Element] = Counter()
-    for index in np.flatnonzero(dense):
-        votes[lines[index].block.region] += masses[index]
-    if not votes:
-        return ""
-    wanted = _content(lines, dense, votes)
-    return "\n".join(line.text for line, keep in zip(lines, wanted) if keep and line.is_prose())
+    for line, value in zip(lines, firmness):
+        if line.mass and value * line.weight() >= least:
+            votes[line.block.region] += line.mass * line.weight()
+    best = max(votes, key=votes.get, default=lines[ratios.argmax()].block.region)
+    wanted = _content(lines, best, dense, (firmness >= least) & (ratios > 0))
+    wanted &= ~_menus(lines, dense)
+    return "\n".join(line.text for line, keep in zip(lines, wanted) if keep and line.text)
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -115,40 +128,90 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, _KERNEL / _KERNEL.sum())[radius:-radius]
 
 
-def upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values reach the threshold that leaves the least variance on its two sides."""
-    ordered, size = np.sort(values), len(values)
-    if size < 2:
-        return np.ones(size, bool)
-    below = np.arange(1, size)
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (size - below))
-    return values >= ordered[separation.argmax() + 1]
+def threshold(values: np.ndarray) -> float:
+    """The boundary between the two clusters of least variance, if one has its centre at zero."""
+    sums, sizes = np.cumsum(np.sort(values)[::-1]), np.arange(1, len(values) + 1)
+    return (sums / sizes)[(sums**2 / sizes).argmax()] / 2
 
 
-def _content(lines: list[_Line], dense: np.ndarray, votes: Counter[_Element]) -> np.ndarray:
-    """The lines of the region with the most votes, of its further sections, and of its lead."""
-    best, regions = max(votes, key=votes.get), set(votes)
+def _content(
+    lines: list[_Line], best: _Element, dense: np.ndarray, solid: np.ndarray
+) -> np.ndarray:
+    """The lines of the `best` region, of all regions that continue it, and of its lead."""
     is_paragraph = np.array([line.block.tag in PROSE for line in lines])
+    regions, title = [line.block.region for line in lines], None
     if best.tag in PAGE:
         # No element encloses the content, so only paragraphs are let in without being dense.
-        return (dense | is_paragraph) & [line.block.region is best for line in lines]
-    titles = (at for at in reversed(range(best.first)) if lines[at].is_title_of(best))
-    title = None if best.has_title else next(titles, None)
-    if title is not None and best.tag == "section":
-        regions = {line.block.region for line in lines[title:]}
-    wanted = np.zeros(len(lines), bool)
-    for region in regions:
-        if region.is_like(best):
-            wanted[region.first : region.end] = True
+        wanted = (dense | is_paragraph) & [region is best for region in regions]
+    else:
+        titles = (at for at in reversed(range(best.first)) if lines[at].is_title_of(best))
+        title = None if best.has_title else next(titles, None)
+        may_count = dense.copy()
+        if title is not None and best.tag == "section":
+            may_count[title:] = True
+        alike = {region for region, counts in zip(regions, may_count) if counts}
+        wanted = _lines_of([best, *filter(best.is_like, alike)], len(lines))
+    if best.tag != "article":
+        wanted |= _continued(lines, best, wanted, dense | is_paragraph, solid)
+
     first = wanted.argmax()
     if title is not None:
-        is_lead = is_paragraph | (dense & [len(line.text) >= MIN_LEAD_CHARS for line in lines])
-        wanted[title:first] = is_lead[title:first]
+        wanted[title:first] = (is_paragraph | solid)[title:first]
     elif first and not best.has_title:
         wanted[first - 1] = lines[first - 1].block.tag == "h1"
     return wanted
 
 
+def _continued(
+    lines: list[_Line], best: _Element, wanted: np.ndarray, leads_on: np.ndarray, solid: np.ndarray
+) -> np.ndarray:
+    """The solid text beside `best` to which an unbroken run of lines leads from the wanted ones.
+
+    Within `main` a paragraph is as good as a solid line. An advert does not break a run.
+    """
+    container = best if best.tag in PAGE else best.container
+    regions = [line.block.region for line in lines]
+    is_beside = np.array([container in (region, region.container) for region in regions])
+    is_gap = np.array([not line.text and not line.is_link for line in lines])
+    in_main = [best.article is line.block.article is not None and line.is_prose for line in lines]
+    counts = wanted | (is_beside & (solid | in_main))
+    found, flows = np.zeros(len(lines), bool), wanted | is_gap | (is_beside & leads_on)
+    edges = np.flatnonzero(np.diff(flows, prepend=False, append=False))
+    for start, end in edges.reshape(-1, 2):
+        if wanted[start:end].any():
+            places = start + np.flatnonzero(counts[start:end])
+            found[places[0] : places[-1] + 1] = True
+    joined = {regions[at] for at in np.flatnonzero(found & counts & ~wanted)} - {container}
+    return found | _lines_of(joined, len(lines))
+
+
+def _lines_of(regions: Iterable[_Element], n_lines: int) -> np.ndarray:
+    found = np.zeros(n_lines, bool)
+    for region in regions:
+        found[region.first : region.end] = True
+    return found
+
+
+def _menus(lines: list[_Line], dense: np.ndarray) -> np.ndarray:
+    """The lines that are only links. Items stay among items with text, or in a dense run."""
+    with_text = {line.block.parent for line in lines if line.mass and not line.is_link}
+    found = np.zeros(len(lines), bool)
+    for is_link, run in groupby(range(len(lines)), lambda at: lines[at].is_link):
+        if is_link:
+            run = list(run)
+            is_lifted = dense[run].all()
+            for at in run:
+                block = lines[at].block
+                is_item = block.tag in ITEMS and (is_lifted or block.parent in with_text)
+                found[at] = not is_item and block.tag not in PROSE
+    return found
+
+
+def _name_words(names: str) -> set[str]:
+    names = _LAYOUT_NAMES.sub("", _GENERATED_NAMES.sub("", names))
+    return set(map(str.lower, _NAME_WORDS.findall(names)))
+
+
 class _Element:
     """An element of the page, and the lines `first` to `end - 1` that it holds."""
 
@@ -157,17 +220,23 @@ class _Element:
         self.style = attributes.get("class") or ""
         self.names = {tag}
         self.unseen = tag in UNSEEN or bool(parent and parent.unseen)
+        self.is_doubtful = bool(parent and parent.is_doubtful)
         if attributes and tag not in PAGE:
+            self.names |= _name_words(f"{self.style} {attributes.get('role')}")
             # The id of a heading is made from its words, and says nothing of its role.
-            own_id = "" if tag in HEADINGS else attributes.get("id")
-            names = _GENERATED_NAMES.sub("", f"{self.style} {own_id} {attributes.get('role')}")
-            self.names.update(map(str.lower, _NAME_WORDS.findall(_LAYOUT_NAMES.sub("", names))))
+            own_id = _name_words("" if tag in HEADINGS else attributes.get("id") or "")
+            if own_id <= _ROLE_WORDS:
+                self.names |= own_id
+            self.is_doubtful |= not own_id.isdisjoint(FURNITURE)
             self.unseen |= "hidden" in attributes
             self.unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         self.is_link = (tag == "a" and "href" in attributes) or bool(parent and parent.is_link)
         self.block = parent.block if tag in INLINE or tag in UNSEEN else self
         self.has_title, self.holds_article = tag in ("h1", "main"), tag == "main"
-        self.is_furniture, self.article, self.region = False, None, self
+        # The innermost element, this one included, that is marked as furniture.
+        self.furniture: _Element | None = None
+        self.is_advert = self.is_never_content = False
+        self.article, self.region, self.container = None, self, None
 
     def close(self, end: int) -> None:
         self.end = end
@@ -185,7 +254,13 @@ class _Element:
     def place(self) -> None:
         """Once the page is read and the parent is placed, settle what this element belongs to."""
         parent = self.parent
-        self.is_furniture = parent.is_furniture or (self._is_marked() and not self.holds_article)
+        is_marked = self._is_marked() and not self.holds_article
+        is_sure = self.tag in _SURE_TAGS or not self.names.isdisjoint(NEVER_CONTENT)
+        self.furniture = self if is_marked else parent.furniture
+        self.is_never_content = parent.is_never_content or (is_marked and is_sure)
+        self.is_advert = parent.is_advert or (is_marked and not self.names.isdisjoint(ADVERTS))
+        is_only_child = (self.first, self.end) == (parent.first, parent.end)
+        self.container = parent.container if is_only_child else parent.region
         self.article = self if self.tag in ("article", "main") else parent.article
         is_part = self.tag in PARTS or self.block is not self or self.end - self.first < 2
         if self.article is not self and (parent.region.tag == "article" or is_part):
@@ -207,33 +282,41 @@ class _Element:
         return self is other or (is_section and alike)
 
 
-@dataclass
 class _Line:
-    text: str
-    link_share: float
-    n_tags: int
-    block: _Element
-    holders: list[_Element]  # The innermost element around each piece of its text.
-
-    def is_prose(self) -> bool:
-        if self.block.tag in PROSE:
-            return not self.block.is_furniture
-        is_furniture = all(holder.is_furniture for holder in self.holders)
-        return self.link_share <= MAX_LINK_SHARE and not is_furniture
+    """The text between two block boundaries, in pieces, each with the element around it."""
+
+    def __init__(self, pieces: list[tuple[str, _Element]], n_tags: int, block: _Element):
+        self.pieces, self.n_tags, self.block = pieces, n_tags, block
+
+    def place(self) -> None:
+        """Once the elements are placed: the `text` that is no furniture, and its `mass`.
+
+        The mass is the number of characters outside links.
+        """
+        own = [(text, holder) for text, holder in self.pieces if not holder.is_advert]
+        unlinked = " ".join("".join(text for text, holder in own if not holder.is_link).split())
+        has_link = any(holder.is_link for _, holder in own)
+        self.is_link = has_link and not any(map(str.isalpha, unlinked))
+        self.n_unlinked, self.text, self.mass = len(unlinked), "", 0
+        if any(not holder.furniture and text.strip() for text, holder in own) or (
+            self.block.tag in PROSE and not self.block.furniture
+        ):
+            self.text, self.mass = " ".join("".join(text for text, _ in own).split()), len(unlinked)
+        self.is_prose = self.block.tag in PROSE and self.block.tag not in HEADINGS and self.mass > 0
 
     def is_title_of(self, region: _Element) -> bool:
         """Whether this is a title that shares a container or an article with `region`."""
         block = self.block
-        if block.tag != "h1" or block.is_furniture:
+        if block.tag != "h1" or block.furniture:
             return False
         is_sibling = block.parent is region.parent and block.parent.tag not in PAGE
         return is_sibling or (block.article is not None and block.article is region.article)
 
-    def mass(self) -> float:
-        """Its characters outside links, weighted by what the markup says about the line."""
+    def weight(self) -> float:
+        """What the markup says about the line."""
         region = self.block.region
         hints = (region.article is not None) + (region.has_title and region.tag not in PAGE)
-        return self.is_prose() * len(self.text) * (1 - self.link_share) * ARTICLE_WEIGHT**hints
+        return ARTICLE_WEIGHT**hints * DOUBTFUL_WEIGHT**self.block.is_doubtful
 
 
 class _LineReader(HTMLParser):
@@ -245,9 +328,8 @@ class _LineReader(HTMLParser):
         self.elements: list[_Element] = []
         self.current = _Element("", {}, None, 0)
         self.n_open: Counter[str] = Counter()
-        self.pieces: list[str] = []
-        self.holders: list[_Element] = []
-        self.link_chars = self.n_tags = 0
+        self.pieces: list[tuple[str, _Element]] = []
+        self.n_tags = 0
 
     def read(self, html: str) -> list[_Line]:
         # The parser may raise on `<![...>`, which browsers read as a comment, and on huge numbers.
@@ -260,10 +342,33 @@ class _LineReader(HTMLParser):
             self._close(self.current)
         self._end_line()
         self.current.end = len(self.lines)
-        for element in self.elements:
-            element.place()
+        self._place()
+        if wrapper := self._misnamed_wrapper():
+            while wrapper:
+                wrapper.holds_article, wrapper = True, wrapper.parent
+            self._place()
         return self.lines
 
+    def _place(self) -> None:
+        for part in (*self.elements, *self.lines):
+            part.place()
+
+    def _misnamed_wrapper(self) -> _Element | None:
+        """On a page with no article in the open: what is called furniture but holds its bulk.
+
+        Whole pages are put into a `form`, or into a `content-sidebar-wrap`.
+        """
+        shown = [line for line in self.lines if line.mass]
+        tags = {line.block.tag for line in shown}
+        if any(line.block.article for line in shown) or ("p" in tags and tags & HEADINGS):
+            return None
+        hidden: Counter[_Element] = Counter()
+        for line in self.lines:
+            if line.block.furniture and not line.block.is_never_content:
+                hidden[line.block.furniture] += line.n_unlinked
+        heaviest = max(hidden, key=hidden.get, default=None)
+        return heaviest if hidden[heaviest] > 2 * sum(line.mass for line in shown) else None
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE and tag not in UNSEEN and not self.current.unseen:
             self._end_line()
@@ -288,11 +393,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.current.unseen:
-            self.pieces.append(data)
-            if not data.isspace():
-                self.holders.append(self.current)
-            if self.current.is_link:
-                self.link_chars += len(data.strip())
+            self.pieces.append((data, self.current))
 
     def _close(self, element: _Element) -> None:
         """Close `element` and whatever is still open in it."""
@@ -306,11 +407,11 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                share, block = min(self.link_chars / len(text), 1.0), self.current.block
+            if text := " ".join("".join(piece for piece, _ in self.pieces).split()):
+                block = self.current.block
                 is_heading = block.tag in HEADINGS and block.first == len(self.lines)
                 if is_heading and _COMMENTS_HEADING.fullmatch(text):
                     block.head_comments()
-                self.lines.append(_Line(text, share, self.n_tags, block, self.holders))
+                self.lines.append(_Line(self.pieces, self.n_tags, block))
                 self.n_tags = 0
-            self.pieces, self.holders, self.link_chars = [], [], 0
+            self.pieces = []

@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from scanledger.llm.extraction import extract_main_text, main_text, smooth, upper_cluster
+from scanledger.llm import extraction
+from scanledger.llm.extraction import extract_main_text, main_text, smooth, threshold
 from scanledger.llm.queries import page_texts
 from tests.llm.corpus import in_order, prose
 from tests.support.tables import frame, read_records
@@ -47,8 +48,31 @@ LAYOUTS = {
     "inline advert": f'<article>{BODY} <span class="advert"><b>Buy</b> now</span> </article>',
     "generated names": "<article>" + BODY.replace("<p>", '<p class="c3ad91">'),
     "heading as anchor": BODY.replace("<p>Short.</p>", '<h2 id="related-work">Short.</h2>'),
+    "parts in main": f"""{LINKS}<main><h1>{BLOCKS[0]}</h1><div class=part1><p>{BLOCKS[1]}
+        <p>{BLOCKS[2]}</div><div class=ad>{TALK}</div><div class=part2><p>{BLOCKS[3]}
+        <p>{BLOCKS[4]}</div></main>""",
+    "intro and rest": f"""{LINKS}<div class=intro><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div>
+        <div class=rest><div><p>{BLOCKS[2]}<p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>{LINKS}""",
+    "misnamed wrapper": f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
+        <article>{BODY.replace("h1", "h2")}</article><div class=sidebar>About us{LINKS}</div></div>
+        <div>All rights reserved.</div>""",
+    "page-wide form": f'<form>{LINKS}<div>{BODY.replace("h1", "h2")}</div>{LINKS}</form>',
+    "sections named by their subject": f"""<article><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}
+        <section id="related-work"><p>{BLOCKS[2]}</section><section id="social-impact">
+        <p>{BLOCKS[3]}<p>{BLOCKS[4]}</section><section id="related-posts"><p>{TALK}</section>""",
+    "link in a list": "<article>"
+    + BODY.replace("<p>Short.</p>", '<ul><li><a href="/">Short</a>.</ul>'),
+    "advert in a paragraph": BODY.replace("The end", 'The <span class="advert">BUY NOW</span> end'),
 }
 
+# No names and no telling tags. Two columns of text meet at a pair of short lines.
+COLUMNS = [[prose(7, 70), prose(8, 90), "In short."], ["And then:", prose(9, 60), prose(10, 80)]]
+BARE_PAGE = (
+    f"<div>Welcome to our site</div><div>{LINKS}</div>"
+    + "".join(f"<div><div>{'</div><div>'.join(column)}</div></div>" for column in COLUMNS)
+    + f"<div>{LINKS}</div><div><div>Write to us</div><div>All rights reserved.</div></div>"
+)
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
@@ -65,8 +89,30 @@ def test_markup_references_and_white_space():
 
 def test_smoothing_lifts_a_short_line_between_long_ones():
     ratios = np.array([1, 1, 1, 1, 1, 90, 2, 90, 1, 1, 1, 1, 1], float)
-    assert not upper_cluster(ratios)[6]
-    assert upper_cluster(smooth(ratios))[[0, 5, 6, 7, 12]].tolist() == [0, 1, 1, 1, 0]
+    assert ratios[6] < threshold(ratios)
+    dense = smooth(ratios) >= threshold(smooth(ratios))
+    assert dense[[0, 5, 6, 7, 12]].tolist() == [0, 1, 1, 1, 0]
+
+
+@pytest.mark.parametrize("step, idle", [("smooth", lambda it: it), ("threshold", lambda _: 0)])
+def test_the_ratios_alone_decide_a_bare_page(monkeypatch, step, idle):
+    assert main_text(BARE_PAGE).split("\n") == sum(COLUMNS, [])
+    monkeypatch.setattr(extraction, step, idle)
+    assert main_text(BARE_PAGE).split("\n") != sum(COLUMNS, [])
+
+
+def test_the_threshold_gives_the_least_variance_of_all_splits():
+    values = np.random.default_rng(0).gamma(1, size=200)
+
+    def variance(least):
+        upper = values[values >= least]
+        return (values[values < least] ** 2).sum() + upper.var() * len(upper)
+
+    assert variance(threshold(values)) == min(map(variance, values))
+
+
+def test_of_two_equal_articles_the_first_is_taken():
+    assert main_text("<article><p>one<p>two</article><article><p>six<p>ten</article>") == "one\ntwo"
 
 
 def test_null_empty_long_deep_and_repeated_pages(spark):
