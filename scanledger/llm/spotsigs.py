@@ -31,23 +31,29 @@ COMMON_WORDS = tuple(
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LIST = ["partition", "signature"]
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain takes every `distance`-th content word after an anchor, `chain` of them at most."""
+    """A chain takes every `distance`-th content word after an anchor, `chain` of them at most.
+
+    So that lists and other languages are described too, a text's start stands in for an anchor that
+    is not there. So does one word in `stand_in`, chosen by its hash, among those that follow `gap`
+    words without one. That is one rule for all texts, and an edit changes only signatures near it.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain: int = 3
-    min_anchor_share: float = 0.05
+    gap: int = 4
+    stand_in: int = 3
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a whole text. Case and punctuation are ignored.
 
-        Where anchors are too rare to describe a text, as in a list or in another language, a chain
-        also starts at every content word. A text without words has its own hash as its only
-        signature, and a null text is empty, so no set is empty.
+        A text without words has its own hash as its only signature, and a null text is empty, so no
+        set is empty.
         """
         text = F.coalesce(text, F.lit(""))
 
@@ -56,22 +62,29 @@ class SpotSigs:
             content = F.filter(words, lambda word: ~word.isin(*self.anchors))
             # A word may be huge and stand in any number of chains, so it is hashed just once.
             hashes = F.transform(content, lambda word: F.xxhash64(word))
-            return let(hashes, lambda hashes: self._chains(words, F.array_compact(places), hashes))
+            both = F.struct(F.array_compact(places).alias("places"), hashes.alias("content"))
+            return let(both, lambda both: self._chains(words, both.places, both.content))
 
         found = let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)
         return F.sort_array(F.array_distinct(F.coalesce(found, F.array(F.xxhash64(text)))))
 
     def _chains(self, words: Column, places: Column, content: Column) -> Column:
-        def chain(first: Column) -> list[Column]:
+        def signature(anchor: Column, first: Column) -> Column:
             steps = range(self.distance - 1, self.distance * self.chain, self.distance)
-            return [F.get(content, first + step) for step in steps]
+            return F.xxhash64(anchor, *(F.get(content, first + step) for step in steps))
+
+        def stand_ins(end: Column, n: Column) -> Column:
+            """Those in the stretch that ends before the n-th anchor, or with the text."""
+            first = F.coalesce(F.get(places, n - 1), F.lit(-1)) + self.gap + 1
+            far = F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+            chosen = F.filter(far, lambda at: F.crc32(F.get(words, at)) % self.stand_in == 0)
+            return F.transform(chosen, lambda at: signature(F.get(content, at - n), at - n + 1))
 
         # Of the words before the n-th anchor, n are anchors and the rest is content.
-        spots = F.transform(places, lambda at, n: F.xxhash64(F.get(words, at), *chain(at - n)))
-        others = F.transform(content, lambda word, at: F.xxhash64(word, *chain(at + 1)))
-        is_sparse = F.size(content) > (1 - self.min_anchor_share) * F.size(words)
-        chains = F.concat(spots, F.when(is_sparse, others).otherwise(F.array()))
-        return F.when(F.size(words) > 0, chains)
+        spots = F.transform(places, lambda at, n: signature(F.get(words, at), at - n))
+        others = F.flatten(F.transform(F.concat(places, F.array(F.size(words))), stand_ins))
+        opening = F.when(~F.get(places, 0).eqNullSafe(0), signature(F.lit("^"), F.lit(0)))
+        return F.when(F.size(words) > 0, F.concat(F.array_compact(F.array(opening)), spots, others))
 
 
 def with_signatures(
@@ -107,6 +120,29 @@ def is_match(one: Column, other: Column, threshold: float = 0.75) -> Column:
     return F.when(may_match, likeness(one, other) >= threshold).otherwise(False)
 
 
+def compare_revisions(
+    rows: DataFrame, method: SpotSigs = SpotSigs(), threshold: float = 0.75
+) -> DataFrame:
+    """How near each `text` is to its `edited_text`, and for scale to the `next` document.
+
+    `rows` come from `with_signatures` and `with_successor`. Each gives one row, with its `doc_id`,
+    both fingerprints and the edited text's digest. Null texts are empty, and other columns are
+    ignored.
+    """
+    own, edited, following = F.col("signatures"), F.col("edited"), F.col("next.signatures")
+    return with_signatures(rows, method, "edited_text", into="edited").select(
+        "doc_id",
+        F.length(whole_text("text")).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited_text"), 256).alias("edited_sha256"),
+        fingerprint(own).alias("fingerprint"),
+        fingerprint(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+        size_partition(F.size(own), threshold).alias("size_partition"),
+        is_match(own, following, threshold).alias("matches_next"),
+    )
+
+
 def match_documents(
     docs: DataFrame,
     method: SpotSigs = SpotSigs(),
@@ -162,21 +198,36 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set under so many of its rarest signatures that any match shares one, in two partitions.
 
     Signatures that no other set has are the rarest of all, so they use up the prefix unlisted.
+    `n_after` counts the set's signatures that are commoner than the one listed, and `parity` is a
+    bitmap in which each shared signature has flipped one bit.
     """
     postings = sets.select("node", "size", F.explode("set").alias("signature"))
     shared = postings.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    prefix = F.size("rarest") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    rarest = F.sort_array(F.collect_list(F.struct("n", "signature"))).signature
+    word = F.pmod(F.shiftright("signature", 6), _PARITY_WORDS)
+    bit = F.expr("shiftleft(1L, int(signature & 63))")
+    parity = F.array([F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS)])
+    prefix = F.col("n_shared") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    listed = F.posexplode(F.slice("rarest", 1, F.greatest(prefix, F.lit(0))))
     own = size_partition(F.col("size"), threshold)
     return (
         lookup(postings, shared, ["signature"], "inner")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).signature.alias("rarest"))
-        .withColumn("signature", F.explode(F.slice("rarest", 1, F.greatest(prefix, F.lit(0)))))
-        .select("node", "size", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
+        .agg(rarest.alias("rarest"), F.size(rarest).alias("n_shared"), parity.alias("parity"))
+        .select("node", "size", "n_shared", "parity", listed.alias("place", "signature"))
+        .withColumn("n_after", F.col("n_shared") - F.col("place") - 1)
+        .withColumn("partition", F.explode(F.array(own, own + 1)))
+        .drop("place")
     )
 
 
 def _unconnected_pairs(index: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of different classes that their sizes, bitmaps and prefixes do not rule out.
+
+    Two sets have in common what their prefixes share, and at most the shorter of what follows the
+    last of that (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    They differ in at least as many signatures as their bitmaps do in bits, which the join tests.
+    """
     largest = (
         index.groupBy(*_LIST, "component")
         .count()
@@ -184,12 +235,21 @@ def _unconnected_pairs(index: DataFrame, threshold: float) -> DataFrame:
         .agg(F.max(F.struct("count", "component")).component.alias("largest"))
     )
     outsiders = lookup(index, largest, _LIST).where("component != largest")
-    others = index.select(*_LIST, F.struct("node", "size", "component").alias("their"))
-    their = F.col("their")
+    others = index.select(*_LIST, F.struct(*index.drop(*_LIST).columns).alias("their"))
+    their, size = F.col("their"), F.col("size")
     once = (their.component == F.col("largest")) | (their.component < F.col("component"))
+    is_home = F.col("partition") == size_partition(F.greatest(size, their["size"]), threshold)
+    needed = (size + their["size"]) * threshold / (1 + threshold) - 1e-9
+    flipped = sum(
+        F.bit_count(F.col("parity")[n].bitwiseXOR(their.parity[n])) for n in range(_PARITY_WORDS)
+    )
+    nodes = F.least("node", their.node).alias("node"), F.greatest("node", their.node).alias("other")
     return (
         lookup(others, outsiders, _LIST, "inner")
-        .where(once & _sizes_allow(F.col("size"), their["size"], threshold))
-        .select("node", their.node.alias("other"))
-        .distinct()
+        .where(once & is_home & _sizes_allow(size, their["size"], threshold))
+        .where(F.col("n_shared") + their.n_shared - flipped >= 2 * needed)
+        .groupBy(*nodes, needed.alias("needed"))
+        .agg((F.count("*") + F.min(F.least("n_after", their.n_after))).alias("most"))
+        .where("most >= needed")
+        .select("node", "other")
     )

@@ -1,26 +1,34 @@
+import hashlib
+import random
+import zlib
+
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from scanledger.llm import spotsigs
 from scanledger.llm.spotsigs import (
     COMMON_WORDS,
     SpotSigs,
+    compare_revisions,
     fingerprint,
     is_match,
     likeness,
     match_documents,
     with_signatures,
 )
+from scanledger.llm.successors import with_successor
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, least_reachable, near_copies, prose
-from tests.support.tables import frame
+from tests.support.tables import bag, frame
 
 
 def chains(text, distance=1):
     found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    is_sparse = sum(word in COMMON_WORDS for word in found) < 0.05 * len(found)
     signatures, ahead = set(), []
-    for word in reversed(found):
-        if is_sparse or word in COMMON_WORDS:
+    opening = [(-1, "^")] if found and found[0] not in COMMON_WORDS else []
+    for at, word in reversed([*opening, *enumerate(found)]):
+        is_far = at >= 4 and set(found[at - 4 : at]).isdisjoint(COMMON_WORDS)
+        if at < 0 or word in COMMON_WORDS or (is_far and zlib.crc32(word.encode()) % 3 == 0):
             signatures.add((word, *ahead[distance - 1 :: distance]))
         if word not in COMMON_WORDS:
             ahead = [word, *ahead][: 3 * distance]
@@ -29,6 +37,7 @@ def chains(text, distance=1):
 
 def test_chains_skip_common_words():
     assert chains("At the rally, to kick off a weeklong campaign") == {
+        ("^", "at", "rally", "kick"),
         ("the", "rally", "kick", "off"),
         ("to", "kick", "off", "weeklong"),
         ("a", "weeklong", "campaign"),
@@ -65,3 +74,60 @@ def test_classes_equal_those_of_all_pairs(spark, corpus_texts):
     sets = list(map(chains, texts))
     rows = in_order(match_documents(documents(spark, texts, clashing=["node", "set", "size"])))
     assert [row[1:] for row in rows] == list(zip(map(len, sets), least_reachable(sets)))
+
+
+def test_one_changed_word_keeps_a_text_alike_at_every_density_of_anchors(spark):
+    pairs = []
+    for spacing in (2, 4, 6, 7, 8, 12, 19, 20, 21, 50, 1000):
+        words = prose(spacing, 200, common=["lo"]).split()
+        words[spacing::spacing] = ["the"] * len(words[spacing::spacing])
+        for at in range(0, 200, 3):
+            other = "new" if words[at] == "the" else "the"
+            pairs.append((" ".join(words), " ".join([*words[:at], other, *words[at + 1 :]])))
+    rows = frame(spark, "one string, other string", pairs)
+    alike = likeness(*(SpotSigs().signatures(rows[name]) for name in rows.columns))
+    assert rows.agg(F.min(alike)).first()[0] >= 0.8
+
+
+def test_texts_of_shared_paragraphs_are_ruled_out_by_their_prefixes(spark, monkeypatch):
+    draw, paragraphs = random.Random(0), [prose(seed, 60) for seed in range(40)]
+    texts = [" ".join(draw.sample(paragraphs, 5)) for _ in range(600)]
+    list_pairs, n_pairs = spotsigs._unconnected_pairs, []
+
+    def counted(*arguments):
+        n_pairs.append(list_pairs(*arguments).count())
+        return list_pairs(*arguments)
+
+    monkeypatch.setattr(spotsigs, "_unconnected_pairs", counted)
+    rows = in_order(match_documents(documents(spark, texts)))
+    assert [row.class_id for row in rows] == least_reachable(list(map(chains, texts)))
+    assert n_pairs[0] < len(texts) / 10
+
+
+ODD_IDS = [-(2**63), -1, 0, 5, 2**62, 2**62 + 1, 2**62 + 2, 2**63 - 2, 2**63 - 1]
+TABLES = {
+    "empty": [],
+    "one": [(7, prose(0, 50_000))],
+    "odd": [*zip(ODD_IDS, ODD_TEXTS), *((n, prose(n // 2, 90)) for n in range(10, 60))],
+    "null and repeated ids": [(None, prose(1, 30)), *[(3, prose(2, 40))] * 2, (3, prose(3, 9))],
+    "null ids only": [(None, "one"), (None, "other")],
+}
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_revisions_and_successors_against_sequential_python(spark, name):
+    docs = frame(spark, "doc_id long, text string", TABLES[name])
+    docs = with_signatures(docs.withColumns(dict.fromkeys(["id", "row", "next"], F.lit("mine"))))
+    paired = with_successor(docs, ["text", "signatures"], task_rows=3)
+    found = compare_revisions(paired.withColumn("edited_text", F.substring("text", 10, 10**6)))
+
+    def jaccard(one, other):
+        return len(chains(one) & chains(other)) / len(chains(one) | chains(other))
+
+    rows = [(doc_id is not None, doc_id or 0, text or "", doc_id) for doc_id, text in TABLES[name]]
+    rows.sort(reverse=True)
+    assert bag(found.select("doc_id", "edited_sha256", "near_edited", "near_next")) == bag(
+        (doc_id, hashlib.sha256(text[9:].encode()).hexdigest())
+        + (jaccard(text, text[9:]), jaccard(text, following))
+        for (*_, text, doc_id), (*_, following, _) in zip(rows, rows[1:] + rows[:1])
+    )
