@@ -13,6 +13,9 @@ A group of near copies would still be quadratic, so the join has two passes. In
 meets the text that heads most of its lists, which unites such a group in linear work. The second
 goes through all prefix lists, for the pairs that are not yet connected. Both cut long lists into
 tiles of bounded size, and a tile returns a spanning forest, never its pairs.
+
+Texts that fill in one template share long lists too, without being near copies. Their shingles are
+counted, which shows most of them to have too many of their own to be linked with one another.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from scanledger.llm.arrays import Texts, Tokens, bounds_of, hash_ngrams, mix, ranges
 from scanledger.llm.frames import content_key, named, settle, whole_text, with_computed
 from scanledger.operators.graphs import connected_components
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import lookup, restrict
 
 _TILE = ["list", "row_block", "column_block"]
 _LISTS_PER_PROBE = 16
@@ -67,7 +70,8 @@ def near_duplicate_groups(
     with too few words for a shingle is one shingle. A null, empty or blank text has none, is linked
     with nothing, and is kept. Null ids come last, so a group's id is null only if all its ids are.
     `kept` marks the text with the group's id, and just one if several share that id; repeated rows
-    get the same answer. No rows give no rows, and other columns are ignored.
+    get the same answer. No rows give no rows, and other columns are ignored. A task needs about 25
+    times the bytes of its longest text.
     """
     return _verdicts(docs, method, doc_id, text).drop("key")
 
@@ -138,7 +142,7 @@ def _colliding(nodes: DataFrame, method: MinHash) -> DataFrame:
         .groupBy("node")
         .agg(lists.coordinate.alias("order"), F.sum("length").alias("centrality"))
         .where(F.size("order") >= method.min_collisions)
-        .join(nodes.select("node", "key", "signature"), "node")
+        .join(nodes.select("node", "key", "n_shingles", "signature"), "node")
     )
 
 
@@ -167,7 +171,7 @@ def _components(texts: DataFrame, method: MinHash) -> DataFrame:
         )
 
     united = connected_components(link(_tiles_by_head(texts)))
-    tiles = _tiles_by_prefix(_with_components(texts, united), min_collisions)
+    tiles = _tiles_by_prefix(_with_components(texts, united), method)
     return connected_components(link(with_candidates(tiles)).union(united))
 
 
@@ -202,41 +206,82 @@ def _tiles_by_head(texts: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_by_prefix(texts: DataFrame, min_collisions: int) -> DataFrame:
-    """Pairs of blocks of each prefix list, except those that lie within its largest component."""
-    prefix = F.slice("order", 1, F.size("order") - min_collisions + 1)
+def _tiles_by_prefix(texts: DataFrame, method: MinHash) -> DataFrame:
+    """Pairs of blocks of each prefix list, except those that lie within its largest party.
+
+    A party's texts need not meet each other: those of one component, or all `_loners`.
+    """
+    prefix = F.slice("order", 1, F.size("order") - method.min_collisions + 1)
     lists = F.transform(prefix, lambda coordinate: F.col("signature")[coordinate])
     postings = settle(
         texts.select("node", "component", "load", F.posexplode(lists).alias("place", "list"))
+    ).withColumn("party", F.col("component"))
+    mixed = _mixed_lists(postings)
+    if not (crowded := mixed.where("blocks > 1")).isEmpty():
+        members = settle(lookup(postings, crowded, ["list"], "left_semi").select("node").distinct())
+        loners = _loners(restrict(texts, members, ["node"]), method).withColumn("apart", F.lit(-1))
+        party = F.coalesce("apart", "party")
+        postings = settle(lookup(postings, loners, ["node"]).withColumn("party", party))
+        mixed = _mixed_lists(postings)
+
+    is_major, blocks = F.col("party") == F.col("major"), F.col("blocks")
+    block = F.when(is_major, blocks + _block("major_blocks")).otherwise(_block("blocks"))
+    n_partners = F.when(is_major, blocks).otherwise(blocks + F.col("major_blocks"))
+    return (
+        lookup(postings, mixed, ["list"], "inner")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("row_block", F.least("block", "partner"))
+        .withColumn("column_block", F.greatest("block", "partner"))
+        .select(*_TILE, "block", "node", "component", "place")
     )
+
+
+def _mixed_lists(postings: DataFrame) -> DataFrame:
+    """The lists with several parties, and how many blocks the `major` one and the others fill."""
     is_long, largest = F.col("total") > 2, F.col("largest")
-    mixed = (
-        postings.groupBy("list", "component")
+    return settle(
+        postings.groupBy("list", "party")
         .agg(F.sum("load").alias("load"))
         .groupBy("list")
         .agg(
-            F.count("*").alias("components"),
+            F.count("*").alias("parties"),
             F.sum("load").alias("total"),
-            F.max(F.struct("load", "component")).alias("largest"),
+            F.max(F.struct("load", "party")).alias("largest"),
         )
-        .where("components > 1")
+        .where("parties > 1")
         .select(
             "list",
-            F.when(is_long, largest.component).alias("major"),
+            F.when(is_long, largest.party).alias("major"),
             F.when(is_long, F.ceil(largest.load)).otherwise(0).alias("major_blocks"),
             F.when(is_long, F.ceil(F.col("total") - largest.load)).otherwise(1).alias("blocks"),
         )
     )
-    is_major, blocks = F.col("component") == F.col("major"), F.col("blocks")
-    block = F.when(is_major, blocks + _block("major_blocks")).otherwise(_block("blocks"))
-    n_partners = F.when(is_major, blocks).otherwise(blocks + F.col("major_blocks"))
-    return (
-        lookup(postings, settle(mixed), ["list"], "inner")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumn("row_block", F.least("block", "partner"))
-        .withColumn("column_block", F.greatest("block", "partner"))
-        .select(*_TILE, "block", "node", "component", "place")
+
+
+def _loners(texts: DataFrame, method: MinHash) -> DataFrame:
+    """The nodes of `texts` with so many shingles of their own that no two of them can be linked.
+
+    Two texts share at most what is not the first one's own, and their union has the second one's
+    own besides. The first may be taken to be the one with fewer shingles of its own.
+    """
+
+    def list_shingles(column: pa.Array) -> list[pa.Array]:
+        shingles, counts = _shingle_hashes(_words(column), method)
+        return [pa.ListArray.from_arrays(bounds_of(counts), shingles.view(np.int64))]
+
+    listed = with_computed(texts, list_shingles, "shingles array<long>", F.col("text"))
+    size, own = F.col("n_shingles"), F.col("count")
+    return settle(
+        listed.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where("node = last")
+        .groupBy("node")
+        .count()
+        .join(texts.select("node", "n_shingles"), "node")
+        .where(100 * (size - own) < method.percent * (size + own))
+        .select("node")
     )
 
 
@@ -327,11 +372,16 @@ def _shingle_sets(words: Tokens, method: MinHash) -> tuple[np.ndarray, np.ndarra
     return members & 0xFFFFFFFF, np.searchsorted(members, texts)
 
 
+def _shingle_hashes(words: Tokens, method: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, repeated ones too, and how many each text has."""
+    padded, starts, counts = _shingles(words, words.hashes(), method.shingle_words)
+    return hash_ngrams(padded, method.shingle_words)[starts], counts
+
+
 def _sign(column: pa.Array, method: MinHash) -> tuple[np.ndarray, pa.Array]:
     """Set sizes and signatures. Each value is hashed with its coordinate, so it names a list."""
     words = _words(column)
-    padded, starts, counts = _shingles(words, words.hashes(), method.shingle_words)
-    shingles = hash_ngrams(padded, method.shingle_words)[starts]
+    shingles, counts = _shingle_hashes(words, method)
     firsts = bounds_of(counts)[:-1][counts > 0]
     multipliers = mix(np.arange(method.coordinates)) | 1
     least = np.column_stack([np.minimum.reduceat(shingles * odd, firsts) for odd in multipliers])

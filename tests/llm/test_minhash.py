@@ -2,6 +2,7 @@ import string
 
 import pytest
 
+from scanledger.llm import minhash
 from scanledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from scanledger.llm.queries import near_duplicates
 from tests.llm.corpus import (
@@ -44,6 +45,23 @@ def test_the_sample_against_all_pairs(spark, corpus, corpus_texts):
     ) == by_brute_force(corpus_texts)
 
 
+def test_texts_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypatch):
+    template, make_tiles, n_rows = prose(0, 160), minhash._tiles_by_prefix, []
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        n_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(minhash, "_tiles_by_prefix", counted)
+    for n_texts in (200, 400):
+        texts = [f"{template} {prose(seed, 45)}" for seed in range(1, n_texts)]
+        texts += [edited(texts[0], 0, 1), *(f"{template} {prose(999 + n, n)}" for n in (20, 30))]
+        groups = near_duplicate_groups(documents(spark, texts), MinHash(block_texts=16))
+        assert list(map(tuple, in_order(groups))) == by_brute_force(texts)
+    assert 0 < n_rows[1] < 2.2 * n_rows[0]
+
+
 def test_one_row_of_a_group_stays_with_null_and_repeated_ids(spark):
     one, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
     staying = [(3, one, "a"), (3, other, None), (None, third, "b"), (7, None, "c"), (8, "", "d")]
