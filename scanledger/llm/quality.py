@@ -3,12 +3,17 @@
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Unigrams
 and bigrams are hashed into buckets. One multinomial over the buckets is counted from trusted text,
 another from the whole raw corpus. A document's score is the mean log ratio of the two over its
-n-grams, and a fixed threshold takes the place of resampling.
+n-grams, and one threshold for all documents takes the place of resampling.
+
+A raw corpus can hold anything, so its counts are smoothed more than the trusted ones. An n-gram
+that trusted text lacks thus counts against a document, also if the corpus has hardly seen it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import DIGIT, Texts, Tokens, chunks, hash_ngrams, mix, sum_between
-from scanledger.llm.frames import prepare_for_text, whole_text, with_computed
+from scanledger.llm.frames import prepare_for_text, settle, whole_text, with_computed
+from scanledger.operators.joins import restrict
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
@@ -28,9 +34,11 @@ MAX_REPEAT_PERCENT = 30
 # Plain prose passes the base rules with at most so many symbols per hundred words.
 PLAIN_SYMBOL_PERCENT = 5
 
-# Ordinary text scores about 0. At this score its average n-gram is 0.8 times as likely in trusted
-# text as in the corpus.
-MIN_SCORE = -0.22
+# An n-gram that neither side has seen is this much likelier in the corpus than in trusted text.
+UNSEEN_ODDS = 5
+
+# This share of the trusted texts may be odd or mislabelled, and does not lower the threshold.
+OUTLIER_SHARE = 0.01
 
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
@@ -46,32 +54,54 @@ class _Measures(NamedTuple):
         repetitive = 100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words
         return (self.n_words < MIN_WORDS) | repetitive
 
+    def passed(self) -> np.ndarray:
+        return ~self.failed()
+
     def plain(self) -> np.ndarray:
-        return ~self.failed() & (100 * self.n_symbols <= PLAIN_SYMBOL_PERCENT * self.n_words)
+        return self.passed() & (100 * self.n_symbols <= PLAIN_SYMBOL_PERCENT * self.n_words)
 
 
-def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame | None = None, text: str = "text", buckets: int = 1 << 14
-) -> np.ndarray:
-    """Per bucket, the log of its share of the n-grams in `trusted` over its share in all `docs`.
+# Which texts count, by their measures.
+_Rule = Callable[[_Measures], np.ndarray]
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """Per bucket, the log of its trusted probability over its raw one; and the least score kept."""
+
+    log_ratios: np.ndarray
+    min_score: float
+
+
+def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `docs` whose `doc_id` has a `quality` of 1 in `labels`, to serve as trusted text."""
+    return restrict(docs.select("doc_id", "text"), labels.where("quality = 1"), ["doc_id"])
+
 
-    Without `trusted`, the target is the corpus's own plain prose, which has the corpus's mix of
-    languages and topics, so that none of them is penalised as such. Every row counts, repeated
-    ones too. If either side has no n-gram, all ratios are 0.
+def fit_quality_model(
+    docs: DataFrame, trusted: DataFrame | None = None, text: str = "text", buckets: int = 1 << 18
+) -> QualityModel:
+    """Count all `docs`, and the `trusted` texts that pass the base rules, repeated rows included.
+
+    The threshold lies half way from the low end of the trusted texts' scores, each taken as if it
+    had not been counted, down to the score of random n-grams. So it needs no examples of bad text,
+    and suits any amount of trusted text.
+
+    Without `trusted`, the corpus's own plain prose takes its place. If either side has no n-gram,
+    all ratios are 0 and only the base rules reject a text.
     """
-    raw, target = _count_ngrams(docs, text, buckets)
-    if trusted is not None:
-        target, _ = _count_ngrams(trusted, text, buckets)
+    rule = _Measures.plain if trusted is None else _Measures.passed
+    docs = docs.select(whole_text(text).alias("text"))
+    trusted = docs if trusted is None else settle(trusted.select(whole_text(text).alias("text")))
+    raw, target = _count_ngrams(docs, buckets), _count_ngrams(trusted, buckets, rule)
     if not raw.any() or not target.any():
-        return np.zeros(buckets)
-    # The same floor under both shares leaves a bucket that neither side has seen at 0.
-    floor = 0.1 / buckets
-    return np.log((target / target.sum() + floor) / (raw / raw.sum() + floor))
+        return QualityModel(np.zeros(1), 0.0)
+    log_ratios = _log_ratios(target, target.sum(), raw / raw.sum(), buckets)
+    low = _low_score(trusted, rule, target, raw / raw.sum())
+    return QualityModel(log_ratios, min(low, (low + log_ratios.mean()) / 2))
 
 
-def judge_quality(
-    docs: DataFrame, log_ratios: np.ndarray, text: str = "text", min_score: float = MIN_SCORE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add measures of the whole text, `base_failed`, `quality_score` and the verdict `kept`.
 
     - `n_words`, `word_chars`: the runs of non-blank characters, and the code points in them.
@@ -80,17 +110,19 @@ def judge_quality(
     - `n_repeat_words`: words in a run of `REPEAT_WINDOW` words that the text has more than once.
 
     A text fails the base rules if it has too few words or too many repeated ones. It is kept if it
-    passes them and scores `min_score` or more. A null text is empty: it measures and scores 0, and
-    fails. Repeated rows get the same verdict, and no rows give no rows. Other columns pass through,
-    nulls included, unless they have the name of a new one.
+    passes them and scores the model's `min_score` or more. A null text is empty: it measures and
+    scores 0, and fails. Repeated rows get the same verdict, and no rows give no rows. Other columns
+    pass through, nulls included, unless they have the name of a new one. A task needs about fifteen
+    times the bytes of its longest text.
     """
 
     def judge(column: pa.Array) -> list[np.ndarray]:
         measures = _measure(Texts.of(column))
-        found, owners = _ngram_buckets(column, len(log_ratios))
+        found, owners = _ngram_buckets(column, len(model.log_ratios))
         sizes = np.bincount(owners, minlength=len(column))
-        scores = np.bincount(owners, log_ratios[found], len(column)) / np.maximum(sizes, 1)
-        return [*measures, measures.failed(), ~measures.failed() & (scores >= min_score), scores]
+        scores = np.bincount(owners, model.log_ratios[found], len(column)) / np.maximum(sizes, 1)
+        kept = measures.passed() & (scores >= model.min_score)
+        return [*measures, measures.failed(), kept, scores]
 
     counts = ", ".join(f"{name} long" for name in _Measures._fields)
     schema = f"{counts}, base_failed boolean, kept boolean, quality_score double"
@@ -98,38 +130,61 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame,
-    trusted: DataFrame | None = None,
-    text: str = "text",
-    min_score: float = MIN_SCORE,
+    docs: DataFrame, trusted: DataFrame | None = None, text: str = "text"
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns as they are."""
     rows = docs.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
-    judged = judge_quality(rows, fit_log_ratios(docs, trusted, text), min_score=min_score)
-    return judged.where("kept").select("row.*")
+    return judge_quality(rows, fit_quality_model(docs, trusted, text)).where("kept").select("row.*")
 
 
-def _count_ngrams(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
-    """Counts per bucket in all texts and in the plain ones. A task sends one row per bucket."""
+def _count_ngrams(texts: DataFrame, buckets: int, rule: _Rule | None = None) -> np.ndarray:
+    """Counts per bucket in all texts, or in those that `rule` picks. A task sends each once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, plain = np.zeros((2, buckets), np.int64)
+        counts = np.zeros(buckets, np.int64)
         for column in (batch[0][part] for batch in batches for part in chunks(batch[0])):
-            found, owners = _ngram_buckets(column, buckets)
-            is_plain = _measure(Texts.of(column)).plain()
-            every += np.bincount(found, minlength=buckets)
-            plain += np.bincount(found[is_plain[owners]], minlength=buckets)
-        used = np.flatnonzero(every)
-        yield pa.record_batch({"bucket": used, "every": every[used], "plain": plain[used]})
-
-    prepare_for_text(docs.sparkSession)
-    partial = docs.select(whole_text(text)).mapInArrow(count, "bucket long, every long, plain long")
-    totals = np.zeros((2, buckets), np.int64)
-    for bucket, *counts in partial.groupBy("bucket").sum("every", "plain").collect():
-        totals[:, bucket] = counts
+            picked = column.filter(rule(_measure(Texts.of(column)))) if rule else column
+            counts += np.bincount(_ngram_buckets(picked, buckets)[0], minlength=buckets)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": used, "n": counts[used]})
+
+    prepare_for_text(texts.sparkSession)
+    per_task = texts.mapInArrow(count, "bucket long, n long")
+    used, counts = per_task.groupBy("bucket").sum("n").toArrow().columns
+    totals = np.zeros(buckets, np.int64)
+    totals[used.to_numpy()] = counts.to_numpy()
     return totals
 
 
+def _log_ratios(
+    counts: np.ndarray, total: np.ndarray | int, shares: np.ndarray, buckets: int
+) -> np.ndarray:
+    """From trusted `counts` out of `total`, and raw `shares`, which are smoothed at that scale."""
+    added = 1 + total / buckets
+    trusted = (counts + added / UNSEEN_ODDS) / (total + buckets * added / UNSEEN_ODDS)
+    return np.log(trusted * (total + buckets * added) / (shares * total + added))
+
+
+def _low_score(trusted: DataFrame, rule: _Rule, counts: np.ndarray, shares: np.ndarray) -> float:
+    """The score, in thousandths, that all trusted texts but the outliers reach when left out."""
+
+    def score(column: pa.Array) -> list[np.ndarray]:
+        is_counted, buckets = rule(_measure(Texts.of(column))), len(counts)
+        found, owners = _ngram_buckets(column, buckets)
+        sizes = np.bincount(owners, minlength=len(column))
+        cells, own = np.unique((owners * buckets + found)[is_counted[owners]], return_counts=True)
+        owners, found = np.divmod(cells, buckets)
+        others = counts[found] - own, counts.sum() - sizes[owners]
+        sums = np.bincount(owners, own * _log_ratios(*others, shares[found], buckets), len(column))
+        return [is_counted, sums / np.maximum(sizes, 1)]
+
+    scores = with_computed(trusted, score, "is_counted boolean, score double", F.col("text"))
+    histogram = scores.where("is_counted").groupBy(F.floor(F.col("score") * 1000) / 1000).count()
+    levels, counts = zip(*sorted(histogram.collect()))
+    outliers = OUTLIER_SHARE * sum(counts)
+    return next(level for level, n in zip(levels, accumulate(counts)) if n > outliers)
+
+
 def _ngram_buckets(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the number of its text.
 

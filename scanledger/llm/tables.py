@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.llm.frames import prepare_for_text
 from scanledger.sources.tables import table_path
+from scanledger.storage import list_names
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -18,3 +19,7 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that its files have, which are at least those of `SCHEMAS`."""
     return prepare_for_text(spark).read.parquet(table_path(data_dir, name))
+
+
+def has_corpus_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return f"{name}.parquet" in list_names(spark, data_dir)

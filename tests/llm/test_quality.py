@@ -1,10 +1,16 @@
+import math
+import random
+import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
+import regex
 
-from scanledger.llm.quality import drop_low_quality, fit_log_ratios, judge_quality
+from scanledger.llm.quality import QualityModel, drop_low_quality, fit_quality_model, judge_quality
 from scanledger.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words, write_corpus
 from tests.support.tables import read_records
 
 
@@ -33,7 +39,7 @@ def test_measures_of_odd_long_and_borderline_texts(spark):
         prose(2, 400_000),
     ]
     docs = documents(spark, texts, clashing=["kept", "n_words"])
-    rows = in_order(judge_quality(docs, np.zeros(16), min_score=0.0))
+    rows = in_order(judge_quality(docs, QualityModel(np.zeros(16), min_score=0.0)))
     assert [row[2:8] for row in rows] == list(map(by_brute_force, texts))
     assert all(row.kept != row.base_failed for row in rows)
 
@@ -49,7 +55,7 @@ def test_the_trusted_text_decides_what_is_kept(spark):
 
 
 def test_without_trusted_text_only_the_base_rules_apply(spark):
-    assert not fit_log_ratios(documents(spark, [None, "too short"])).any()
+    assert not fit_quality_model(documents(spark, [None, "too short"])).log_ratios.any()
 
 
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, corpus, corpus_texts):
@@ -59,3 +65,49 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, corpus, corpus_text
     judged = Counter((labels.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
     assert judged[1, False] == 0
     assert judged[0, False] >= 10 * judged[0, True]
+
+
+def ngrams(text):
+    tokens = regex.findall(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+", text.lower())
+    return Counter(tokens + [(one, two) if one != two else () for one, two in pairwise(tokens)])
+
+
+def test_scores_and_threshold_equal_those_of_unhashed_ngrams(spark):
+    trusted = [prose(0, 20) + f", and {prose(seed, 5)}." for seed in range(4)]
+    texts, buckets = [*trusted, prose(0, 30), prose(9, 25), "NO no no !! 42", "short"], 1 << 20
+    good, raw = (sum(map(ngrams, side), Counter()) for side in (trusted, texts))
+
+    def log_ratio(ngram, counted=good):
+        total, added = counted.total(), 1 + counted.total() / buckets
+        likely = (counted[ngram] + added / 5) / (total + buckets * added / 5)
+        usual = (raw[ngram] * total / raw.total() + added) / (total + buckets * added)
+        return math.log(likely / usual)
+
+    def score(own, counted=good):
+        return sum(n * log_ratio(ngram, counted) for ngram, n in own.items()) / own.total()
+
+    docs = documents(spark, texts)
+    model = fit_quality_model(docs, documents(spark, [*trusted, "short"]), buckets=buckets)
+    scores = [row.quality_score for row in in_order(judge_quality(docs, model))]
+    assert scores == pytest.approx([score(ngrams(text)) for text in texts])
+    low = min(score(ngrams(text), good - ngrams(text)) for text in trusted)
+    assert model.min_score == pytest.approx((low + log_ratio(None)) / 2, abs=0.001)
+
+
+def test_noise_goes_and_held_out_prose_stays_in_all_languages(spark, corpus, corpus_docs, tmp_path):
+    draw = random.Random(0)
+    noise = [
+        " ".join("".join(draw.choices(signs, k=draw.randint(2, 7))) for _ in range(n_words))
+        for signs in (string.ascii_lowercase, string.digits, "!?.,;:-()[]/")
+        for n_words in (30, 300)
+    ]
+    docs = [*corpus_docs, *({"doc_id": 10**6 + n, "text": text} for n, text in enumerate(noise))]
+    labels = read_records(corpus, "labels")
+    rows = in_order(quality_verdicts(spark, write_corpus(tmp_path, documents=docs, labels=labels)))
+    assert not any(row.kept or row.base_failed for row in rows[-len(noise) :])
+    good = {label["doc_id"] for label in labels if label["quality"] == 1}
+    assert {
+        (doc["lang"], row.kept)
+        for doc, row in zip(docs, rows, strict=True)
+        if row.held_out and row.doc_id in good and not row.base_failed
+    } == {(lang, True) for lang in ("de", "en", "es", "fr")}
