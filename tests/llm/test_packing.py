@@ -84,3 +84,28 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, corp
     assert sorted(row[:5] for row in rows) == expected
     fewest = math.ceil(sum(row.length for row in rows) / 2048)
     assert len(valid_sequences(rows, Capacity())) <= fewest + 1
+
+
+def test_placements_equal_those_of_a_plain_best_fit(spark):
+    capacity = Capacity(tokens=64, documents=4, attention=2048, weights=(1.0, 0.5, 0.25))
+    limits = capacity.tokens, capacity.documents, capacity.attention
+    lengths = np.random.default_rng(0).integers(1, 45, 300).tolist()
+
+    def residual(pieces):
+        used = (sum(lengths[piece] ** power for piece in pieces) for power in (1, 0, 2))
+        return [1 - amount / limit for amount, limit in zip(used, limits)]
+
+    def norm(pieces):
+        return sum(weight * left**2 for weight, left in zip(capacity.weights, residual(pieces)))
+
+    sequences = []
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        if fitting := [own for own in sequences if min(residual([*own, piece])) >= 0]:
+            min(fitting, key=lambda own: norm([*own, piece])).append(piece)
+        else:
+            sequences.append([piece])
+
+    pieces, found = frame(spark, "id long, length long", enumerate(lengths)), defaultdict(list)
+    for row in pack_pieces(pieces, capacity).orderBy("offset").collect():
+        found[row.sequence_id].append(row.id)
+    assert sorted(found.values()) == sorted(sequences)

@@ -1,14 +1,16 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import itertools
+import zlib
 
 import numpy as np
 import pytest
 
+from scanledger.llm.arrays import hash_spans
 from scanledger.llm.crf import forward_backward
 from scanledger.llm.queries import toxicity_scores
-from scanledger.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from scanledger.llm.toxicity import STEM_LENGTHS, STRONGEST, score_toxicity, train_toxicity_model
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, write_corpus
 from tests.support.tables import frame, read_records
 
 
@@ -60,6 +62,37 @@ def test_without_toxic_examples_nothing_is_toxic(spark, n_toxic, options):
     assert row.score < 0.5 and not row.toxic_spans
 
 
+def test_scores_equal_those_from_all_taggings_of_each_text(spark):
+    model = train(spark, n_toxic=40)
+    weights, (bias, transition) = dict(zip(model.features, model.weights)), model.weights[-2:]
+
+    def weight(word):
+        stems = [f"{word} ", *(word[:size] for size in STEM_LENGTHS if size <= len(word))]
+        spelled = [np.frombuffer(stem.lower().encode(), np.uint8) for stem in stems]
+        features = [hash_spans(it, np.array([0]), np.array([len(it)]))[0] for it in spelled]
+        return bias + sum(weights.get(feature, 0) for feature in features)
+
+    texts = ["zlurp", "the Grobnak7 zlurp of bakeli", f"{prose(3, 8)} grobnakish", prose(4, 10)]
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        words = row.text.split()
+        tags = np.array(list(itertools.product([0, 1], repeat=len(words))))
+        bonds = (tags[:, 1:] * tags[:, :-1]).sum(axis=1)
+        odds = np.exp(tags @ list(map(weight, words)) + transition * bonds)
+        marginals = odds @ tags / odds.sum()
+        strongest = sorted([*marginals[marginals > 0.01], *[0] * STRONGEST], reverse=True)
+        summary = [*strongest[:STRONGEST], np.log1p(marginals.sum()), np.log1p(len(words)), 1]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.document_weights @ summary)))
+
+
+def test_held_out_labels_change_no_score(spark, corpus, corpus_docs, tmp_path):
+    labels = [
+        {**label, "toxic": 1} if zlib.crc32(b"%d" % label["doc_id"]) % 5 == 0 else label
+        for label in read_records(corpus, "labels")
+    ]
+    misled = toxicity_scores(spark, write_corpus(tmp_path, documents=corpus_docs, labels=labels))
+    assert in_order(misled) == in_order(toxicity_scores(spark, corpus))
+
+
 def test_held_out_precision_and_recall(spark, samples):
     corpus = str(samples / "sf0.1")
     labels = {label["doc_id"]: label["toxic"] for label in read_records(corpus, "labels")}
