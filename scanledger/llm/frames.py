@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 BATCH_BYTES = 1 << 23
+MAX_GROUPS_PER_TASK = 16
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -95,7 +97,8 @@ def in_even_groups(rows: DataFrame, key: str, size: int) -> GroupedData:
     Hashing the groups to tasks, as `groupBy` alone does, gives some tasks several and others none.
     """
     groups = max(round(rows.count() / size), 1)
-    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, usual), math.ceil(groups / MAX_GROUPS_PER_TASK))
     numbered = rows.withColumn("group", F.pmod(F.xxhash64(key), F.lit(groups)).cast("int"))
     return numbered.repartitionById(tasks, "group").groupBy("group")
 

@@ -11,11 +11,15 @@ things keep blocks few and small. A bucket whose anchor occurs once in the corpu
 its bytes are never sent. Copies of a segment are sent once, and are repeats by being copies. And a
 bucket that is still crowded, as at the ends of a passage that many texts quote, is divided again by
 longer anchors, in the end by whole windows.
+
+Windows of words go the same way, through a text in which each word is spelled as its 64-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.arrays import Texts, ranges
-from scanledger.llm.frames import columns_except, content_key, in_even_groups, let, named, settle
+from scanledger.llm.arrays import Texts, binary_array, bounds_of, chunks, ranges
+from scanledger.llm.frames import (
+    columns_except,
+    content_key,
+    in_even_groups,
+    let,
+    named,
+    settle,
+    with_computed,
+)
 from scanledger.llm.suffix_array import SuffixSorter
-from scanledger.operators.joins import lookup
+from scanledger.operators.joins import KeyFilter, lookup
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
@@ -34,43 +46,86 @@ _SEGMENTS = "bucket long, segment binary, key binary, first int, count int, anch
 _SLICE_WINDOWS = 1 << 16
 
 
+@dataclass(frozen=True)
+class Window:
+    """So many UTF-8 bytes, or so many words, whatever blanks stand between them.
+
+    `hashes` are the units of a text whose words have already been spelled as such.
+    """
+
+    length: int
+    unit: Literal["bytes", "words", "hashes"] = "bytes"
+
+    @property
+    def width(self) -> int:
+        return 1 if self.unit == "bytes" else 8
+
+    def spell(self, column: pa.Array) -> Texts:
+        """The texts with `width` bytes for each unit."""
+        if self.unit != "words":
+            return Texts.of(column)
+        words = Texts.of(column).words()
+        return Texts(words.hashes().view(np.uint8), words.bounds * self.width)
+
+
+# Fifty words of prose are mostly under 400 bytes, and text without blanks has few words, so neither
+# rule contains the other.
+LONG_STRING = Window(400)
+LONG_PASSAGE = Window(50, "words")
+
+
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 400, text: str = "text", block_segments: int = 4096
+    docs: DataFrame, window: Window = LONG_STRING, text: str = "text", block_segments: int = 4096
+) -> DataFrame:
+    """Cut out all that `find_repeats` finds, and add the columns of `cut_spans`."""
+    return cut_spans(docs, find_repeats(docs, window, text, block_segments), text)
+
+
+def find_repeats(
+    docs: DataFrame, window: Window, text: str = "text", block_segments: int = 4096
 ) -> DataFrame:
-    """Cut out every byte covered by a string of `length` bytes that also starts elsewhere.
+    """For each distinct text with a window that also starts elsewhere: its `key`, and its `spans`.
+
+    Spans are the longest runs that such windows cover, as (start, end) in bytes, the end excluded.
+    All occurrences count, also overlapping ones and those within one text, judged on whole texts.
+    No window runs from one text into another.
 
-    All occurrences go, also overlapping ones and those within one text, judged on the whole UTF-8
-    input. No string runs from one text into another. Adds the columns:
+    A null text is empty, and a text shorter than a window has no repeat. Repeated rows are copies
+    of each other. No rows give no rows, and other columns are ignored. `block_segments` bounds the
+    memory for sorting and does not change the result. Finding segments takes about ten times the
+    bytes of the longest text.
+    """
+    length, texts = window.length, _keyed(docs, text)
+    anchor_sizes = sorted({length - length // 2, length - length // 16, length})
+    runs = _repeated_windows(texts, window, anchor_sizes, block_segments)
+    covered = F.struct("first", F.col("first") + F.col("count") + length - 1)
+    found = settle(runs.groupBy("key").agg(_merged(F.collect_set(covered)).alias("spans")))
+    if window.unit == "bytes":
+        return found
+    found = _texts_of(texts, found).join(found, "key")
+    sources = F.col("data"), F.col("spans.start"), F.col("spans.end")
+    return settle(with_computed(found, _in_bytes, f"spans {SPANS_TYPE}", *sources).drop("data"))
+
+
+def cut_spans(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
+    """Cut from each text the `spans` of all rows of `found` that have its `key`. Adds the columns:
 
     - `n_bytes`, `n_removed`, and `spans`: the removed runs as (start, end), with the end excluded.
     - `kept`: the remaining bytes. `kept_text`: the same without the remains of cut characters.
 
-    A null text is empty, and a text shorter than `length` loses nothing. Repeated rows are copies
-    of each other. Ids play no part, and no rows give no rows. Other columns pass through, nulls
-    included, unless they have the name of a new one. `block_segments` bounds a task's memory and
-    does not change the result.
+    A null text is empty. Repeated rows all stay, and no rows give no rows. Other columns pass
+    through, nulls included, unless they have the name of a new one.
     """
-    data = F.coalesce(named(text), F.lit("")).cast("binary")
     added = ["n_bytes", "n_removed", "spans", "kept", "kept_text"]
-    rows = docs.select(
-        F.struct(*columns_except(docs, *added)).alias("row"),
-        content_key(data).alias("key"),
-        data.alias("data"),
-    )
-    anchor_sizes = sorted({length - length // 2, length - length // 16, length})
-    runs = _repeated_windows(rows.drop("row"), length, anchor_sizes, block_segments)
-    covered = F.struct("first", F.col("first") + F.col("count") + length - 1)
-    per_text = runs.groupBy("key").agg(
-        let(F.sort_array(F.collect_set(covered)).cast(SPANS_TYPE), _merged).alias("spans")
-    )
-    n_removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    rows = _keyed(docs, text, F.struct(*columns_except(docs, *added)).alias("row"))
+    per_text = found.groupBy("key").agg(_merged(F.flatten(F.collect_list("spans"))).alias("spans"))
     return (
         lookup(rows, settle(per_text), ["key"])
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
         .select(
             "row",
             F.length("data").cast("long").alias("n_bytes"),
-            n_removed.cast("long").alias("n_removed"),
+            total_bytes(F.col("spans")).alias("n_removed"),
             "spans",
             _without(F.col("spans")).cast("binary").alias("kept"),
             let(F.transform("spans", _whole_characters), _without).alias("kept_text"),
@@ -79,26 +134,66 @@ def remove_repeated_passages(
     )
 
 
+def texts_of(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
+    """The `key` and the bytes, `data`, of each distinct text that `found` has a row for."""
+    return _texts_of(_keyed(docs, text), found).join(found, "key", "left_semi")
+
+
+def text_key(text: str = "text") -> Column:
+    """The `key` under which `find_repeats` lists a text."""
+    return content_key(_data(text)).alias("key")
+
+
+def total_bytes(spans: Column) -> Column:
+    total = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
+    return F.zeroifnull(total).cast("long")
+
+
+def _data(text: str) -> Column:
+    return F.coalesce(named(text), F.lit("")).cast("binary")
+
+
+def _keyed(docs: DataFrame, text: str, *others: Column) -> DataFrame:
+    return docs.select(*others, text_key(text), _data(text).alias("data"))
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted texts once each, and perhaps a few more. The others are not shuffled."""
+    return KeyFilter(wanted, ["key"]).sift(texts).dropDuplicates(["key"])
+
+
+def _in_bytes(data: pa.Array, firsts: pa.Array, ends: pa.Array) -> list[pa.Array]:
+    """Spans of words as spans of bytes, from the start of the first word to the end of the last."""
+    texts, counts = Texts.of(data), firsts.value_lengths().to_numpy()
+    words = texts.words()
+    skipped, origin = (np.repeat(bounds[:-1], counts) for bounds in (words.bounds, texts.bounds))
+    start = words.starts[skipped + firsts.flatten().to_numpy()] - origin
+    end = words.ends[skipped + ends.flatten().to_numpy() - 1] - origin
+    spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
+    return [pa.ListArray.from_arrays(bounds_of(counts), spans)]
+
+
 def _repeated_windows(
-    texts: DataFrame, length: int, anchor_sizes: Sequence[int], block_segments: int
+    texts: DataFrame, window: Window, anchor_sizes: Sequence[int], block_segments: int
 ) -> DataFrame:
     """Per `key` of a text with bytes `data`: runs of `count` repeated windows from `first` on."""
     anchor, *longer = anchor_sizes
-    segments = settle(texts.mapInArrow(lambda rows: _segments(rows, length, anchor), _SEGMENTS))
-    busy = segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1")
-    shared = settle(lookup(segments, busy, ["bucket"], "left_semi"))
+    segments = settle(texts.mapInArrow(lambda rows: _segments(rows, window, anchor), _SEGMENTS))
+    busy = settle(segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1"))
+    shared = settle(KeyFilter(busy, ["bucket"]).sift(segments))
     distinct = settle(
         shared.groupBy("bucket", "segment", "count", "anchors").agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("home")
         )
     )
-    contested = settle(_with_bytes(distinct, texts, length))
+    contested = settle(_with_bytes(distinct, texts, window))
 
+    window = replace(window, unit="hashes") if window.unit == "words" else window
     is_crowded = F.lit(bool(longer)) & (F.col("size") > block_segments)
-    found = _sort_in_blocks(contested.where(~is_crowded), length, block_segments)
+    found = _sort_in_blocks(contested.where(~is_crowded), window, block_segments)
     crowded = contested.where(is_crowded).select("key", "data")
     if not crowded.isEmpty():
-        found = found.unionByName(_repeated_windows(crowded, length, longer, block_segments))
+        found = found.unionByName(_repeated_windows(crowded, window, longer, block_segments))
 
     copied = distinct.where("copies > 1").select("segment", F.lit(0).alias("shift"), "count")
     found = found.toDF("segment", "shift", "count").join(copied, "segment", "left_anti")
@@ -107,7 +202,7 @@ def _repeated_windows(
     )
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_bytes(distinct: DataFrame, texts: DataFrame, window: Window) -> DataFrame:
     """The segments that need sorting, as texts of their own, with their `bucket` and its `size`."""
     may_hide_repeats = (F.sum("anchors") > 1) & (F.min("copies") == 1)
     undecided = (
@@ -115,35 +210,41 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int) -> DataFrame
         .agg(F.count("*").alias("size"), may_hide_repeats.alias("undecided"))
         .where("undecided")
     )
-    wanted = (
+    wanted = settle(
         lookup(distinct, undecided, ["bucket"], "inner")
         .groupBy("home.key")
         .agg(F.collect_list(F.struct("bucket", "size", "segment", "home.first", "count")))
         .toDF("key", "parts")
     )
 
+    def spell(column: pa.Array) -> list[pa.Array]:
+        spelled = window.spell(column)
+        return [binary_array(spelled.data, spelled.bounds)]
+
     def cut(part: Column) -> Column:
-        data = F.substring("data", part["first"] + 1, part["count"] + length - 1)
+        n_units = part["count"] + window.length - 1
+        data = F.substring("data", part["first"] * window.width + 1, n_units * window.width)
         return F.struct(part["bucket"], part["size"], part["segment"], data)
 
-    return (
-        texts.dropDuplicates(["key"])
-        .join(wanted, "key")
-        .select(F.inline(F.transform("parts", cut)))
-        .toDF("bucket", "size", "key", "data")
-    )
+    homes = _texts_of(texts, wanted).join(wanted, "key")
+    if window.unit == "words":
+        homes = with_computed(homes, spell, "data binary", F.col("data"))
+    return homes.select(F.inline(F.transform("parts", cut))).toDF("bucket", "size", "key", "data")
+
 
+def _sort_in_blocks(segments: DataFrame, window: Window, block_segments: int) -> DataFrame:
+    length, width = window.length, window.width
 
-def _sort_in_blocks(segments: DataFrame, length: int, block_segments: int) -> DataFrame:
     def sort_block(block):
         texts = Texts.of(block["data"].combine_chunks())
-        starts = ranges(texts.bounds[:-1], np.diff(texts.bounds) - length + 1)
-        runs = texts.runs(SuffixSorter(texts.data).repeated(starts, length))
+        units = _in_units(texts, width)
+        starts = width * ranges(units.bounds[:-1], np.diff(units.bounds) - length + 1)
+        runs = units.runs(SuffixSorter(texts.data).repeated(starts, length * width)[::width])
         owners = runs.owners()
         return pa.table(
             {
                 "key": block["key"].take(owners),
-                "first": (runs.starts - texts.bounds[owners]).astype(np.int32),
+                "first": (runs.starts - units.bounds[owners]).astype(np.int32),
                 "count": (runs.ends - runs.starts).astype(np.int32),
             }
         )
@@ -152,17 +253,21 @@ def _sort_in_blocks(segments: DataFrame, length: int, block_segments: int) -> Da
     return blocks.applyInArrow(sort_block, "key binary, first int, count int")
 
 
+def _in_units(texts: Texts, width: int) -> Texts:
+    return Texts(texts.data.view(f"<u{width}"), texts.bounds // width)
+
+
 def _segments(
-    batches: Iterator[pa.RecordBatch], length: int, anchor: int
+    batches: Iterator[pa.RecordBatch], window: Window, anchor: int
 ) -> Iterator[pa.RecordBatch]:
     """Divide each text's windows into segments: `count` windows from `first` on, in one `bucket`.
 
     `segment` is a 128-bit digest of their bytes. `anchors` counts the places in the segment at
     which a window has its anchor, which is more than one only in periodic text.
     """
-    finder = _AnchorFinder(length, anchor)
-    for batch in batches:
-        texts = Texts.of(batch["data"])
+    length, finder = window.length, _AnchorFinder(window.length, anchor)
+    for batch in (batch[part] for batch in batches for part in chunks(batch["data"])):
+        texts = _in_units(window.spell(batch["data"]), window.width)
         firsts, buckets = finder.changes(texts.data)
         if not len(firsts):
             continue
@@ -196,7 +301,7 @@ def _segments(
 
 
 class _AnchorFinder:
-    """The leftmost least rolling hash of `anchor` bytes in every window of `length` bytes."""
+    """The leftmost least rolling hash of `anchor` units in every window of `length` units."""
 
     def __init__(self, length: int, anchor: int):
         self.length, self.anchor, self.choices = length, anchor, length - anchor + 1
@@ -236,7 +341,7 @@ class _AnchorFinder:
 
 def _merged(spans: Column) -> Column:
     """Join spans that touch: there is a gap where the n-th end comes before the next start."""
-    starts, ends = spans.start, F.sort_array(spans.end)
+    starts, ends = (F.sort_array(spans.cast(SPANS_TYPE)[side]) for side in ("start", "end"))
 
     def between(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda at, n: F.coalesce(F.get(ends, n - 1) < at, F.lit(True)))

@@ -19,11 +19,17 @@ from scanledger.llm.infill import fill_in_middle, restored_text
 from scanledger.llm.language import identify_language, train_language_model
 from scanledger.llm.minhash import near_duplicate_groups
 from scanledger.llm.packing import cut_into_pieces, pack_pieces
-from scanledger.llm.passages import remove_repeated_passages
-from scanledger.llm.quality import fit_log_ratios, judge_quality
+from scanledger.llm.passages import (
+    LONG_PASSAGE,
+    find_repeats,
+    remove_repeated_passages,
+    text_key,
+    total_bytes,
+)
+from scanledger.llm.quality import fit_quality_model, judge_quality, labelled_good
 from scanledger.llm.secret_scan import BASE_RULES, Ledger, scan_secrets
 from scanledger.llm.spotsigs import match_documents
-from scanledger.llm.tables import read_corpus_table
+from scanledger.llm.tables import has_corpus_table, read_corpus_table
 from scanledger.llm.toxicity import score_toxicity, train_toxicity_model
 from scanledger.llm.vector_codes import encode_vectors, fit_codebooks
 from scanledger.operators.joins import lookup
@@ -61,14 +67,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte passages, and a digest of the rest."""
-    return remove_repeated_passages(_texts(spark, data_dir)).select(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    Beside that stand its repeated passages of 50 words or more, which are often shorter.
+    """
+    docs = _texts(spark, data_dir)
+    report = remove_repeated_passages(docs.withColumn("key", text_key())).select(
+        "key",
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = lookup(settle(report), find_repeats(docs, LONG_PASSAGE), ["key"])
+    return passages.withColumns(
+        {"has_passage": F.isnotnull("spans"), "n_passage_bytes": total_bytes(F.col("spans"))}
+    ).drop("key", "spans")
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +114,16 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None =
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures and verdict, with the corpus's plain prose as the trusted text."""
-    docs = _texts(spark, data_dir)
-    return judge_quality(docs, fit_log_ratios(docs)).drop("text")
+    """Every document's measures and verdict.
+
+    The trusted texts are those labelled good, less a fifth that are `held_out` to judge it by. A
+    corpus without labels is measured against its own plain prose.
+    """
+    docs, held_out, trusted = _texts(spark, data_dir), _in_fold(0, folds=5), None
+    if has_corpus_table(spark, data_dir, "labels"):
+        trusted = labelled_good(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    verdicts = judge_quality(docs, fit_quality_model(docs, trusted))
+    return verdicts.drop("text").withColumn("held_out", held_out)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

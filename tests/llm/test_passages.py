@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scanledger.llm.passages import remove_repeated_passages
+from scanledger.llm.passages import Window, remove_repeated_passages
 from scanledger.llm.queries import repeated_passages
 from scanledger.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, near_copies, prose
@@ -31,7 +31,7 @@ def by_brute_force(texts, length):
 
 def check(spark, texts, length, **options):
     docs = documents(spark, texts, clashing=["key", "data", "row", "spans", "kept"])
-    rows = in_order(remove_repeated_passages(docs, length, **options))
+    rows = in_order(remove_repeated_passages(docs, Window(length), **options))
     for row, (size, spans, rest) in zip(rows, by_brute_force(texts, length), strict=True):
         assert (row.n_bytes, list(map(tuple, row.spans)), row.kept) == (size, spans, b"".join(rest))
         assert row.n_removed == size - len(row.kept)
@@ -78,8 +78,54 @@ def test_crowded_buckets_are_divided_without_losing_a_repeat(spark, length):
     check(spark, texts, length, block_segments=8)
 
 
+def passages_by_brute_force(texts, length):
+    """Per text, the byte spans of the runs of words that repeated windows cover."""
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    spelled = [[word[0] for word in words] for words in found]
+    windows = [list(map(hash, zip(*(own[at:] for at in range(length))))) for own in spelled]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(found, windows):
+        removed = bytearray(len(words))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                removed[at : at + length] = b"\1" * length
+        runs = re.finditer(b"\1+", removed)
+        yield [(words[run.start()].start(), words[run.end() - 1].end()) for run in runs]
+
+
+def check_words(spark, texts, length, **options):
+    found = remove_repeated_passages(documents(spark, texts), Window(length, "words"), **options)
+    spans = [list(map(tuple, row.spans)) for row in in_order(found)]
+    assert spans == list(passages_by_brute_force(texts, length))
+    return spans
+
+
+def test_passages_of_short_words_whatever_stands_between_them(spark):
+    enough, too_few = " ".join(f"é{n}" for n in range(50)), " ".join(map(str, range(49)))
+    long = prose(7, 30_000)
+    texts = [
+        *(f"one {enough} two", enough.replace(" ", "\n\t"), f"{too_few} x", f"{too_few} y"),
+        *(*ODD_TEXTS * 2, "z " * 50, "y " * 51, "a b " * 3_000, long, edited(long, 0, 400)),
+        *near_copies(),
+    ]
+    assert len(enough.encode()) < 400
+    assert list(map(len, check_words(spark, texts, 50)[:4])) == [1, 1, 0, 0]
+
+
+def test_crowded_buckets_of_words_are_divided_too(spark):
+    draw, quoted = random.Random(0), prose(0, 30)
+    around = [" ".join(draw.choices("ab", k=12)) for _ in range(300)]
+    texts = [f"{before} {quoted} {after}" for before, after in zip(around[::2], around[1::2])]
+    check_words(spark, texts, 32, block_segments=8)
+
+
 def test_report_on_the_sample(spark, corpus, corpus_texts):
-    assert [row[1:] for row in in_order(repeated_passages(spark, corpus))] == [
+    rows = in_order(repeated_passages(spark, corpus))
+    assert [row[1:5] for row in rows] == [
         (size, size - sum(map(len, rest)), len(spans), hashlib.sha256(b"".join(rest)).hexdigest())
         for size, spans, rest in by_brute_force(corpus_texts, 400)
     ]
+    assert [row[5:] for row in rows] == [
+        (bool(spans), sum(end - start for start, end in spans))
+        for spans in passages_by_brute_force(corpus_texts, 50)
+    ]

@@ -12,7 +12,7 @@ import corpus_pipeline
 from scanledger.llm import queries
 from scanledger.llm.frames import settle, tokenizer_file
 from scanledger.llm.tables import SCHEMAS
-from tests.llm.corpus import ODD_TEXTS, edited, prose, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, write_corpus
 from tests.support.tables import frame
 
 REPORTS = [
@@ -65,6 +65,31 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     }
 
 
+def test_later_stages_keep_odd_texts_and_no_cut_lays_a_secret_bare(spark):
+    passage, short = prose(1, 80) + " password=", " ".join(map(str, range(51)))
+    cases = [
+        (None, None),
+        ("", ""),
+        # The passwords are made up for the test.
+        (f"é one {passage}first-made-up-value {prose(2, 70)}", f"é one {prose(2, 70)}"),
+        (f"ö two {passage}other-made-up-thing {prose(3, 70)}", f"ö two {prose(3, 70)}"),
+        (f"{prose(4, 50)} {short} end", f"{prose(4, 50)}  end"),
+    ]
+    docs = documents(spark, [text for text, _ in cases] + [short + "\n"])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = settle(stage(spark, docs, "unused"))
+    assert [row.text for row in in_order(docs)] == [left for _, left in cases]
+    pieces = in_order(corpus_pipeline.pack(spark, docs, "unused"))
+    assert [row.length for row in pieces[:2]] == [1, 1]
+
+
+def test_the_whole_pipeline_on_null_and_repeated_rows(spark, tmp_path):
+    docs = [dict(zip(("doc_id", "text", "lang"), row)) for row in ODD_ROWS]
+    data = write_corpus(tmp_path, documents=docs, labels=[{"doc_id": None, "quality": 1}])
+    pieces = corpus_pipeline.run(spark, data).collect()
+    assert Counter(row.doc_id for row in pieces) == {20: 1, None: 1}
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     """The rows of each selected job on a corpus without rows or with odd ones, run side by side."""
