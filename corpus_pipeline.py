@@ -4,8 +4,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns that they were given, further ones included, whatever their names. No rows
-give no rows. Between stages the documents are written as Parquet, so a lost executor repeats part
-of one stage only.
+give no rows. Texts of any length are handled whole. Between stages the documents are written as
+Parquet, so a lost executor repeats part of one stage only.
 """
 
 from __future__ import annotations
@@ -18,37 +18,58 @@ from pyspark.sql import functions as F
 from scanledger.llm.frames import settle, tokenizer_file
 from scanledger.llm.minhash import drop_near_duplicates
 from scanledger.llm.packing import cut_into_pieces, pack_pieces
-from scanledger.llm.passages import remove_repeated_passages
-from scanledger.llm.quality import drop_low_quality
+from scanledger.llm.passages import LONG_PASSAGE, LONG_STRING, cut_spans, find_repeats, texts_of
+from scanledger.llm.quality import drop_low_quality, labelled_good
 from scanledger.llm.queries import PACKING_TOKENIZER
-from scanledger.llm.secret_scan import redact_secrets
-from scanledger.llm.tables import read_corpus_table
+from scanledger.llm.secret_scan import redact_secrets, scan_secrets
+from scanledger.llm.tables import has_corpus_table, read_corpus_table
 from scanledger.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
-    return drop_low_quality(docs)
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    Trusted are the documents that `labels` in `sf_dir` calls good, or without it all plain prose.
+    """
+    if not has_corpus_table(spark, sf_dir, "labels"):
+        return drop_low_quality(docs)
+    return drop_low_quality(docs, labelled_good(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id, once."""
+    """Of each group of copies and near copies, keep the document with the least id, once.
+
+    Null, empty and blank texts are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages that still repeat. Every row stays, even if its text is left empty."""
-    rows = remove_repeated_passages(_boxed(docs))
-    return _unboxed(rows, F.when(F.col("n_removed") > 0, F.col("kept_text")))
+    """Cut out whatever still repeats for 50 words or 400 bytes, and drop texts that this empties.
+
+    A cut could take the keyword from a password, which the next stage would then miss. So a text
+    that is cut also loses the secrets found in it before the cut. Null and empty texts stay.
+    """
+    repeats = find_repeats(docs, LONG_PASSAGE).union(find_repeats(docs, LONG_STRING))
+    # With one character for each byte, the offsets of findings count bytes, as those of cuts do.
+    uncut = texts_of(docs, repeats).select("key", F.decode("data", "ISO-8859-1").alias("text"))
+    spans = F.arrays_zip("findings.start", "findings.end").cast(repeats.schema["spans"].dataType)
+    secrets = scan_secrets(settle(uncut)).select("key", spans)
+    rows, is_cut = cut_spans(_boxed(docs), repeats.union(secrets)), F.col("n_removed") > 0
+    rows = rows.where(~is_cut | F.col("kept_text").rlike(r"\S"))
+    return _unboxed(rows, F.when(is_cut, F.col("kept_text")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker. Every row stays."""
+    """Replace every secret with a marker. Every row stays, and a null text stays null."""
     return _unboxed(redact_secrets(_boxed(docs)), F.nullif("text", "row.text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece: its token `ids`, their checksum, its sequence and its offset there."""
+    """One row per piece: its token `ids`, their checksum, its sequence and its offset there.
+
+    A long text gives several pieces, and a null or empty one a piece with only the end token.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
