@@ -63,7 +63,7 @@ def encode_texts(
     There are no special tokens. A null or empty text has no ids. Of equal pairs, the leftmost is
     merged first. Letters and digits are those of Unicode 16.0. Every row is encoded by itself,
     repeated ones too, and no rows give no rows. Other columns pass through, nulls included, unless
-    they have the name of a new one.
+    they have the name of a new one. A task needs about 35 times the bytes of its longest match.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
