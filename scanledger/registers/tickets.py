@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.columns import computed_once
 from scanledger.functions.parsing import BARE_DATE, COMPACT_OFFSET_TIME, parse_integer, parse_time
 from scanledger.functions.text import non_empty
+from scanledger.operators.merging import missing_rows
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import LOAD_TIME, stamp
 from scanledger.run import DEFAULT_RUN, Run
@@ -131,10 +132,12 @@ def support_tickets(
     target: str | None = None,
     run: Run = DEFAULT_RUN,
     year: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Export the tickets created in `year`, by default the run's, and upsert them by key.
 
-    The stored table is left with one row per ticket.
+    Only the tickets that differ from the stored ones are appended. Superseded rows go when their
+    bucket is due, or with `compact` at once.
     """
     pages = checkpoint(ticket_pages(read_table(spark, data_dir, "landed_files")))
     report_rejects(pages.where(F.isnull("page")), "unreadable ticket pages")
@@ -149,10 +152,11 @@ def support_tickets(
     rows = tickets.drop(*COPY_ORDER)
     warehouse = Warehouse(spark, target)
     warehouse.export("support_tickets", rows, run)
-    stored = ticket_log(warehouse)
-    stored.add(stamp(tickets, run))
-    stored.compact()
-    return stored.table.read(rows.schema)
+    stored, batch = ticket_log(warehouse), stamp(tickets, run)
+    stored.add(missing_rows(batch, stored.read(batch.schema), tickets.columns))
+    if compact:
+        stored.compact()
+    return stored.read(batch.schema).select(*rows.columns)
 
 
 def ticket_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

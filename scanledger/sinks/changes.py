@@ -43,6 +43,10 @@ class ChangeLog:
         newest = first_per_key(rows, self.table.layout_columns, [*map(F.desc, self.version)])
         return newest.where(~F.col(self.deleted)) if self.deleted else newest
 
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All rows that count. A `schema` must have the keys, the version and the flag."""
+        return self.current(self.table.read(schema))
+
     def current_for(self, batch: DataFrame, schema: StructType) -> DataFrame:
         """The rows that count for every key of `batch`, and perhaps for a few more."""
         return self.current(probe(self.table, batch, self.table.layout_columns, schema))

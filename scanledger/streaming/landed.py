@@ -64,7 +64,7 @@ def ticket_upsert_stream(
     run_stream(copies, lambda batch, _: stored.add(changes(batch)), progress, pace)
     if compact:
         stored.compact()
-    tickets = stored.current(stored.table.read(changes(no_rows(spark, copies.schema)).schema))
+    tickets = stored.read(changes(no_rows(spark, copies.schema)).schema)
     return tickets.select(*_TICKET_STATUS, F.col("file_id").alias("source_file_id"))
 
 

@@ -10,12 +10,13 @@ from functools import partial
 import pytest
 
 from scanledger.jobs import all_jobs
+from scanledger.registers.tickets import support_tickets
 from scanledger.sinks import loads
 from scanledger.sinks.table import Table
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import watch_folder
 from scanledger.specs import spec_sql
-from scanledger.streaming import counts, runner
+from scanledger.streaming import chats, counts, runner
 from scanledger.streaming.chats import defect_register_stream, message_feed_stream
 from scanledger.streaming.landed import ticket_upsert_stream, upload_watch_stream, watch_uploads
 from tests.support import brute_force
@@ -167,19 +168,20 @@ def test_a_watched_folder_misses_no_file_however_old(spark, warehouse, tmp_path)
     assert bag(handled.select("found_ids", "added_ids")) == bag([(2, 2), (3, 2)])
 
 
-def test_a_thousand_tickets_rewrite_nothing(spark, deliver, warehouse):
+@pytest.mark.parametrize("job", [ticket_upsert_stream, support_tickets])
+def test_a_thousand_tickets_rewrite_nothing(spark, deliver, warehouse, job):
     def land(file_id, status, count, **options):
         ticket = {"createdAt": "2026-01-01T00:00:00.000+0300", "status": {"display": status}}
         page = [{"key": f"T-{number}", **ticket} for number in range(count)]
         data = deliver(landed_files=[landed(file_id, "tickets", page)])
-        tickets = ticket_upsert_stream(spark, data, target=warehouse.folder, **options)
+        tickets = job(spark, data, target=warehouse.folder, **options)
         return dict(tickets.groupBy("status_display").count().collect())
 
     table = warehouse.keyed("support_tickets", ["ticket_key"])
     assert land(2, "open", 1500) == {"open": 1500}
     before = files(table)
     assert land(3, "closed", 1000) == {"open": 500, "closed": 1000}
-    assert before.items() < files(table).items()
+    assert before.items() < files(table).items() and table.read().count() == 2500
     assert land(1, "outdated", 9, compact=True) == {"open": 500, "closed": 1000}
     assert table.read().count() == 1500
 
@@ -218,3 +220,13 @@ def test_counts_survive_the_loss_of_their_progress(spark, deliver, target, monke
     monkeypatch.setattr(Warehouse, "progress_folder", lambda *_: str(tmp_path / "new progress"))
     studies = counts.late_data_refresh_stream(spark, data, target=target)
     assert bag(studies) == bag([(day("2026-05-01"), "CT", 3, 0)])
+
+
+def test_compacted_queues_keep_just_the_waiting_studies(spark, deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(chats, "compact", partial(loads.compact, max_writes=0))
+    deliver(chat_messages=chat("1111 2222 3333", "1", "1", "2"))
+    data = deliver(chat_messages=chat("3333 1111", "2", first_id=5))
+    register = defect_register_stream(spark, data, target=warehouse.folder, files_per_batch=1)
+    assert bag(register.select("accession_number", "group_no")) == bag([("1111", 1), ("2222", 2)])
+    queues = warehouse.sorted("defect_queues", "chat_id").read()
+    assert bag(queues) == bag([(1, 2, "3333"), (1, 3, "1111")])
