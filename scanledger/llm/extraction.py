@@ -65,11 +65,11 @@ FURNITURE = NEVER_CONTENT | set(
     navbar navigation pager pagination related search share sharing sidebar social toolbar
     widget""".split()
 )
+WRAPPERS = set("container content form layout page wrap wrapper".split())
 # An id with any word but these and the above may be made from a heading, as `related-work` is.
-LAYOUT_WORDS = set(
-    """area article articles banner bar block bottom box buttons container content global header
-    inner left links list main media page panel post posts primary reader right secondary section
-    site slot thread top user wrap wrapper""".split()
+LAYOUT_WORDS = WRAPPERS | set(
+    """area articles bar block bottom box buttons global inner left links list main media panel
+    posts primary reader right secondary section site slot thread top user""".split()
 )
 
 _SURE_TAGS = LANDMARKS | {"article", "header"}
@@ -118,8 +118,8 @@ def main_text(html: str) -> str:
         if line.mass and value * line.weight() >= least:
             votes[line.block.region] += line.mass * line.weight()
     best = max(votes, key=votes.get, default=lines[ratios.argmax()].block.region)
-    wanted = _content(lines, best, dense, (firmness >= least) & (ratios > 0))
-    wanted &= ~_menus(lines, dense)
+    solid = (firmness >= least) & [line.mass > 0 and line.weight() >= 1 for line in lines]
+    wanted = _content(lines, best, dense, solid) & ~_menus(lines, dense)
     return "\n".join(line.text for line, keep in zip(lines, wanted) if keep and line.text)
 
 
@@ -158,7 +158,11 @@ def _content(
     if title is not None:
         wanted[title:first] = (is_paragraph | solid)[title:first]
     elif first and not best.has_title:
-        wanted[first - 1] = lines[first - 1].block.tag == "h1"
+        lead = first - 1
+        while lead and lines[lead].is_prose:
+            lead -= 1
+        is_near = lead == first - 1 or regions[lead] is best.container
+        wanted[lead:first] = is_near and lines[lead].block.tag == "h1"
     return wanted
 
 
@@ -167,13 +171,15 @@ def _continued(
 ) -> np.ndarray:
     """The solid text beside `best` to which an unbroken run of lines leads from the wanted ones.
 
-    Within `main` a paragraph is as good as a solid line. An advert does not break a run.
+    No run leaves `main`, and within it a paragraph is as good as a solid line. An advert does not
+    break a run.
     """
     container = best if best.tag in PAGE else best.container
     regions = [line.block.region for line in lines]
     is_beside = np.array([container in (region, region.container) for region in regions])
+    is_beside &= [line.block.article is best.article for line in lines]
     is_gap = np.array([not line.text and not line.is_link for line in lines])
-    in_main = [best.article is line.block.article is not None and line.is_prose for line in lines]
+    in_main = [best.article is not None and line.is_prose for line in lines]
     counts = wanted | (is_beside & (solid | in_main))
     found, flows = np.zeros(len(lines), bool), wanted | is_gap | (is_beside & leads_on)
     edges = np.flatnonzero(np.diff(flows, prepend=False, append=False))
@@ -225,7 +231,7 @@ class _Element:
             self.names |= _name_words(f"{self.style} {attributes.get('role')}")
             # The id of a heading is made from its words, and says nothing of its role.
             own_id = _name_words("" if tag in HEADINGS else attributes.get("id") or "")
-            if own_id <= _ROLE_WORDS:
+            if own_id <= _ROLE_WORDS or (own_id & NEVER_CONTENT and "section" not in self.names):
                 self.names |= own_id
             self.is_doubtful |= not own_id.isdisjoint(FURNITURE)
             self.unseen |= "hidden" in attributes
@@ -363,10 +369,13 @@ class _LineReader(HTMLParser):
         if any(line.block.article for line in shown) or ("p" in tags and tags & HEADINGS):
             return None
         hidden: Counter[_Element] = Counter()
+        titled = []
         for line in self.lines:
-            if line.block.furniture and not line.block.is_never_content:
-                hidden[line.block.furniture] += line.n_unlinked
-        heaviest = max(hidden, key=hidden.get, default=None)
+            if (holder := line.block.furniture) and not holder.is_never_content:
+                hidden[holder] += line.n_unlinked
+                if holder.names & WRAPPERS and (line.block.article or line.block.tag in HEADINGS):
+                    titled.append(holder)
+        heaviest = max(titled, key=hidden.get, default=None)
         return heaviest if hidden[heaviest] > 2 * sum(line.mass for line in shown) else None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:

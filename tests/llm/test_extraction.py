@@ -51,6 +51,11 @@ LAYOUTS = {
     "parts in main": f"""{LINKS}<main><h1>{BLOCKS[0]}</h1><div class=part1><p>{BLOCKS[1]}
         <p>{BLOCKS[2]}</div><div class=ad>{TALK}</div><div class=part2><p>{BLOCKS[3]}
         <p>{BLOCKS[4]}</div></main>""",
+    "prose after main": f"<main>{BODY}</main><div>{prose(11, 90)}</div>",
+    "short intro": f"""{LINKS}<h1>{BLOCKS[0]}</h1><div><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>
+        <article><p>{BLOCKS[3]}<p>{BLOCKS[4]}</article>""",
+    "ids of many words": f"""<div id="cookie-law-info">{TALK}</div><div>{BODY}
+        <div id="div-gpt-ad-1">{TALK}</div></div><div id="sidebar-first">{prose(12, 90)}</div>""",
     "intro and rest": f"""{LINKS}<div class=intro><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</div>
         <div class=rest><div><p>{BLOCKS[2]}<p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>{LINKS}""",
     "misnamed wrapper": f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
@@ -121,6 +126,7 @@ def test_null_empty_long_deep_and_repeated_pages(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{LINKS}</nav><article></article><footer>Legal</footer>", ""),
+        (f"<form><p>Sign up</form><div class=sidebar><h3>About</h3><p>{TALK}</div>", ""),
         *[("just text", "just text")] * 2,
         ("<article><p>" + "<p>".join(long), "\n".join(long)),
         ("<div>" * 20_000 + "deep", "deep"),
