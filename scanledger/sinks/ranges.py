@@ -13,7 +13,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from functools import reduce
-from itertools import count
+from itertools import chain, count
 from operator import or_
 from typing import NamedTuple
 
@@ -85,9 +85,10 @@ class RangedTable(Table):
             successor.append(self.read(partitions=cuts))
             record = f"{self.path}/_ranges/{len(self._records()):08d}.json"
             create_file(self.spark, record, json.dumps(successor._draft._asdict()))
-        for name in self._layout().retired:
-            if not self._is_emptied(name):
-                self._empty(name, self.read(partitions=()).schema)
+        if left_over := [name for name in self._layout().retired if not self._is_emptied(name)]:
+            schema = self.read(partitions=()).schema
+            for name in left_over:
+                self._empty(name, schema)
 
     def _choose_cuts(self, parts: dict[str, int]) -> dict[str, list[Position]]:
         """Even boundaries from a sample. A position that fills a part gets a range of its own."""
@@ -116,11 +117,13 @@ class RangedTable(Table):
         for name in old.names:
             names += [next(unused) for _ in range(len(cuts[name]) + 1)] if name in cuts else [name]
         retired = [name for name in folders.difference(names) if not self._is_emptied(name)]
-        return _Layout(sorted(sum(cuts.values(), old.cuts)), names, sorted(retired))
+        return _Layout(sorted(chain(old.cuts, *cuts.values())), names, sorted(retired))
 
     def _layout(self) -> _Layout:
-        if self._draft or not (records := self._records()):
-            return self._draft or self._first
+        if self._draft:
+            return self._draft
+        if not (records := self._records()):
+            return self._first
         return _Layout(**json.loads(read_file(self.spark, f"{self.path}/_ranges/{max(records)}")))
 
     def _records(self) -> list[str]:
