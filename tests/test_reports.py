@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from scanledger.marts.ai_reports import read_sources
 from scanledger.monitoring.freshness import source_health
 from scanledger.registers.crm_registers import appeals_register
 from scanledger.registers.daily_flow import daily_flow, flow_upsert_plan
@@ -19,7 +20,6 @@ from scanledger.reports.equipment_export import equipment_report_export
 from scanledger.reports.reading_time import reading_time_sample_report
 from scanledger.reports.scorecards import ROSTER_RUN, SOURCES, doctor_scorecard_text, score_doctors
 from scanledger.run import Run
-from scanledger.sources.tables import read_tables
 from scanledger.specs import spec_sql
 from tests.support.awkward import awkward_tables
 from tests.support.examples import exam
@@ -121,7 +121,7 @@ def test_prompts_reach_the_model_in_batches(spark, roster):
     def count(prompts):
         return [str(len(prompts))] * len(prompts)
 
-    scorecards = score_doctors(*read_tables(spark, roster, *SOURCES), ROSTER_RUN)
+    scorecards = score_doctors(*read_sources(spark, roster, SOURCES, None), ROSTER_RUN)
     comments = comment_on(scorecards, ROSTER_RUN, count, batch_size=3, parallel_calls=1)
     assert bag(comments.select("comment")) == bag(zip("3331"))
 
