@@ -5,12 +5,14 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.storage import locate
+
 JOB_SETTINGS = {
     # Hot join keys are split even where that costs a further shuffle, and earlier than by
     # default: rows that share a key compress well, so their bytes understate their number.
@@ -119,6 +121,24 @@ def write_work_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which repeated self-joins inflate until
     planning stalls. A written table is planned with its true size.
     """
-    folder = new_work_folder(rows.sparkSession)
+    return _write_and_reread(rows, new_work_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `write_work_table` for large steps that nothing reads once the block has ended.
+
+    Its tables go into a folder that is newly made for the block, and removed with it.
+    """
+    folder = new_work_folder(spark)
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(path, True)
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,33 +11,33 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it is absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
 
 def full_names(spark: SparkSession, folder: str) -> tuple[str, str]:
     """A folder with its scheme and host: as Spark prints it, and as a URI."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     qualified = file_system.makeQualified(path)
     return qualified.toString(), qualified.toUri().toASCIIString()
 
 
 def read_file(spark: SparkSession, file: str) -> str:
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_file(spark: SparkSession, file: str, text: str) -> None:
     """Add a file that is not there yet. It appears whole or not at all."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     unfinished = path.suffix(f".{uuid.uuid4().hex}")
     with closing(file_system.create(unfinished, False)) as stream:
         stream.write(text.encode())
@@ -45,6 +45,7 @@ def create_file(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"{file} was written by someone else")
 
 
-def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a name."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scanledger.run import Run
+from scanledger.session import scratch_tables, shared_folder, write_work_table
 from scanledger.sinks import loads
 from scanledger.sinks.changes import ChangeLog
+from scanledger.storage import list_names
 from tests.support.costs import files
 from tests.support.tables import at, bag, frame
 
@@ -249,3 +251,11 @@ def test_the_last_complete_export_is_the_current_one(warehouse, days):
         warehouse.export("report", failing(days(june(12))), run)
     assert warehouse.current_export("report") == folders[1] != folders[0]
     assert "2026-06-01" in "".join(part.read_text() for part in Path(folders[0]).glob("*.csv"))
+
+
+def test_scratch_tables_go_with_their_block_and_take_nothing_along(spark):
+    before = set(list_names(spark, shared_folder(spark)))
+    with scratch_tables(spark) as write:
+        result = write_work_table(write(spark.range(3)))
+    after = set(list_names(spark, shared_folder(spark)))
+    assert before < after and len(after - before) == 1 and result.count() == 3
