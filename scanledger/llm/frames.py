@@ -16,10 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scanledger.llm.arrays import CHUNK_BYTES, chunks
-from scanledger.session import prepare, write_work_table
+from scanledger.session import prepare, scratch_tables, write_work_table
 
 Source = TypeVar("Source")
 Built = TypeVar("Built")
+Settle = Callable[[DataFrame], DataFrame]
 
 BATCH_BYTES = 1 << 23
 MAX_GROUPS_PER_TASK = 16
@@ -141,6 +142,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return write_work_table(rows)
 
 
+@contextmanager
+def settling_briefly(spark: SparkSession) -> Iterator[Settle]:
+    """Gives a `settle` whose tables last only to the end of the block."""
+    with freeing_shuffles(prepare_for_text(spark)), scratch_tables(spark) as write:
+        yield write
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import Texts, binary_array, bounds_of, chunks, ranges
 from scanledger.llm.frames import (
+    Settle,
     columns_except,
     content_key,
     in_even_groups,
     let,
     named,
     settle,
+    settling_briefly,
     with_computed,
 )
 from scanledger.llm.suffix_array import SuffixSorter
@@ -97,9 +99,10 @@ def find_repeats(
     """
     length, texts = window.length, _keyed(docs, text)
     anchor_sizes = sorted({length - length // 2, length - length // 16, length})
-    runs = _repeated_windows(texts, window, anchor_sizes, block_segments)
     covered = F.struct("first", F.col("first") + F.col("count") + length - 1)
-    found = settle(runs.groupBy("key").agg(_merged(F.collect_set(covered)).alias("spans")))
+    with settling_briefly(docs.sparkSession) as store:
+        runs = _repeated_windows(texts, window, anchor_sizes, block_segments, store)
+        found = settle(runs.groupBy("key").agg(_merged(F.collect_set(covered)).alias("spans")))
     if window.unit == "bytes":
         return found
     found = _texts_of(texts, found).join(found, "key")
@@ -174,26 +177,26 @@ def _in_bytes(data: pa.Array, firsts: pa.Array, ends: pa.Array) -> list[pa.Array
 
 
 def _repeated_windows(
-    texts: DataFrame, window: Window, anchor_sizes: Sequence[int], block_segments: int
+    texts: DataFrame, window: Window, anchors: Sequence[int], block_segments: int, store: Settle
 ) -> DataFrame:
     """Per `key` of a text with bytes `data`: runs of `count` repeated windows from `first` on."""
-    anchor, *longer = anchor_sizes
-    segments = settle(texts.mapInArrow(lambda rows: _segments(rows, window, anchor), _SEGMENTS))
-    busy = settle(segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1"))
-    shared = settle(KeyFilter(busy, ["bucket"]).sift(segments))
-    distinct = settle(
+    anchor, *longer = anchors
+    segments = store(texts.mapInArrow(lambda rows: _segments(rows, window, anchor), _SEGMENTS))
+    busy = store(segments.groupBy("bucket").agg(F.sum("anchors").alias("n")).where("n > 1"))
+    shared = store(KeyFilter(busy, ["bucket"]).sift(segments))
+    distinct = store(
         shared.groupBy("bucket", "segment", "count", "anchors").agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "first")).alias("home")
         )
     )
-    contested = settle(_with_bytes(distinct, texts, window))
+    contested = store(_with_bytes(distinct, texts, window, store))
 
     window = replace(window, unit="hashes") if window.unit == "words" else window
     is_crowded = F.lit(bool(longer)) & (F.col("size") > block_segments)
     found = _sort_in_blocks(contested.where(~is_crowded), window, block_segments)
     crowded = contested.where(is_crowded).select("key", "data")
     if not crowded.isEmpty():
-        found = found.unionByName(_repeated_windows(crowded, window, longer, block_segments))
+        found = found.unionByName(_repeated_windows(crowded, window, longer, block_segments, store))
 
     copied = distinct.where("copies > 1").select("segment", F.lit(0).alias("shift"), "count")
     found = found.toDF("segment", "shift", "count").join(copied, "segment", "left_anti")
@@ -202,7 +205,7 @@ def _repeated_windows(
     )
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, window: Window) -> DataFrame:
+def _with_bytes(distinct: DataFrame, texts: DataFrame, window: Window, store: Settle) -> DataFrame:
     """The segments that need sorting, as texts of their own, with their `bucket` and its `size`."""
     may_hide_repeats = (F.sum("anchors") > 1) & (F.min("copies") == 1)
     undecided = (
@@ -210,7 +213,7 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame, window: Window) -> DataFr
         .agg(F.count("*").alias("size"), may_hide_repeats.alias("undecided"))
         .where("undecided")
     )
-    wanted = settle(
+    wanted = store(
         lookup(distinct, undecided, ["bucket"], "inner")
         .groupBy("home.key")
         .agg(F.collect_list(F.struct("bucket", "size", "segment", "home.first", "count")))

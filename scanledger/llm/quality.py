@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import DIGIT, Texts, Tokens, chunks, hash_ngrams, mix, sum_between
-from scanledger.llm.frames import prepare_for_text, settle, whole_text, with_computed
+from scanledger.llm.frames import prepare_for_text, settling_briefly, whole_text, with_computed
 from scanledger.operators.joins import restrict
 
 SYMBOLS = b"#*$%&|<>"
@@ -90,15 +90,11 @@ def fit_quality_model(
     Without `trusted`, the corpus's own plain prose takes its place. If either side has no n-gram,
     all ratios are 0 and only the base rules reject a text.
     """
-    rule = _Measures.plain if trusted is None else _Measures.passed
-    docs = docs.select(whole_text(text).alias("text"))
-    trusted = docs if trusted is None else settle(trusted.select(whole_text(text).alias("text")))
-    raw, target = _count_ngrams(docs, buckets), _count_ngrams(trusted, buckets, rule)
-    if not raw.any() or not target.any():
-        return QualityModel(np.zeros(1), 0.0)
-    log_ratios = _log_ratios(target, target.sum(), raw / raw.sum(), buckets)
-    low = _low_score(trusted, rule, target, raw / raw.sum())
-    return QualityModel(log_ratios, min(low, (low + log_ratios.mean()) / 2))
+    own = whole_text(text).alias("text")
+    if trusted is None:
+        return _fit(docs.select(own), docs.select(own), _Measures.plain, buckets)
+    with settling_briefly(docs.sparkSession) as store:
+        return _fit(docs.select(own), store(trusted.select(own)), _Measures.passed, buckets)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -137,6 +133,15 @@ def drop_low_quality(
     return judge_quality(rows, fit_quality_model(docs, trusted, text)).where("kept").select("row.*")
 
 
+def _fit(docs: DataFrame, trusted: DataFrame, rule: _Rule, buckets: int) -> QualityModel:
+    raw, target = _count_ngrams(docs, buckets), _count_ngrams(trusted, buckets, rule)
+    if not raw.any() or not target.any():
+        return QualityModel(np.zeros(1), 0.0)
+    log_ratios = _log_ratios(target, target.sum(), raw / raw.sum(), buckets)
+    low = _low_score(trusted, rule, target, raw / raw.sum())
+    return QualityModel(log_ratios, min(low, (low + log_ratios.mean()) / 2))
+
+
 def _count_ngrams(texts: DataFrame, buckets: int, rule: _Rule | None = None) -> np.ndarray:
     """Counts per bucket in all texts, or in those that `rule` picks. A task sends each once."""
 
