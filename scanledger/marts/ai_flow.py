@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import non_empty
-from scanledger.marts.ai_reports import ABNORMAL, NORMAL, PRODUCTION_SOURCE, read_sources
+from scanledger.marts.ai_reports import ABNORMAL, NORMAL, read_sources, typed_reports
 from scanledger.operators.joins import KeyFilter
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
@@ -35,13 +35,13 @@ def count_flow(
     """
     exams = exams.where(non_empty("study_uid") & F.isnotnull("conduct_date"))
     in_window = run.since("conduct_date", start) if start else F.lit(True)
-    if start:
-        window = KeyFilter(exams.where(in_window), _UID)
-        exams, reports, conclusions = map(window.sift, (exams, reports, conclusions))
+    window = KeyFilter(exams.where(in_window), _UID) if start else None
+    if window:
+        exams, conclusions = map(window.sift, (exams, conclusions))
 
     is_answer = F.col("norma").isin(NORMAL, ABNORMAL) & F.isnull("error_text")
     answers = (
-        reports.where(F.col("app_source") == PRODUCTION_SOURCE)
+        typed_reports(reports, window)
         .groupBy(*_UID)
         .agg(
             F.count_if(is_answer).alias("answers"),
@@ -75,9 +75,8 @@ def ai_study_flow(
     days: int = 4,
 ) -> DataFrame:
     """Refresh the AI study-flow mart for today and the `days` before; at first, all history."""
-    warehouse = Warehouse(spark, target)
-    tables = read_sources(spark, data_dir, ("exams", "ai_reports", "conclusions"), warehouse.folder)
-    mart = warehouse.dated("ai_study_flow", "conduct_day", "month")
+    tables = read_sources(spark, data_dir, ("exams", "ai_reports", "conclusions"), target)
+    mart = Warehouse(spark, target).dated("ai_study_flow", "conduct_day", "month")
     start = run.days_ago(days) if mart.exists() else None
     rows = count_flow(*tables, run, start)
     if start:

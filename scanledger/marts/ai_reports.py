@@ -2,7 +2,7 @@
 
 Reports are JSON with neither a study nor a date outside it, so finding a window's reports means
 opening all of them. They are therefore parsed once, as their files arrive, into a table that is
-bucketed by study. Wherever a function takes `reports`, it means such parsed rows.
+bucketed by study. Wherever a function takes `reports`, they may be that table's rows or raw ones.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanledger.functions.columns import is_true
+from scanledger.functions.columns import ColumnOrName, as_column, is_true
 from scanledger.functions.parsing import ISO_TIME, parse_integer, parse_time
 from scanledger.functions.text import empty_to_null, null_to_empty
 from scanledger.functions.times import instant, month_start, seconds_between
@@ -58,18 +58,13 @@ def parse_reports(ai_reports: DataFrame, *kept: str) -> DataFrame:
     A model that produced nothing leaves the payload `null`. Its study and model are then taken
     from the tracking document that the platform writes beside it.
     """
-    missing = F.col("raw_data").eqNullSafe("null")
-
-    def identity(in_payload: str, in_tracking: str) -> Column:
-        return F.when(missing, F.col(in_tracking)).otherwise(F.col(in_payload))
-
-    reports = with_json(use_all_cores(ai_reports), "payload", "raw_data", _PAYLOAD)
+    reports = with_json(ai_reports, "payload", "raw_data", _PAYLOAD)
     reports = with_json(reports, "tracking", "computed_data", _TRACKING)
-    model = identity("payload.aiResult.modelId", "tracking.modelId")
+    model = _identity("payload.aiResult.modelId", "tracking.modelId")
     return reports.select(
         "app_source",
-        missing.alias("payload_missing"),
-        empty_to_null(identity("payload.studyIUID", "tracking.studyUid")).alias("study_uid"),
+        _payload_missing().alias("payload_missing"),
+        empty_to_null(_identity("payload.studyIUID", "tracking.studyUid")).alias("study_uid"),
         parse_integer(model, "int").alias("model_id"),
         empty_to_null("payload.aiResult.norma").alias("norma"),
         empty_to_null("payload.aiResult.error").alias("error_text"),
@@ -80,12 +75,37 @@ def parse_reports(ai_reports: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _payload_missing() -> Column:
+    return F.col("raw_data").eqNullSafe("null")
+
+
+def _identity(in_payload: ColumnOrName, in_tracking: ColumnOrName) -> Column:
+    return F.when(_payload_missing(), as_column(in_tracking)).otherwise(as_column(in_payload))
+
+
+def typed_reports(reports: DataFrame, studies: KeyFilter | None = None) -> DataFrame:
+    """The `reports` from production as typed rows, cut to the `study_uid` of `studies` if given.
+
+    Of raw reports on other studies, only the uid is parsed.
+    """
+    reports = reports.where(F.col("app_source") == PRODUCTION_SOURCE)
+    sift = studies.sift if studies else lambda rows: rows
+    if "raw_data" not in reports.columns:
+        return sift(reports)
+    uid = _identity(
+        F.from_json("raw_data", "studyIUID string")["studyIUID"],
+        F.from_json("computed_data", "studyUid string")["studyUid"],
+    )
+    return parse_reports(sift(use_all_cores(reports).withColumn("study_uid", uid)))
+
+
 def refresh_reports(warehouse: Warehouse, data_dir: str, afresh: bool = False) -> None:
     """Bring the stored, parsed reports up to date. Only new and changed source files are opened."""
     spark = warehouse.spark
 
     def parse(files: DataFrame) -> DataFrame:
-        return parse_reports(read_table_files(spark, data_dir, _SOURCE, files), FILE_VERSION)
+        raw = read_table_files(spark, data_dir, _SOURCE, files)
+        return parse_reports(use_all_cores(raw), FILE_VERSION)
 
     listing = list_table_files(spark, data_dir, _SOURCE)
     warehouse.parsed(PARSED_REPORTS, ["study_uid"]).refresh(listing, parse, afresh)
@@ -94,13 +114,13 @@ def refresh_reports(warehouse: Warehouse, data_dir: str, afresh: bool = False) -
 def read_reports(
     spark: SparkSession, data_dir: str, target: str | None, as_stored: bool = False
 ) -> DataFrame:
-    """All parsed reports: from their table in `target`, or without one straight from the source.
+    """All reports, from their table in `target`. A trial keeps nothing, and gets them raw.
 
     The table is refreshed first, unless it is to be taken `as_stored`. It has one writer at a time,
     so jobs that run side by side take it so, after one refresh for all of them.
     """
     if target is None:
-        return parse_reports(read_table(spark, data_dir, _SOURCE))
+        return read_table(spark, data_dir, _SOURCE)
     warehouse = Warehouse(spark, target)
     parsed = warehouse.parsed(PARSED_REPORTS, ["study_uid"])
     if not as_stored:
@@ -131,9 +151,8 @@ def production_reports(reports: DataFrame, studies: DataFrame | None = None) ->
 
     Given `studies`, the reports on nearly every other `study_uid` are left out.
     """
-    is_production = F.col("app_source") == PRODUCTION_SOURCE
-    counted = reports.where(is_production & F.isnotnull("study_uid") & F.isnotnull("ready_at"))
-    return counted if studies is None else KeyFilter(studies, ["study_uid"]).sift(counted)
+    typed = typed_reports(reports, None if studies is None else KeyFilter(studies, ["study_uid"]))
+    return typed.where(F.isnotnull("study_uid") & F.isnotnull("ready_at"))
 
 
 def _verdict() -> Column:

@@ -228,7 +228,7 @@ def ai_usage(
     that the load has written are audited for repeated studies, or with `full_audit` all days.
     """
     warehouse, names = Warehouse(spark, target), ("conclusions", "ai_reports", "viewer_log")
-    conclusions, *others = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
+    conclusions, *others = read_sources(spark, data_dir, names, target, stored_reports)
     period = (run.days_ago(days), run.yesterday)
     unlinked = assisted_conclusions(conclusions, run).where(
         run.on_days(SIGNED_AT, *period) & F.isnull(empty_to_null("study_uid"))

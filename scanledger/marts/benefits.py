@@ -129,10 +129,10 @@ def benefit_cohort(
 ) -> DataFrame:
     """Refresh the last `days` conduct days of the list of studies of entitled patients."""
     names = ("conclusions", "exams", "benefits", "facilities", "ai_reports", "study_tasks")
-    warehouse, start = Warehouse(spark, target), run.days_ago(days - 1)
-    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
+    start = run.days_ago(days - 1)
+    tables = read_sources(spark, data_dir, names, target, stored_reports)
     rows = select_cohort(*tables, run, start)
-    mart = warehouse.dated("benefit_cohort", "conduct_day")
+    mart = Warehouse(spark, target).dated("benefit_cohort", "conduct_day")
     dated = rows.withColumn("conduct_day", run.local_day("conduct_date"))
     replace_window(mart, stamp(dated, run), start)
     return mart.read(rows.schema)

@@ -136,10 +136,10 @@ def centre_daily_counts(
     stored_reports: bool = False,
 ) -> DataFrame:
     """Recount the conduct days that got a conclusion today or in the `days` before."""
-    warehouse, names = Warehouse(spark, target), ("conclusions", "exams", "ai_reports")
-    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
+    names = ("conclusions", "exams", "ai_reports")
+    tables = read_sources(spark, data_dir, names, target, stored_reports)
     rows = count_touched_days(*tables, run, run.days_ago(days))
-    mart = warehouse.dated("centre_daily_counts", "conduct_day")
+    mart = Warehouse(spark, target).dated("centre_daily_counts", "conduct_day")
     replace_days(mart, stamp(rows, run))
     return mart.read(rows.schema)
 

@@ -180,11 +180,10 @@ def workload_summary(
     With `keep_if_empty`, a window without any rows is taken for an outage and changes nothing.
     With `stored_reports`, the parsed AI reports are not refreshed first.
     """
-    warehouse = Warehouse(spark, target)
     names = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
-    tables = read_sources(spark, data_dir, names, warehouse.folder, stored_reports)
+    tables = read_sources(spark, data_dir, names, target, stored_reports)
     start = run.days_ago(days)
     rows = summarise_workload(*tables, run, start, first_ever)
-    mart = warehouse.dated("workload_summary", "doc_date")
+    mart = Warehouse(spark, target).dated("workload_summary", "doc_date")
     replace_window(mart, stamp(rows, run), start, clear_if_empty=not keep_if_empty)
     return mart.read(rows.schema)

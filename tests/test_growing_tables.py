@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from scanledger.jobs import all_jobs
 from scanledger.marts.ai_reports import ai_report_fields, ai_verdicts
 from scanledger.marts.workload import workload_summary
 from scanledger.sinks import loads, ranges
@@ -151,6 +152,12 @@ class TestKeyIndex:
             assert self.load(3, {"3": 8}) == [3, 8]
 
 
+def test_marts_give_the_same_from_stored_reports_as_from_raw_ones(spark, datasets, target):
+    for name in ("ai_defects", "ai_usage", "ai_study_flow", "centre_daily_counts"):
+        found = all_jobs()[name](spark, datasets["awkward"], target=target)
+        assert bag(found) == bag(run_sql(datasets["awkward"], spec_sql(name))[1]), name
+
+
 class TestParsedReports:
     @pytest.fixture(autouse=True)
     def source(self, spark, target, tmp_path):

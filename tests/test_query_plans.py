@@ -6,7 +6,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from scanledger.marts.ai_reports import ai_report_fields, parse_reports, read_sources
+from scanledger.marts.ai_reports import ai_report_fields, read_sources
 from scanledger.marts.ai_usage import measure_usage
 from scanledger.marts.backlog import take_snapshot
 from scanledger.marts.benefits import select_cohort
@@ -17,10 +17,11 @@ from scanledger.monitoring.freshness import check_sources
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.run import DEFAULT_RUN
-from scanledger.sources.tables import read_table
+from scanledger.sources.tables import read_table, read_tables
 
 WORKLOAD_SOURCES = ("conclusions", "exams", "ai_reports", "study_tasks", "tariffs")
 JUNE = date(2026, 6, 1)
+PARSE = "from_json(StructField(document"
 VERDICT = "partial_min(CASE WHEN NOT payload_missing"
 BLOOM_TEST = "shiftleft(1, "
 
@@ -55,9 +56,10 @@ def test_first_row_is_picked_before_the_shuffle_too(cluster):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_each_document_of_a_report_is_parsed_once(cluster, datasets):
-    text = plan(parse_reports(read_table(cluster, datasets["sample"], "ai_reports")))
-    assert text.count("from_json(StructField(document") == 2
+def test_raw_reports_are_parsed_once_and_only_for_the_window(cluster, datasets):
+    tables = read_sources(cluster, datasets["sample"], WORKLOAD_SOURCES, target=None)
+    inputs = list(subtrees(plan(summarise_workload(*tables, DEFAULT_RUN, JUNE)), PARSE))
+    assert len(inputs) == 2 and all(BLOOM_TEST in below for below in inputs)
 
 
 def test_workload_reads_no_more_than_it_needs_and_parses_nothing(cluster, datasets, parsed):
@@ -109,7 +111,6 @@ def subtrees(text, pattern):
             JUNE,
             ["], [assignment_result_doc_created_date#", "], [assigned_at#", "partial_min_by"],
         ),
-        (check_sources, ("exams", "conclusions", "study_tasks"), ["exams"], ["partial_count(1)"]),
     ],
 )
 def test_history_is_cut_to_the_window_before_the_costly_steps(
@@ -123,6 +124,13 @@ def test_history_is_cut_to_the_window_before_the_costly_steps(
         assert inputs and all(BLOOM_TEST in below for below in inputs), step
 
 
+def test_the_source_check_counts_only_conclusions_of_recent_exams(cluster, datasets, monkeypatch):
+    monkeypatch.setattr(type(cluster.range(0)), "checkpoint", lambda rows: rows)
+    tables = read_tables(cluster, datasets["sample"], "exams", "conclusions", "study_tasks")
+    inputs = list(subtrees(plan(check_sources(*tables, DEFAULT_RUN)), "partial_count(1)"))
+    assert inputs and all(BLOOM_TEST in below for below in inputs)
+
+
 def test_scattered_local_days_reach_the_scan_as_ranges(cluster, datasets):
     days = {date(2026, 6, 2), date(1970, 1, 1), date(2026, 6, 1)}
     exams = read_table(cluster, datasets["sample"], "exams")
