@@ -23,8 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.arrays import DIGIT, Texts, Tokens, chunks, hash_ngrams, mix, sum_between
-from scanledger.llm.frames import prepare_for_text, settling_briefly, whole_text, with_computed
-from scanledger.operators.joins import restrict
+from scanledger.llm.frames import (
+    prepare_for_text,
+    settle,
+    settling_briefly,
+    whole_text,
+    with_computed,
+)
+from scanledger.operators.joins import KeyFilter, lookup
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
@@ -74,8 +80,15 @@ class QualityModel:
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `docs` whose `doc_id` has a `quality` of 1 in `labels`, to serve as trusted text."""
-    return restrict(docs.select("doc_id", "text"), labels.where("quality = 1"), ["doc_id"])
+    """The `docs` whose `doc_id` has a `quality` of 1 in `labels`, to serve as trusted text.
+
+    A join to many good ids would shuffle all their texts. So a key filter picks them at the scan,
+    and the few strangers that it lets through, found by their ids alone, are then taken out.
+    """
+    key, good = ["doc_id"], labels.where("quality = 1")
+    picked = KeyFilter(good, key).sift(docs.select(*key, "text").where(F.isnotnull("doc_id")))
+    strangers = settle(picked.select(key).distinct().join(good, key, "left_anti"))
+    return lookup(picked, strangers, key, "left_anti")
 
 
 def fit_quality_model(

@@ -8,8 +8,15 @@ import numpy as np
 import pytest
 import regex
 
-from scanledger.llm.quality import QualityModel, drop_low_quality, fit_quality_model, judge_quality
+from scanledger.llm.quality import (
+    QualityModel,
+    drop_low_quality,
+    fit_quality_model,
+    judge_quality,
+    labelled_good,
+)
 from scanledger.llm.queries import quality_verdicts
+from scanledger.operators.joins import FILTER_SIZE_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words, write_corpus
 from tests.support.tables import read_records
 
@@ -67,6 +74,13 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, corpus, corpus_text
     assert judged[0, False] >= 10 * judged[0, True]
 
 
+def test_exactly_the_good_documents_are_trusted_however_loose_the_filter(cluster):
+    cluster.conf.set(FILTER_SIZE_SETTING, "2k")
+    docs = cluster.range(6000).selectExpr("nullif(id, 3) doc_id", "'' text", "id % 3 + 1 quality")
+    trusted = labelled_good(docs, docs.union(docs))
+    assert [row.doc_id for row in in_order(trusted)] == [0, *range(6, 6000, 3)]
+
+
 def ngrams(text):
     tokens = regex.findall(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+", text.lower())
     return Counter(tokens + [(one, two) if one != two else () for one, two in pairwise(tokens)])
