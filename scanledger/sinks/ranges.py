@@ -187,6 +187,16 @@ class SortedTable(RangedTable):
             return rows
         return rows.where(reduce(or_, (key.between(span.low, span.high) for span in spans)))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each task an even stretch of the keys, so that the files of a write do not overlap.
+
+        A first load falls into a single range, and so do rising ids: gathered by range, they would
+        be sorted by one task. The row's hash divides a key that has more than a task's share.
+        """
+        hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        spread = rows.repartitionByRange(self.key, F.xxhash64(*hashable))
+        return spread.sortWithinPartitions(self.partition_column, self.key)
+
 
 def _after(position: Position) -> Position:
     """The least position beyond this one, if there is any."""

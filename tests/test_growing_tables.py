@@ -83,6 +83,16 @@ def test_a_hot_key_gets_a_range_that_is_then_left_alone(spark, target, hot):
     assert table.rows_near(padded(spark, 0, 1, hot)).count() == 2000
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 9 = 0, id, 7)", "if(id % 9 = 0, string(id), NULL)"])
+def test_many_tasks_share_a_large_write_to_one_range(cluster, target, tmp_path, key):
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    table, rows = SortedTable(cluster, target, "key", LIMIT), padded(cluster, 0, 8000, key)
+    with measured(cluster, tmp_path) as costs:
+        assert table.append(rows.withColumn("tags", F.create_map("pad", "key"))) == 8000
+    assert costs["largest"] < 1000
+    assert bag(table.read(rows.schema)) == bag(rows)
+
+
 def test_many_batches_keep_and_read_few_files(spark, target, tmp_path):
     table = SortedTable(spark, target, "key", LIMIT)
 

@@ -201,6 +201,18 @@ def arrivals(signed, studies):
     return [conclusion(study, signed, conduct_date=at("2026-05-01")) for study in studies]
 
 
+def test_no_task_gets_the_whole_of_a_first_batch(cluster, deliver, tmp_path):
+    # The batch compresses to less than the size at which Spark would split it by itself.
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cluster.conf.set("spark.sql.shuffle.partitions", 8)
+    data = deliver(conclusions=arrivals("2026-05-02", map(str, range(8000))))
+    with measured(cluster, tmp_path) as costs:
+        studies = counts.late_data_refresh_stream(cluster, data)
+    assert bag(studies) == bag([(day("2026-05-01"), "CT", 8000, 0)])
+    assert costs["largest"] < 2000
+
+
 @pytest.mark.parametrize("failing_write", [1, 2, 3, 4], ids=["ledger", "deltas", "sums", "mart"])
 def test_a_repeated_batch_adds_its_deltas_once(
     spark, deliver, target, break_write, monkeypatch, failing_write
