@@ -12,9 +12,10 @@ from scanledger.functions.columns import distinct_list, is_true
 from scanledger.functions.text import empty_to_null, non_empty
 from scanledger.functions.times import minute_boundaries, month_start, on_dates, seconds_between
 from scanledger.marts.ai_reports import production_reports, read_sources
-from scanledger.marts.studies import LONGEST_READING_SECONDS, STUDY
+from scanledger.marts.studies import LONGEST_READING_SECONDS, STUDY, read_at_centre
 from scanledger.marts.viewer import (
     ENLARGE_ACTION,
+    READING_COLUMNS,
     VIEW_ACTIONS,
     assisted_conclusions,
     interaction,
@@ -230,13 +231,13 @@ def ai_usage(
     warehouse, names = Warehouse(spark, target), ("conclusions", "ai_reports", "viewer_log")
     conclusions, *others = read_sources(spark, data_dir, names, target, stored_reports)
     period = (run.days_ago(days), run.yesterday)
-    unlinked = assisted_conclusions(conclusions, run).where(
-        run.on_days(SIGNED_AT, *period) & F.isnull(empty_to_null("study_uid"))
-    )
+    signed = read_at_centre(conclusions, run).where(run.on_days(SIGNED_AT, *period))
+    signed = checkpoint(signed.select(*READING_COLUMNS))
+    unlinked = assisted_conclusions(signed, run).where(F.isnull(empty_to_null("study_uid")))
     if dropped := unlinked.select(*STUDY).distinct().count():
         log.warning("dropped %d studies without a uid, which no viewer event can name", dropped)
 
-    rows = measure_usage(conclusions, *others, run, period)
+    rows = measure_usage(signed, *others, run, period)
     mart, keys = warehouse.dated("ai_usage", "doc_date"), ["study_uid"]
     batch = stamp(rows.withColumn("doc_date", run.local_day("conclusion_time")), run, period)
     index = warehouse.index_of(mart, keys)

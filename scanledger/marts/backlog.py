@@ -78,7 +78,7 @@ def trauma_workflows(
 
     Both sides are distinct before they meet, so a study contributes at most devices x procedures.
     """
-    devices = (
+    devices = checkpoint(
         study_rows(feed(study_tasks, "trauma"))
         .where(run.since("created_at", run.days_ago(TRAUMA_LOOKBACK_DAYS)))
         .select(*STUDY, "ae_title")
@@ -108,12 +108,14 @@ def waiting_studies(
     start: date = TRACKED_SINCE,
     exempt: Sequence[int] = SCREENING_PROCEDURES,
     open_studies: KeyFilter | None = None,
+    unfinished: DataFrame | None = None,
 ) -> DataFrame:
     """One row per unfinished study with its task state, less trauma cases and withdrawn studies.
 
-    A caller that already has the filter of the unfinished studies passes it as `open_studies`.
+    A caller that already has the `unfinished` exams, or their filter `open_studies`, passes them.
     """
-    unfinished = unfinished_exams(exams, run, start)
+    if unfinished is None:
+        unfinished = unfinished_exams(exams, run, start)
     open_studies = open_studies or KeyFilter(unfinished, STUDY)
     trauma = trauma_workflows(exams, study_tasks, run, exempt)
     ours = lookup(unfinished, trauma, trauma.columns, "left_anti")
@@ -139,20 +141,20 @@ def take_snapshot(
     Most studies are finished, so each history is cut to the unfinished ones before it is ranked.
     `meta_load_date` is the newest exam in the snapshot, and so tells how fresh the source was.
     """
-    unfinished = unfinished_exams(exams, run, start)
+    unfinished = checkpoint(unfinished_exams(exams, run, start))
     open_studies = KeyFilter(unfinished, STUDY)
     last_authors = first_per_key(
         open_studies.sift(conclusions), STUDY, [F.desc_nulls_last(SIGNED_AT), AUTHOR_NAME]
     ).select(*STUDY, F.col(AUTHOR_NAME).alias("last_author"))
-    orders = open_studies.sift(exams)
+    orders = checkpoint(open_studies.sift(exams).select(*STUDY, "assignment_id"))
     assigned = assignees(KeyFilter(orders, ["assignment_id"]).sift(study_tasks), orders, staff)
     studies = (
-        waiting_studies(exams, study_tasks, run, start, exempt, open_studies)
+        waiting_studies(exams, study_tasks, run, start, exempt, open_studies, unfinished)
         .join(last_authors, STUDY, "left")
         .join(assigned.select(*STUDY, "task_list_fio"), STUDY, "left")
         .withColumn("conduct_day", run.local_day("conduct_date"))
     )
-    benefits = KeyFilter(unfinished, ["patient_id"]).sift(benefits)
+    benefits = checkpoint(KeyFilter(unfinished, ["patient_id"]).sift(benefits))
     snapshot = with_benefit(studies, benefits, run).select(
         *STUDY,
         *_EXAM_COLUMNS,

@@ -23,6 +23,7 @@ from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
 from scanledger.run import DEFAULT_RUN, Run
+from scanledger.session import checkpoint
 from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import RESULT_TYPE, SIGNED_AT, read_tables
@@ -79,14 +80,15 @@ def select_cohort(
 
     The benefit belongs to the patient on the exam, who may differ from the one on the conclusion.
     """
-    recent = (
+    recent = checkpoint(
         centre_conclusions(conclusions, run)
         .where(run.on_days("conduct_date", start, run.today))
         .withColumnRenamed(SIGNED_AT, "signed_at")
+        .select(*STUDY, "conduct_day", *_COHORT_CONCLUSION_COLUMNS)
     )
     exams, study_tasks = map(KeyFilter(recent, STUDY).sift, (exams, study_tasks))
-    benefits = KeyFilter(exams, ["patient_id"]).sift(benefits)
-    examined = exam_facts(exams, "patient_id", "patient_age", "assignment_mu_id")
+    examined = checkpoint(exam_facts(exams, "patient_id", "patient_age", "assignment_mu_id"))
+    benefits = checkpoint(KeyFilter(examined, ["patient_id"]).sift(benefits))
     rows = lookup(recent, examined.withColumnRenamed("patient_id", "exam_patient"), STUDY, "inner")
     entitled = with_benefit(rows, benefits, run, "exam_patient").where(F.isnotnull("benefit"))
 

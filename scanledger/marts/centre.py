@@ -22,6 +22,7 @@ from scanledger.marts.studies import (
 from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
+from scanledger.session import checkpoint
 from scanledger.sinks.loads import replace_days, replace_window
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import (
@@ -69,6 +70,7 @@ def count_touched_days(
     recent = rows.where(run.on_days(SIGNED_AT, start, run.today))
     (touched,) = recent.agg(F.collect_set("conduct_day")).first()
     rows = rows.where(run.on_any_day("conduct_date", touched))
+    rows = checkpoint(rows.select(*STUDY, "study_uid", *SITE_DIMENSIONS))
     return (
         with_exam_and_verdict(rows, exams, reports)
         .groupBy(*SITE_DIMENSIONS, "norma_value", age_group())

@@ -59,11 +59,13 @@ def with_nearest_event(
     keys = ["patient_id", _JOB]
     readings = checkpoint(readings.withColumnRenamed(AUTHOR_JOB, _JOB))
     theirs = KeyFilter(readings, keys).sift(status_changes)
+    if with_chain:
+        theirs = checkpoint(theirs)
     events = checkpoint(event_history(theirs, with_chain=False))
     matched = nearest_join(readings, events, keys, signed_at, "first_running", tie_break="event_id")
     if with_chain:
         matched = checkpoint(matched.drop("status_chain"))
-        chosen = checkpoint(KeyFilter(matched, _EVENT).sift(status_changes))
+        chosen = checkpoint(KeyFilter(matched, _EVENT).sift(theirs))
         matched = lookup(matched, event_history(chosen).select(*_EVENT, "status_chain"), _EVENT)
     return matched.withColumn("cnt_deferred", F.zeroifnull("cnt_deferred")).drop(_JOB)
 

@@ -23,6 +23,7 @@ from scanledger.operators.joins import KeyFilter, lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.run import DEFAULT_RUN, Run
+from scanledger.session import checkpoint
 from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.tables import (
@@ -39,6 +40,15 @@ SERVICE_LEVEL_HOURS = 24
 # A reading signed in the window may have begun this long before it.
 EVENT_LOOKBACK = timedelta(days=14)
 
+_CONCLUSION_COLUMNS = (
+    "conduct_date",
+    "patient_id",
+    AUTHOR_NAME,
+    "device_type",
+    "diagnostic_code",
+    "conduct_mo_name",
+)
+
 _EVENT_COLUMNS = (
     "event_id",
     "first_running",
@@ -65,20 +75,17 @@ def find_overdue(
 
     Of a study's late conclusions, the one closest to an event is shown.
     """
-    signed = study_rows(read_at_centre(conclusions, run)).where(
-        run.on_days(SIGNED_AT, start, run.today)
+    signed = checkpoint(
+        study_rows(read_at_centre(conclusions, run))
+        .where(run.on_days(SIGNED_AT, start, run.today))
+        .select(*STUDY, SIGNED_AT, *_CONCLUSION_COLUMNS, AUTHOR_JOB, *_CONCLUSION_DETAILS)
     )
     late = (
         lookup(signed, hold_ends(KeyFilter(signed, STUDY).sift(study_tasks)), STUDY)
         .select(
             *STUDY,
             F.col(SIGNED_AT).alias("signed_at"),
-            "conduct_date",
-            "patient_id",
-            AUTHOR_NAME,
-            "device_type",
-            "diagnostic_code",
-            "conduct_mo_name",
+            *_CONCLUSION_COLUMNS,
             turnaround_start().alias("effective_start"),
             F.isnotnull("hold_end").alias("has_pin"),
             turnaround_hours().alias("hours_overdue"),

@@ -13,7 +13,13 @@ from scanledger.marts.studies import read_at_centre
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import first_per_key
 from scanledger.run import DEFAULT_RUN, Run
-from scanledger.sources.tables import AUTHOR_NAME, READ_START, SIGNED_AT, read_tables
+from scanledger.sources.tables import (
+    AUTHOR_NAME,
+    READ_START,
+    READING_FACILITY,
+    SIGNED_AT,
+    read_tables,
+)
 
 # A study's modality -> the series tags under which the viewer logs its AI output.
 SERIES_TAGS = {
@@ -33,6 +39,18 @@ ENLARGE_ACTION = "AI_VIEW_ENLARGE"
 # Doctors open the images shortly before the reading is logged as started.
 LEAD_TIME = timedelta(minutes=5)
 
+# The columns of a conclusion that `reading_windows` needs.
+READING_COLUMNS = (
+    "study_uid",
+    "accession_number",
+    "device_type",
+    "diagnostic_name",
+    AUTHOR_NAME,
+    READING_FACILITY,
+    READ_START,
+    SIGNED_AT,
+)
+
 
 def is_active() -> Column:
     return F.col("access_method").isin(*ACTIVE_METHODS)

@@ -28,6 +28,7 @@ from scanledger.operators.ranking import first_per_key
 from scanledger.operators.shaping import stamp
 from scanledger.operators.temporal import period_lookup
 from scanledger.run import DEFAULT_RUN, Run
+from scanledger.session import checkpoint
 from scanledger.sinks.loads import replace_window
 from scanledger.sinks.warehouse import Warehouse
 from scanledger.sources.landed import feed
@@ -115,7 +116,8 @@ def summarise_workload(
     in_window = run.on_days(SIGNED_AT, start, run.today)
     candidates = countable_conclusions(conclusions)
     recent = candidates.where(in_window)
-    window = KeyFilter(recent, STUDY)
+    keys = checkpoint(recent.select(*STUDY, "study_uid"))
+    window = KeyFilter(keys, STUDY)
     studies = first_per_key(
         window.sift(candidates) if first_ever else recent,
         STUDY,
@@ -136,7 +138,7 @@ def summarise_workload(
         .withColumn("doc_date", run.local_day(SIGNED_AT))
     )
     return (
-        price(lookup(studies, assess_studies(reports, run, recent), ["study_uid"]), tariffs, run)
+        price(lookup(studies, assess_studies(reports, run, keys), ["study_uid"]), tariffs, run)
         .groupBy(
             "doc_date",
             *CONCLUSION_DIMENSIONS,
