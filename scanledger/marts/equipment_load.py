Count all grains of equipment_load_marts in one pass

Symptom: equipment_load_marts shuffled 379 MB for 421,035 exams (0.02 GB).
Evidence: Day, week and month each expanded every visit four times for their distinct counts and shuffled three times, 360 MB together.
Fix: Count each study and patient on its first day in a period, once for all grains, and sum the marts from those device days.
Effect: at 1 GB of input CPU 586 -> 408 s, shuffle 4.39 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 470 -> 84 MB; at 6 GB of input CPU 3249 -> 1057 s, shuffle 24.95 -> 3.71 GB, spill 4.92 -> 0.29 GB, read 0.76 -> 0.76 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 1208 -> 319 MB; with hot keys, at 1 GB of input CPU 554 -> 386 s, shuffle 4.39 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.functions.columns import is_true
 from scanledger.functions.times import month_start, week_start
 from scanledger.marts.studies import STUDY, study_rows
 from scanledger.operators.shaping import stack, stamp
@@ -20,41 +21,55 @@ GRAINS = {"day": F.col, "week": week_start, "month": month_start}
 
 _DEVICE = ("ae_title", "modality", "conduct_mo_name", "conduct_mu_name")
 
+# Measure -> the column whose distinct values it counts.
+_COUNTED = {"studies": "accession_number", "patients": "patient_id"}
+
 
 def device_visits(exams: DataFrame, run: Run, overrides: Overrides) -> DataFrame:
-    """The distinct studies and patients of each device and local `day`."""
+    """The device, local `day`, study and patient of each exam. Repeated rows stay."""
     return (
         study_rows(exams)
         .dropna(subset=["ae_title", "conduct_date"])
         .withColumn("modality", real_modality(overrides))
         .select(*_DEVICE, run.local_day("conduct_date").alias("day"), *STUDY, "patient_id")
-        .distinct()
     )
 
 
-def count_load(visits: DataFrame, grain: str) -> DataFrame:
-    """Per period and device: its distinct studies and patients, and its mean and busiest day.
+def count_first_visits(visits: DataFrame) -> DataFrame:
+    """Per device and `day`: the studies and patients that are new to the day, its week and month.
 
-    A study seen on two days counts once in their period, so periods are not sums of days.
+    Each counts only on its first day in a period, so the columns `<grain>_studies` and
+    `<grain>_patients` add up to the period's distinct counts. However many exams a study or patient
+    has, its group holds just one date per day.
     """
-    keys = ["period_start", *_DEVICE]
-    of_day, of_period = F.isnotnull("day"), F.isnull("day")
-    studies = F.max(F.when(of_period, F.col("studies")))
+    days_seen = visits.groupingSets(
+        [[*_DEVICE, key] for key in _COUNTED.values()], *_DEVICE, *_COUNTED.values()
+    ).agg(F.sort_array(F.collect_set("day")).alias("days"))
+    seen_before = F.get("days", F.col("place") - 1)
+    counts = (
+        F.count(F.when(~is_true(seen_before >= start("day")), F.col(key))).alias(f"{grain}_{name}")
+        for grain, start in GRAINS.items()
+        for name, key in _COUNTED.items()
+    )
     return (
-        visits.withColumn("period_start", GRAINS[grain]("day"))
-        .groupingSets([keys, [*keys, "day"]], *keys, "day")
-        .agg(
-            F.count_distinct(*STUDY).alias("studies"),
-            F.count_distinct("patient_id").alias("patients"),
-        )
-        .groupBy(*keys)
-        .agg(
-            studies.alias("studies"),
-            F.max(F.when(of_period, F.col("patients"))).alias("patients"),
-            F.count_if(of_day).alias("active_days"),
-            (studies / F.count_if(of_day)).alias("studies_per_day"),
-            F.max(F.when(of_day, F.col("studies"))).alias("peak_day_studies"),
-        )
+        days_seen.select("*", F.posexplode("days").alias("place", "day"))
+        .groupBy(*_DEVICE, "day")
+        .agg(*counts)
+    )
+
+
+def count_load(days: DataFrame, grain: str) -> DataFrame:
+    """Per period and device: its distinct studies and patients, and its mean and busiest day.
+
+    `days` are the rows of `count_first_visits`.
+    """
+    studies = F.sum(f"{grain}_studies")
+    return days.groupBy(GRAINS[grain]("day").alias("period_start"), *_DEVICE).agg(
+        studies.alias("studies"),
+        F.sum(f"{grain}_patients").alias("patients"),
+        F.count("*").alias("active_days"),
+        (studies / F.count("*")).alias("studies_per_day"),
+        F.max("day_studies").alias("peak_day_studies"),
     )
 
 
@@ -67,10 +82,11 @@ def equipment_load_marts(
     overrides: Overrides = MODALITY_OVERRIDES,
 ) -> DataFrame:
     """Rebuild the daily, weekly and monthly marts of device load, and return all three."""
-    visits = checkpoint(device_visits(read_table(spark, data_dir, "exams"), run, overrides))
+    visits = device_visits(read_table(spark, data_dir, "exams"), run, overrides)
+    days = checkpoint(count_first_visits(visits))
     warehouse, stored = Warehouse(spark, target), {}
     for grain in GRAINS:
-        rows, mart = count_load(visits, grain), warehouse.whole(f"equipment_load_by_{grain}")
+        rows, mart = count_load(days, grain), warehouse.whole(f"equipment_load_by_{grain}")
         replace_all(mart, stamp(rows, run))
         stored[grain] = mart.read(rows.schema)
     return stack(stored, "grain")
