@@ -14,7 +14,7 @@ however the work is divided.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.functions.columns import computed_once
+from scanledger.functions.columns import computed_once, is_true
 from scanledger.llm.arrays import (
     LETTER,
     MARK,
@@ -69,7 +69,10 @@ class FrequentWords(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`table` has the `gains` of each `order` and `feature`, by the number of their language."""
+    """`table` has the `gains` of each `order` and `feature`, by the number of their language.
+
+    Its words that `frequent` also holds are marked `is_frequent`.
+    """
 
     languages: list[str]  # Those with the most training words come first.
     orders: list[int]  # In the order of backing off.
@@ -95,8 +98,11 @@ class LanguageModel:
         listed = with_computed(words, list_features, "features array<long>", F.col("word"))
         features = listed.select("word_id", F.explode("features").alias("feature"))
         mean = "transform(sums, it -> named_struct('language', it.language, 'gain', it.sum div n))"
+        # The join scatters a word's features, so summing them where they lie merges few rows. They
+        # are gathered before they become a row per language, and both sums share that shuffle.
         return (
             lookup(features, self.table.where(F.col("order") == order), ["feature"], "inner")
+            .repartition("word_id")
             .select("word_id", F.posexplode("gains").alias("place", "entry"))
             .groupBy("word_id", "entry.language")
             .agg(F.sum("entry.gain").alias("sum"), F.count_if(F.col("place") == 0).alias("n"))
@@ -145,7 +151,8 @@ def train_language_model(
         .groupBy("order", "feature")
         .agg(F.collect_list(entry).alias("gains"), total)
     )
-    return LanguageModel(languages, orders, table.drop("n"), _most_frequent(table, task_entries))
+    table = table.withColumn("is_frequent", _is_frequent(table, task_entries)).drop("n")
+    return LanguageModel(languages, orders, table, _most_frequent(table))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -170,7 +177,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     begun = settle(begun.withColumn("node", F.monotonically_increasing_id()))
     rest = begun.select("node", F.explode("rest").alias("word"))
     rest = rest.withColumn("word_id", F.xxhash64("word"))
-    scored = model.score_words(rest.select("word_id", "word").distinct())
+    rare = replace(model, table=model.table.where(~F.col("is_frequent")))
+    scored = rare.score_words(rest.select("word_id", "word").distinct())
     further = (
         lookup(rest.drop("word"), scored, ["word_id"], "inner")
         .select("node", F.inline("gains"))
@@ -204,18 +212,24 @@ def _verdict(languages: list[str]) -> list[Column]:
     ]
 
 
-def _most_frequent(table: DataFrame, max_entries: int) -> FrequentWords:
+def _is_frequent(table: DataFrame, max_entries: int) -> Column:
     """The cut is found in a histogram, in which a hash divides the words of equal count."""
     level = F.col("n") * 256 + F.pmod("feature", F.lit(256))
-    words = table.where(F.col("order") == WORDS).withColumn("level", level)
-    cut = (
-        words.groupBy("level")
+    is_word = F.col("order") == WORDS
+    (cut,) = (
+        table.where(is_word)
+        .groupBy(level.alias("level"))
         .agg(F.sum(F.size("gains")).alias("entries"))
         .withColumn("entries", F.sum("entries").over(Window.orderBy(F.desc("level"))))
         .where(F.col("entries") <= max_entries)
         .agg(F.min("level"))
+        .first()
     )
-    entries = words.where(F.col("level") >= cut.scalar()).select("feature", F.inline("gains"))
+    return is_word & is_true(level >= cut)
+
+
+def _most_frequent(table: DataFrame) -> FrequentWords:
+    entries = table.where("is_frequent").select("feature", F.inline("gains"))
     return FrequentWords(*(it.to_numpy() for it in entries.toArrow().sort_by("feature").columns))
 
 

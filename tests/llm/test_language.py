@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
@@ -13,6 +14,7 @@ from scanledger.llm.language import (
 )
 from scanledger.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, write_corpus
+from tests.support.costs import measured
 from tests.support.tables import frame
 
 TRAINING = {
@@ -87,6 +89,23 @@ def test_texts_score_by_all_counts_however_few_reach_the_tasks(spark, corpus_doc
         assert row[2:] == (model.languages[sums.index(max(sums))], pytest.approx(belief))
 
 
+def test_only_rare_words_are_joined_and_their_ngrams_move_once_for_all_languages(cluster, tmp_path):
+    cluster.conf.set("spark.sql.shuffle.partitions", 2)
+    # Made-up languages that all know the same 3,125 words, so that the first wins every tie.
+    known = ["".join(letters) for letters in product("abcde", repeat=5)]
+    training = [(f"l{number:02}", " ".join(known)) for number in range(20)]
+    model = train_language_model(frame(cluster, "lang string, text string", training))
+    rare = [f"{word}a" for word in known[:1000]]
+    texts = [(1, " ".join(rare)), (1, " ".join(rare)), (1, known[0]), (None, None), (2, "")]
+    docs = frame(cluster, "doc_id long, text string", texts)
+    with measured(cluster, tmp_path) as costs:
+        rows = identify_language(docs, model).drop("text").collect()
+    assert Counter(map(tuple, rows)) == {(1, "l00", 0.05): 3, (None, "und", 0): 1, (2, "und", 0): 1}
+    ngrams = model.table.where("order = 5").count()
+    # A rare word's four 5-grams move twice, and the word itself seven times.
+    assert costs["shuffled"] < ngrams + 16 * len(rare)
+
+
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     texts = ["THE Weather!", "the " * 50_000 + "nicht " * 60_000, "\u0301", *ODD_TEXTS, "x"]
     docs = documents(spark, texts, clashing=["score", "lang_pred", "lang"])
